@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtally import plans
 from railtally.session import build_session
+from railtally.sources.scratch import temporary_steps
 
 Job = Callable[..., DataFrame]
 
@@ -47,6 +48,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     kinds = (parameter.annotation, *typing.get_args(parameter.annotation))
     if typing.get_origin(parameter.annotation) is dict:
         option |= {"type": _assignment, "nargs": "+", "action": _StoreMapping}
+    elif bool in kinds:
+        option |= {"action": argparse.BooleanOptionalAction}
     else:
         option |= {"type": next((kind for kind in (int, float) if kind in kinds), str)}
     parser.add_argument("--" + parameter.name.replace("_", "-"), **option)
@@ -71,8 +74,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     arguments = vars(_parser(jobs).parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
-    result = jobs[job](SparkSession.getActiveSession() or build_session(), **arguments)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_steps(spark):
+        result = jobs[job](spark, **arguments)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)

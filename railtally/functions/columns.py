@@ -1,5 +1,7 @@
 """Small general-purpose expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,9 @@ def money(amount: ColumnOrName) -> Column:
 def first_reason(**conditions: Column) -> Column:
     """The name of the first condition that is true, or null if none is."""
     return F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])
+
+
+def rows_from(*rows: Sequence[ColumnOrName | int]) -> Column:
+    """A generator that turns each input row into these rows. Name their columns with ``alias``."""
+    cells = [F.lit(cell) if isinstance(cell, int) else cell for row in rows for cell in row]
+    return F.stack(F.lit(len(rows)), *cells)

@@ -7,10 +7,10 @@ the same values again.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import ColumnOrName
+from railtally.functions.columns import ColumnOrName, as_column
 
 # Each pass halves the chance that two positions still move together.
-_SHUFFLE_PASSES = 32
+_SHUFFLE_PASSES = 24
 
 
 def lottery(seed: int, *keys: ColumnOrName) -> Column:
@@ -23,18 +23,21 @@ def draw_index(size: Column | int, seed: int, *keys: ColumnOrName) -> Column:
     return F.pmod(lottery(seed, *keys), F.nullif(F.lit(size), F.lit(0)))
 
 
-def shuffled_index(position: Column, size: int, seed: int, key: ColumnOrName) -> Column:
-    """Where a random permutation of 0 to ``size - 1``, one for each key, sends a position.
+def shuffled_index(position: ColumnOrName, size: int, lot: ColumnOrName) -> Column:
+    """Where the permutation of 0 to ``size - 1`` that a :func:`lottery` number picks sends a position.
 
-    Different positions of one key get different indexes, so this samples without replacement one
-    row at a time. It is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012) after a random
+    Up to ``size`` consecutive positions get different indexes, so this samples without replacement
+    one row at a time. It is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012) after a random
     rotation.
     """
 
+    def wrapped(number: Column) -> Column:
+        return F.pmod(number, F.lit(size))
+
     def swap_or_not(index: Column, step: Column) -> Column:
-        partner = F.pmod(draw_index(size, seed, key, step) - index, F.lit(size))
-        swap = lottery(seed, key, step, F.greatest(index, partner)) < 0
+        partner = wrapped(wrapped(F.xxhash64(lot, step)) - index)
+        swap = F.xxhash64(lot, step, F.greatest(index, partner)) < 0
         return F.when(swap, partner).otherwise(index)
 
-    rotated = F.pmod(position + draw_index(size, seed, key), F.lit(size))
+    rotated = wrapped(as_column(position) + wrapped(as_column(lot)))
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_PASSES)), rotated, swap_or_not)

@@ -5,11 +5,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import or_zero
 from railtally.functions.times import day_of
 from railtally.functions.travel import SERIOUS_DELAY_SECONDS, arrival_delay
 from railtally.models.forecast import CATEGORIES, Forecast, indicators, with_category
 from railtally.operators.seats import with_seats
+from railtally.operators.tickets import tickets_per_ride
 from railtally.sources.railway import Railway
 
 _SEASON = ["sin(2 * pi() * dayofyear(date) / 365.25)", "cos(2 * pi() * dayofyear(date) / 365.25)"]
@@ -51,11 +51,11 @@ class RideDemand(Forecast):
     """Tickets sold: Poisson, so seats, weekday, season and length act as factors."""
 
     def examples(self, db: Railway) -> DataFrame:
-        sold = db.tickets.groupBy("ride_id").agg(F.count_distinct("id").alias("tickets"))
         return (
             with_seats(_planned_rides(db), db)
-            .join(sold, "ride_id", "left")
-            .withColumns({"tickets": or_zero("tickets"), "label": or_zero("tickets").cast("double")})
+            .join(tickets_per_ride(db.tickets), "ride_id", "left")
+            .fillna({"tickets": 0})
+            .withColumn("label", F.col("tickets").cast("double"))
         )
 
     def features(self) -> list[str]:

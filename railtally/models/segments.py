@@ -31,8 +31,9 @@ def travel_habits(tickets: DataFrame) -> DataFrame:
 
 def passenger_segments(tickets: DataFrame, segments: int, seed: int) -> DataFrame:
     """:func:`travel_habits` with a k-means ``segment`` over their standardised logarithms."""
-    habits, passengers = materialize_measuring(travel_habits(tickets), F.count("*"))
-    if not passengers:
+    differ = F.min(F.struct(*HABITS)) < F.max(F.struct(*HABITS))
+    habits, varied = materialize_measuring(travel_habits(tickets), differ)
+    if not varied:
         return habits.withColumn("segment", F.lit(0))
     logs = habits.withColumn("logs", array_to_vector(F.array(*map(F.ln, HABITS))))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)

@@ -20,6 +20,7 @@ from railtally.operators.constraints import (
     foreign_keys,
     tables_in_use,
 )
+from railtally.operators.joins import splittable_join
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import REDELIVERED_TABLES
 
@@ -90,19 +91,20 @@ def violations(db: Railway, kinds: Collection[Kind]) -> DataFrame:
 
 def orphans(db: Railway, key: ForeignKey) -> DataFrame:
     """The rows whose foreign key names no parent. Null names nothing and passes."""
-    return (
-        db[key.table]
-        .where(F.col(key.column).isNotNull())
-        .join(stored_keys(db, key.parent, key.column), key.column, "left_anti")
-        .select(
-            F.lit(key.table).alias("table_name"),
-            F.lit(key.column).alias("column_name"),
-            _key_value(PRIMARY_KEYS[key.table]),
-            F.col(key.column).alias("missing_id"),
-        )
+    children = db[key.table].where(F.col(key.column).isNotNull())
+    parents = stored_keys(db, key.parent, key.column)
+    return splittable_join(children, parents, key.column, "left_anti").select(
+        F.lit(key.table).alias("table_name"),
+        F.lit(key.column).alias("column_name"),
+        _key_value(PRIMARY_KEYS[key.table]),
+        F.col(key.column).alias("missing_id"),
     )
 
 
 def check_references(db: Railway) -> DataFrame:
-    """The :func:`orphans` of all foreign keys."""
-    return union_all(orphans(db, key) for key in foreign_keys(db)).distinct()
+    """The :func:`orphans` of all foreign keys, each once."""
+    return (
+        union_all(orphans(db, key) for key in foreign_keys(db))
+        .groupBy("table_name", "column_name", "key_value")
+        .agg(F.max("missing_id").alias("missing_id"))
+    )

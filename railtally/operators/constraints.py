@@ -4,14 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import first_reason
 from railtally.functions.passports import is_json
 from railtally.functions.travel import FORWARD, REVERSE
 from railtally.sources.railway import Railway
-from railtally.sources.schemas import OPTIONAL_TABLES, SCHEMAS, STOP_KEY, TEXT
+from railtally.sources.schemas import OPTIONAL_TABLES, SCHEMAS, STOP_KEY
 
 EMAIL_LENGTH = 50
 PHONE_LENGTH = 15
@@ -20,6 +20,7 @@ PHONE_LENGTH = 15
 class Kind(StrEnum):
     """What a rule is about."""
 
+    KEY = "key"
     REQUIRED = "required"
     LENGTH = "length"
     LABEL = "label"
@@ -56,8 +57,8 @@ class ForeignKey:
     parent: str
 
 
-def _required(table: str, column: str) -> Rule:
-    return Rule(table, Kind.REQUIRED, column, lambda: F.isnull(column))
+def _required(table: str, column: str, kind: Kind = Kind.REQUIRED) -> Rule:
+    return Rule(table, kind, column, lambda: F.isnull(column))
 
 
 def _length(table: str, column: str, limit: int, enforced: bool = True) -> Rule:
@@ -78,6 +79,7 @@ PRIMARY_KEYS = {name: schema.names[:1] for name, schema in SCHEMAS.items()} | {
 UNIQUE_KEYS = PRIMARY_KEYS | {"route_drafts": ["route_id"], "timetable_changes": STOP_KEY}
 
 RULES = (
+    *[_required(table, column, Kind.KEY) for table, key in PRIMARY_KEYS.items() for column in key],
     _required("stations", "station_name"),
     _length("stations", "station_name", 100),
     _length("positions", "name", 50),
@@ -143,4 +145,14 @@ def foreign_keys(db: Railway) -> list[ForeignKey]:
 def rejection_reason(table: str) -> Column:
     """The first enforced rule of the table that a row breaks, or null."""
     faults = {rule.reason: rule.broken() for rule in RULES if rule.table == table and rule.enforced}
-    return first_reason(**faults) if faults else F.lit(None).cast(TEXT)
+    return first_reason(**faults)
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The judged rows that have no ``reason`` against them."""
+    return judged.where(F.col("reason").isNull()).drop("reason")
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """The judged rows that have a ``reason`` against them."""
+    return judged.where(F.col("reason").isNotNull())

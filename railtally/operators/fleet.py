@@ -6,12 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import or_zero
+from railtally.functions.columns import or_zero, rows_from
 from railtally.functions.times import local_time
+from railtally.operators.joins import splittable_join
 from railtally.operators.ordering import assign_ids
 from railtally.operators.ranges import overlapping_pairs
 from railtally.operators.rides import ride_periods
 from railtally.operators.routes import route_lengths
+from railtally.operators.tickets import tickets_per_ride
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SCHEMAS
 
@@ -56,11 +58,6 @@ def cascade_losses(db: Railway, chosen: DataFrame) -> DataFrame:
     """How many rides, stops and tickets go with each chosen train."""
     rides = _rides_of(db, chosen)
     stops = db.timetable.groupBy("ride_id").agg(F.count("*").alias("stops"))
-    tickets = (
-        db.tickets.join(rides, "ride_id", "left_semi")
-        .groupBy("ride_id")
-        .agg(F.count_distinct("id").alias("tickets"))
-    )
     losses = {
         "deleted_rides": F.count("*"),
         "deleted_stops": F.sum("stops"),
@@ -68,7 +65,7 @@ def cascade_losses(db: Railway, chosen: DataFrame) -> DataFrame:
     }
     per_train = (
         rides.join(stops, "ride_id", "left")
-        .join(tickets, "ride_id", "left")
+        .join(tickets_per_ride(db.tickets), "ride_id", "left")
         .groupBy("train_id")
         .agg(*[loss.alias(name) for name, loss in losses.items()])
     )
@@ -96,7 +93,7 @@ def audit_entries(
 
 
 def cascade_survivors(db: Railway, chosen: DataFrame) -> dict[str, DataFrame]:
-    """The four tables without the chosen trains and all that hangs on them, children first."""
+    """The four tables without the chosen trains and all that hangs on them."""
     rides = _rides_of(db, chosen)
     survivors = {
         name: db[name].join(rides, "ride_id", "left_anti").select(*db[name].columns)
@@ -108,7 +105,7 @@ def cascade_survivors(db: Railway, chosen: DataFrame) -> dict[str, DataFrame]:
 def wagon_mileage(db: Railway) -> DataFrame:
     """The trains, rides and kilometres of every wagon, unused ones included."""
     per_train = (
-        db.ride_info.join(route_lengths(db.routes), "route_id", "left")
+        splittable_join(db.ride_info, route_lengths(db.routes), "route_id", "left")
         .groupBy("train_id")
         .agg(F.count("*").alias("rides"), F.sum("length").alias("distance"))
     )
@@ -131,7 +128,7 @@ def wagon_mileage(db: Railway) -> DataFrame:
 
 def schedule_conflicts(db: Railway) -> DataFrame:
     """The pairs of rides that need the same train or the same crew at the same time."""
-    needs = F.stack(F.lit(2), F.lit("train"), F.col("train_id"), F.lit("crew"), F.col("crew_id"))
+    needs = rows_from([F.lit("train"), "train_id"], [F.lit("crew"), "crew_id"])
     resource = ["resource", "resource_id"]
     duties = (
         ride_periods(db)

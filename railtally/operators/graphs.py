@@ -10,15 +10,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import or_zero
+from railtally.functions.columns import or_zero, rows_from
 from railtally.functions.draws import lottery
+from railtally.operators.joins import splittable_join
 from railtally.sources.scratch import materialize, materialize_measuring
 
 
 def _renamed_ends(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = (
-            edges.join(leaders.withColumnRenamed("node", end), end)
+            splittable_join(edges, leaders.withColumnRenamed("node", end), end)
             .drop(end)
             .withColumnRenamed("leader", end)
         )
@@ -33,15 +34,24 @@ def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(edges: DataFrame, iteration: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that draws the lowest lot."""
-    winner = F.when(lottery(iteration, "a") < lottery(iteration, "b"), F.col("a"))
-    return (
-        edges.select(
-            F.explode(F.array("a", "b")).alias("node"), winner.otherwise(F.col("b")).alias("leader")
-        )
+    """For each node, the one among itself and its neighbours that draws the lowest lot.
+
+    In every other iteration a node with one neighbour follows it regardless, which collapses a star
+    of any size at once. Done every time, it would make a lone pair swap names forever.
+    """
+    neighbourhoods = (
+        edges.select(rows_from(["a", "b"], ["b", "a"]).alias("node", "neighbour"))
         .groupBy("node")
-        .agg(F.min_by("leader", lottery(iteration, "leader")).alias("leader"))
+        .agg(
+            F.min_by("neighbour", lottery(iteration, "neighbour")).alias("neighbour"),
+            F.count("*").alias("degree"),
+        )
     )
+    follows = lottery(iteration, "neighbour") < lottery(iteration, "node")
+    if iteration % 2:
+        follows |= F.col("degree") == 1
+    leader = F.when(follows, F.col("neighbour")).otherwise(F.col("node"))
+    return neighbourhoods.select("node", leader.alias("leader"))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -61,14 +71,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     members = merges.pop()
     for merge in reversed(merges):
         later = members.toDF("leader", "final_leader")
-        members = merge.join(later, "leader", "left").select(
+        members = splittable_join(merge, later, "leader", "left").select(
             "node", F.coalesce("final_leader", "leader").alias("leader")
         )
     members = materialize(members)
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return nodes.join(members.join(components, "leader"), "node", "left").select(
+    return nodes.join(splittable_join(members, components, "leader"), "node", "left").select(
         "node",
         F.coalesce("component", "node").alias("component"),
         F.coalesce("size", F.lit(1)).alias("size"),

@@ -16,6 +16,7 @@ from railtally.operators.constraints import (
     rejection_reason,
 )
 from railtally.operators.graphs import trace_to_top
+from railtally.operators.joins import splittable_join
 from railtally.operators.rides import sized_rides
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import REDELIVERED_TABLES, SPAN
@@ -26,8 +27,8 @@ LOADED = "loaded"
 def _look_up(rows: DataFrame, column: str, db: Railway, parent: str) -> tuple[DataFrame, Column]:
     """Join rows to a parent table's keys; also return the test that the column names none."""
     found = f"_found_{column}"
-    keys = stored_keys(db, parent, found)
-    joined = rows.join(keys, F.col(column) == F.col(found), "left")
+    keys = stored_keys(db, parent, column).withColumn(found, F.lit(True))
+    joined = splittable_join(rows, keys, column, "left")
     return joined, F.col(column).isNotNull() & F.col(found).isNull()
 
 
@@ -45,14 +46,12 @@ def _reject_broken_chains(judged: DataFrame, key: ForeignKey) -> DataFrame:
 
 
 def judge_table(table: str, rows: DataFrame, loaded: Railway) -> DataFrame:
-    """Each distinct raw row with the ``reason`` why it cannot load, or null.
+    """Each raw row with the ``reason`` why it cannot load, or null.
 
     ``loaded`` must hold the table's parents as they were loaded, so that rejections carry over from
     a parent to its children.
     """
     columns = rows.columns
-    if table in REDELIVERED_TABLES:
-        rows = rows.distinct()
     keys = [key for key in foreign_keys(loaded.replace(**{table: rows})) if key.table == table]
     reasons = [rejection_reason(table)]
     for key in keys:
@@ -66,6 +65,13 @@ def judge_table(table: str, rows: DataFrame, loaded: Railway) -> DataFrame:
     return judged
 
 
+def remaining_rows(table: str, rows: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """Each raw row once, unless it is among those set aside."""
+    key = PRIMARY_KEYS[table]
+    once = rows.dropDuplicates(key) if table in REDELIVERED_TABLES else rows
+    return once.dropna(subset=key).join(set_aside, key, "left_anti").select(*rows.columns)
+
+
 def judge_tickets(tickets: DataFrame, db: Railway) -> DataFrame:
     """Each delivered ticket once, with its number of ``copies`` and its load ``status``."""
     rows = tickets.groupBy(*tickets.columns).agg(F.count("*").alias("copies"))

@@ -87,7 +87,12 @@ def shortest_distances(routes: DataFrame, origins: DataFrame) -> DataFrame:
     best_on_line = F.least(along_line(1), along_line(-1)).alias("cost")
 
     def offers(improved: DataFrame) -> DataFrame:
-        return stops.join(improved, "node", "left").select("node", best_on_line).dropna()
+        return (
+            stops.join(stops.join(improved, "node", "left_semi"), "route_id", "left_semi")
+            .join(improved, "node", "left")
+            .select("node", best_on_line)
+            .dropna()
+        )
 
     zero = F.lit(0).cast("long")
     start = _start(origins, F.struct(zero.alias("distance"), zero.alias("legs")))

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from railtally.functions.columns import holds, or_zero, quotient
 from railtally.functions.times import MINUTE_US, micros, micros_between, minutes
 from railtally.functions.travel import travel_position, travel_step
-from railtally.operators.rides import at_previous_stop, ride_stops, run_of_adjacent_stops
+from railtally.operators.joins import having_key_of, splittable_join
+from railtally.operators.rides import (
+    arrives_before_leaving,
+    at_previous_stop,
+    ride_stops,
+    run_of_adjacent_stops,
+)
 from railtally.operators.routes import route_stations
 from railtally.sources.railway import Railway
+from railtally.sources.scratch import materialize
 
 LegKind = Literal["route", "stations"]
 
@@ -56,9 +63,7 @@ def _with_running_time(
 
     It is the leg's total less the ride's own share, so no ride is ever paired with another.
     """
-    peers = db.ride_info
-    if by == "route":
-        peers = peers.join(rides.select("route_id").distinct(), "route_id", "left_semi")
+    peers = having_key_of(db.ride_info, rides, "route_id") if by == "route" else db.ride_info
     everyone = _leg_totals(db.replace(ride_info=peers), by)
     own = _leg_totals(db.replace(ride_info=rides), by, "ride_id").withColumnsRenamed(
         {"n": "own_n", "total_us": "own_us"}
@@ -66,7 +71,7 @@ def _with_running_time(
     others = F.col("n") - or_zero("own_n")
     mean = F.when(others > 0, quotient(F.col("total_us") - or_zero("own_us"), others))
     return (
-        stops.join(everyone, LEG_KEYS[by], "left")
+        splittable_join(stops, everyone, LEG_KEYS[by], "left")
         .join(own, [*LEG_KEYS[by], "ride_id"], "left")
         .withColumn("running_us", mean.otherwise(default_minutes * MINUTE_US))
     )
@@ -101,9 +106,9 @@ def repair_times(
     One repair can cause the next, so each run of adjacent incoming stops is folded in travel order,
     starting from the stored departure before the run. A run is at most one route long.
     """
-    rides = db.ride_info.join(incoming.select("ride_id").distinct(), "ride_id", "left_semi")
+    rides = having_key_of(db.ride_info, incoming, "ride_id")
     placed = incoming.join(rides.select("ride_id", "route_id", "direction"), "ride_id", "left")
-    stored = db.timetable.join(incoming.select("ride_id").distinct(), "ride_id", "left_semi").select(
+    stored = having_key_of(db.timetable, incoming, "ride_id").select(
         "ride_id",
         F.col("station_order").alias("from_order"),
         F.col("planned_departure_time").alias("stored_left_at"),
@@ -129,3 +134,14 @@ def repair_times(
     columns = {name: F.col("stop")[name] for name in incoming.columns}
     columns |= _settled(F.col("stop"), F.col("left_at"), dwell_minutes)
     return stops.select(*[value.alias(name) for name, value in columns.items()])
+
+
+def repair_stored_stops(db: Railway) -> DataFrame:
+    """The stored stops that need a repair, with their new times.
+
+    Rows that were loaded in bulk never went through :func:`repair_times`. Only the rides that
+    somewhere run backwards in time are put through it now.
+    """
+    backward = ride_stops(db).withColumn("backward", arrives_before_leaving()).where("backward")
+    stops = materialize(having_key_of(db.timetable, backward, "ride_id"))
+    return repair_times(stops, db).where("repaired").drop("repaired")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import money, or_zero
+from railtally.functions.columns import money, or_zero, rows_from
 from railtally.functions.times import month_of
 from railtally.functions.travel import has_span, is_reverse
 from railtally.operators.rides import station_stops
@@ -68,11 +68,7 @@ def approx_distinct_travellers(db: Railway) -> DataFrame:
 
 def station_boardings(db: Railway) -> DataFrame:
     """How many passengers get on and off at each station in each month."""
-    ends = F.stack(
-        F.lit(2),
-        *[F.col("start_station_order"), F.lit(1), F.lit(0)],
-        *[F.col("end_station_order"), F.lit(0), F.lit(1)],
-    )
+    ends = rows_from(["start_station_order", 1, 0], ["end_station_order", 0, 1])
     per_stop = (
         distinct_tickets(db.tickets.where(has_span()), "ride_id", *SPAN)
         .select("ride_id", ends.alias("station_order", "starts", "ends"))
@@ -82,10 +78,9 @@ def station_boardings(db: Railway) -> DataFrame:
     on = F.when(is_reverse(), F.col("ends")).otherwise(F.col("starts"))
     off = F.when(is_reverse(), F.col("starts")).otherwise(F.col("ends"))
     nobody = F.lit(0).cast("long")
-    movements = F.stack(
-        F.lit(2),
-        *[month_of("planned_departure_time"), on, nobody],
-        *[month_of("planned_arrival_time"), nobody, off],
+    movements = rows_from(
+        [month_of("planned_departure_time"), on, nobody],
+        [month_of("planned_arrival_time"), nobody, off],
     )
     return (
         per_stop.join(station_stops(db), STOP_KEY)

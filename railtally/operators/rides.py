@@ -54,6 +54,11 @@ def at_next_stop(value: ColumnOrName) -> Column:
     return F.when(adjacent, F.lead(value).over(along_ride()))
 
 
+def arrives_before_leaving() -> Column:
+    """Whether a stop's planned arrival precedes the planned departure from the previous stop."""
+    return F.col("planned_arrival_time") < at_previous_stop("planned_departure_time")
+
+
 def run_of_adjacent_stops() -> Column:
     """A number that the rows of a ride share exactly when no stop is missing between them."""
     return F.col("position") - F.row_number().over(along_ride())

@@ -33,11 +33,12 @@ def sample_per_parent(
     A parent that asks for more than there are gets them all.
     """
     members = _indexed(pool)
-    places = expand_range(
-        parents.where(count > 0), "position", 1, F.least(count, F.lit(members.size))
-    )
+    # Parents are tiny next to the work that they expand into, so their size is no guide to tasks.
+    tasks = parents.sparkSession.sparkContext.defaultParallelism
+    drawing = parents.where(count > 0).withColumn("_lot", lottery(seed, key)).repartition(tasks, key)
     return (
-        places.withColumn(_INDEX, shuffled_index(F.col("position"), members.size, seed, key))
+        expand_range(drawing, "position", 1, F.least(count, F.lit(members.size)))
+        .withColumn(_INDEX, shuffled_index("position", members.size, "_lot"))
         .join(members.rows, _INDEX)
         .select(key, F.col("position").cast("int"), *pool.columns)
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import first_reason, or_zero
+from railtally.functions.columns import first_reason, or_zero, rows_from
 from railtally.functions.travel import has_span
+from railtally.operators.joins import splittable_join
 from railtally.operators.ranges import expand_range, overlapping_pairs
 from railtally.operators.rides import sized_rides
 from railtally.operators.routes import route_lengths
@@ -32,7 +33,7 @@ def with_seats(rides: DataFrame, db: Railway) -> DataFrame:
         .groupBy("train_id")
         .agg(F.sum("max_seat_number").alias("seats"))
     )
-    return rides.join(capacities, "train_id", "left").withColumn("seats", or_zero("seats"))
+    return splittable_join(rides, capacities, "train_id", "left").fillna({"seats": 0})
 
 
 def _each_seat(rides: DataFrame, db: Railway, stride: int = 1) -> DataFrame:
@@ -52,11 +53,7 @@ def with_on_board(legs: DataFrame, spans: DataFrame, key: str) -> DataFrame:
     A span adds one at its start and takes one away at its end. Those changes are summed per stop
     before the running total, so the window holds stops, not tickets.
     """
-    ends = F.stack(
-        F.lit(2),
-        *[F.col("start_station_order"), F.lit(1)],
-        *[F.col("end_station_order"), F.lit(-1)],
-    )
+    ends = rows_from(["start_station_order", 1], ["end_station_order", -1])
     changes = (
         spans.where(has_span())
         .select(key, ends.alias("leg_no", "change"))
@@ -187,7 +184,7 @@ def _contested_seats(reserved: DataFrame) -> DataFrame:
 def double_booked_seats(tickets: DataFrame) -> DataFrame:
     """The pairs of tickets that hold the same seat on the same stretch of a ride."""
     reserved = tickets.where(has_span()).dropna(subset=SEAT)
-    suspects = reserved.join(_contested_seats(reserved), SEAT, "left_semi")
+    suspects = splittable_join(reserved, _contested_seats(reserved), SEAT, "left_semi")
     spans = distinct_tickets(suspects, *SEAT, *SPAN).toDF("id", *SEAT, "start", "end")
     return overlapping_pairs(spans, SEAT).select(
         F.col("first_id").alias("first_ticket_id"),

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import or_zero
+from railtally.functions.columns import or_zero, rows_from
 from railtally.functions.times import MINUTE_US, day_of, epoch_micros
 from railtally.operators.rides import station_stops
 from railtally.sources.railway import Railway
@@ -20,11 +20,7 @@ def station_peak_trains(db: Railway) -> DataFrame:
     Arrivals and departures are swept within each station and day. A day then hands on only its net
     change and its own peak, so a hub is spread over as many tasks as there are days.
     """
-    events = F.stack(
-        F.lit(2),
-        *[F.col("planned_arrival_time"), F.lit(1)],
-        *[F.col("planned_departure_time"), F.lit(-1)],
-    )
+    events = rows_from(["planned_arrival_time", 1], ["planned_departure_time", -1])
     # The default frame takes in all events of an instant, so a handover is no overlap.
     within_day = Window.partitionBy("station_id", "day").orderBy("at")
     days = (
@@ -95,53 +91,57 @@ def _count_departures_seen(events: DataFrame, cell: Sequence[str]) -> DataFrame:
     ).where(~is_departure)
 
 
+def _transfer_events(db: Railway, min_minutes: int, max_minutes: int) -> DataFrame:
+    """Departures and transfer windows, as events in a ``cell`` of time, in microseconds.
+
+    Cells are as long as a window, so a window is the rest of the cell in which it opens plus the
+    beginning of the next one. Its ``actual`` time is when the passengers were really ready.
+    """
+    width = (max_minutes - min_minutes) * MINUTE_US + 1
+    events = rows_from(
+        [_DEPARTURE, "leaves", "left"],
+        [_LOOK_AHEAD, "opens", "ready"],
+        [_LOOK_BACK, F.col("opens") + width, "ready"],
+    )
+    times = {
+        "leaves": epoch_micros("planned_departure_time"),
+        "left": epoch_micros("actual_departure_time"),
+        "opens": epoch_micros("planned_arrival_time") + min_minutes * MINUTE_US,
+        "ready": epoch_micros("actual_arrival_time") + min_minutes * MINUTE_US,
+    }
+    return (
+        station_stops(db)
+        .withColumns(times)
+        .select("station_id", "route_id", events.alias("side", "planned", "actual"))
+        .where(F.col("planned").isNotNull())
+        .withColumn("cell", F.col("planned") - F.pmod("planned", F.lit(width)))
+    )
+
+
 def transfer_connections(db: Railway, min_minutes: int = 5, max_minutes: int = 60) -> DataFrame:
     """Count each station's connections, and those that were missed or cannot be judged.
 
     A connection is an arrival and a departure on another route planned ``min_minutes`` to
     ``max_minutes`` later. It is missed if less than ``min_minutes`` were actually left.
 
-    Pairs are counted, never built. Time is cut into cells as long as the transfer window, so a
-    window is the rest of one cell plus the beginning of the next. Connections to the same route are
-    counted separately and subtracted.
+    Pairs are counted, never built: once over all routes, and once more within each route to be
+    subtracted. Cells that only one route touches would cancel out, so they are skipped.
     """
-    width = (max_minutes - min_minutes) * MINUTE_US + 1
-
-    def event(side: int, planned: Column, actual: str) -> Column:
-        return F.struct(
-            F.lit(side).alias("side"), planned.alias("planned"), F.col(actual).alias("actual")
-        )
-
+    if max_minutes < min_minutes:
+        raise ValueError("the longest transfer must not be shorter than the shortest")
+    cell = ["station_id", "cell"]
+    whole_cell = Window.partitionBy(*cell)
     events = (
-        station_stops(db)
-        .select(
-            "station_id",
-            "route_id",
-            epoch_micros("planned_departure_time").alias("leaves"),
-            epoch_micros("actual_departure_time").alias("left"),
-            (epoch_micros("planned_arrival_time") + min_minutes * MINUTE_US).alias("opens"),
-            (epoch_micros("actual_arrival_time") + min_minutes * MINUTE_US).alias("ready"),
-        )
-        .select(
-            "station_id",
-            "route_id",
-            F.inline(
-                F.array(
-                    event(_DEPARTURE, F.col("leaves"), "left"),
-                    event(_LOOK_AHEAD, F.col("opens"), "ready"),
-                    event(_LOOK_BACK, F.col("opens") + width, "ready"),
-                )
-            ),
-        )
-        .where(F.col("planned").isNotNull())
-        .withColumn("cell", F.col("planned") - F.pmod("planned", F.lit(width)))
+        _transfer_events(db, min_minutes, max_minutes)
+        .withColumn("mixed", F.min("route_id").over(whole_cell) < F.max("route_id").over(whole_cell))
+        .where("mixed")
         .withColumn("only_route", F.explode(F.array(F.lit(None), "route_id")))
     )
-    counted = _count_departures_seen(events, ["station_id", "only_route", "cell"])
     sign = F.when(F.col("only_route").isNull(), 1).otherwise(-1)
     judged = or_zero(F.when(F.col("actual").isNotNull(), F.col("timed")))
     return (
-        counted.groupBy("station_id")
+        _count_departures_seen(events, [*cell, "only_route"])
+        .groupBy("station_id")
         .agg(
             F.sum(sign * F.col("seen")).alias("connections"),
             F.sum(sign * F.col("gone")).alias("missed"),

@@ -20,10 +20,16 @@ STATION_PAIR = ["from_station_id", "to_station_id"]
 def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
     """Each ticket once, as ``ticket_id`` and the given columns.
 
-    Rows with one id are identical, so a plain ``distinct`` is enough, and it folds the copies
-    before they are shuffled.
+    Rows with one id are identical, so any aggregate gives their values. Copies are folded before
+    the shuffle, and grouping by the id alone spreads the tickets of a hot ride evenly.
     """
-    return tickets.select(F.col("id").alias("ticket_id"), *columns).distinct()
+    values = [F.max(column).alias(column) for column in columns]
+    return tickets.groupBy(F.col("id").alias("ticket_id")).agg(*values)
+
+
+def tickets_per_ride(tickets: DataFrame) -> DataFrame:
+    """The number of different ``tickets`` of each ride, valid or not."""
+    return tickets.groupBy("ride_id").agg(F.count_distinct("id").alias("tickets"))
 
 
 def dated_starts(

@@ -10,7 +10,7 @@ from railtally.functions.times import DateLike, local_time, minutes, within_days
 from railtally.functions.travel import is_reverse, mirrored
 from railtally.operators.ordering import SplitWindow, highest, lowest, number_rows, total
 from railtally.operators.ranges import expand_range
-from railtally.operators.rides import at_previous_stop, ride_stops, sized_rides
+from railtally.operators.rides import arrives_before_leaving, ride_stops, sized_rides
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import STOP_KEY, STOP_TIMES, TIME
 from railtally.sources.scratch import materialize
@@ -64,10 +64,9 @@ def absorb_delays(timetable: DataFrame, date: DateLike | None = None) -> DataFra
 
 def timetable_completeness(db: Railway) -> DataFrame:
     """The rides that lack stops, have stops off their route, or arrive before they left."""
-    backward = F.col("planned_arrival_time") < at_previous_stop("planned_departure_time")
     stored = (
         ride_stops(db)
-        .withColumn("backward", backward)
+        .withColumn("backward", arrives_before_leaving())
         .groupBy("ride_id")
         .agg(
             F.sort_array(F.collect_list("station_order")).alias("orders"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import first_reason, money, or_zero
 from railtally.functions.times import DateLike, day_of
+from railtally.operators.joins import having_key_of
 from railtally.operators.subtotals import CALENDAR_LEVELS, subtotals, with_calendar
 from railtally.operators.tickets import (
     START_STOP,
@@ -16,6 +17,7 @@ from railtally.operators.tickets import (
 )
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SPAN
+from railtally.sources.scratch import materialize
 
 FIGURES = ("rides", "passengers", "distance")
 
@@ -156,17 +158,16 @@ def report_reconciliation(db: Railway) -> DataFrame:
 
 
 def traffic_corrections(
-    daily: DataFrame, db: Railway, new_timetable: DataFrame, changed_rides: DataFrame
+    daily: DataFrame, db: Railway, new_timetable: DataFrame, changed_stops: DataFrame
 ) -> DataFrame:
     """The old and new figures of each date that a changed timetable affects.
 
     ``daily`` is the traffic under ``db.timetable``. Every figure is a sum over rides, so only the
-    tickets of ``changed_rides`` are counted again: subtracted as they were and added as they are.
+    rides with ``changed_stops`` are counted again: subtracted as they were and added as they are.
     """
-    affected = db.replace(
-        ride_info=db.ride_info.join(changed_rides, "ride_id", "left_semi"),
-        tickets=db.tickets.join(changed_rides, "ride_id", "left_semi"),
-    )
+    rides = materialize(having_key_of(db.ride_info, changed_stops, "ride_id"))
+    tickets = materialize(db.tickets.join(rides, "ride_id", "left_semi"))
+    affected = db.replace(ride_info=rides, tickets=tickets)
 
     def weighted(rows: DataFrame, old: int, new: int) -> DataFrame:
         return rows.select("date", *FIGURES, F.lit(old).alias("old"), F.lit(new).alias("new"))

@@ -10,6 +10,7 @@ from railtally.functions.passports import is_json, string_member
 from railtally.functions.times import HOUR_US, MINUTE_US, epoch_micros, micros_between
 from railtally.functions.travel import has_span, is_reverse
 from railtally.operators.graphs import connected_components
+from railtally.operators.joins import splittable_join
 from railtally.operators.rides import station_stops
 from railtally.operators.tickets import distinct_tickets, ticket_trips
 from railtally.sources.railway import Railway
@@ -169,6 +170,6 @@ def duplicate_passengers(passengers: DataFrame) -> DataFrame:
         .agg(F.min("a").alias("b"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = marks.join(shared, ["kind", "mark"]).select("a", "b")
+    links = splittable_join(marks, shared, ["kind", "mark"]).select("a", "b")
     people = connected_components(records.select(F.col("passenger_id").alias("node")), links)
     return people.toDF("passenger_id", "person_id", "records")

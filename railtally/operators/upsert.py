@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import first_reason, holds
-from railtally.operators.constraints import rejection_reason
+from railtally.operators.constraints import accepted, rejected, rejection_reason
+from railtally.operators.joins import splittable_join
 from railtally.operators.repair import repair_times
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import LONG, STOP_KEY, STOP_TIMES
@@ -28,16 +29,6 @@ def validate_stops(incoming: DataFrame, db: Railway) -> DataFrame:
     return incoming.join(rides, "ride_id", "left").select(*incoming.columns, reason.alias("reason"))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The judged rows that have no ``reason`` against them."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
-
-
-def rejected(judged: DataFrame) -> DataFrame:
-    """The judged rows that have a ``reason`` against them."""
-    return judged.where(F.col("reason").isNotNull())
-
-
 def judge_changes(incoming: DataFrame, db: Railway) -> DataFrame:
     """Decide one batch: each distinct incoming row with its ``reason`` and ``repaired`` flag.
 
@@ -49,9 +40,9 @@ def judge_changes(incoming: DataFrame, db: Railway) -> DataFrame:
     contested = incoming.groupBy(*STOP_KEY).count().where(F.col("count") > 1)
     clash = first_reason(duplicate_key=F.col("count").isNotNull())
     screened = materialize(
-        validate_stops(incoming, db)
-        .join(contested, STOP_KEY, "left")
-        .select(*incoming.columns, F.coalesce("reason", clash).alias("reason"))
+        splittable_join(validate_stops(incoming, db), contested, STOP_KEY, "left").select(
+            *incoming.columns, F.coalesce("reason", clash).alias("reason")
+        )
     )
     candidates = accepted(screened).withColumn("delivered", F.struct(*_PLANNED_TIMES))
     passed = F.col("reason").isNull()

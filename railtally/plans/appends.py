@@ -8,13 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtally.operators.constraints import accepted, rejected
 from railtally.operators.loading import normalize_spans, with_passport_document
 from railtally.operators.ordering import assign_ids
-from railtally.operators.upsert import accepted, rejected
 from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway, table_path
 from railtally.sources.schemas import LONG, extended
+from railtally.sources.scratch import materialize
 
 
 def _requests(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -31,9 +32,10 @@ def _append_numbered(
     request_id = order[-1]
     table = AppendTable(db.spark, table_path(out.path, name), extended(name, **{request_id: LONG}))
     table.start_from(db[name].distinct())
-    new = table.unseen(requests, request_id)
-    table.append(assign_ids(new, table.read(), table.schema.names[0], order))
-    return table.read().join(requests, request_id, "left_semi")
+    earlier = table.matching(requests, request_id)
+    new = requests.join(earlier, request_id, "left_anti")
+    added = table.append(assign_ids(new, table.read(), table.schema.names[0], order))
+    return added.unionByName(earlier)
 
 
 def append_bookings(
@@ -47,7 +49,7 @@ def append_bookings(
     """
     db = Railway(spark, data_dir)
     out = OutputFolder(spark, output_dir, "append_bookings", data_dir=data_dir)
-    judged = normalize_spans(_requests(spark, bookings), db)
+    judged = materialize(normalize_spans(_requests(spark, bookings), db))
     set_aside = AppendTable(spark, table_path(out.path, "invalid_bookings"), judged.schema)
     set_aside.append(set_aside.unseen(rejected(judged), "booking_id"))
     tickets = _append_numbered(db, out, "tickets", accepted(judged), ["ride_id", "booking_id"])

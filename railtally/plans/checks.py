@@ -12,9 +12,10 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_unique_keys(Railway(spark, data_dir))
 
 
-def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls in columns that require a value."""
-    found = checks.violations(Railway(spark, data_dir), {Kind.REQUIRED})
+def check_required_values(spark: SparkSession, data_dir: str, keys: bool = False) -> DataFrame:
+    """Nulls in columns that require a value; with ``keys``, also in the key of every table."""
+    kinds = {Kind.REQUIRED, Kind.KEY} if keys else {Kind.REQUIRED}
+    found = checks.violations(Railway(spark, data_dir), kinds)
     return found.withColumnRenamed("subject", "column_name").drop("kind")
 
 

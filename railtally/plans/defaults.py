@@ -7,4 +7,7 @@ STATEMENT_LAST = "2025-05-20"
 # The day whose delays are absorbed, and on which journey planning starts.
 SERVICE_DAY = "2023-04-16"
 
+# Models learn from what is dated before this day, and predict the rest.
+CUTOFF = "2024-10-01"
+
 SEED = 42

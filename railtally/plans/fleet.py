@@ -55,8 +55,7 @@ def delete_trains_cascade(
         "new_log_entries", lambda: fleet.audit_entries(losses, log, author, at, threshold)
     )
     out.table("log_trains", log.unionByName(entries))
-    for name, rows in fleet.cascade_survivors(db, losses).items():
-        out.table(name, rows)
+    out.tables(**fleet.cascade_survivors(db, losses))
     return losses.join(entries.select("train_id", F.col("id").alias("log_id")), "train_id", "left")
 
 

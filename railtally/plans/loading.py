@@ -1,18 +1,17 @@
 """Loading raw deliveries under the railway's constraints, with bad rows set aside."""
 
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import or_zero
 from railtally.operators import loading
 from railtally.operators.checks import union_all
-from railtally.operators.constraints import tables_in_use
-from railtally.operators.upsert import accepted, rejected
+from railtally.operators.constraints import accepted, rejected, tables_in_use
+from railtally.session import side_by_side
 from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway, table_path
@@ -54,38 +53,36 @@ def _summary(outcomes: dict[str, dict[str, DataFrame]]) -> DataFrame:
     )
 
 
+def _load_table(
+    table: str, rows: DataFrame, parents: Railway, out: OutputFolder, name: str
+) -> dict[str, DataFrame]:
+    """Publish the bad rows, and then the rest as ``name``."""
+
+    def faulty() -> DataFrame:
+        judged = loading.judge_table(table, rows, parents)
+        return rejected(judged).distinct().withColumn("table_name", F.lit(table))
+
+    set_aside = out.table(f"rejected/{table}", faulty)
+    loaded = out.table(name, loading.remaining_rows(table, rows, set_aside))
+    return {"read": rows, "rejected": set_aside, "loaded": loaded}
+
+
 def publish_load(raw: Railway, out: OutputFolder, interim: Collection[str] = ()) -> Load:
     """Write each table's good rows under its name and its bad rows under ``rejected``.
 
     Tables named in ``interim`` go under ``loaded``, leaving their own names for a later step.
     """
     db = Railway(raw.spark, log_trains=out.table("log_trains", raw.or_empty("log_trains")))
+    names = {table: f"loaded/{table}" if table in interim else table for table in tables_in_use(raw)}
     outcomes = {}
-
-    def load(table: str, parents: Railway) -> dict[str, DataFrame]:
-        judged = loading.judge_table(table, raw[table], parents).persist()
-        try:
-            set_aside = rejected(judged).withColumn("table_name", F.lit(table))
-            return {
-                "read": raw[table],
-                "rejected": out.table(f"rejected/{table}", set_aside),
-                "loaded": out.table(
-                    f"loaded/{table}" if table in interim else table, accepted(judged)
-                ),
-            }
-        finally:
-            judged.unpersist()
-
-    in_use = tables_in_use(raw)
-    with ThreadPoolExecutor() as pool:
-        for wave in LOAD_WAVES:
-            loads = {
-                table: pool.submit(inheritable_thread_target(raw.spark)(load), table, db)
-                for table in wave
-                if table in in_use
-            }
-            outcomes |= {table: future.result() for table, future in loads.items()}
-            db = db.replace(**{table: outcomes[table]["loaded"] for table in loads})
+    for wave in LOAD_WAVES:
+        loads = {
+            table: partial(_load_table, table, raw[table], db, out, names[table])
+            for table in wave
+            if table in names
+        }
+        outcomes |= side_by_side(raw.spark, loads)
+        db = db.replace(**{table: outcomes[table]["loaded"] for table in loads})
     return Load(db, _summary(outcomes))
 
 

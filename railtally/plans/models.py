@@ -14,13 +14,11 @@ from railtally.models.delays import ArrivalDelay
 from railtally.models.fares import Fare
 from railtally.models.forecast import Forecast
 from railtally.models.rides import LateRide, RideDemand
-from railtally.plans.defaults import SEED
+from railtally.plans.defaults import CUTOFF, SEED
 from railtally.sources.outputs import OutputFolder, publish
 from railtally.sources.railway import Railway
 from railtally.sources.scratch import materialize
 
-CUTOFF = "2024-10-01"
-
 
 def _train_and_score(
     forecast: Forecast, spark: SparkSession, data_dir: str, cutoff: DateLike, output_dir: str | None

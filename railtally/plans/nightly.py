@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from railtally.functions.times import DateLike, parse_date
 from railtally.operators import routes, statements, traffic
+from railtally.operators.constraints import accepted, rejected
 from railtally.operators.loading import judge_table
 from railtally.operators.timetable import absorb_delays, timetable_completeness
-from railtally.operators.upsert import accepted, rejected
 from railtally.plans.defaults import SERVICE_DAY, STATEMENT_FIRST, STATEMENT_LAST
 from railtally.plans.loading import publish_load
 from railtally.plans.routes import publish_registration

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from railtally.functions.times import DateLike, parse_date
 from railtally.operators import repair, timetable, upsert
+from railtally.operators.constraints import accepted, rejected
 from railtally.plans.defaults import SERVICE_DAY
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import STOP_KEY, STOP_TIMES
+from railtally.sources.scratch import materialize
 
 
 def build_timetable(
@@ -39,12 +41,9 @@ def validate_stops(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     db = Railway(spark, data_dir)
     out = OutputFolder(spark, output_dir, "validate_stops", data_dir=data_dir)
-    judged = upsert.validate_stops(db.timetable_changes, db)
-    accepted = out.table("accepted_changes", upsert.accepted(judged).distinct())
-    rejected = out.table("rejected_changes", upsert.rejected(judged).distinct())
-    return accepted.unionByName(rejected, allowMissingColumns=True).select(
-        "change_id", *STOP_KEY, F.col("reason").isNull().alias("accepted"), "reason"
-    )
+    judged = materialize(upsert.validate_stops(db.timetable_changes.distinct(), db))
+    out.tables(accepted_changes=accepted(judged), rejected_changes=rejected(judged))
+    return judged.select("change_id", *STOP_KEY, F.isnull("reason").alias("accepted"), "reason")
 
 
 def leg_times_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,20 +71,35 @@ def repair_times_by_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _repair_latest_changes(Railway(spark, data_dir), by="stations")
 
 
-def publish_verdicts(changes: DataFrame, db: Railway, out: OutputFolder) -> DataFrame:
-    """Write ``judged_changes`` and ``rejected_changes``; return the timetable with the rest merged."""
+def repair_stored_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that the stored timetable needs so that no ride arrives before it left."""
+    return repair.repair_stored_stops(Railway(spark, data_dir))
+
+
+def publish_verdicts(
+    changes: DataFrame, db: Railway, out: OutputFolder, strict: bool = False
+) -> DataFrame:
+    """Write ``judged_changes`` and ``rejected_changes``, and return the merged timetable.
+
+    With ``strict``, a single rejected change fails the whole batch.
+    """
     judged = out.table("judged_changes", lambda: upsert.judge_changes(changes, db))
-    out.table("rejected_changes", upsert.rejected(judged))
+    set_aside = out.table("rejected_changes", rejected(judged))
+    if strict and not set_aside.isEmpty():
+        raise ValueError(f"some changes were rejected; see rejected_changes in {out.path}")
     return upsert.merge_stops(upsert.without_changes(db.timetable), upsert.applied_stops(judged))
 
 
 def upsert_timetable(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, strict: bool = False, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate, repair and merge all timetable changes as one batch, setting rejects aside."""
+    """Validate, repair and merge all timetable changes as one batch, setting rejects aside.
+
+    With ``strict``, nothing is merged unless every change is accepted.
+    """
     db = Railway(spark, data_dir)
     out = OutputFolder(spark, output_dir, "upsert_timetable", data_dir=data_dir)
-    return out.table("timetable", publish_verdicts(db.timetable_changes, db, out))
+    return out.table("timetable", publish_verdicts(db.timetable_changes, db, out, strict))
 
 
 def update_timetable(
@@ -93,6 +107,7 @@ def update_timetable(
     data_dir: str,
     where: str,
     values: dict[str, str],
+    strict: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Set times on the stops that match a condition, with the checks and repairs of any change.
@@ -105,7 +120,7 @@ def update_timetable(
     out = OutputFolder(
         spark, output_dir, "update_timetable", data_dir=data_dir, where=where, values=values
     )
-    return out.table("timetable", publish_verdicts(edits, db, out).drop("change_id"))
+    return out.table("timetable", publish_verdicts(edits, db, out, strict).drop("change_id"))
 
 
 def timetable_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,11 @@ WITH RECURSIVE {_LEGS}, {LATEST_CHANGES}, {_repair("latest", _BY_STATIONS)}
 SELECT * EXCLUDE (change_id) FROM mended
 """
 
+REPAIR_STORED_TIMETABLE = f"""
+WITH RECURSIVE {_LEGS}, {_repair("(SELECT *, NULL::BIGINT AS change_id FROM timetable)", _BY_ROUTE)}
+SELECT * EXCLUDE (repaired, change_id) FROM mended WHERE repaired
+"""
+
 UPSERT_TIMETABLE = f"""
 WITH RECURSIVE {_LEGS},
 candidate AS (

@@ -125,8 +125,7 @@ def refresh_traffic_after_delays(
     timetable = out.table("timetable", absorb_delays(db.timetable).drop("absorbed"))
     moved = db.timetable.where(day_of("planned_arrival_time") != day_of("actual_arrival_time"))
     corrections = out.table(
-        "corrections",
-        traffic.traffic_corrections(daily, db, timetable, moved.select("ride_id").distinct()),
+        "corrections", lambda: traffic.traffic_corrections(daily, db, timetable, moved)
     )
     out.table("daily_traffic", traffic.apply_corrections(daily, corrections))
     return corrections

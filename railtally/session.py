@@ -1,16 +1,23 @@
-"""A Spark session with the settings the jobs are designed around."""
+"""A Spark session with the settings the jobs are designed around, and running jobs on it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Results never depend on these settings, only speed does.
 DEFAULT_SETTINGS = {
     # Joins on a busy ride, route or station count on adaptive execution to split the hot partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort for a join whose smaller side measures at most this in every partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Stream state has one entry per stop, too many for the heap on a large network.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,3 +38,18 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("railtally").config(conf=conf).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Run independent steps at once, so that small ones do not leave the cluster idle.
+
+    They stay in the caller's job group, and are cancelled with it.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
+        }
+        return {name: future.result() for name, future in running.items()}

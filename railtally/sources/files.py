@@ -4,7 +4,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
@@ -17,13 +18,13 @@ def join(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -31,16 +32,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that must still be free."""
-    file_system, destination = _locate(spark, target)
+    file_system, destination = locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(f"{target} was written by another run in the meantime")
-    if not file_system.rename(_locate(spark, source)[1], destination):
+    if not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not rename {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -50,7 +51,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     overwrite = False
     stream = file_system.create(location, overwrite)
     try:

@@ -61,19 +61,26 @@ class AppendTable:
         """Store rows as the next batch, and return them as stored."""
         return self.add(max(self.batches(), default=-1) + 1, rows)
 
-    def unseen(self, rows: DataFrame, key: str, before: int | None = None) -> DataFrame:
-        """The rows whose key the table does not hold.
+    def matching(self, rows: DataFrame, key: str, before: int | None = None) -> DataFrame:
+        """The stored rows whose key is also that of one of the given rows, which must be distinct.
 
         Only the range of keys on offer is read, so Parquet statistics skip most of the history when
-        keys grow over time. The history is cut down to the offered keys before the anti-join, which
-        lets Spark send a small batch to the history instead of shuffling the history.
+        keys grow over time.
         """
-        batches = self.batches(before)
-        if not batches:
-            return rows
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        stored = self.read_batches(batches).select(key).where(F.col(key).between(lowest, highest))
-        return rows.join(stored.join(rows, key, "left_semi"), key, "left_anti")
+        if self.batches(before):
+            lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+            nearby = self.read(before).where(F.col(key).between(lowest, highest))
+            if not nearby.isEmpty():
+                return nearby.join(rows, key, "left_semi")
+        return empty_table(self.spark, self.schema)
+
+    def unseen(self, rows: DataFrame, key: str, before: int | None = None) -> DataFrame:
+        """Those of some distinct rows whose key the table does not hold.
+
+        Going through :meth:`matching` lets Spark send a small batch to the history, whereas a direct
+        anti-join would shuffle the history.
+        """
+        return rows.join(self.matching(rows, key, before), key, "left_anti")
 
 
 class KeyedTable:

@@ -8,9 +8,11 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtally.session import side_by_side
 from railtally.sources import files
 from railtally.sources.railway import table_path
 from railtally.sources.scratch import scratch_path
@@ -72,6 +74,11 @@ class OutputFolder:
         """Publish a table, and return what is stored under that name."""
         return publish_table(self.spark, table_path(self.path, name), rows)
 
+    def tables(self, **tables: Rows) -> dict[str, DataFrame]:
+        """Publish tables that do not depend on each other, all at once."""
+        steps = {name: partial(self.table, name, rows) for name, rows in tables.items()}
+        return side_by_side(self.spark, steps)
+
     def text(self, name: str, lines: DataFrame) -> None:
         """Publish one string column as a folder of text files."""
         publish(self.spark, self.below(name), lines.write.text)

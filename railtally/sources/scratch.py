@@ -7,12 +7,17 @@ reads only the columns it needs.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from railtally.sources import files
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process, as in ``local[8]``."""
@@ -36,11 +41,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return files.join(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Put all that is materialized inside the block in a new folder, and remove that afterwards."""
+    folder = scratch_path(spark, "steps")
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        file_system, location = files.locate(spark, folder)
+        recursive = True
+        file_system.delete(location, recursive)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in the shared folder and read them from there."""
-    path = scratch_path(rows.sparkSession, "step")
+    spark, folder = rows.sparkSession, _step_folder.get()
+    path = files.join(folder, uuid.uuid4().hex) if folder else scratch_path(spark, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

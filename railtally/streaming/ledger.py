@@ -16,5 +16,5 @@ class Ledger(AppendTable):
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Record and return, once each, the rows that no earlier batch delivered."""
-        offered = rows.select(*self.schema.names)
-        return self.add(batch, lambda: self.unseen(offered, self.schema.names[0], batch).distinct())
+        offered = rows.select(*self.schema.names).distinct()
+        return self.add(batch, lambda: self.unseen(offered, self.schema.names[0], before=batch))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.sources.outputs import OutputFolder
+from railtally.sources.scratch import temporary_steps
 
 # More than an int column has values, so the deliveries of two micro-batches never share a number.
 _DELIVERIES_PER_BATCH = 10**10
@@ -29,7 +30,12 @@ def keep_current(
 
     With ``poll_seconds`` the stream keeps looking for new files until it is stopped.
     """
-    writer = stream.writeStream.foreachBatch(table.apply).outputMode("update")
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        with temporary_steps(out.spark):
+            table.apply(rows, batch)
+
+    writer = stream.writeStream.foreachBatch(apply).outputMode("update")
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

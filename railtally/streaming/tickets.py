@@ -81,7 +81,8 @@ class LiveTrainTicketCounts:
             .agg(F.count("*").alias("tickets"))
             .join(self._db.ride_info, "ride_id")
             .where(F.col("train_id").isNotNull())
-            .select("train_id", "tickets")
+            .groupBy("train_id")
+            .agg(F.sum("tickets").alias("tickets"))
         )
         so_far = self._counts.read(before=batch).join(added, "train_id", "left_semi")
         totals = added.union(so_far).groupBy("train_id").agg(F.sum("tickets").alias("tickets"))

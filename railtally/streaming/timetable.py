@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.travel import ON_TIME_SECONDS, arrival_delay
-from railtally.operators.upsert import applied_stops, judge_changes, rejected, without_changes
+from railtally.operators.constraints import rejected
+from railtally.operators.upsert import applied_stops, judge_changes, without_changes
 from railtally.sources.growing import AppendTable, KeyedTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
@@ -44,7 +45,7 @@ class LiveTimetable:
     def _apply_delivery(self, changes: DataFrame, number: int) -> None:
         def judge() -> DataFrame:
             stored = self._timetable.read(before=number).drop("change_id")
-            new = self._judged.unseen(changes, "change_id", before=number)
+            new = self._judged.unseen(changes.distinct(), "change_id", before=number)
             return judge_changes(new, self._db.replace(timetable=stored))
 
         judged = self._judged.add(number, judge)

@@ -1,11 +1,11 @@
 """The shared session and the railways that the tests run on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from railtally import Railway, build_session
 from tests import railways
@@ -71,3 +71,15 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     if request.param == "messy":
         request.getfixturevalue("cluster_like")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def out(tmp_path: Path) -> str:
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def written(spark: SparkSession, out: str) -> Callable[[str], DataFrame]:
+    """Reads a table of the output folder the way any other program would."""
+    return lambda name: spark.read.parquet(f"{out}/{name}.parquet")
