@@ -24,11 +24,11 @@ def draw_index(size: Column | int, seed: int, *keys: ColumnOrName) -> Column:
 
 
 def shuffled_index(position: ColumnOrName, size: int, lot: ColumnOrName) -> Column:
-    """Where the permutation of 0 to ``size - 1`` that a :func:`lottery` number picks sends a position.
+    """The index at a position of the permutation of 0 to ``size - 1`` that a ``lot`` picks.
 
     Up to ``size`` consecutive positions get different indexes, so this samples without replacement
-    one row at a time. It is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012) after a random
-    rotation.
+    one row at a time. It is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012) after a
+    random rotation.
     """
 
     def wrapped(number: Column) -> Column:

@@ -16,7 +16,7 @@ _SEASON = ["sin(2 * pi() * dayofyear(date) / 365.25)", "cos(2 * pi() * dayofyear
 
 
 def _planned_rides(db: Railway) -> DataFrame:
-    """Rides with the ``date`` they start, their planned ``stops``, and whether they ran ``late``."""
+    """Rides with their starting ``date``, planned ``stops``, and whether they ran ``late``."""
     return (
         db.timetable.where(F.col("planned_arrival_time").isNotNull())
         .groupBy("ride_id")
@@ -35,7 +35,8 @@ class LateRide(Forecast):
     fallback = 0.5
 
     def examples(self, db: Railway) -> DataFrame:
-        return with_category(_planned_rides(db), db).withColumn("label", F.col("late").cast("double"))
+        rides = with_category(_planned_rides(db), db)
+        return rides.withColumn("label", F.col("late").cast("double"))
 
     def features(self) -> list[str]:
         return [*indicators("category_id", CATEGORIES), *_SEASON, "ln(stops)"]

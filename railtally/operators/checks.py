@@ -4,7 +4,7 @@ A finding names its row by ``key_value``, the key's columns joined by colons. Re
 are folded among the findings, which are few, rather than in the tables.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,6 @@ from railtally.operators.constraints import (
     RULES,
     UNIQUE_KEYS,
     ForeignKey,
-    Kind,
     Rule,
     foreign_keys,
     tables_in_use,
@@ -79,13 +78,10 @@ def _table_violations(db: Railway, table: str, rules: Sequence[Rule]) -> DataFra
     )
 
 
-def violations(db: Railway, kinds: Collection[Kind]) -> DataFrame:
-    """One row per input row and broken rule of the given kinds, from one scan per table."""
-    rules = {
-        table: [rule for rule in RULES if rule.table == table and rule.kind in kinds]
-        for table in tables_in_use(db)
-    }
-    per_table = (_table_violations(db, table, chosen) for table, chosen in rules.items() if chosen)
+def violations(db: Railway, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """One row per input row and rule that it breaks, from one scan per table."""
+    by_table = {table: [r for r in rules if r.table == table] for table in tables_in_use(db)}
+    per_table = (_table_violations(db, table, own) for table, own in by_table.items() if own)
     return union_all(per_table).distinct()
 
 

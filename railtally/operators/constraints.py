@@ -57,15 +57,18 @@ class ForeignKey:
     parent: str
 
 
-def _required(table: str, column: str, kind: Kind = Kind.REQUIRED) -> Rule:
+def required(table: str, column: str, kind: Kind = Kind.REQUIRED) -> Rule:
+    """A column must not be null."""
     return Rule(table, kind, column, lambda: F.isnull(column))
 
 
-def _length(table: str, column: str, limit: int, enforced: bool = True) -> Rule:
+def max_length(table: str, column: str, limit: int, enforced: bool = True) -> Rule:
+    """A text must not have more code points than the limit."""
     return Rule(table, Kind.LENGTH, column, lambda: F.length(column) > limit, enforced)
 
 
-def _row(table: str, name: str, condition: str) -> Rule:
+def row_rule(table: str, name: str, condition: str) -> Rule:
+    """A SQL condition must not be false."""
     return Rule(table, Kind.ROW, name, lambda: ~F.expr(condition))
 
 
@@ -79,37 +82,37 @@ PRIMARY_KEYS = {name: schema.names[:1] for name, schema in SCHEMAS.items()} | {
 UNIQUE_KEYS = PRIMARY_KEYS | {"route_drafts": ["route_id"], "timetable_changes": STOP_KEY}
 
 RULES = (
-    *[_required(table, column, Kind.KEY) for table, key in PRIMARY_KEYS.items() for column in key],
-    _required("stations", "station_name"),
-    _length("stations", "station_name", 100),
-    _length("positions", "name", 50),
-    _required("categories", "category_name"),
-    _length("categories", "category_name", 50),
+    *[required(table, column, Kind.KEY) for table, key in PRIMARY_KEYS.items() for column in key],
+    required("stations", "station_name"),
+    max_length("stations", "station_name", 100),
+    max_length("positions", "name", 50),
+    required("categories", "category_name"),
+    max_length("categories", "category_name", 50),
     Rule("passengers", Kind.JSON, "passport_info", lambda: ~is_json("passport_info")),
-    _length("passengers", "email", EMAIL_LENGTH),
-    _length("passengers", "phone_number", PHONE_LENGTH),
-    _required("employees", "first_name"),
-    _required("employees", "last_name"),
-    _length("employees", "first_name", 50),
-    _length("employees", "last_name", 50),
-    _length("employees", "email", EMAIL_LENGTH),
-    _length("employees", "phone_number", PHONE_LENGTH),
-    _required("routes", "distance"),
-    _row("routes", "order_positive", "station_order > 0"),
-    _required("wagons", "wagon_type_id"),
+    max_length("passengers", "email", EMAIL_LENGTH),
+    max_length("passengers", "phone_number", PHONE_LENGTH),
+    required("employees", "first_name"),
+    required("employees", "last_name"),
+    max_length("employees", "first_name", 50),
+    max_length("employees", "last_name", 50),
+    max_length("employees", "email", EMAIL_LENGTH),
+    max_length("employees", "phone_number", PHONE_LENGTH),
+    required("routes", "distance"),
+    row_rule("routes", "order_positive", "station_order > 0"),
+    required("wagons", "wagon_type_id"),
     # The name belongs to the wagon's type, so a bad one is no fault of the wagon.
-    _length("wagons", "type_name", 50, enforced=False),
-    _required("trains", "train_number"),
-    _length("trains", "train_number", 50),
+    max_length("wagons", "type_name", 50, enforced=False),
+    required("trains", "train_number"),
+    max_length("trains", "train_number", 50),
     Rule("ride_info", Kind.LABEL, "direction", lambda: ~F.col("direction").isin(FORWARD, REVERSE)),
-    _required("tickets", "start_station_order"),
-    _required("tickets", "end_station_order"),
-    _required("tickets", "price"),
-    _row("tickets", "start_before_end", "start_station_order < end_station_order"),
-    _row("timetable", "planned_dwell", "planned_departure_time > planned_arrival_time"),
-    _row("timetable", "actual_dwell", "actual_departure_time > actual_arrival_time"),
-    _required("timetable_changes", "ride_id"),
-    _required("timetable_changes", "station_order"),
+    required("tickets", "start_station_order"),
+    required("tickets", "end_station_order"),
+    required("tickets", "price"),
+    row_rule("tickets", "start_before_end", "start_station_order < end_station_order"),
+    row_rule("timetable", "planned_dwell", "planned_departure_time > planned_arrival_time"),
+    row_rule("timetable", "actual_dwell", "actual_departure_time > actual_arrival_time"),
+    required("timetable_changes", "ride_id"),
+    required("timetable_changes", "station_order"),
 )
 
 FOREIGN_KEYS = (
@@ -131,6 +134,11 @@ FOREIGN_KEYS = (
 )
 
 
+def rules_of(*kinds: Kind) -> list[Rule]:
+    """The rules of some kinds."""
+    return [rule for rule in RULES if rule.kind in kinds]
+
+
 def tables_in_use(db: Railway) -> list[str]:
     """All tables, less the optional ones that this railway does without."""
     return [name for name in SCHEMAS if name not in OPTIONAL_TABLES or name in db]

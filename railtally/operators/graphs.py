@@ -57,9 +57,9 @@ def _leaders(edges: DataFrame, iteration: int) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` its ``component`` (the lowest node in it) and that component's ``size``.
 
-    ``links`` has the ends ``a`` and ``b``, both among the nodes. Neighbourhoods are merged at random
-    until no link is left (Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant factor
-    each time, so even one long chain takes only logarithmically many iterations.
+    ``links`` has the ends ``a`` and ``b``, both among the nodes. Neighbourhoods are merged at
+    random until no link is left (Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant
+    factor each time, so even one long chain takes only logarithmically many iterations.
     """
     edges, remaining = _store_edges(links)
     merges = [_leaders(edges, 0)]
@@ -111,8 +111,8 @@ def trace_to_top(links: DataFrame) -> DataFrame:
     """Follow the ``parent`` of each ``node`` to the end of its chain.
 
     ``status`` is ``rooted`` if the chain ends at a node without a parent, ``broken`` if it ends at
-    one whose parent is no node, and ``cycle`` if it never ends. Unless it is a cycle, ``top`` is that
-    last node, ``depth`` the steps to it and ``descendants`` the nodes below this one.
+    one whose parent is no node, and ``cycle`` if it never ends. Unless it is a cycle, ``top`` is
+    that last node, ``depth`` the steps to it and ``descendants`` the nodes below this one.
 
     Every iteration doubles the stride from a node to its known ``ancestor``, so a chain of depth d
     takes log d iterations and no node ever lists its ancestors.

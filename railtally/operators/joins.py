@@ -11,8 +11,8 @@ def splittable_join(
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle and nothing after it counts on its partitioning. Spark would instead carry the lookup's
-    partitioning through the join. Restating the key as an equal expression on both sides of the join
-    prevents that, at the price of shuffling the small side once more.
+    partitioning through the join. Restating the key as an equal expression before and after the
+    join prevents that, at the price of shuffling the small side once more.
     """
     names = [key] if isinstance(key, str) else key
     restated = {name: F.greatest(name, name) for name in names}

@@ -33,13 +33,13 @@ def _look_up(rows: DataFrame, column: str, db: Railway, parent: str) -> tuple[Da
 
 
 def _reject_broken_chains(judged: DataFrame, key: ForeignKey) -> DataFrame:
-    """Also reject rows that depend, at any depth, on a row of their own table that does not load."""
+    """Also reject rows that depend, at any depth, on a missing or rejected row of their table."""
     (row_id,) = PRIMARY_KEYS[key.table]
     sound = judged.where(F.col("reason").isNull()).select(row_id, key.column)
-    chains = trace_to_top(sound.toDF("node", "parent")).select(F.col("node").alias(row_id), "status")
+    chains = trace_to_top(sound.toDF("node", "parent")).select("node", "status")
     broken = F.when(F.col("status") == "broken", f"{key.column}_unknown")
     return (
-        judged.join(chains, row_id, "left")
+        judged.join(chains.toDF(row_id, "status"), row_id, "left")
         .withColumn("reason", F.coalesce("reason", broken))
         .drop("status")
     )

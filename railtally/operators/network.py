@@ -49,7 +49,7 @@ def network_components(db: Railway) -> DataFrame:
 
 
 def _measured_lines(routes: DataFrame) -> DataFrame:
-    """Stops by ``line``, a stretch of a route whose legs all have a length, with a running ``km``."""
+    """Stops with a running ``km``, by ``line``: a stretch of route with no unmeasured leg."""
     linked = holds(
         F.col("previous_station_id").isNotNull()
         & F.col("station_id").isNotNull()
@@ -69,7 +69,7 @@ def _measured_lines(routes: DataFrame) -> DataFrame:
 
 
 def shortest_distances(routes: DataFrame, origins: DataFrame) -> DataFrame:
-    """The least ``distance`` from the origins to each reachable station, and its fewest ``legs``."""
+    """The least ``distance`` from the origins to each station in reach, in the fewest ``legs``."""
     stops = materialize(_measured_lines(routes))
 
     def shifted(cost: Column, sign: int) -> Column:
@@ -97,7 +97,9 @@ def shortest_distances(routes: DataFrame, origins: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     start = _start(origins, F.struct(zero.alias("distance"), zero.alias("legs")))
     return least_costs(start, offers).select(
-        F.col("node").alias("station_id"), "cost.distance", F.col("cost.legs").cast("int").alias("legs")
+        F.col("node").alias("station_id"),
+        "cost.distance",
+        F.col("cost.legs").cast("int").alias("legs"),
     )
 
 

@@ -38,8 +38,8 @@ def overlapping_pairs(spans: DataFrame, group: Sequence[str]) -> DataFrame:
     ``start < end``. The result has the group, ``first_id < second_id``, ``overlap_start`` and
     ``overlap_end``.
 
-    With a group's spans ranked by start, a span overlaps exactly those later ranks that start before
-    it ends. They form a range of ranks, so no pair is built that is not in the result.
+    With a group's spans ranked by start, a span overlaps exactly those later ranks that start
+    before it ends. They form a range of ranks, so no pair is built that is not in the result.
     """
     sweep = SplitWindow(group, ["at", "opens", "id"])
     ends = F.array(

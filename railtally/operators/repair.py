@@ -9,15 +9,10 @@ from railtally.functions.columns import holds, or_zero, quotient
 from railtally.functions.times import MINUTE_US, micros, micros_between, minutes
 from railtally.functions.travel import travel_position, travel_step
 from railtally.operators.joins import having_key_of, splittable_join
-from railtally.operators.rides import (
-    arrives_before_leaving,
-    at_previous_stop,
-    ride_stops,
-    run_of_adjacent_stops,
-)
+from railtally.operators.rides import arrives_before_leaving, at_previous_stop, ride_stops
 from railtally.operators.routes import route_stations
 from railtally.sources.railway import Railway
-from railtally.sources.scratch import materialize
+from railtally.sources.scratch import materialize, materialize_measuring
 
 LegKind = Literal["route", "stations"]
 
@@ -27,6 +22,9 @@ LEG_KEYS = {
     "stations": ["from_station_id", "to_station_id"],
 }
 
+# The most stops of one ride that are ever held in one row.
+_BLOCK = 512
+
 
 def _with_leg_key(stops: DataFrame, db: Railway, by: LegKind) -> DataFrame:
     """Add the key of the leg that leads into each stop; parts that are unknown are null."""
@@ -90,6 +88,40 @@ def _settled(stop: Column, left_at: Column, dwell_minutes: int) -> dict[str, Col
     }
 
 
+def _fold(blocks: DataFrame, dwell_minutes: int) -> DataFrame:
+    """Add ``steps``: when the train left for each of a block's ``stops``, and leaves it."""
+
+    def step(stop: Column, left_at: Column) -> Column:
+        leaves_at = _settled(stop, left_at, dwell_minutes)["planned_departure_time"]
+        return F.array(F.struct(left_at.alias("left_at"), leaves_at.alias("leaves_at")))
+
+    def walk(steps: Column, stop: Column) -> Column:
+        adjacent = F.element_at("stops", F.size(steps))["position"] == stop["position"] - 1
+        left_at = F.when(adjacent, F.element_at(steps, -1)["leaves_at"])
+        return F.concat(steps, step(stop, left_at.otherwise(stop["stored_left_at"])))
+
+    first = step(F.col("stops")[0], F.col("entered_at"))
+    return blocks.withColumn("steps", F.aggregate(F.slice("stops", 2, _BLOCK), first, walk))
+
+
+def _link_blocks(blocks: DataFrame, dwell_minutes: int) -> DataFrame:
+    """Hand each block's last departure on to the block that continues it, until none changes."""
+    blocks, changes = materialize(blocks), True
+    while changes:
+        exits = _fold(blocks, dwell_minutes).select(
+            "ride_id",
+            (F.element_at("stops", -1)["position"] + 1).alias("first_position"),
+            F.element_at("steps", -1).alias("exit"),
+        )
+        handed_on = F.when(F.col("exit").isNotNull(), F.col("exit.leaves_at"))
+        entered_at = handed_on.otherwise(F.col("entered_at"))
+        relinked = blocks.join(exits, ["ride_id", "first_position"], "left").withColumns(
+            {"entered_at": entered_at, "changed": ~entered_at.eqNullSafe(F.col("entered_at"))}
+        )
+        blocks, changes = materialize_measuring(relinked.drop("exit"), F.count_if("changed"))
+    return blocks
+
+
 def repair_times(
     incoming: DataFrame,
     db: Railway,
@@ -103,8 +135,8 @@ def repair_times(
     other rides, or plus ``default_minutes`` if there are none. A departure that is then too early
     moves to ``dwell_minutes`` after the arrival. All other columns pass through.
 
-    One repair can cause the next, so each run of adjacent incoming stops is folded in travel order,
-    starting from the stored departure before the run. A run is at most one route long.
+    One repair can cause the next, so the stops of a ride are folded in travel order. They are
+    gathered in blocks of a fixed size; only an absurdly long ride has several, which are linked.
     """
     rides = having_key_of(db.ride_info, incoming, "ride_id")
     placed = incoming.join(rides.select("ride_id", "route_id", "direction"), "ride_id", "left")
@@ -114,25 +146,25 @@ def repair_times(
         F.col("planned_departure_time").alias("stored_left_at"),
     )
     stop = F.struct("position", "stored_left_at", "running_us", *incoming.columns)
-    runs = (
+    block = quotient(F.col("station_order"), F.lit(_BLOCK // 2))
+    blocks = (
         _with_running_time(_with_leg_key(placed, db, by), rides, db, by, default_minutes)
         .join(stored, ["ride_id", "from_order"], "left")
         .withColumn("position", travel_position())
-        .withColumn("run", run_of_adjacent_stops())
-        .groupBy("ride_id", "run")
-        .agg(F.sort_array(F.collect_list(stop)).alias("stop"))
+        .groupBy("ride_id", block.alias("block"))
+        .agg(
+            F.sort_array(F.collect_list(stop)).alias("stops"),
+            F.min("position").alias("first_position"),
+            F.min_by("stored_left_at", "position").alias("entered_at"),
+        )
     )
+    if not incoming.where(block != 0).isEmpty():
+        blocks = _link_blocks(blocks, dwell_minutes)
 
-    def depart(departures: Column, stop: Column) -> Column:
-        settled = _settled(stop, F.element_at(departures, -1), dwell_minutes)
-        return F.concat(departures, F.array(settled["planned_departure_time"]))
-
-    left_at = F.aggregate("stop", F.array(F.col("stop")[0]["stored_left_at"]), depart)
-    stops = runs.withColumn("left_at", F.slice(left_at, 1, F.size("stop"))).select(
-        F.inline(F.arrays_zip("stop", "left_at"))
-    )
+    walked = F.inline(F.arrays_zip("stops", "steps")).alias("stop", "step")
     columns = {name: F.col("stop")[name] for name in incoming.columns}
-    columns |= _settled(F.col("stop"), F.col("left_at"), dwell_minutes)
+    columns |= _settled(F.col("stop"), F.col("step.left_at"), dwell_minutes)
+    stops = _fold(blocks, dwell_minutes).select(walked)
     return stops.select(*[value.alias(name) for name, value in columns.items()])
 
 
@@ -140,7 +172,8 @@ def repair_stored_stops(db: Railway) -> DataFrame:
     """The stored stops that need a repair, with their new times.
 
     Rows that were loaded in bulk never went through :func:`repair_times`. Only the rides that
-    somewhere run backwards in time are put through it now.
+    somewhere run backwards in time are put through it now. Unknown rides are left alone: without a
+    direction, a sound reverse ride would look backward at every stop.
     """
     backward = ride_stops(db).withColumn("backward", arrives_before_leaving()).where("backward")
     stops = materialize(having_key_of(db.timetable, backward, "ride_id"))

@@ -80,7 +80,7 @@ def route_stop_lists(db: Railway) -> DataFrame:
 def expand_routes(drafts: DataFrame, key: str = "draft_id") -> DataFrame:
     """Turn each draft's lists of stations and distances into stops numbered from 1."""
     leg = F.when(F.col("index") == 0, 0).otherwise(F.get("distances", "index"))
-    stops = drafts.select(key, "distances", F.posexplode("station_ids").alias("index", "station_id"))
+    stops = drafts.select("*", F.posexplode("station_ids").alias("index", "station_id"))
     order = (F.col("index") + 1).alias("station_order")
     return stops.select(key, order, "station_id", leg.alias("distance"))
 
@@ -97,8 +97,8 @@ def assign_route_ids(drafts: DataFrame, db: Railway) -> DataFrame:
     """Settle the ``route_id`` of a batch of drafts, and add their ``status``.
 
     A draft keeps the number it asks for unless a registered route or a lower ``draft_id`` has it.
-    The others get, in ``draft_id`` order, the smallest positive numbers that no route, ride or draft
-    of the batch uses.
+    The others get, in ``draft_id`` order, the smallest positive numbers that no route, ride or
+    draft of the batch uses.
     """
     asked = drafts.where(F.col("route_id").isNotNull())
     winners = (

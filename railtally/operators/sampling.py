@@ -35,9 +35,10 @@ def sample_per_parent(
     members = _indexed(pool)
     # Parents are tiny next to the work that they expand into, so their size is no guide to tasks.
     tasks = parents.sparkSession.sparkContext.defaultParallelism
-    drawing = parents.where(count > 0).withColumn("_lot", lottery(seed, key)).repartition(tasks, key)
+    drawing = parents.where(count > 0).withColumn("_lot", lottery(seed, key))
+    last = F.least(count, F.lit(members.size))
     return (
-        expand_range(drawing, "position", 1, F.least(count, F.lit(members.size)))
+        expand_range(drawing.repartition(tasks, key), "position", 1, last)
         .withColumn(_INDEX, shuffled_index("position", members.size, "_lot"))
         .join(members.rows, _INDEX)
         .select(key, F.col("position").cast("int"), *pool.columns)

@@ -14,14 +14,31 @@ from railtally.sources.railway import Railway
 from railtally.sources.schemas import SEAT, SPAN
 
 
+def _positions(trains: DataFrame) -> DataFrame:
+    entries = F.posexplode("wagons_ids").alias("wagon_number", "wagon_id")
+    from_zero = trains.select(F.col("id").alias("train_id"), "wagons_ids", entries)
+    return from_zero.withColumn("wagon_number", F.col("wagon_number") + 1)
+
+
 def train_consist(db: Railway) -> DataFrame:
     """One row per position in a train's wagon list, with that wagon's columns if it is known."""
+    wagons = db.wagons.withColumnRenamed("id", "wagon_id")
+    return _positions(db.trains).drop("wagons_ids").join(wagons, "wagon_id", "left")
+
+
+def consist_faults(db: Railway) -> DataFrame:
+    """The positions of a wagon list that are empty, name no wagon or repeat an earlier position."""
+    known = db.wagons.select(F.col("id").alias("wagon_id"), F.lit(True).alias("known"))
+    reason = first_reason(
+        missing_wagon=F.isnull("wagon_id"),
+        unknown_wagon=F.isnull("known"),
+        repeated_wagon=F.array_position("wagons_ids", F.col("wagon_id")) < F.col("wagon_number"),
+    )
     return (
-        db.trains.select(
-            F.col("id").alias("train_id"), F.posexplode("wagons_ids").alias("index", "wagon_id")
-        )
-        .select("train_id", (F.col("index") + 1).alias("wagon_number"), "wagon_id")
-        .join(db.wagons.withColumnRenamed("id", "wagon_id"), "wagon_id", "left")
+        _positions(db.trains)
+        .join(known, "wagon_id", "left")
+        .select("train_id", "wagon_number", "wagon_id", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
 
 

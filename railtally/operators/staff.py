@@ -1,6 +1,6 @@
 """Crews and employees."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import or_zero
@@ -21,20 +21,25 @@ def management_chain(employees: DataFrame) -> DataFrame:
     )
 
 
+def _rest_us(duties: WindowSpec) -> Column:
+    """The time from the latest ``end`` of the earlier duties to the ``start`` of this one."""
+    earlier = duties.rowsBetween(Window.unboundedPreceding, -1)
+    return micros_between(F.max("end").over(earlier), "start")
+
+
 def crew_workload(db: Railway) -> DataFrame:
     """Each crew's rides, duty time and shortest rest per month, and its number of members.
 
     A rest runs from the latest end of the crew's earlier rides. It is measured within each day and
     then from day to day, so no task sorts all the rides of one crew.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    same_day = Window.partitionBy("crew_id", "day").orderBy("start", "ride_id").rowsBetween(*earlier)
-    earlier_days = Window.partitionBy("crew_id").orderBy("day").rowsBetween(*earlier)
+    rides_of_day = Window.partitionBy("crew_id", "day").orderBy("start", "ride_id")
+    days_of_crew = Window.partitionBy("crew_id").orderBy("day")
     days = (
         ride_periods(db)
         .where(F.col("crew_id").isNotNull())
         .withColumn("day", day_of("start"))
-        .withColumn("rest_us", micros_between(F.max("end").over(same_day), "start"))
+        .withColumn("rest_us", _rest_us(rides_of_day))
         .groupBy("crew_id", "day")
         .agg(
             F.count("*").alias("rides"),
@@ -46,7 +51,7 @@ def crew_workload(db: Railway) -> DataFrame:
     )
     members = db.employees.groupBy("crew_id").agg(F.count("*").alias("members"))
     return (
-        days.withColumn("overnight_us", micros_between(F.max("end").over(earlier_days), "start"))
+        days.withColumn("overnight_us", _rest_us(days_of_crew))
         .groupBy("crew_id", month_of("day").alias("month"))
         .agg(
             F.sum("rides").alias("rides"),

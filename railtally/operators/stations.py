@@ -53,11 +53,15 @@ def station_peak_trains(db: Railway) -> DataFrame:
 def _count_departures_seen(events: DataFrame, cell: Sequence[str]) -> DataFrame:
     """For each arrival event, count the departures on its ``side`` of it in its cell.
 
-    ``seen`` counts them all, ``timed`` those with an ``actual`` time, and ``gone`` those whose actual
-    time is before the event's. That is a count under two orders at once. Departures are ranked by
-    planned time and filed in blocks of 1, 2, 4, ... ranks; the ranks on one side of an event are a
-    union of at most one block per size; and each block is swept by actual time. A cell of n events
-    costs n log n rows instead of n squared.
+    ``seen`` counts them all, ``timed`` those with an ``actual`` time, and ``gone`` those whose
+    actual time is before the event's. That is a count under two orders at once:
+
+    1. Departures are ranked by planned time, and each is filed in a block of 1, 2, 4, ... ranks.
+    2. The ranks on one side of an event are covered by at most one block of each size, as in a
+       Fenwick tree, and the event is filed in those blocks.
+    3. Each block is swept by actual time.
+
+    A cell of n events so costs n log n rows instead of n squared.
     """
     is_departure = F.col("side") == _DEPARTURE
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -131,9 +135,10 @@ def transfer_connections(db: Railway, min_minutes: int = 5, max_minutes: int = 6
         raise ValueError("the longest transfer must not be shorter than the shortest")
     cell = ["station_id", "cell"]
     whole_cell = Window.partitionBy(*cell)
+    mixed = F.min("route_id").over(whole_cell) < F.max("route_id").over(whole_cell)
     events = (
         _transfer_events(db, min_minutes, max_minutes)
-        .withColumn("mixed", F.min("route_id").over(whole_cell) < F.max("route_id").over(whole_cell))
+        .withColumn("mixed", mixed)
         .where("mixed")
         .withColumn("only_route", F.explode(F.array(F.lit(None), "route_id")))
     )

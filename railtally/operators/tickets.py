@@ -51,7 +51,7 @@ def dated_starts(
 
 
 def distances_at(routes: DataFrame, end: str) -> DataFrame:
-    """Route distances keyed as the ``start`` or ``end`` of a ticket, as ``start_km`` or ``end_km``."""
+    """Route distances for a ticket's ``start`` or ``end``, as ``start_km`` or ``end_km``."""
     return route_distances(routes).toDF("route_id", f"{end}_station_order", f"{end}_km")
 
 
@@ -65,8 +65,8 @@ def ticket_trips(
 ) -> DataFrame:
     """Each ticket with its ride, route, train, ``date`` and ``distance``, plus the given columns.
 
-    A ticket drops out if its ride is unknown, the timetable lacks its start stop, or the route lacks
-    either of its stops.
+    A ticket drops out if its ride is unknown, the timetable lacks its start stop, or the route
+    lacks either of its stops.
     """
     starts = dated_starts(db, first, last).join(
         distances_at(db.routes, "start"), ["route_id", "start_station_order"]

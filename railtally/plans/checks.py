@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.operators import checks
-from railtally.operators.constraints import Kind
+from railtally.operators.constraints import Kind, rules_of
 from railtally.sources.railway import Railway
 
 
@@ -14,8 +14,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_values(spark: SparkSession, data_dir: str, keys: bool = False) -> DataFrame:
     """Nulls in columns that require a value; with ``keys``, also in the key of every table."""
-    kinds = {Kind.REQUIRED, Kind.KEY} if keys else {Kind.REQUIRED}
-    found = checks.violations(Railway(spark, data_dir), kinds)
+    rules = rules_of(Kind.REQUIRED, Kind.KEY) if keys else rules_of(Kind.REQUIRED)
+    found = checks.violations(Railway(spark, data_dir), rules)
     return found.withColumnRenamed("subject", "column_name").drop("kind")
 
 
@@ -26,11 +26,12 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that break a rule between their own values."""
-    found = checks.violations(Railway(spark, data_dir), {Kind.ROW})
+    found = checks.violations(Railway(spark, data_dir), rules_of(Kind.ROW))
     return found.withColumnRenamed("subject", "rule_name").drop("kind")
 
 
 def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that do not fit their column's length, labels or JSON type."""
-    found = checks.violations(Railway(spark, data_dir), {Kind.LENGTH, Kind.LABEL, Kind.JSON})
+    rules = rules_of(Kind.LENGTH, Kind.LABEL, Kind.JSON)
+    found = checks.violations(Railway(spark, data_dir), rules)
     return found.withColumnsRenamed({"subject": "column_name", "kind": "rule_name"})

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-# DuckDB's json_valid also takes trailing commas, NaN and Infinity, so look for those outside strings.
+# json_valid also takes trailing commas, NaN and Infinity, so look for those outside strings.
 IS_STANDARD_JSON = r"""(json_valid(passport_info) AND NOT regexp_matches(
     regexp_replace(passport_info, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf'))"""
 

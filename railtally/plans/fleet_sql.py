@@ -74,9 +74,12 @@ WITH RECURSIVE chain AS (
     SELECT id, if(manager_id IS NULL, 'rooted', 'broken') AS status, [id] AS path
     FROM employees e WHERE NOT EXISTS (SELECT 1 FROM employees m WHERE m.id = e.manager_id)
     UNION ALL
-    SELECT e.id, status, list_append(path, e.id) FROM chain JOIN employees e ON e.manager_id = chain.id
+    SELECT e.id, status, list_append(path, e.id)
+    FROM chain JOIN employees e ON e.manager_id = chain.id
 ),
-staff AS (SELECT id, count(*) - 1 AS subordinates FROM (SELECT unnest(path) AS id FROM chain) GROUP BY id)
+staff AS (
+    SELECT id, count(*) - 1 AS subordinates FROM (SELECT unnest(path) AS id FROM chain) GROUP BY id
+)
 SELECT id AS employee_id, coalesce(status, 'cycle') AS status, path[1] AS top_id,
        (len(path) - 1)::INT AS depth, subordinates
 FROM employees LEFT JOIN chain USING (id) LEFT JOIN staff USING (id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railtally.functions.columns import or_zero
 from railtally.operators import loading
 from railtally.operators.checks import union_all
-from railtally.operators.constraints import accepted, rejected, tables_in_use
+from railtally.operators.constraints import rejected, tables_in_use
 from railtally.session import side_by_side
 from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
@@ -73,7 +73,7 @@ def publish_load(raw: Railway, out: OutputFolder, interim: Collection[str] = ())
     Tables named in ``interim`` go under ``loaded``, leaving their own names for a later step.
     """
     db = Railway(raw.spark, log_trains=out.table("log_trains", raw.or_empty("log_trains")))
-    names = {table: f"loaded/{table}" if table in interim else table for table in tables_in_use(raw)}
+    names = {name: f"loaded/{name}" if name in interim else name for name in tables_in_use(raw)}
     outcomes = {}
     for wave in LOAD_WAVES:
         loads = {

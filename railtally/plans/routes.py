@@ -25,7 +25,7 @@ def expand_routes(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def publish_registration(db: Railway, out: OutputFolder) -> tuple[DataFrame, DataFrame]:
-    """Write ``settled_drafts``, ``rejected_drafts`` and ``routes_info``; return the first and last."""
+    """Write and return ``settled_drafts`` and ``routes_info``; also write ``rejected_drafts``."""
     settled = out.table("settled_drafts", lambda: routes.assign_route_ids(db.route_drafts, db))
     out.table("rejected_drafts", settled.where(F.col("status") == routes.REJECTED))
     register = db.routes_info.unionByName(routes.accepted_routes(settled))

@@ -12,6 +12,11 @@ def train_consist(spark: SparkSession, data_dir: str) -> DataFrame:
     return consist.select("train_id", "wagon_number", "wagon_id", "type_name", "max_seat_number")
 
 
+def consist_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wagon lists with empty, unknown or repeated entries, which no foreign key can catch."""
+    return seats.consist_faults(Railway(spark, data_dir))
+
+
 def seat_inventory(spark: SparkSession, data_dir: str, stride: int = 1) -> DataFrame:
     """Every seat, or every ``stride``-th one, that can be sold on every ride."""
     return seats.seat_inventory(Railway(spark, data_dir), stride)

@@ -23,6 +23,16 @@ _ROUTE_LEGS = """leg AS (
 
 TRAIN_CONSIST = f"WITH {CONSISTS} SELECT * FROM consist"
 
+CONSIST_FAULTS = f"""
+WITH {CONSISTS}
+SELECT train_id, wagon_number, wagon_id,
+       CASE WHEN wagon_id IS NULL THEN 'missing_wagon'
+            WHEN wagon_id NOT IN (SELECT id FROM wagons) THEN 'unknown_wagon'
+            WHEN wagon_number > min(wagon_number) OVER (PARTITION BY train_id, wagon_id)
+                THEN 'repeated_wagon' END AS reason
+FROM consist QUALIFY reason IS NOT NULL
+"""
+
 SEAT_INVENTORY = f"WITH {_INVENTORY} SELECT ride_id, wagon_number, seat_number FROM seat"
 
 LEG_OCCUPANCY = f"""

@@ -86,7 +86,9 @@ SELECT * EXCLUDE (change_id) FROM mended
 """
 
 REPAIR_STORED_TIMETABLE = f"""
-WITH RECURSIVE {_LEGS}, {_repair("(SELECT *, NULL::BIGINT AS change_id FROM timetable)", _BY_ROUTE)}
+WITH RECURSIVE {_LEGS},
+known AS (SELECT *, NULL::BIGINT AS change_id FROM timetable SEMI JOIN ride_info USING (ride_id)),
+{_repair("known", _BY_ROUTE)}
 SELECT * EXCLUDE (repaired, change_id) FROM mended WHERE repaired
 """
 

@@ -77,8 +77,8 @@ class AppendTable:
     def unseen(self, rows: DataFrame, key: str, before: int | None = None) -> DataFrame:
         """Those of some distinct rows whose key the table does not hold.
 
-        Going through :meth:`matching` lets Spark send a small batch to the history, whereas a direct
-        anti-join would shuffle the history.
+        Going through :meth:`matching` lets Spark send a small batch to the history, whereas a
+        direct anti-join would shuffle the history.
         """
         return rows.join(self.matching(rows, key, before), key, "left_anti")
 

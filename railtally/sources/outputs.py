@@ -17,7 +17,7 @@ from railtally.sources import files
 from railtally.sources.railway import table_path
 from railtally.sources.scratch import scratch_path
 
-# Rows to write. A function is called only if they are still needed, which saves eager work on a rerun.
+# Rows to write. A function is called only if they are still needed, which saves work on a rerun.
 Rows = DataFrame | Callable[[], DataFrame]
 
 _RUN_RECORD = "_run.json"

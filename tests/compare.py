@@ -56,8 +56,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [
-        (field.name, pa.list_(field.type.value_type) if pa.types.is_list(field.type) else field.type)
-        for field in table.schema
+        (name, pa.list_(kind.value_type) if pa.types.is_list(kind) else kind)
+        for name, kind in zip(table.schema.names, table.schema.types)
     ]
 
 

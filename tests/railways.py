@@ -45,8 +45,9 @@ def read(folder: str | Path, table: str) -> list[tuple]:
 def small() -> Tables:
     """A clean railway that is small enough to work out by hand.
 
-    Arrivals are 30 minutes apart and trains wait 5. Ride 1 crosses midnight, ride 2 runs in reverse,
-    ride 3 is 7 minutes late at its second stop and unreported at its third, and ride 5 sold nothing.
+    Arrivals are 30 minutes apart and trains wait 5. Ride 1 crosses midnight, ride 2 runs in
+    reverse, ride 3 is 7 minutes late at its second stop and unreported at its third, and ride 5
+    sold nothing.
     """
     stops = {
         1: [(1, 0), (2, 100), (3, 50), (4, 30)],

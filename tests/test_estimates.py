@@ -19,7 +19,8 @@ def folder(request, test_data) -> str:
 
 def test_distinct_travellers(spark, folder):
     with connect(folder) as connection:
-        exact = {r[:-1]: r[-1] for r in connection.sql(ridership_sql.DISTINCT_TRAVELLERS).fetchall()}
+        counts = connection.sql(ridership_sql.DISTINCT_TRAVELLERS).fetchall()
+    exact = {row[:-1]: row[-1] for row in counts}
     estimates = rows_of(ridership.approx_distinct_travellers(spark, folder))
     assert len(estimates) == len(exact)
     errors = [(abs(row[-1] - exact[row[:-1]]), exact[row[:-1]]) for row in estimates]

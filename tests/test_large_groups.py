@@ -1,6 +1,7 @@
 """The building blocks for hot groups and long chains, on inputs that span many partitions."""
 
 import random
+from datetime import datetime
 from itertools import combinations
 from unittest.mock import patch
 
@@ -9,11 +10,20 @@ import pytest
 from railtally.operators import graphs
 from railtally.operators.ordering import SplitWindow, highest, lowest, number_rows, total
 from railtally.operators.ranges import expand_range, overlapping_pairs
-from railtally.plans import punctuality, punctuality_sql, ridership, ridership_sql
+from railtally.plans import (
+    punctuality,
+    punctuality_sql,
+    ridership,
+    ridership_sql,
+    timetable,
+    timetable_sql,
+)
 from tests import railways
 from tests.compare import assert_matches_sql, assert_rows
 from tests.railways import MINUTE
 
+START = datetime(2022, 12, 30, 23)
+
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
 
@@ -33,7 +43,8 @@ def test_numbers_have_no_gaps_across_slices(spark):
 
 def test_a_hot_group_is_split_and_still_scanned_whole(spark):
     draw = random.Random(2)
-    rows = [(draw.choice([5, 5, 5, draw.randrange(9)]), at, draw.randint(-9, 9)) for at in range(400)]
+    keys = draw.choices([*range(9), *[5] * 27], k=400)
+    rows = [(key, at, draw.randint(-9, 9)) for at, key in enumerate(keys)]
     window = SplitWindow(["key"], ["at"])
     sliced = window.split(spark.createDataFrame(rows, "key int, at int, value int"))
     assert max(size for _, size in sliced.groupBy("_slice").count().collect()) < len(rows) / 3
@@ -41,7 +52,8 @@ def test_a_hot_group_is_split_and_still_scanned_whole(spark):
     scanned = window.before(sliced, summed=total("value"), peak=highest("value"))
     expected = []
     for key, at, value in rows:
-        earlier, later = ([v for k, _, v in part if k == key] for part in (rows[:at], rows[at + 1 :]))
+        earlier = [row[2] for row in rows[:at] if row[0] == key]
+        later = [row[2] for row in rows[at + 1 :] if row[0] == key]
         extremes = (max(earlier, default=None), min(later, default=None))
         expected.append((key, at, value, sum(earlier), *extremes))
     assert_rows(window.after(scanned, trough=lowest("value")).drop("_slice"), expected)
@@ -90,17 +102,16 @@ def test_deep_chains_and_long_cycles_take_few_iterations(spark, iterations):
 
 def _shuttles(arrivals: list[int], delays: list[int | None]) -> railways.Tables:
     """Rides on three loops from station 1 back to it, setting out at the given minutes."""
-    base = railways.small()["timetable"][0][2]
-    timetable = []
+    stops = []
     for ride, (minute, delay) in enumerate(zip(arrivals, delays)):
         for order in (1, 2):
-            planned = [base + (minute + 6 * order + wait) * MINUTE for wait in (0, 5)]
+            planned = [START + (minute + 6 * order + wait) * MINUTE for wait in (0, 5)]
             actual = [None if delay is None else time + delay * MINUTE for time in planned]
-            timetable.append((ride, order, *planned, *actual))
+            stops.append((ride, order, *planned, *actual))
     return {
         "routes": [(route, 1, 1, order) for route in range(3) for order in (1, 2)],
         "ride_info": [(ride, ride % 3, 1, 1, "forward") for ride in range(len(arrivals))],
-        "timetable": timetable,
+        "timetable": stops,
         "tickets": [(ride, 1, 1, ride, 1, 2, 1, None) for ride in range(len(arrivals))],
     }
 
@@ -119,3 +130,16 @@ def test_journeys_that_run_through_many_hours(spark, tmp_path):
     journeys = ridership.passenger_journeys(spark, folder)
     assert_matches_sql(journeys, ridership_sql.PASSENGER_JOURNEYS, folder)
     assert journeys.count() > 5 and not journeys.where("tickets > 30").isEmpty()
+
+
+def test_repairs_carry_through_rides_longer_than_a_block(spark, tmp_path):
+    stops = [(ride, order) for ride in (1, 2) for order in range(-300, 900) if order != 767]
+    changes = [
+        (change, 1, START, *stop, START, START + MINUTE, None, None)
+        for change, stop in enumerate(stops)
+    ]
+    rides = [(1, 1, 1, 1, "forward"), (2, 1, 1, 1, "reverse")]
+    folder = railways.write(tmp_path, ride_info=rides, timetable_changes=changes)
+    repaired = timetable.repair_times_by_route(spark, folder)
+    assert_matches_sql(repaired, timetable_sql.REPAIR_TIMES_BY_ROUTE, folder)
+    assert repaired.where("NOT repaired").count() == 4

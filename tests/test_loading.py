@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from railtally import Railway
 from railtally.operators import checks
-from railtally.operators.constraints import FOREIGN_KEYS, Kind
+from railtally.operators.constraints import FOREIGN_KEYS, row_rule
 from railtally.plans import appends, loading, loading_sql
 from tests import railways
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -17,7 +17,8 @@ PERSON = "person_id long, first_name string, last_name string, passport string,
 
 def test_parents_load_before_their_children():
     wave = {table: index for index, tables in enumerate(loading.LOAD_WAVES) for table in tables}
-    assert all(key.parent == key.table or wave[key.parent] < wave[key.table] for key in FOREIGN_KEYS)
+    for key in FOREIGN_KEYS:
+        assert key.parent == key.table or wave[key.parent] < wave[key.table]
 
 
 def test_a_load_survives_stops_and_passes_the_checks(spark, messy_dir, out, written):
@@ -29,10 +30,15 @@ def test_a_load_survives_stops_and_passes_the_checks(spark, messy_dir, out, writ
     db = Railway(spark, out)
     db = db.replace(**{name: db.or_empty(name) for name in ("route_drafts", "timetable_changes")})
     assert checks.check_references(db).isEmpty()
-    assert checks.violations(db, set(Kind)).where("subject != 'type_name'").isEmpty()
+    assert checks.violations(db).where("subject != 'type_name'").isEmpty()
     assert checks.check_unique_keys(db).where("table_name != 'wagon_types'").isEmpty()
 
 
+def test_a_rule_of_ones_own_can_be_checked(small):
+    rule = row_rule("routes", "short_leg", "distance < 100")
+    assert_rows(checks.violations(small, [rule]), [("routes", "short_leg", "1:2", "row")])
+
+
 def test_optional_tables_are_enforced_when_present(spark, tmp_path, out, written):
     tables = railways.small() | {"crews": [(1, 99)], "categories": [(3, "slow"), (None, "x")]}
     folder = railways.write(tmp_path / "raw", **tables)

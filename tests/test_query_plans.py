@@ -58,7 +58,8 @@ def test_nothing_runs_in_python_in_one_task_or_over_all_pairs(spark, small_dir,
 
 
 def test_the_report_reads_tickets_once_and_only_four_columns(spark, small_dir):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(traffic.traffic_report(spark, small_dir)))
+    plan = plan_of(traffic.traffic_report(spark, small_dir))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     (tickets,) = [re.sub(r"#\w+", "", scan) for scan in scans if "end_station_order" in scan]
     assert tickets == "id,ride_id,start_station_order,end_station_order"
 
@@ -83,5 +84,6 @@ def test_the_report_splits_a_hot_ride(spark, small_dir):
         "1 AS start_station_order",
         "int(id) AS end_station_order",
     )
+    db = Railway(spark, small_dir, tickets=tickets)
     with settings(spark, EASILY_SKEWED):
-        assert "skew=true" in final_plan_of(daily_traffic(Railway(spark, small_dir, tickets=tickets)))
+        assert "skew=true" in final_plan_of(daily_traffic(db))

@@ -67,9 +67,8 @@ def test_statement_keeps_the_same_quarter_of_two_years_apart(small):
 
 
 def test_calendar_statement_is_written_as_text(spark, small_dir, out):
-    run_with_stops(
-        lambda: traffic.traffic_statement_calendar(spark, small_dir, "31.12.2022", "2023-01-03", out)
-    )
+    period = ("31.12.2022", "2023-01-03")
+    run_with_stops(lambda: traffic.traffic_statement_calendar(spark, small_dir, *period, out))
     (text,) = Path(out, "statement.txt").glob("part-*")
     assert text.read_text().splitlines() == [
         "     2022-12-31 |               1 |               1 |              30",
@@ -84,7 +83,8 @@ def test_calendar_statement_is_written_as_text(spark, small_dir, out):
 
 
 def test_statement_of_a_reversed_range_is_empty(spark, small_dir):
-    assert traffic.traffic_statement_calendar(spark, small_dir, "2023-01-03", "2022-12-31").isEmpty()
+    statement = traffic.traffic_statement_calendar(spark, small_dir, "2023-01-03", "2022-12-31")
+    assert statement.isEmpty()
 
 
 def test_an_unreadable_date_is_refused(spark, small_dir):
@@ -102,7 +102,9 @@ def test_daily_counts_come_in_date_order(spark, small_dir, cluster_like):
 
 
 def test_refreshed_daily_table_equals_a_full_recount(spark, messy_dir, out, written):
-    corrections = run_with_stops(lambda: traffic.refresh_traffic_after_delays(spark, messy_dir, out))
+    corrections = run_with_stops(
+        lambda: traffic.refresh_traffic_after_delays(spark, messy_dir, out)
+    )
     assert not corrections.isEmpty()
     assert_matches_sql(corrections, traffic_sql.REFRESH_TRAFFIC_AFTER_DELAYS, messy_dir)
     recount = daily_traffic(Railway(spark, messy_dir, timetable=written("timetable")))
