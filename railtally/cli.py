@@ -57,6 +57,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="railtally", description="Run a railway job on Spark.")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_assignment,
+        metavar="NAME=VALUE",
+        help="a Spark setting, which wins over the library's own",
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
@@ -73,8 +81,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     jobs = find_jobs()
     arguments = vars(_parser(jobs).parse_args(argv))
-    job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
-    spark = SparkSession.getActiveSession() or build_session()
+    job, conf, save, show = map(arguments.pop, ("job", "conf", "save", "show"))
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(conf))
     with temporary_steps(spark):
         result = jobs[job](spark, **arguments)
         if save:

@@ -46,12 +46,14 @@ def _reject_broken_chains(judged: DataFrame, key: ForeignKey) -> DataFrame:
 
 
 def judge_table(table: str, rows: DataFrame, loaded: Railway) -> DataFrame:
-    """Each raw row with the ``reason`` why it cannot load, or null.
+    """Each distinct raw row with the ``reason`` why it cannot load, or null.
 
     ``loaded`` must hold the table's parents as they were loaded, so that rejections carry over from
     a parent to its children.
     """
     columns = rows.columns
+    if table in REDELIVERED_TABLES:
+        rows = rows.distinct()
     keys = [key for key in foreign_keys(loaded.replace(**{table: rows})) if key.table == table]
     reasons = [rejection_reason(table)]
     for key in keys:
@@ -68,8 +70,10 @@ def judge_table(table: str, rows: DataFrame, loaded: Railway) -> DataFrame:
 def remaining_rows(table: str, rows: DataFrame, set_aside: DataFrame) -> DataFrame:
     """Each raw row once, unless it is among those set aside."""
     key = PRIMARY_KEYS[table]
-    once = rows.dropDuplicates(key) if table in REDELIVERED_TABLES else rows
-    return once.dropna(subset=key).join(set_aside, key, "left_anti").select(*rows.columns)
+    keyed = rows.dropna(subset=key)
+    if table in REDELIVERED_TABLES:
+        keyed = keyed.dropDuplicates(key)
+    return keyed.join(set_aside, key, "left_anti").select(*rows.columns)
 
 
 def judge_tickets(tickets: DataFrame, db: Railway) -> DataFrame:

@@ -23,7 +23,7 @@ LEG_KEYS = {
 }
 
 # The most stops of one ride that are ever held in one row.
-_BLOCK = 512
+_BLOCK = 4096
 
 
 def _with_leg_key(stops: DataFrame, db: Railway, by: LegKind) -> DataFrame:
@@ -106,9 +106,9 @@ def _fold(blocks: DataFrame, dwell_minutes: int) -> DataFrame:
 
 def _link_blocks(blocks: DataFrame, dwell_minutes: int) -> DataFrame:
     """Hand each block's last departure on to the block that continues it, until none changes."""
-    blocks, changes = materialize(blocks), True
+    blocks, changes = materialize_measuring(blocks.withColumn("changed", F.lit(True)), F.count("*"))
     while changes:
-        exits = _fold(blocks, dwell_minutes).select(
+        exits = _fold(blocks.where("changed"), dwell_minutes).select(
             "ride_id",
             (F.element_at("stops", -1)["position"] + 1).alias("first_position"),
             F.element_at("steps", -1).alias("exit"),

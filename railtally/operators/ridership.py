@@ -52,11 +52,12 @@ def revenue_rollup(db: Railway) -> DataFrame:
 def approx_distinct_travellers(db: Railway) -> DataFrame:
     """The estimated number of different passengers per day, quarter and year, and overall.
 
-    Each day gets one HyperLogLog sketch, and longer periods merge those of their days. A sketch
-    ignores repeats, so the tickets need no deduplication.
+    Each day gets one HyperLogLog sketch, and longer periods merge those of their days.
     """
     per_day = (
-        db.tickets.where(F.col("passenger_id").isNotNull())
+        db.tickets.select(*START_STOP, "passenger_id")
+        .dropna()
+        .distinct()
         .join(dated_starts(db).where(F.col("date").isNotNull()), START_STOP)
         .groupBy("date")
         .agg(F.hll_sketch_agg("passenger_id", _SKETCH_PRECISION).alias("sketch"))

@@ -172,14 +172,13 @@ def ticket_seat_check(db: Railway) -> DataFrame:
         unknown_capacity=F.isnull("max_seat_number"),
         no_such_seat=~F.col("seat_number").between(1, F.col("max_seat_number")),
     )
-    faulty = (
-        db.tickets.where(F.col("wagon_number").isNotNull())
+    return (
+        distinct_tickets(db.tickets.where(F.col("wagon_number").isNotNull()), *SEAT)
         .join(rides, "ride_id", "left")
         .join(train_consist(db), ["train_id", "wagon_number"], "left")
-        .withColumn("reason", reason)
+        .select("ticket_id", *SEAT, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    return distinct_tickets(faulty, *SEAT, "reason")
 
 
 def _contested_seats(reserved: DataFrame) -> DataFrame:
@@ -200,9 +199,9 @@ def _contested_seats(reserved: DataFrame) -> DataFrame:
 
 def double_booked_seats(tickets: DataFrame) -> DataFrame:
     """The pairs of tickets that hold the same seat on the same stretch of a ride."""
-    reserved = tickets.where(has_span()).dropna(subset=SEAT)
+    reserved = distinct_tickets(tickets.where(has_span()).dropna(subset=SEAT), *SEAT, *SPAN)
     suspects = splittable_join(reserved, _contested_seats(reserved), SEAT, "left_semi")
-    spans = distinct_tickets(suspects, *SEAT, *SPAN).toDF("id", *SEAT, "start", "end")
+    spans = suspects.select("ticket_id", *SEAT, *SPAN).toDF("id", *SEAT, "start", "end")
     return overlapping_pairs(spans, SEAT).select(
         F.col("first_id").alias("first_ticket_id"),
         F.col("second_id").alias("second_ticket_id"),

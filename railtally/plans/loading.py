@@ -60,7 +60,7 @@ def _load_table(
 
     def faulty() -> DataFrame:
         judged = loading.judge_table(table, rows, parents)
-        return rejected(judged).distinct().withColumn("table_name", F.lit(table))
+        return rejected(judged).withColumn("table_name", F.lit(table))
 
     set_aside = out.table(f"rejected/{table}", faulty)
     loaded = out.table(name, loading.remaining_rows(table, rows, set_aside))

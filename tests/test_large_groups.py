@@ -133,7 +133,7 @@ def test_journeys_that_run_through_many_hours(spark, tmp_path):
 
 
 def test_repairs_carry_through_rides_longer_than_a_block(spark, tmp_path):
-    stops = [(ride, order) for ride in (1, 2) for order in range(-300, 900) if order != 767]
+    stops = [(ride, order) for ride in (1, 2) for order in range(-2100, 6200) if order != 6143]
     changes = [
         (change, 1, START, *stop, START, START + MINUTE, None, None)
         for change, stop in enumerate(stops)

@@ -51,6 +51,13 @@ def test_optional_tables_are_enforced_when_present(spark, tmp_path, out, written
     assert_rows(written("rejected/ride_info").select("reason").distinct(), [("crew_id_unknown",)])
 
 
+def test_rows_without_their_key_are_all_set_aside(spark, tmp_path, out, written):
+    keyless = [(None, None, email, None) for email in ("a@mail.test", "a@mail.test", "b@mail.test")]
+    loading.load_database(spark, railways.write(tmp_path / "raw", passengers=keyless), out)
+    assert written("passengers").isEmpty()
+    assert_rows(written("rejected/passengers").select("reason"), [("passenger_id_key",)] * 2)
+
+
 def test_tickets_enter_once_over_stops_and_deliveries(spark, small_dir, tmp_path, out, written):
     tables = railways.small()
     good, bad = (8, 1, 1, 5, 1, 2, None, Decimal(-1)), (9, 1, 1, 5, 2, 2, 1, Decimal(1))
