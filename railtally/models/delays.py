@@ -18,12 +18,15 @@ _KNOTS = (0, 300, 900)
 class ArrivalDelay(Forecast):
     """Piecewise linear in the delay on leaving the previous stop, shifted by category and month."""
 
+    inputs = ("carried", "category_id", "month")
+
     def examples(self, db: Railway) -> DataFrame:
         stops = ride_stops(db).select(
             "ride_id",
             "station_order",
             "train_id",
             day_of("planned_arrival_time").alias("date"),
+            F.month("planned_arrival_time").alias("month"),
             arrival_delay().alias("label"),
             at_previous_stop(departure_delay()).alias("carried"),
         )
@@ -33,11 +36,11 @@ class ArrivalDelay(Forecast):
         return [
             *[f"greatest(carried - {knot}, 0)" for knot in _KNOTS],
             *indicators("category_id", CATEGORIES),
-            *indicators("month(date)", range(2, 13)),
+            *indicators("month", range(2, 13)),
         ]
 
     def estimator(self) -> Estimator:
-        return LinearRegression(solver="normal", regParam=0.1)
+        return LinearRegression(solver="normal", weightCol="weight", regParam=0.1)
 
     def report(self, scored: DataFrame) -> DataFrame:
         return scored.select(

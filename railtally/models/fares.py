@@ -24,6 +24,7 @@ class Fare(Forecast):
     of its category and type.
     """
 
+    inputs = ("distance", "category_id", "wagon_type_id")
     fallback = float(PLAUSIBLE_PRICES[0])
 
     def examples(self, db: Railway) -> DataFrame:
@@ -43,7 +44,7 @@ class Fare(Forecast):
         return [*categories, *[f"distance * {category} * {kind}" for category, kind in rates]]
 
     def estimator(self) -> Estimator:
-        return LinearRegression(solver="normal", regParam=1.0)
+        return LinearRegression(solver="normal", weightCol="weight", regParam=1.0)
 
     def report(self, scored: DataFrame) -> DataFrame:
         return scored.select("ticket_id", "price", F.col("prediction").alias("predicted_price"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.sources.railway import Railway
+from railtally.sources.scratch import materialize_measuring
 
 # The fixed codes of train categories and wagon types.
 CATEGORIES = range(1, 4)
@@ -33,12 +34,14 @@ class Forecast(ABC):
     pipeline, and none of them needs a vocabulary, so a model's size does not grow with the data.
     """
 
+    # The columns of an example that the features read.
+    inputs: tuple[str, ...]
     # What is predicted when there is nothing to learn from.
     fallback: float = 0.0
 
     @abstractmethod
     def examples(self, db: Railway) -> DataFrame:
-        """One row per case, with its ``date``, its ``label`` if known, and what features read."""
+        """One row per case, with its ``date``, its ``inputs`` and, if known, its ``label``."""
 
     @abstractmethod
     def features(self) -> list[str]:
@@ -46,16 +49,25 @@ class Forecast(ABC):
 
     @abstractmethod
     def estimator(self) -> Estimator:
-        """Learns to turn ``features`` into a ``prediction`` of ``label``."""
+        """Learns to turn ``features`` into a ``prediction`` of ``label``, heeding ``weight``."""
 
     @abstractmethod
     def report(self, scored: DataFrame) -> DataFrame:
         """The columns to publish, from examples with their ``prediction``."""
 
     def fit(self, examples: DataFrame) -> PipelineModel:
-        """Fit on the examples whose label is known."""
-        training = examples.where(F.col("label").isNotNull())
-        if training.isEmpty():
+        """Fit on the examples whose label is known.
+
+        Examples with equal inputs are merged into one weighted row with their mean label. That
+        leaves a generalised linear fit as it is, and makes each pass of the solver far shorter.
+        """
+        training, size = materialize_measuring(
+            examples.where(F.col("label").isNotNull())
+            .groupBy(*self.inputs)
+            .agg(F.avg("label").alias("label"), F.count("*").alias("weight")),
+            F.count("*"),
+        )
+        if not size:
             constant = f"SELECT *, DOUBLE({self.fallback}) AS prediction FROM __THIS__"
             return PipelineModel([SQLTransformer(statement=constant)])
         features = {f"feature_{index}": sql for index, sql in enumerate(self.features())}

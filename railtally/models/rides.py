@@ -32,6 +32,7 @@ def _planned_rides(db: Railway) -> DataFrame:
 class LateRide(Forecast):
     """The chance of a serious delay: logistic in train category, season and length."""
 
+    inputs = ("category_id", "date", "stops")
     fallback = 0.5
 
     def examples(self, db: Railway) -> DataFrame:
@@ -42,7 +43,9 @@ class LateRide(Forecast):
         return [*indicators("category_id", CATEGORIES), *_SEASON, "ln(stops)"]
 
     def estimator(self) -> Estimator:
-        return GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-3)
+        return GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", regParam=1e-2, tol=1e-3
+        )
 
     def report(self, scored: DataFrame) -> DataFrame:
         return scored.select("ride_id", "late", F.col("prediction").alias("late_probability"))
@@ -51,6 +54,8 @@ class LateRide(Forecast):
 class RideDemand(Forecast):
     """Tickets sold: Poisson, so seats, weekday, season and length act as factors."""
 
+    inputs = ("seats", "date", "stops")
+
     def examples(self, db: Railway) -> DataFrame:
         return (
             with_seats(_planned_rides(db), db)
@@ -69,7 +74,9 @@ class RideDemand(Forecast):
         ]
 
     def estimator(self) -> Estimator:
-        return GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3)
+        return GeneralizedLinearRegression(
+            family="poisson", weightCol="weight", regParam=1e-3, tol=1e-3
+        )
 
     def report(self, scored: DataFrame) -> DataFrame:
         return scored.select("ride_id", "tickets", F.col("prediction").alias("predicted_tickets"))

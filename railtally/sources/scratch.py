@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in the shared folder and read them from there."""
     spark, folder = rows.sparkSession, _step_folder.get()
     path = files.join(folder, uuid.uuid4().hex) if folder else scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
