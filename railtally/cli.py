@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -79,6 +80,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("railtally").setLevel(logging.INFO)
     jobs = find_jobs()
     arguments = vars(_parser(jobs).parse_args(argv))
     job, conf, save, show = map(arguments.pop, ("job", "conf", "save", "show"))

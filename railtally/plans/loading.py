@@ -14,7 +14,8 @@ from railtally.operators.constraints import rejected, tables_in_use
 from railtally.session import side_by_side
 from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
-from railtally.sources.railway import Railway, table_path
+from railtally.sources.railway import Railway, empty_table, table_path
+from railtally.sources.schemas import QUEUES, SCHEMAS
 from railtally.sources.scratch import materialize
 
 # Tables refer only to themselves and to earlier waves, so those of one wave load side by side.
@@ -70,9 +71,11 @@ def _load_table(
 def publish_load(raw: Railway, out: OutputFolder, interim: Collection[str] = ()) -> Load:
     """Write each table's good rows under its name and its bad rows under ``rejected``.
 
+    The audit log is carried over or created, and the queues of incoming rows start out empty.
     Tables named in ``interim`` go under ``loaded``, leaving their own names for a later step.
     """
-    db = Railway(raw.spark, log_trains=out.table("log_trains", raw.or_empty("log_trains")))
+    queues = {name: empty_table(raw.spark, SCHEMAS[name]) for name in QUEUES}
+    db = Railway(raw.spark, **out.tables(log_trains=raw.or_empty("log_trains"), **queues))
     names = {name: f"loaded/{name}" if name in interim else name for name in tables_in_use(raw)}
     outcomes = {}
     for wave in LOAD_WAVES:

@@ -58,29 +58,36 @@ class AppendTable:
         self.add(-1, rows)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Store rows as the next batch, and return them as stored."""
+        """Store rows as the next batch, and return them as stored.
+
+        No rows make no batch, except to create the table.
+        """
+        if self.batches() and rows.isEmpty():
+            return empty_table(self.spark, self.schema)
         return self.add(max(self.batches(), default=-1) + 1, rows)
 
-    def matching(self, rows: DataFrame, key: str, before: int | None = None) -> DataFrame:
+    def matching(self, rows: DataFrame, *key: str, before: int | None = None) -> DataFrame:
         """The stored rows whose key is also that of one of the given rows, which must be distinct.
 
         Only the range of keys on offer is read, so Parquet statistics skip most of the history when
         keys grow over time.
         """
         if self.batches(before):
-            lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-            nearby = self.read(before).where(F.col(key).between(lowest, highest))
+            extremes = rows.agg(*[F.array(F.min(name), F.max(name)) for name in key]).first()
+            nearby = self.read(before)
+            for name, (lowest, highest) in zip(key, extremes):
+                nearby = nearby.where(F.col(name).between(lowest, highest))
             if not nearby.isEmpty():
-                return nearby.join(rows, key, "left_semi")
+                return nearby.join(rows, list(key), "left_semi")
         return empty_table(self.spark, self.schema)
 
-    def unseen(self, rows: DataFrame, key: str, before: int | None = None) -> DataFrame:
+    def unseen(self, rows: DataFrame, *key: str, before: int | None = None) -> DataFrame:
         """Those of some distinct rows whose key the table does not hold.
 
         Going through :meth:`matching` lets Spark send a small batch to the history, whereas a
         direct anti-join would shuffle the history.
         """
-        return rows.join(self.matching(rows, key, before), key, "left_anti")
+        return rows.join(self.matching(rows, *key, before=before), list(key), "left_anti")
 
 
 class KeyedTable:

@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 from railtally.functions.travel import FORWARD, REVERSE
 from railtally.sources import jdbc
 from railtally.sources.railway import empty_table
-from railtally.sources.schemas import SCHEMAS, TEXT
+from railtally.sources.schemas import QUEUES, SCHEMAS, TEXT
 
 # The labels of the database's direction type, and what they mean.
 DIRECTION_LABELS = {"прямое": FORWARD, "обратное": REVERSE}
 
-_QUEUES = ("route_drafts", "timetable_changes")
-
 
 def read_operational_table(spark: SparkSession, database: jdbc.Database, name: str) -> DataFrame:
     """One table in its declared schema."""
     schema = SCHEMAS[name]
-    if name in _QUEUES and not jdbc.has_table(spark, database, name):
+    if name in QUEUES and not jdbc.has_table(spark, database, name):
         return empty_table(spark, schema)
     rows = jdbc.read_table(spark, database, name, split_by=schema.names[0])
     if name == "wagons":

@@ -5,6 +5,7 @@ is complete, so it either exists in full or not at all, and a rerun skips the on
 """
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -20,6 +21,8 @@ from railtally.sources.scratch import scratch_path
 # Rows to write. A function is called only if they are still needed, which saves work on a rerun.
 Rows = DataFrame | Callable[[], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 _RUN_RECORD = "_run.json"
 _STAGING_PREFIX = "_staging-"
 
@@ -31,11 +34,13 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     staging = files.join(posixpath.dirname(path), _STAGING_PREFIX + uuid.uuid4().hex)
     write(staging)
     files.rename(spark, staging, path)
+    _log.info("published %s", path)
 
 
 def publish_table(spark: SparkSession, path: str, rows: Rows) -> DataFrame:
     """Publish rows as a Parquet table, and return whatever the table then holds."""
     if files.exists(spark, path):
+        _log.info("kept %s from an earlier run", path)
         return spark.read.parquet(path)
     table = rows if isinstance(rows, DataFrame) else rows()
     publish(spark, path, table.write.parquet)

@@ -104,6 +104,9 @@ SCHEMAS = {
 # A railway may keep positions, crews and categories as bare codes, and may have no audit log yet.
 OPTIONAL_TABLES = frozenset({"positions", "crews", "categories", "log_trains"})
 
+# Incoming rows that wait to be applied to the other tables.
+QUEUES = frozenset({"route_drafts", "timetable_changes"})
+
 # Tables fed by at-least-once delivery: any of their rows may be stored several times.
 REDELIVERED_TABLES = frozenset({"passengers", "tickets", "timetable_changes"})
 

@@ -33,7 +33,7 @@ class LiveRouteRegister:
     def _apply_delivery(self, drafts: DataFrame, number: int) -> None:
         def settle() -> DataFrame:
             register = self._register.read(before=number)
-            new = self._settled.unseen(drafts, "draft_id", before=number)
+            new = self._settled.unseen(drafts, "batch_no", "draft_id", before=number)
             return assign_route_ids(new, self._db.replace(routes_info=register))
 
         self._register.add(number, accepted_routes(self._settled.add(number, settle)))

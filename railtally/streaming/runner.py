@@ -45,7 +45,10 @@ def keep_current(
 
 
 def deliveries(rows: DataFrame, batch: int) -> Iterator[tuple[int, DataFrame]]:
-    """Split a micro-batch by ascending ``batch_no``, giving each part a number that only grows."""
+    """Split a micro-batch by ascending ``batch_no``, giving each part a number that only grows.
+
+    Rows of a delivery that turn up in a later micro-batch form a delivery of their own.
+    """
     numbers = rows.select("batch_no").distinct().collect()
     for index, (number,) in enumerate(sorted(numbers)):
         yield batch * _DELIVERIES_PER_BATCH + index, rows.where(F.col("batch_no") == number)

@@ -45,7 +45,7 @@ class LiveTimetable:
     def _apply_delivery(self, changes: DataFrame, number: int) -> None:
         def judge() -> DataFrame:
             stored = self._timetable.read(before=number).drop("change_id")
-            new = self._judged.unseen(changes.distinct(), "change_id", before=number)
+            new = self._judged.unseen(changes.distinct(), "batch_no", "change_id", before=number)
             return judge_changes(new, self._db.replace(timetable=stored))
 
         judged = self._judged.add(number, judge)

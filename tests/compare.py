@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from railtally.sources.schemas import SCHEMAS
 
+Result = DataFrame | pa.Table
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each railway table in the folder."""
@@ -23,18 +25,18 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*[column.to_pylist() for column in table.columns]))
-
-
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     """Floats are left out of the order: they differ in the last digits and are never a key."""
     return sorted(rows, key=lambda row: [(v is None, repr(v)) for v in row if type(v) is not float])
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    """The rows as tuples, in the order that the DataFrame gives them."""
-    return _tuples(result.toArrow())
+def _as_arrow(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def rows_of(result: Result) -> list[tuple]:
+    """The rows as tuples, in the order that the result gives them."""
+    return list(zip(*[column.to_pylist() for column in _as_arrow(result).columns]))
 
 
 def _alike(one: object, other: object) -> bool:
@@ -43,11 +45,10 @@ def _alike(one: object, other: object) -> bool:
     return one == other
 
 
-def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_rows(actual: Result | Iterable[tuple], expected: Result | Iterable[tuple]) -> None:
     """Assert that both sides hold the same rows equally often, in any order."""
     found, wanted = (
-        _sorted(rows_of(side) if isinstance(side, DataFrame) else side)
-        for side in (actual, expected)
+        _sorted(rows_of(side) if isinstance(side, Result) else side) for side in (actual, expected)
     )
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(_alike, one, other)), f"{one} is not {other}"
@@ -61,10 +62,10 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     ]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(result: Result, sql: str, folder: str | Path) -> None:
     """Assert that a result has the column names, types and rows of a DuckDB query."""
     with connect(folder) as connection:
         expected = pa.table(connection.sql(sql))
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} is not {_columns(expected)}"
-    assert_rows(_tuples(actual), _tuples(expected))
+    assert_rows(actual, expected)

@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally import Railway, build_session
+from railtally.cli import find_jobs
 from tests import railways
 from tests.settings import CLUSTER_LIKE, settings
 
@@ -65,14 +67,34 @@ def small(spark: SparkSession, small_dir: str) -> Railway:
     return Railway(spark, small_dir)
 
 
-@pytest.fixture(params=["sample", "messy", "empty"])
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each kind of input in turn. The messy one is run with the plans that large data would get."""
-    if request.param == "messy":
-        request.getfixturevalue("cluster_like")
+    """Each kind of input in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def results(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, messy_dir: str
+) -> dict[str, Future]:
+    """The results of the jobs that the module's selected tests ``name``, computed side by side.
+
+    The messy input is run with the plans that large data would get.
+    """
+    jobs = find_jobs()
+    names = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    }
+    with settings(spark, CLUSTER_LIKE if data_dir == messy_dir else {}):
+        with ThreadPoolExecutor(6) as pool:
+            return {
+                name: pool.submit(lambda job: job(spark, data_dir).toArrow(), jobs[name])
+                for name in sorted(names, reverse=True)
+            }
+
+
 @pytest.fixture
 def out(tmp_path: Path) -> str:
     """An output folder that does not exist yet."""

@@ -28,7 +28,6 @@ def test_a_load_survives_stops_and_passes_the_checks(spark, messy_dir, out, writ
     assert written("rejected/tickets").where("reason IS NULL OR table_name != 'tickets'").isEmpty()
 
     db = Railway(spark, out)
-    db = db.replace(**{name: db.or_empty(name) for name in ("route_drafts", "timetable_changes")})
     assert checks.check_references(db).isEmpty()
     assert checks.violations(db).where("subject != 'type_name'").isEmpty()
     assert checks.check_unique_keys(db).where("table_name != 'wagon_types'").isEmpty()

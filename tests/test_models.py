@@ -18,12 +18,12 @@ from tests import railways
 from tests.compare import assert_matches_sql, assert_rows
 
 FORECASTS = {
-    models.arrival_delay_model: models_sql.HELD_OUT_DELAYS,
-    models.late_ride_model: models_sql.HELD_OUT_LATENESS,
-    models.ride_demand_model: models_sql.HELD_OUT_DEMAND,
-    models.fare_model: models_sql.HELD_OUT_FARES,
+    "arrival_delay_model": models_sql.HELD_OUT_DELAYS,
+    "late_ride_model": models_sql.HELD_OUT_LATENESS,
+    "ride_demand_model": models_sql.HELD_OUT_DEMAND,
+    "fare_model": models_sql.HELD_OUT_FARES,
 }
-FACTS = FORECASTS | {models.passenger_segments: models_sql.TRAVEL_HABITS}
+FACTS = FORECASTS | {"passenger_segments": models_sql.TRAVEL_HABITS}
 
 
 @pytest.fixture(scope="module")
@@ -31,12 +31,12 @@ def medium_dir(test_data) -> str:
     return str(test_data / "sf0.01")
 
 
-@pytest.mark.parametrize("job", FACTS)
-def test_every_due_row_gets_a_finite_prediction(spark, data_dir, job):
-    result = job(spark, data_dir)
-    prediction = result.columns[-1]
-    assert_matches_sql(result.drop(prediction), FACTS[job], data_dir)
-    assert np.isfinite(result.toPandas()[prediction].astype(float)).all()
+@pytest.mark.parametrize("name", FACTS)
+def test_every_due_row_gets_a_finite_prediction(results, data_dir, name):
+    result = results[name].result()
+    prediction = result.column_names[-1]
+    assert_matches_sql(result.drop_columns(prediction), FACTS[name], data_dir)
+    assert np.isfinite(result[prediction].to_numpy()).all()
 
 
 @pytest.mark.parametrize(
@@ -75,9 +75,9 @@ def test_a_single_passenger_gets_a_segment(spark, small_dir):
     assert_rows(models.passenger_segments(spark, small_dir), [(1, 7, 1000.0, 11 / 7, 0)])
 
 
-@pytest.mark.parametrize("job", FORECASTS)
-def test_held_out_outcomes_do_not_move_predictions(spark, small_dir, tmp_path, out, job):
-    tables, cutoff = railways.small(), "2024-01-01"
+@pytest.mark.parametrize("name", FORECASTS)
+def test_held_out_outcomes_do_not_move_predictions(spark, small_dir, tmp_path, out, name):
+    job, tables, cutoff = getattr(models, name), railways.small(), "2024-01-01"
     tables["timetable"] = [
         (*stop[:4], datetime(2025, 1, 1), None) if stop[:2] == (4, 4) else stop
         for stop in tables["timetable"]

@@ -27,10 +27,10 @@ STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))} | {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_job_matches_its_sql(results, data_dir, name):
+    assert_matches_sql(results[name].result(), STATEMENTS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(brute_force, name)])
-def test_job_matches_brute_force(spark, data_dir, name):
-    assert_rows(JOBS[name](spark, data_dir), getattr(brute_force, name)(data_dir))
+def test_job_matches_brute_force(results, data_dir, name):
+    assert_rows(results[name].result(), getattr(brute_force, name)(data_dir))
