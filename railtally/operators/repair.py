@@ -146,6 +146,7 @@ def repair_times(
         F.col("planned_departure_time").alias("stored_left_at"),
     )
     stop = F.struct("position", "stored_left_at", "running_us", *incoming.columns)
+    # Block 0 takes the orders on both sides of zero, so it is twice as wide as the others.
     block = quotient(F.col("station_order"), F.lit(_BLOCK // 2))
     blocks = (
         _with_running_time(_with_leg_key(placed, db, by), rides, db, by, default_minutes)

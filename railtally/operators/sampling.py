@@ -37,10 +37,11 @@ def sample_per_parent(
     tasks = parents.sparkSession.sparkContext.defaultParallelism
     drawing = parents.where(count > 0).withColumn("_lot", lottery(seed, key))
     last = F.least(count, F.lit(members.size))
+    # Every index has its member. An inner join would compute the index twice, to test it for null.
     return (
         expand_range(drawing.repartition(tasks, key), "position", 1, last)
         .withColumn(_INDEX, shuffled_index("position", members.size, "_lot"))
-        .join(members.rows, _INDEX)
+        .join(members.rows, _INDEX, "left")
         .select(key, F.col("position").cast("int"), *pool.columns)
     )
 

@@ -32,6 +32,18 @@ def tickets_per_ride(tickets: DataFrame) -> DataFrame:
     return tickets.groupBy("ride_id").agg(F.count_distinct("id").alias("tickets"))
 
 
+def tickets_near(db: Railway, first: DateLike | None, last: DateLike | None) -> DataFrame:
+    """A superset of the tickets dated in a range: those between its lowest and highest ride id.
+
+    Ride ids tend to grow with time, so a short range then reads and shuffles few of the tickets.
+    """
+    if first is None and last is None:
+        return db.tickets
+    stops = db.timetable.where(within_days("planned_arrival_time", first, last))
+    lowest, highest = stops.agg(F.min("ride_id"), F.max("ride_id")).first()
+    return db.tickets.where(F.col("ride_id").between(lowest, highest))
+
+
 def dated_starts(
     db: Railway, first: DateLike | None = None, last: DateLike | None = None
 ) -> DataFrame:
@@ -72,7 +84,7 @@ def ticket_trips(
         distances_at(db.routes, "start"), ["route_id", "start_station_order"]
     )
     return (
-        distinct_tickets(db.tickets, "ride_id", *SPAN, *columns)
+        distinct_tickets(tickets_near(db, first, last), "ride_id", *SPAN, *columns)
         .join(starts, START_STOP)
         .join(distances_at(db.routes, "end"), ["route_id", "end_station_order"])
         .withColumn("distance", covered_distance())

@@ -14,6 +14,7 @@ from railtally.operators.tickets import (
     dated_starts,
     distinct_tickets,
     ticket_trips,
+    tickets_near,
 )
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SPAN
@@ -57,7 +58,7 @@ def daily_traffic(
 def daily_ticket_counts(db: Railway, first: DateLike, last: DateLike) -> DataFrame:
     """Rides and passengers per date, in date order, including tickets that are off their route."""
     return (
-        distinct_tickets(db.tickets, *START_STOP)
+        distinct_tickets(tickets_near(db, first, last), *START_STOP)
         .groupBy(*START_STOP)
         .count()
         .join(dated_starts(db, first, last), START_STOP)

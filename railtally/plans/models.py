@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.functions.times import DateLike, parse_date
+from railtally.functions.times import DateLike, parse_date, within_days
 from railtally.models import segments
 from railtally.models.delays import ArrivalDelay
 from railtally.models.fares import Fare
@@ -19,12 +19,19 @@ from railtally.sources.outputs import OutputFolder, publish
 from railtally.sources.railway import Railway
 from railtally.sources.scratch import materialize
 
+FORECASTS: dict[str, Forecast] = {
+    "arrival_delay": ArrivalDelay(),
+    "late_ride": LateRide(),
+    "ride_demand": RideDemand(),
+    "fare": Fare(),
+}
+
 
 def _train_and_score(
-    forecast: Forecast, spark: SparkSession, data_dir: str, cutoff: DateLike, output_dir: str | None
+    name: str, spark: SparkSession, data_dir: str, cutoff: DateLike, output_dir: str | None
 ) -> DataFrame:
-    cutoff = parse_date(cutoff)
-    out = OutputFolder(spark, output_dir, type(forecast).__name__, data_dir=data_dir, cutoff=cutoff)
+    forecast, cutoff = FORECASTS[name], parse_date(cutoff)
+    out = OutputFolder(spark, output_dir, f"{name}_model", data_dir=data_dir, cutoff=cutoff)
     examples = materialize(forecast.examples(Railway(spark, data_dir)))
     past = F.col("date") < F.lit(cutoff)
     path = out.below("model")
@@ -36,28 +43,40 @@ def arrival_delay_model(
     spark: SparkSession, data_dir: str, cutoff: DateLike = CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Predict a ride's delay at its next stop from what is known as it leaves the one before."""
-    return _train_and_score(ArrivalDelay(), spark, data_dir, cutoff, output_dir)
+    return _train_and_score("arrival_delay", spark, data_dir, cutoff, output_dir)
 
 
 def late_ride_model(
     spark: SparkSession, data_dir: str, cutoff: DateLike = CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Predict, before a ride starts, how likely it is to run more than 15 minutes late."""
-    return _train_and_score(LateRide(), spark, data_dir, cutoff, output_dir)
+    return _train_and_score("late_ride", spark, data_dir, cutoff, output_dir)
 
 
 def ride_demand_model(
     spark: SparkSession, data_dir: str, cutoff: DateLike = CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Forecast how many tickets each ride will sell."""
-    return _train_and_score(RideDemand(), spark, data_dir, cutoff, output_dir)
+    return _train_and_score("ride_demand", spark, data_dir, cutoff, output_dir)
 
 
 def fare_model(
     spark: SparkSession, data_dir: str, cutoff: DateLike = CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Predict the usual fare from distance, wagon type and train category."""
-    return _train_and_score(Fare(), spark, data_dir, cutoff, output_dir)
+    return _train_and_score("fare", spark, data_dir, cutoff, output_dir)
+
+
+def score_saved_model(
+    spark: SparkSession, data_dir: str, forecast: str, model_dir: str, first: DateLike = CUTOFF
+) -> DataFrame:
+    """Score the examples dated from ``first`` on with a ``model`` folder saved by an earlier run.
+
+    ``forecast`` is ``arrival_delay``, ``late_ride``, ``ride_demand`` or ``fare``.
+    """
+    chosen = FORECASTS[forecast]
+    examples = chosen.examples(Railway(spark, data_dir)).where(within_days("date", first, None))
+    return chosen.score(PipelineModel.load(model_dir), examples)
 
 
 def passenger_segments(

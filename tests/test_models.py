@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from railtally import Railway
@@ -90,4 +89,7 @@ def test_held_out_outcomes_do_not_move_predictions(spark, small_dir, tmp_path, o
     outcome = original.columns[-2]
     assert not altered.exceptAll(original).isEmpty()
     assert_rows(altered.drop(outcome), original.drop(outcome))
-    assert PipelineModel.load(f"{out}/model").stages
+
+    forecast = name.removesuffix("_model")
+    rescored = models.score_saved_model(spark, small_dir, forecast, f"{out}/model", cutoff)
+    assert_rows(rescored, original)

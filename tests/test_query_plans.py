@@ -64,9 +64,10 @@ def test_the_report_reads_tickets_once_and_only_four_columns(spark, small_dir):
     assert tickets == "id,ride_id,start_station_order,end_station_order"
 
 
-def test_a_date_range_reaches_the_timetable_scan(spark, small_dir):
+def test_a_date_range_reaches_both_large_scans(spark, small_dir):
     plan = plan_of(traffic.daily_traffic(spark, small_dir, "2023-01-01", "2023-01-31"))
     assert "GreaterThanOrEqual(planned_arrival_time" in plan
+    assert "GreaterThanOrEqual(ride_id,2), LessThanOrEqual(ride_id,2)" in plan
 
 
 def test_a_join_to_an_aggregate_splits_its_hot_key(spark):
