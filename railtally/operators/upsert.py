@@ -18,29 +18,32 @@ _PLANNED_TIMES = ("planned_arrival_time", "planned_departure_time")
 
 def validate_stops(incoming: DataFrame, db: Railway) -> DataFrame:
     """Add the ``reason`` why a row names no stop of its ride's own route; null if it names one."""
-    rides = db.ride_info.join(db.routes_info, "route_id", "left").select(
-        "ride_id", "count_stations", F.lit(True).alias("known_ride")
-    )
+    rides = db.ride_info.select("ride_id", "route_id", F.lit(True).alias("known_ride"))
     reason = first_reason(
         unknown_ride=F.isnull("known_ride"),
         unknown_route=F.isnull("count_stations"),
         off_route=~holds(F.col("station_order").between(1, F.col("count_stations"))),
     )
-    return incoming.join(rides, "ride_id", "left").select(*incoming.columns, reason.alias("reason"))
+    return (
+        incoming.join(rides, "ride_id", "left")
+        .join(db.routes_info, "route_id", "left")
+        .select(*incoming.columns, reason.alias("reason"))
+    )
 
 
 def judge_changes(incoming: DataFrame, db: Railway) -> DataFrame:
-    """Decide one batch: each distinct incoming row with its ``reason`` and ``repaired`` flag.
+    """Decide one batch: each ``change_id`` once, with its ``reason`` and ``repaired`` flag.
 
     Rows off their route, and all rows that compete for one stop, are rejected first so that they
     cannot shift a neighbour. The rest are repaired and must then leave after they arrive. Accepted
     rows carry their repaired times, rejected ones the times they came with.
     """
-    incoming = incoming.distinct()
-    contested = incoming.groupBy(*STOP_KEY).count().where(F.col("count") > 1)
-    clash = first_reason(duplicate_key=F.col("count").isNotNull())
+    rivals = (F.min("change_id") < F.max("change_id")).alias("contested")
+    contested = incoming.groupBy(*STOP_KEY).agg(rivals).where("contested")
+    validated = validate_stops(incoming.distinct(), db)
+    clash = first_reason(duplicate_key=F.col("contested"))
     screened = materialize(
-        splittable_join(validate_stops(incoming, db), contested, STOP_KEY, "left").select(
+        splittable_join(validated, contested, STOP_KEY, "left").select(
             *incoming.columns, F.coalesce("reason", clash).alias("reason")
         )
     )

@@ -7,7 +7,7 @@ from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SCHEMAS, TEXT, extended
-from railtally.streaming.runner import deliveries
+from railtally.streaming.runner import new_deliveries
 
 
 class LiveRouteRegister:
@@ -27,14 +27,13 @@ class LiveRouteRegister:
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Settle each delivery against the register as the deliveries before it left it."""
-        for number, drafts in deliveries(rows, batch):
+        for number, drafts in new_deliveries(rows, batch, self._settled, "draft_id"):
             self._apply_delivery(drafts, number)
 
     def _apply_delivery(self, drafts: DataFrame, number: int) -> None:
         def settle() -> DataFrame:
             register = self._register.read(before=number)
-            new = self._settled.unseen(drafts, "batch_no", "draft_id", before=number)
-            return assign_route_ids(new, self._db.replace(routes_info=register))
+            return assign_route_ids(drafts, self._db.replace(routes_info=register))
 
         self._register.add(number, accepted_routes(self._settled.add(number, settle)))
 

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.scratch import temporary_steps
 
@@ -44,11 +45,15 @@ def keep_current(
     return table.read()
 
 
-def deliveries(rows: DataFrame, batch: int) -> Iterator[tuple[int, DataFrame]]:
+def new_deliveries(
+    rows: DataFrame, batch: int, handled: AppendTable, row_id: str
+) -> Iterator[tuple[int, DataFrame]]:
     """Split a micro-batch by ascending ``batch_no``, giving each part a number that only grows.
 
-    Rows of a delivery that turn up in a later micro-batch form a delivery of their own.
+    Rows that an earlier micro-batch put into ``handled`` are left out. Other rows of a delivery
+    that turn up in a later micro-batch form a delivery of their own.
     """
-    numbers = rows.select("batch_no").distinct().collect()
-    for index, (number,) in enumerate(sorted(numbers)):
-        yield batch * _DELIVERIES_PER_BATCH + index, rows.where(F.col("batch_no") == number)
+    first = batch * _DELIVERIES_PER_BATCH
+    new = handled.unseen(rows.distinct(), "batch_no", row_id, before=first)
+    for index, (number,) in enumerate(sorted(rows.select("batch_no").distinct().collect())):
+        yield first + index, new.where(F.col("batch_no") == number)

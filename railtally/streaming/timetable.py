@@ -21,7 +21,7 @@ from railtally.sources.schemas import (
     schema_of,
 )
 from railtally.streaming.ledger import Ledger
-from railtally.streaming.runner import deliveries
+from railtally.streaming.runner import new_deliveries
 
 
 class LiveTimetable:
@@ -39,14 +39,13 @@ class LiveTimetable:
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Judge each delivery against the timetable as the deliveries before it left it."""
-        for number, changes in deliveries(rows, batch):
+        for number, changes in new_deliveries(rows, batch, self._judged, "change_id"):
             self._apply_delivery(changes, number)
 
     def _apply_delivery(self, changes: DataFrame, number: int) -> None:
         def judge() -> DataFrame:
             stored = self._timetable.read(before=number).drop("change_id")
-            new = self._judged.unseen(changes.distinct(), "batch_no", "change_id", before=number)
-            return judge_changes(new, self._db.replace(timetable=stored))
+            return judge_changes(changes, self._db.replace(timetable=stored))
 
         judged = self._judged.add(number, judge)
         self._rejected.add(number, rejected(judged))
