@@ -127,8 +127,9 @@ class _Folder:
         return (
             rows.withColumn(parts_name, parts)
             .withColumn(map_name, self.rank_map.scalar())
-            .withColumn("ids", F.explode(F.transform(F.array(map_name), ids)))
+            .withColumn("ids", let(F.col(map_name), ids))
             .drop(parts_name, map_name)
+            .withColumn("ids", F.explode(F.array("ids")))
         )
 
     def _fold(self, word: Column, rank_map: Column) -> Column:
