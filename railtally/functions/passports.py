@@ -1,4 +1,11 @@
-"""Building, validating and unpacking the JSON passport documents of passengers."""
+"""Building, validating and unpacking the JSON passport documents of passengers.
+
+Spark's JSON parser is fast, but refuses sound documents with a very long number, name or string, or
+very deep nesting. What it accepts is accepted. The few documents that it refuses are settled by a
+fold over their tokens, which has no such limits.
+"""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,28 +14,42 @@ from railtally.functions.columns import ColumnOrName, as_column, holds
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# Anything else swallows the rest of the text and gives an empty token, which the grammar refuses.
+_TOKEN = rf"(?s)({_STRING}|{_NUMBER}|true|false|null|[\[\]{{}}:,])|[^ \t\r\n].*+"
+_STRING_PIECE = r"[^\\]++|\\u[dD][89abAB]..\\u....|\\u....|\\."
 
-def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one standard JSON value; null for null.
+# JSON's grammar: what is expected next, the first characters of the tokens that may meet that, and
+# what is expected after them. V is a value, N a member's name, A and O the start of an array and an
+# object, and a and o their continuations.
+_SCALARS = '"-0123456789tfn'
+_GRAMMAR = {
+    "V": {_SCALARS: "", "[": "A", "{": "O"},
+    "A": {_SCALARS: "a", "[": "Aa", "{": "Oa", "]": ""},
+    "a": {",": "Va", "]": ""},
+    "O": {'"': ":Vo", "}": ""},
+    "o": {",": "N:Vo", "}": ""},
+    "N": {'"': ""},
+    ":": {":": ""},
+}
 
-    ``try_parse_json`` will not do: it refuses repeated members and ignores whatever follows the
-    first value. So the text is parsed as the first element of an array whose second element is the
-    text's own hash. That array comes out intact only if the text was one complete value.
-    """
+
+def is_json(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one standard JSON value, of any size; null for null."""
     text = as_column(text)
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    elements = F.from_json(sealed, "array<string>", _STANDARD_JSON)
-    return F.when(text.isNotNull(), holds(F.get(elements, 1) == seal))
+    return F.when(text.isNotNull(), _parser_accepts(text) | holds(_is_complete(_walk(text))))
 
 
 def string_member(document: ColumnOrName, name: str) -> Column:
-    """A top-level member of a valid JSON object, or null if it is missing or not a string.
+    """A top-level string member of a standard JSON object; otherwise null.
 
     Of a repeated member the last one counts.
     """
+    document = as_column(document)
     member = F.from_json(document, f"`{name}` variant", _STANDARD_JSON)[name]
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    is_string = _parser_accepts(document) & (F.schema_of_variant(member) == "STRING")
+    return F.when(is_string, member.cast("string")).otherwise(_walk_to_member(document, name))
 
 
 def passport_document(full_name: ColumnOrName, passport: ColumnOrName) -> Column:
@@ -36,3 +57,71 @@ def passport_document(full_name: ColumnOrName, passport: ColumnOrName) -> Column
     return F.to_json(
         F.struct(as_column(full_name).alias("fullName"), as_column(passport).alias("passport"))
     )
+
+
+def _parser_accepts(text: Column) -> Column:
+    """Whether Spark's parser takes the text for one JSON value.
+
+    ``try_parse_json`` will not do: it refuses repeated members and ignores whatever follows the
+    first value. So the text is parsed as the first element of an array whose second element is the
+    text's own hash. That array comes out intact only if the text was one complete value.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return holds(F.get(F.from_json(sealed, "array<string>", _STANDARD_JSON), 1) == seal)
+
+
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
+
+
+def _after(expected: Column, token: Column) -> Column:
+    """The stack of what is expected, as bytes, after one more token; null from an error on."""
+    moves = {
+        symbol + first: following
+        for symbol, choices in _GRAMMAR.items()
+        for firsts, following in choices.items()
+        for first in firsts
+    }
+    move = F.concat(F.substring(expected, 1, 1).cast("string"), F.substring(token, 1, 1))
+    following = F.from_json(F.lit(json.dumps(moves)), "map<string,string>")[move]
+    return F.concat(following.cast("binary"), F.substr(expected, F.lit(2)))
+
+
+def _walk(text: Column) -> Column:
+    return F.aggregate(_tokens(text), F.lit(b"V"), _after)
+
+
+def _is_complete(expected: Column) -> Column:
+    return F.length(expected) == 0
+
+
+def _walk_to_member(document: Column, name: str) -> Column:
+    def state(expected: Column, key: Column, value: Column) -> Column:
+        return F.struct(expected.alias("expected"), key.alias("key"), value.alias("value"))
+
+    def step(before: Column, token: Column) -> Column:
+        expected = before["expected"]
+        at_key = (expected == F.lit(b"O")) | (expected == F.lit(b"N:Vo"))
+        at_value = (expected == F.lit(b"Vo")) & (_unescaped(before["key"]) == name)
+        return state(
+            _after(expected, token),
+            F.when(at_key, token).otherwise(before["key"]),
+            F.when(at_value, token).otherwise(before["value"]),
+        )
+
+    def finish(last: Column) -> Column:
+        found = _is_complete(last["expected"]) & last["value"].startswith('"')
+        return F.when(found, _unescaped(last["value"]))
+
+    return F.aggregate(_tokens(document), state(F.lit(b"V"), F.lit(""), F.lit("")), step, finish)
+
+
+def _unescaped(token: Column) -> Column:
+    def plain(piece: Column) -> Column:
+        escape = F.get_json_object(F.concat(F.lit('["'), piece, F.lit('"]')), "$[0]")
+        return F.when(piece.startswith("\\"), escape).otherwise(piece)
+
+    inside = F.substring(token, 2, F.length(token) - 2)
+    pieces = F.regexp_extract_all(inside, F.lit(_STRING_PIECE), 0)
+    return F.array_join(F.transform(pieces, plain), "")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import holds, money, or_zero, quotient
-from railtally.functions.passports import is_json, string_member
+from railtally.functions.passports import string_member
 from railtally.functions.times import HOUR_US, MINUTE_US, epoch_micros, micros_between
 from railtally.functions.travel import has_span, is_reverse
 from railtally.operators.graphs import connected_components
@@ -153,7 +153,7 @@ def duplicate_passengers(passengers: DataFrame) -> DataFrame:
     Each record is linked to the lowest id that shares its value, so a value shared by n records
     makes n links rather than all pairs.
     """
-    passport = F.when(is_json("passport_info"), string_member("passport_info", "passport"))
+    passport = string_member("passport_info", "passport")
     records = materialize(
         passengers.select(
             "passenger_id",

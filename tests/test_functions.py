@@ -3,8 +3,6 @@
 import json
 import random
 
-from pyspark.sql import functions as F
-
 from railtally.functions.passports import is_json, string_member
 from railtally.functions.times import HOUR_US, local_time, micros_between
 from tests.compare import assert_rows
@@ -34,7 +32,9 @@ def test_corrupted_documents_are_judged_like_a_standard_parser(spark):
             noise = draw.choice(["", *"{}[]\",:\\'/ \n\t\f01-+.eEx "])
             text = text[:at] + noise + text[at + draw.randint(0, 1) :]
         texts.add(text)
-    passport = F.when(is_json("text"), string_member("text", "passport"))
+    # A very long number in front takes the same documents past the limits of Spark's own parser.
+    texts |= {f'{{"n":{"1" * 1100},{text[1:]}' for text in sorted(texts)[::4] if text[:1] == "{"}
+    passport = string_member("text", "passport")
     judged = spark.createDataFrame(zip(texts), "text string").select("*", is_json("text"), passport)
     assert_rows(judged, map(_judged_by_python, texts))
 
