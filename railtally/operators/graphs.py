@@ -1,19 +1,26 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Each runs until nothing changes, with no cap on the number of iterations. Every iteration is stored
-in the shared folder, so a lost executor costs at most that iteration. Nodes with very many edges
-are safe: their edges are only joined and aggregated, never collected.
+in the shared folder until the next replaces it, so a lost executor costs at most one iteration.
+Nodes with very many edges are safe: their edges are only joined and aggregated, never collected.
 """
 
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import or_zero, rows_from
 from railtally.functions.draws import lottery
 from railtally.operators.joins import splittable_join
-from railtally.sources.scratch import materialize, materialize_measuring
+from railtally.sources.scratch import discard, materialize, materialize_measuring
+
+
+def _supersede(old: DataFrame, new: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    stored = materialize_measuring(new, measure)
+    discard(old)
+    return stored
 
 
 def _renamed_ends(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -62,9 +69,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     factor each time, so even one long chain takes only logarithmically many iterations.
     """
     edges, remaining = _store_edges(links)
-    merges = [_leaders(edges, 0)]
+    merges, steps = [_leaders(edges, 0)], [edges]
     while remaining:
         edges, remaining = _store_edges(_renamed_ends(edges, merges[-1]))
+        steps.append(edges)
         if remaining:
             merges.append(_leaders(edges, len(merges)))
 
@@ -75,6 +83,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             "node", F.coalesce("final_leader", "leader").alias("leader")
         )
     members = materialize(members)
+    discard(*steps)
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -94,12 +103,12 @@ def least_costs(start: DataFrame, offers: Callable[[DataFrame], DataFrame]) -> D
     """
     improved = ~F.col("cost").eqNullSafe(F.col("previous"))
     unknown = F.lit(None).cast(start.schema["cost"].dataType)
-    state = start.withColumn("previous", unknown)
+    state = following = start.withColumn("previous", unknown)
     while True:
-        state, improvements = materialize_measuring(state, F.count_if(improved))
+        state, improvements = _supersede(state, following, F.count_if(improved))
         if not improvements:
             return state.drop("previous")
-        state = (
+        following = (
             state.withColumn("previous", F.col("cost"))
             .unionByName(offers(state.where(improved)).withColumn("previous", unknown))
             .groupBy("node")
@@ -136,7 +145,7 @@ def trace_to_top(links: DataFrame) -> DataFrame:
     # While any chain with an end is still open, each iteration closes at least one.
     while climbing and climbing != was_climbing:
         was_climbing = climbing
-        state, climbing = materialize_measuring(_double_stride(state, stride), F.count("ancestor"))
+        state, climbing = _supersede(state, _double_stride(state, stride), F.count("ancestor"))
         stride *= 2
     return state.select(
         "node",
@@ -182,15 +191,15 @@ def page_rank(flows: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     even_share = 1 / max(size, 1)
     stranded_score = or_zero(F.sum(F.when(F.col("outflow").isNull(), F.col("score"))))
-    scores = nodes.withColumn("score", F.lit(even_share))
+    scores = following = nodes.withColumn("score", F.lit(even_share))
     for _ in range(iterations):
-        scores, stranded = materialize_measuring(scores, stranded_score)
+        scores, stranded = _supersede(scores, following, stranded_score)
         passed = flows.join(scores.withColumnRenamed("node", "source"), "source").select(
             F.col("target").alias("node"),
             (F.col("score") * F.col("weight") / F.col("outflow")).alias("inflow"),
         )
         base = (1 - damping + damping * stranded) * even_share
-        scores = (
+        following = (
             nodes.unionByName(passed, allowMissingColumns=True)
             .groupBy("node")
             .agg(
@@ -198,4 +207,4 @@ def page_rank(flows: DataFrame, iterations: int, damping: float) -> DataFrame:
                 (base + damping * or_zero(F.sum("inflow"))).alias("score"),
             )
         )
-    return scores.select("node", "score")
+    return following.select("node", "score")

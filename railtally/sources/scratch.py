@@ -11,12 +11,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from railtally.sources import files
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_step_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -25,12 +27,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. Without one, a cluster still shares its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not runs_in_one_process(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        return spark.conf.get("spark.sql.warehouse.dir")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="railtally-"))
     return context.getCheckpointDir()
 
@@ -50,9 +53,13 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _step_folder.reset(outer)
-        file_system, location = files.locate(spark, folder)
-        recursive = True
-        file_system.delete(location, recursive)
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.locate(spark, own_folder)
+    recursive = True
+    file_system.delete(location, recursive)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,7 +67,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark, folder = rows.sparkSession, _step_folder.get()
     path = files.join(folder, uuid.uuid4().hex) if folder else scratch_path(spark, "step")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _step_paths[stored] = path
+    return stored
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove what :func:`materialize` stored for steps that nothing will read again.
+
+    Any other DataFrame, also one derived from a step, is left alone.
+    """
+    for step in steps:
+        if path := _step_paths.pop(step, None):
+            _remove(step.sparkSession, path)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

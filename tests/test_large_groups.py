@@ -21,6 +21,7 @@ from railtally.plans import (
 from tests import railways
 from tests.compare import assert_matches_sql, assert_rows
 from tests.railways import MINUTE
+from tests.settings import settings
 
 START = datetime(2022, 12, 30, 23)
 
@@ -100,6 +101,28 @@ def test_deep_chains_and_long_cycles_take_few_iterations(spark, iterations):
     assert iterations() <= 13
 
 
+def test_loops_keep_no_superseded_step(spark, tmp_path):
+    chain = spark.range(6).selectExpr("id AS node", "nullif(id - 1, -1) AS parent")
+    links = chain.dropna().toDF("a", "b")
+    start = links.where("b = 0").toDF("node", "cost")
+    flows = links.selectExpr("a AS source", "b AS target", "1 AS weight")
+
+    def one_further(reached):
+        return reached.where("node < 4").selectExpr("node + 1 AS node", "cost + 1 AS cost")
+
+    loops = {
+        "components": (1, lambda: graphs.connected_components(chain.select("node"), links)),
+        "costs": (1, lambda: graphs.least_costs(start, one_further)),
+        "chains": (1, lambda: graphs.trace_to_top(chain)),
+        "ranks": (3, lambda: graphs.page_rank(flows, 4, 0.85)),
+    }
+    for name, (needed, loop) in loops.items():
+        with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+            with settings(spark, {"spark.checkpoint.dir": str(tmp_path / name)}):
+                assert loop().collect()
+        assert len(list(tmp_path.glob(f"{name}/*/step-*"))) == needed
+
+
 def _shuttles(arrivals: list[int], delays: list[int | None]) -> railways.Tables:
     """Rides on three loops from station 1 back to it, setting out at the given minutes."""
     stops = []
