@@ -17,11 +17,14 @@ from railtally.operators.constraints import (
     ForeignKey,
     Rule,
     foreign_keys,
+    rejected,
     tables_in_use,
 )
 from railtally.operators.joins import splittable_join
+from railtally.operators.wagon_types import judge_types
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import REDELIVERED_TABLES
+from railtally.sources.scratch import materialize_measuring
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -39,26 +42,42 @@ def _key_value(key: Sequence[str]) -> Column:
     return F.concat_ws(":", *[F.col(name).cast("string") for name in key]).alias("key_value")
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The non-null keys that several rows hold, with the number of rows and of different rows."""
+def _repeated_keys(table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return (
         rows.dropna(subset=list(key))
-        .groupBy(*rows.columns)
-        .count()
         .groupBy(*key)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .agg(F.count("*").alias("row_count"))
         .where(F.col("row_count") > 1)
-        .select(_key_value(key), "row_count", "distinct_rows")
+        .select(F.lit(table).alias("table_name"), _key_value(key), "row_count")
+    )
+
+
+def _with_distinct_rows(findings: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return (
+        rows.dropna(subset=list(key))
+        .select(_key_value(key), F.struct("*").alias("row"))
+        .join(findings, "key_value")
+        .groupBy(*findings.columns)
+        .agg(F.count_distinct("row").alias("distinct_rows"))
     )
 
 
 def check_unique_keys(db: Railway) -> DataFrame:
-    """The repeated keys of all tables, and the names that several wagon types share."""
-    findings = {name: repeated_keys(db[name], UNIQUE_KEYS[name]) for name in tables_in_use(db)}
-    findings["wagon_types"] = repeated_keys(db.wagons.drop("id").distinct(), ["type_name"])
-    return union_all(
-        found.select(F.lit(name).alias("table_name"), "*") for name, found in findings.items()
+    """The non-null keys that several rows hold, and the names that several wagon types share.
+
+    Keys are counted on their own. Whole rows are compared only for the few keys that repeat.
+    """
+    keyed = {name: (db[name], UNIQUE_KEYS[name]) for name in tables_in_use(db)}
+    keyed["wagon_types"] = (db.wagons.drop("id").distinct(), ["type_name"])
+    findings, affected = materialize_measuring(
+        union_all(_repeated_keys(name, *keyed[name]) for name in keyed),
+        F.array_join(F.collect_set("table_name"), " "),
     )
+    compared = [
+        _with_distinct_rows(findings.where(F.col("table_name") == name), *keyed[name])
+        for name in affected.split()
+    ]
+    return union_all(compared or [findings.withColumn("distinct_rows", F.col("row_count"))])
 
 
 def _table_violations(db: Railway, table: str, rules: Sequence[Rule]) -> DataFrame:
@@ -97,6 +116,16 @@ def orphans(db: Railway, key: ForeignKey) -> DataFrame:
     )
 
 
+def wagons_of_unusable_types(wagons: DataFrame) -> DataFrame:
+    """Like :func:`orphans`, the wagons whose type has no usable name and so cannot be stored."""
+    return wagons.join(rejected(judge_types(wagons)), "wagon_type_id", "left_semi").select(
+        F.lit("wagons").alias("table_name"),
+        F.lit("wagon_type_id").alias("column_name"),
+        _key_value(["id"]),
+        F.col("wagon_type_id").alias("missing_id"),
+    )
+
+
 def check_references(db: Railway) -> DataFrame:
     """The :func:`orphans` of all foreign keys, each once."""
     return (

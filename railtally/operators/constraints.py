@@ -15,6 +15,7 @@ from railtally.sources.schemas import OPTIONAL_TABLES, SCHEMAS, STOP_KEY
 
 EMAIL_LENGTH = 50
 PHONE_LENGTH = 15
+TYPE_NAME_LENGTH = 50
 
 
 class Kind(StrEnum):
@@ -33,14 +34,14 @@ class Rule:
     """A test on single rows. ``subject`` is the column, or the name of a rule between columns.
 
     A row breaks the rule only where ``broken`` is true, so nulls pass unless a value is required.
-    A rule that is not ``enforced`` is reported by the checks but does not keep a row from loading.
+    Loaders enforce every rule; the checks report one that is ``on_request`` only when asked to.
     """
 
     table: str
     kind: Kind
     subject: str
     broken: Callable[[], Column]
-    enforced: bool = True
+    on_request: bool = False
 
     @property
     def reason(self) -> str:
@@ -62,9 +63,9 @@ def required(table: str, column: str, kind: Kind = Kind.REQUIRED) -> Rule:
     return Rule(table, kind, column, lambda: F.isnull(column))
 
 
-def max_length(table: str, column: str, limit: int, enforced: bool = True) -> Rule:
+def max_length(table: str, column: str, limit: int) -> Rule:
     """A text must not have more code points than the limit."""
-    return Rule(table, Kind.LENGTH, column, lambda: F.length(column) > limit, enforced)
+    return Rule(table, Kind.LENGTH, column, lambda: F.length(column) > limit)
 
 
 def row_rule(table: str, name: str, condition: str) -> Rule:
@@ -100,8 +101,8 @@ RULES = (
     required("routes", "distance"),
     row_rule("routes", "order_positive", "station_order > 0"),
     required("wagons", "wagon_type_id"),
-    # The name belongs to the wagon's type, so a bad one is no fault of the wagon.
-    max_length("wagons", "type_name", 50, enforced=False),
+    Rule("wagons", Kind.REQUIRED, "type_name", lambda: F.isnull("type_name"), on_request=True),
+    max_length("wagons", "type_name", TYPE_NAME_LENGTH),
     required("trains", "train_number"),
     max_length("trains", "train_number", 50),
     Rule("ride_info", Kind.LABEL, "direction", lambda: ~F.col("direction").isin(FORWARD, REVERSE)),
@@ -134,9 +135,9 @@ FOREIGN_KEYS = (
 )
 
 
-def rules_of(*kinds: Kind) -> list[Rule]:
-    """The rules of some kinds."""
-    return [rule for rule in RULES if rule.kind in kinds]
+def rules_of(*kinds: Kind, on_request: bool = False) -> list[Rule]:
+    """The rules of some kinds, with or without those that are checked only on request."""
+    return [rule for rule in RULES if rule.kind in kinds and (on_request or not rule.on_request)]
 
 
 def tables_in_use(db: Railway) -> list[str]:
@@ -151,8 +152,8 @@ def foreign_keys(db: Railway) -> list[ForeignKey]:
 
 
 def rejection_reason(table: str) -> Column:
-    """The first enforced rule of the table that a row breaks, or null."""
-    faults = {rule.reason: rule.broken() for rule in RULES if rule.table == table and rule.enforced}
+    """The first rule of the table that a row breaks, or null."""
+    faults = {rule.reason: rule.broken() for rule in RULES if rule.table == table}
     return first_reason(**faults)
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import or_zero, rows_from
 from railtally.functions.times import local_time
-from railtally.operators.joins import splittable_join
+from railtally.operators.joins import splittable_join, without_key_of
 from railtally.operators.ordering import assign_ids
 from railtally.operators.ranges import overlapping_pairs
 from railtally.operators.rides import ride_periods
 from railtally.operators.routes import route_lengths
 from railtally.operators.tickets import tickets_per_ride
+from railtally.sources.outputs import Rows
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SCHEMAS
 
@@ -50,14 +51,15 @@ def restricted_deletion(db: Railway, chosen: DataFrame) -> DataFrame:
     )
 
 
-def _rides_of(db: Railway, chosen: DataFrame) -> DataFrame:
+def rides_of(db: Railway, chosen: DataFrame) -> DataFrame:
+    """The ``ride_id`` and ``train_id`` of the chosen trains' rides."""
     return db.ride_info.join(chosen, "train_id", "left_semi").select("ride_id", "train_id")
 
 
-def cascade_losses(db: Railway, chosen: DataFrame) -> DataFrame:
-    """How many rides, stops and tickets go with each chosen train."""
-    rides = _rides_of(db, chosen)
-    stops = db.timetable.groupBy("ride_id").agg(F.count("*").alias("stops"))
+def cascade_losses(db: Railway, chosen: DataFrame, rides: DataFrame) -> DataFrame:
+    """How many rides, stops and tickets go with each chosen train, given its :func:`rides_of`."""
+    timetable, tickets = (t.join(rides, "ride_id", "left_semi") for t in (db.timetable, db.tickets))
+    stops = timetable.groupBy("ride_id").agg(F.count("*").alias("stops"))
     losses = {
         "deleted_rides": F.count("*"),
         "deleted_stops": F.sum("stops"),
@@ -65,7 +67,7 @@ def cascade_losses(db: Railway, chosen: DataFrame) -> DataFrame:
     }
     per_train = (
         rides.join(stops, "ride_id", "left")
-        .join(tickets_per_ride(db.tickets), "ride_id", "left")
+        .join(tickets_per_ride(tickets), "ride_id", "left")
         .groupBy("train_id")
         .agg(*[loss.alias(name) for name, loss in losses.items()])
     )
@@ -92,14 +94,14 @@ def audit_entries(
     )
 
 
-def cascade_survivors(db: Railway, chosen: DataFrame) -> dict[str, DataFrame]:
-    """The four tables without the chosen trains and all that hangs on them."""
-    rides = _rides_of(db, chosen)
-    survivors = {
-        name: db[name].join(rides, "ride_id", "left_anti").select(*db[name].columns)
-        for name in ("tickets", "timetable", "ride_info")
+def cascade_survivors(db: Railway, chosen: DataFrame, rides: DataFrame) -> dict[str, Rows]:
+    """The four tables without the chosen trains, their :func:`rides_of`, and all on those rides."""
+    return {
+        "tickets": lambda: without_key_of(db.tickets, rides, "ride_id"),
+        "timetable": db.timetable.join(rides, "ride_id", "left_anti"),
+        "ride_info": db.ride_info.join(rides, "ride_id", "left_anti"),
+        "trains": without_trains(db.trains, chosen),
     }
-    return survivors | {"trains": without_trains(db.trains, chosen)}
 
 
 def wagon_mileage(db: Railway) -> DataFrame:

@@ -19,6 +19,21 @@ def splittable_join(
     return rows.join(lookup.withColumns(restated), names, how).withColumns(restated)
 
 
-def having_key_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+def having_key_of(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     """The rows whose key occurs among the others. Either side may have a hot key."""
-    return splittable_join(rows, others.select(key).distinct(), key, "left_semi")
+    return splittable_join(rows, others.select(*key).distinct(), list(key), "left_semi")
+
+
+def without_key_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows, copies and all, whose key is null or not among some distinct ``keys``.
+
+    Many copies of one row compress so well that adaptive execution sees no skew in them. So the at
+    most 100 most frequent keys are looked up beforehand. Their rows then either go at once, or are
+    known to match nothing and can be spread over the join at will.
+    """
+    frequent = [value for value in rows.freqItems([key], 0.01).first()[0] if value is not None]
+    listed = [value for (value,) in keys.select(key).where(F.col(key).isin(frequent)).collect()]
+    salt = F.when(~F.col(key).isin(frequent), F.hash(key)).otherwise(F.spark_partition_id())
+    salted = rows.where(F.isnull(key) | ~F.col(key).isin(listed)).withColumn("_salt", salt)
+    lookup = keys.select(key, F.hash(key).alias("_salt"))
+    return salted.join(lookup, [key, "_salt"], "left_anti").select(*rows.columns)

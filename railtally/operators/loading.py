@@ -67,15 +67,6 @@ def judge_table(table: str, rows: DataFrame, loaded: Railway) -> DataFrame:
     return judged
 
 
-def remaining_rows(table: str, rows: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """Each raw row once, unless it is among those set aside."""
-    key = PRIMARY_KEYS[table]
-    keyed = rows.dropna(subset=key)
-    if table in REDELIVERED_TABLES:
-        keyed = keyed.dropDuplicates(key)
-    return keyed.join(set_aside, key, "left_anti").select(*rows.columns)
-
-
 def judge_tickets(tickets: DataFrame, db: Railway) -> DataFrame:
     """Each delivered ticket once, with its number of ``copies`` and its load ``status``."""
     rows = tickets.groupBy(*tickets.columns).agg(F.count("*").alias("copies"))
@@ -93,20 +84,15 @@ def judge_tickets(tickets: DataFrame, db: Railway) -> DataFrame:
 def judge_passengers(passengers: DataFrame) -> DataFrame:
     """Each passenger once, with a load ``status`` and the members of the passport document."""
     fault = first_reason(
-        bad_json=~F.col("valid"),
+        bad_json=~is_json("passport_info"),
         long_email=F.length("email") > EMAIL_LENGTH,
         long_phone=F.length("phone_number") > PHONE_LENGTH,
     )
-    document = F.when(F.col("valid"), F.col("passport_info"))
-    return (
-        passengers.distinct()
-        .withColumn("valid", is_json("passport_info"))
-        .select(
-            *passengers.columns,
-            F.coalesce(fault, F.lit(LOADED)).alias("status"),
-            string_member(document, "fullName").alias("full_name"),
-            string_member(document, "passport").alias("passport"),
-        )
+    return passengers.distinct().select(
+        *passengers.columns,
+        F.coalesce(fault, F.lit(LOADED)).alias("status"),
+        string_member("passport_info", "fullName").alias("full_name"),
+        string_member("passport_info", "passport").alias("passport"),
     )
 
 

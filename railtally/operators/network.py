@@ -137,10 +137,13 @@ def earliest_arrivals(
     """The earliest planned arrival at each other station for a traveller ready at the origins."""
     ready, change = local_time(ready_at), minutes(change_minutes)
     arrives, departs = F.col("planned_arrival_time"), F.col("planned_departure_time")
-    stops = materialize(
+    # In order of time, so that each iteration skips all that lies before its earliest traveller.
+    future = materialize(
         station_stops(db)
         .where((departs >= ready) | (arrives > ready))
         .select(F.col("station_id").alias("node"), "ride_id", "position", arrives, departs)
+        .withColumn("over_at", F.greatest(arrives, departs))
+        .orderBy("over_at", "ride_id")
     )
     # A departure is tried once: in the iteration that first gets the traveller there in time.
     newly_caught = (departs >= F.col("cost") + change) & ~holds(
@@ -149,6 +152,8 @@ def earliest_arrivals(
     earlier_stops = along_ride().rangeBetween(Window.unboundedPreceding, -1)
 
     def offers(improved: DataFrame) -> DataFrame:
+        earliest = improved.agg(F.min("cost").cast("string")).first()[0]
+        stops = future.where(F.col("over_at") >= F.lit(earliest).cast("timestamp_ntz") + change)
         boardings = stops.join(improved, "node").where(newly_caught)
         return (
             stops.join(boardings, "ride_id", "left_semi")

@@ -1,5 +1,6 @@
 """Running times of legs, and the repair of arrivals that precede the previous departure."""
 
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,12 @@ from railtally.functions.columns import holds, or_zero, quotient
 from railtally.functions.times import MINUTE_US, micros, micros_between, minutes
 from railtally.functions.travel import travel_position, travel_step
 from railtally.operators.joins import having_key_of, splittable_join
-from railtally.operators.rides import arrives_before_leaving, at_previous_stop, ride_stops
+from railtally.operators.rides import (
+    along_ride,
+    arrives_before_leaving,
+    at_previous_stop,
+    ride_stops,
+)
 from railtally.operators.routes import route_stations
 from railtally.sources.railway import Railway
 from railtally.sources.scratch import materialize, materialize_measuring
@@ -38,39 +44,47 @@ def _with_leg_key(stops: DataFrame, db: Railway, by: LegKind) -> DataFrame:
     return stops
 
 
-def _leg_totals(db: Railway, by: LegKind, *also_by: str) -> DataFrame:
+def _legs(db: Railway, by: LegKind) -> DataFrame:
+    """Each pair of adjacent stored stops, with its key and its planned running time ``leg_us``."""
     time = micros_between(at_previous_stop("planned_departure_time"), "planned_arrival_time")
     legs = ride_stops(db).withColumn("leg_us", time).where(F.col("leg_us").isNotNull())
-    return (
-        _with_leg_key(legs, db, by)
-        .dropna(subset=LEG_KEYS[by])
-        .groupBy(*LEG_KEYS[by], *also_by)
-        .agg(F.count("*").alias("n"), F.sum("leg_us").alias("total_us"))
-    )
+    return _with_leg_key(legs, db, by).dropna(subset=LEG_KEYS[by])
 
 
 def leg_travel_times(db: Railway, by: LegKind = "route") -> DataFrame:
     """The count, total and mean of the planned running times of each directed leg."""
-    return _leg_totals(db, by).withColumn("avg_us", quotient(F.col("total_us"), F.col("n")))
+    totals = _legs(db, by).groupBy(*LEG_KEYS[by])
+    return totals.agg(F.count("*").alias("n"), F.sum("leg_us").alias("total_us")).withColumn(
+        "avg_us", quotient(F.col("total_us"), F.col("n"))
+    )
 
 
 def _with_running_time(
-    stops: DataFrame, rides: DataFrame, db: Railway, by: LegKind, default_minutes: int
+    stops: DataFrame, db: Railway, by: LegKind, default_minutes: int, backward_legs_count: bool
 ) -> DataFrame:
     """Add ``running_us``, the mean time that other rides take over the leg into each stop.
 
-    It is the leg's total less the ride's own share, so no ride is ever paired with another.
+    Only routes that can hold one of these legs are looked at. The mean is the leg's total less the
+    ride's own share, so no ride is ever paired with another.
     """
-    peers = having_key_of(db.ride_info, rides, "route_id") if by == "route" else db.ride_info
-    everyone = _leg_totals(db.replace(ride_info=peers), by)
-    own = _leg_totals(db.replace(ride_info=rides), by, "ride_id").withColumnsRenamed(
-        {"n": "own_n", "total_us": "own_us"}
-    )
-    others = F.col("n") - or_zero("own_n")
-    mean = F.when(others > 0, quotient(F.col("total_us") - or_zero("own_us"), others))
+    key, routes = LEG_KEYS[by], stops
+    if by == "stations":
+        reached = stops.select(F.col("to_station_id").alias("station_id"))
+        routes = having_key_of(route_stations(db.routes), reached, "station_id")
+    legs = _legs(db.replace(ride_info=having_key_of(db.ride_info, routes, "route_id")), by)
+    if not backward_legs_count:
+        legs = legs.where(F.col("leg_us") >= 0)
+    needed = materialize(having_key_of(legs, stops, *key).select(*key, "ride_id", "leg_us"))
+
+    def totals(prefix: str, *by: str) -> DataFrame:
+        sums = [F.count("*").alias(f"{prefix}_n"), F.sum("leg_us").alias(f"{prefix}_us")]
+        return needed.groupBy(*by).agg(*sums)
+
+    others = F.col("all_n") - or_zero("own_n")
+    mean = F.when(others > 0, quotient(F.col("all_us") - or_zero("own_us"), others))
     return (
-        splittable_join(stops, everyone, LEG_KEYS[by], "left")
-        .join(own, [*LEG_KEYS[by], "ride_id"], "left")
+        splittable_join(stops, totals("all", *key), key, "left")
+        .join(totals("own", *key, "ride_id"), [*key, "ride_id"], "left")
         .withColumn("running_us", mean.otherwise(default_minutes * MINUTE_US))
     )
 
@@ -98,28 +112,44 @@ def _fold(blocks: DataFrame, dwell_minutes: int) -> DataFrame:
     def walk(steps: Column, stop: Column) -> Column:
         adjacent = F.element_at("stops", F.size(steps))["position"] == stop["position"] - 1
         left_at = F.when(adjacent, F.element_at(steps, -1)["leaves_at"])
-        return F.concat(steps, step(stop, left_at.otherwise(stop["stored_left_at"])))
+        return F.concat(steps, step(stop, left_at.otherwise(stop["given_left_at"])))
 
     first = step(F.col("stops")[0], F.col("entered_at"))
     return blocks.withColumn("steps", F.aggregate(F.slice("stops", 2, _BLOCK), first, walk))
 
 
-def _link_blocks(blocks: DataFrame, dwell_minutes: int) -> DataFrame:
-    """Hand each block's last departure on to the block that continues it, until none changes."""
-    blocks, changes = materialize_measuring(blocks.withColumn("changed", F.lit(True)), F.count("*"))
-    while changes:
-        exits = _fold(blocks.where("changed"), dwell_minutes).select(
-            "ride_id",
-            (F.element_at("stops", -1)["position"] + 1).alias("first_position"),
-            F.element_at("steps", -1).alias("exit"),
-        )
-        handed_on = F.when(F.col("exit").isNotNull(), F.col("exit.leaves_at"))
-        entered_at = handed_on.otherwise(F.col("entered_at"))
-        relinked = blocks.join(exits, ["ride_id", "first_position"], "left").withColumns(
-            {"entered_at": entered_at, "changed": ~entered_at.eqNullSafe(F.col("entered_at"))}
-        )
-        blocks, changes = materialize_measuring(relinked.drop("exit"), F.count_if("changed"))
-    return blocks
+def _continuing(blocks: DataFrame, folded: DataFrame) -> DataFrame:
+    """Hand the last departure of each folded block on to the block that begins at the next stop."""
+    exits = folded.where(F.size("stops") == _BLOCK).select(
+        "ride_id",
+        (F.element_at("stops", -1)["position"] + 1).alias("first_position"),
+        F.element_at("steps", -1)["leaves_at"].alias("handed_on"),
+    )
+    linked = blocks.join(exits, ["ride_id", "first_position"], "left")
+    return linked.withColumn("entered_at", F.coalesce("handed_on", "entered_at")).drop("handed_on")
+
+
+def _screened(incoming: DataFrame, db: Railway, by: LegKind) -> DataFrame:
+    """Place the stops on their rides, and put those from the first backward one on into blocks."""
+    rides = having_key_of(db.ride_info, incoming, "ride_id")
+    placed = incoming.join(rides.select("ride_id", "route_id", "direction"), "ride_id", "left")
+    stored = having_key_of(db.timetable, incoming, "ride_id").select(
+        "ride_id",
+        F.col("station_order").alias("from_order"),
+        F.col("planned_departure_time").alias("stored_left_at"),
+    )
+    previous = at_previous_stop(F.struct("planned_departure_time"))
+    left_at = F.when(previous.isNull(), F.col("stored_left_at"))
+    backward = F.col("planned_arrival_time") < F.col("given_left_at")
+    suspects_before = F.col("turn") - F.min(F.when(backward, F.col("turn"))).over(along_ride())
+    return (
+        _with_leg_key(placed, db, by)
+        .join(stored, ["ride_id", "from_order"], "left")
+        .withColumn("position", travel_position())
+        .withColumn("given_left_at", left_at.otherwise(previous["planned_departure_time"]))
+        .withColumn("turn", F.row_number().over(along_ride()))
+        .withColumn("block", quotient(suspects_before, F.lit(_BLOCK)))
+    )
 
 
 def repair_times(
@@ -128,54 +158,56 @@ def repair_times(
     by: LegKind = "route",
     default_minutes: int = 10,
     dwell_minutes: int = 3,
+    backward_legs_count: bool = True,
 ) -> DataFrame:
     """Repair incoming stops, one row per non-null key, and flag them as ``repaired`` or not.
 
     An arrival before the previous stop's departure moves to that departure plus the running time of
     other rides, or plus ``default_minutes`` if there are none. A departure that is then too early
-    moves to ``dwell_minutes`` after the arrival. All other columns pass through.
+    moves to ``dwell_minutes`` after the arrival. All other columns pass through. ``incoming`` is
+    read more than once, so it should be a stored table.
 
-    One repair can cause the next, so the stops of a ride are folded in travel order. They are
-    gathered in blocks of a fixed size; only an absurdly long ride has several, which are linked.
+    One repair can cause the next, so from its first backward arrival on, a ride's stops are folded
+    in travel order. Other stops need neither a running time nor the fold. The fold takes a block of
+    fixed size from each ride at a time; only an absurdly long ride has a second one.
     """
-    rides = having_key_of(db.ride_info, incoming, "ride_id")
-    placed = incoming.join(rides.select("ride_id", "route_id", "direction"), "ride_id", "left")
-    stored = having_key_of(db.timetable, incoming, "ride_id").select(
-        "ride_id",
-        F.col("station_order").alias("from_order"),
-        F.col("planned_departure_time").alias("stored_left_at"),
-    )
-    stop = F.struct("position", "stored_left_at", "running_us", *incoming.columns)
-    # Block 0 takes the orders on both sides of zero, so it is twice as wide as the others.
-    block = quotient(F.col("station_order"), F.lit(_BLOCK // 2))
+    stops, last_block = materialize_measuring(_screened(incoming, db, by), F.max("block"))
+    sound = stops.where(F.isnull("block")).select(*incoming.columns, F.lit(False).alias("repaired"))
+    if last_block is None:
+        return sound
+
+    suspects = stops.dropna(subset="block")
+    stop = F.struct("position", "given_left_at", "running_us", *incoming.columns)
     blocks = (
-        _with_running_time(_with_leg_key(placed, db, by), rides, db, by, default_minutes)
-        .join(stored, ["ride_id", "from_order"], "left")
-        .withColumn("position", travel_position())
-        .groupBy("ride_id", block.alias("block"))
+        _with_running_time(suspects, db, by, default_minutes, backward_legs_count)
+        .groupBy("ride_id", "block")
         .agg(
             F.sort_array(F.collect_list(stop)).alias("stops"),
             F.min("position").alias("first_position"),
-            F.min_by("stored_left_at", "position").alias("entered_at"),
+            F.min_by("given_left_at", "position").alias("entered_at"),
         )
     )
-    if not incoming.where(block != 0).isEmpty():
-        blocks = _link_blocks(blocks, dwell_minutes)
+    folded = [_fold(blocks.where(F.col("block") == 0), dwell_minutes)]
+    for block in range(1, last_block + 1):
+        folded[-1] = materialize(folded[-1])
+        following = _continuing(blocks.where(F.col("block") == block), folded[-1])
+        folded.append(_fold(following, dwell_minutes))
 
     walked = F.inline(F.arrays_zip("stops", "steps")).alias("stop", "step")
     columns = {name: F.col("stop")[name] for name in incoming.columns}
     columns |= _settled(F.col("stop"), F.col("step.left_at"), dwell_minutes)
-    stops = _fold(blocks, dwell_minutes).select(walked)
-    return stops.select(*[value.alias(name) for name, value in columns.items()])
+    mended = reduce(DataFrame.unionByName, folded).select(walked)
+    return sound.union(mended.select(*[value.alias(name) for name, value in columns.items()]))
 
 
 def repair_stored_stops(db: Railway) -> DataFrame:
     """The stored stops that need a repair, with their new times.
 
     Rows that were loaded in bulk never went through :func:`repair_times`. Only the rides that
-    somewhere run backwards in time are put through it now. Unknown rides are left alone: without a
-    direction, a sound reverse ride would look backward at every stop.
+    somewhere run backwards in time are put through it now. Legs that run backwards are left out of
+    the running times, so no repair can make another such leg. Unknown rides are left alone: without
+    a direction, a sound reverse ride would look backward at every stop.
     """
     backward = ride_stops(db).withColumn("backward", arrives_before_leaving()).where("backward")
     stops = materialize(having_key_of(db.timetable, backward, "ride_id"))
-    return repair_times(stops, db).where("repaired").drop("repaired")
+    return repair_times(stops, db, backward_legs_count=False).where("repaired").drop("repaired")

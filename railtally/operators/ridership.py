@@ -57,7 +57,6 @@ def approx_distinct_travellers(db: Railway) -> DataFrame:
     per_day = (
         db.tickets.select(*START_STOP, "passenger_id")
         .dropna()
-        .distinct()
         .join(dated_starts(db).where(F.col("date").isNotNull()), START_STOP)
         .groupBy("date")
         .agg(F.hll_sketch_agg("passenger_id", _SKETCH_PRECISION).alias("sketch"))

@@ -7,7 +7,7 @@ first, so that tickets take part in as few joins as possible and with as few col
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.times import DateLike, day_of, within_days
+from railtally.functions.times import DateLike, day_of
 from railtally.functions.travel import alighting_order, boarding_order, has_span
 from railtally.operators.routes import route_distances, route_stations
 from railtally.sources.railway import Railway
@@ -39,7 +39,7 @@ def tickets_near(db: Railway, first: DateLike | None, last: DateLike | None) ->
     """
     if first is None and last is None:
         return db.tickets
-    stops = db.timetable.where(within_days("planned_arrival_time", first, last))
+    stops = db.stops_between(first, last)
     lowest, highest = stops.agg(F.min("ride_id"), F.max("ride_id")).first()
     return db.tickets.where(F.col("ride_id").between(lowest, highest))
 
@@ -52,7 +52,7 @@ def dated_starts(
     A ticket is dated by the planned arrival at its lower-numbered stop, in both directions.
     """
     return (
-        db.timetable.where(within_days("planned_arrival_time", first, last))
+        db.stops_between(first, last)
         .select(
             "ride_id",
             F.col("station_order").alias("start_station_order"),

@@ -77,6 +77,22 @@ def merge_stops(timetable: DataFrame, stops: DataFrame) -> DataFrame:
     return timetable.join(stops, STOP_KEY, "left_anti").unionByName(stops)
 
 
+def apply_changes(timetable: DataFrame, judged: DataFrame) -> DataFrame:
+    """The timetable after the accepted changes, with the ``change_id`` that each row came from."""
+    return merge_stops(without_changes(timetable), applied_stops(judged))
+
+
+def apply_edits(timetable: DataFrame, judged: DataFrame) -> DataFrame:
+    """The timetable after the judged rows of :func:`edited_stops`, with each stop's ``status``."""
+    outcome = F.when(F.col("repaired"), "repaired").otherwise("updated").alias("status")
+    refused = timetable.join(rejected(judged), STOP_KEY, "left_semi")
+    matched = accepted(judged).select(*timetable.columns, outcome)
+    return merge_stops(
+        timetable.withColumn("status", F.lit("unmatched")),
+        matched.unionByName(refused.withColumn("status", F.lit("rejected"))),
+    )
+
+
 def edited_stops(timetable: DataFrame, where: Column, values: Mapping[str, Column]) -> DataFrame:
     """The new rows of an ``UPDATE ... SET ... WHERE`` on stop times, ready to be judged."""
     if not_times := values.keys() - set(STOP_TIMES):

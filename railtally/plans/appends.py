@@ -4,18 +4,19 @@ The output table starts as a copy of the railway's own. Each added row remembers
 came from, so one output folder takes any number of runs and no request is added twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railtally.operators.constraints import accepted, rejected
+from railtally.operators.constraints import rejected
 from railtally.operators.loading import normalize_spans, with_passport_document
 from railtally.operators.ordering import assign_ids
 from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway, table_path
-from railtally.sources.schemas import LONG, extended
-from railtally.sources.scratch import materialize
+from railtally.sources.schemas import LONG, TEXT, extended
 
 
 def _requests(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -23,19 +24,30 @@ def _requests(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 
 
 def _append_numbered(
-    db: Railway, out: OutputFolder, name: str, requests: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """Number and append the new requests; return the stored rows of all the given ones.
+    db: Railway,
+    out: OutputFolder,
+    name: str,
+    requests: DataFrame,
+    judge: Callable[[DataFrame], DataFrame],
+    order: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """Append the new requests that ``judge`` finds no ``reason`` against, each once.
 
-    The last column of ``order`` identifies a request.
+    Returns the stored rows of all the given requests, and the rejected requests. The last column of
+    ``order`` identifies a request.
     """
     request_id = order[-1]
     table = AppendTable(db.spark, table_path(out.path, name), extended(name, **{request_id: LONG}))
-    table.start_from(db[name].distinct())
-    earlier = table.matching(requests, request_id)
-    new = requests.join(earlier, request_id, "left_anti")
-    added = table.append(assign_ids(new, table.read(), table.schema.names[0], order))
-    return added.unionByName(earlier)
+    table.start_from(db[name])
+    earlier = table.matching(requests.select(request_id), request_id)
+    known = earlier.select(request_id, F.lit(True).alias("known"))
+    judged = judge(requests.distinct()).join(known, request_id, "left")
+    # The rows to add sort first, so one stored table serves to number them and to list the rest.
+    judged = judged.withColumn("skipped", F.isnotnull("reason") | F.isnotnull("known"))
+    row_id = table.schema.names[0]
+    numbered = assign_ids(judged.drop("known"), table.read(), row_id, ["skipped", *order])
+    added = table.append(numbered.where(~F.col("skipped")))
+    return added.unionByName(earlier), rejected(numbered).drop(row_id, "skipped")
 
 
 def append_bookings(
@@ -45,14 +57,15 @@ def append_bookings(
 
     ``bookings``, a DataFrame or a Parquet path, has one row per ``booking_id`` with a ``ride_id``
     and a ``from_position`` and ``to_position`` counted in the direction of travel. Wagon, seat,
-    passenger and price are taken over if it has them.
+    passenger and price are taken over if it has them. A repeated row counts once.
     """
     db = Railway(spark, data_dir)
-    out = OutputFolder(spark, output_dir, "append_bookings", data_dir=data_dir)
-    judged = materialize(normalize_spans(_requests(spark, bookings), db))
-    set_aside = AppendTable(spark, table_path(out.path, "invalid_bookings"), judged.schema)
-    set_aside.append(set_aside.unseen(rejected(judged), "booking_id"))
-    tickets = _append_numbered(db, out, "tickets", accepted(judged), ["ride_id", "booking_id"])
+    out = OutputFolder(spark, output_dir, "append_bookings", growing=True, data_dir=data_dir)
+    requests, judge = _requests(spark, bookings), partial(normalize_spans, db=db)
+    order = ["ride_id", "booking_id"]
+    tickets, invalid = _append_numbered(db, out, "tickets", requests, judge, order)
+    set_aside = AppendTable(spark, table_path(out.path, "invalid_bookings"), invalid.schema)
+    set_aside.append(set_aside.unseen(invalid, "booking_id"))
     return tickets.withColumnRenamed("id", "ticket_id").select(
         "booking_id", "ticket_id", "ride_id", "start_station_order", "end_station_order"
     )
@@ -67,6 +80,10 @@ def append_passengers(
     ``last_name``, ``passport``, ``email`` and ``phone_number``.
     """
     db = Railway(spark, data_dir)
-    out = OutputFolder(spark, output_dir, "append_passengers", data_dir=data_dir)
-    documented = with_passport_document(_requests(spark, people))
-    return _append_numbered(db, out, "passengers", documented, ["person_id"])
+    out = OutputFolder(spark, output_dir, "append_passengers", growing=True, data_dir=data_dir)
+
+    def enrol(rows: DataFrame) -> DataFrame:
+        return with_passport_document(rows).withColumn("reason", F.lit(None).cast(TEXT))
+
+    requests = _requests(spark, people)
+    return _append_numbered(db, out, "passengers", requests, enrol, ["person_id"])[0]

@@ -12,16 +12,26 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_unique_keys(Railway(spark, data_dir))
 
 
-def check_required_values(spark: SparkSession, data_dir: str, keys: bool = False) -> DataFrame:
-    """Nulls in columns that require a value; with ``keys``, also in the key of every table."""
-    rules = rules_of(Kind.REQUIRED, Kind.KEY) if keys else rules_of(Kind.REQUIRED)
-    found = checks.violations(Railway(spark, data_dir), rules)
+def check_required_values(
+    spark: SparkSession, data_dir: str, keys: bool = False, wagon_types: bool = False
+) -> DataFrame:
+    """Nulls in columns that require a value.
+
+    ``keys`` adds the key of every table, and ``wagon_types`` the name of each wagon's type.
+    """
+    kinds = [Kind.REQUIRED, Kind.KEY] if keys else [Kind.REQUIRED]
+    found = checks.violations(Railway(spark, data_dir), rules_of(*kinds, on_request=wagon_types))
     return found.withColumnRenamed("subject", "column_name").drop("kind")
 
 
-def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foreign key values that name no parent row."""
-    return checks.check_references(Railway(spark, data_dir))
+def check_references(spark: SparkSession, data_dir: str, wagon_types: bool = False) -> DataFrame:
+    """Foreign key values that name no parent row.
+
+    ``wagon_types`` adds the wagons whose type has a missing, overlong or repeated name.
+    """
+    db = Railway(spark, data_dir)
+    found = checks.check_references(db)
+    return found.unionByName(checks.wagons_of_unusable_types(db.wagons)) if wagon_types else found
 
 
 def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,15 +47,17 @@ def delete_trains_cascade(
     shows a deletion. The author and time default to the current user and time.
     """
     db = Railway(spark, data_dir)
-    run = {"data_dir": data_dir, "trains": trains, "threshold": threshold}
-    out = OutputFolder(spark, output_dir, "delete_trains_cascade", **run)
-    losses = out.table("losses", fleet.cascade_losses(db, fleet.choose_trains(db.trains, trains)))
+    run = {"trains": trains, "author": author, "at": at, "threshold": threshold}
+    out = OutputFolder(spark, output_dir, "delete_trains_cascade", data_dir=data_dir, **run)
+    chosen = fleet.choose_trains(db.trains, trains)
+    rides = out.table("deleted_rides", fleet.rides_of(db, chosen))
+    losses = out.table("losses", fleet.cascade_losses(db, chosen, rides))
     log = db.or_empty("log_trains")
     entries = out.table(
         "new_log_entries", lambda: fleet.audit_entries(losses, log, author, at, threshold)
     )
     out.table("log_trains", log.unionByName(entries))
-    out.tables(**fleet.cascade_survivors(db, losses))
+    out.tables(**fleet.cascade_survivors(db, losses, rides))
     return losses.join(entries.select("train_id", F.col("id").alias("log_id")), "train_id", "left")
 
 

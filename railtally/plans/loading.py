@@ -1,22 +1,22 @@
 """Loading raw deliveries under the railway's constraints, with bad rows set aside."""
 
 from collections.abc import Collection
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import or_zero
-from railtally.operators import loading
+from railtally.operators import loading, wagon_types
 from railtally.operators.checks import union_all
-from railtally.operators.constraints import rejected, tables_in_use
+from railtally.operators.constraints import accepted, rejected, tables_in_use
 from railtally.session import side_by_side
 from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway, empty_table, table_path
 from railtally.sources.schemas import QUEUES, SCHEMAS
-from railtally.sources.scratch import materialize
+from railtally.sources.scratch import materialize, temporary_steps
 
 # Tables refer only to themselves and to earlier waves, so those of one wave load side by side.
 LOAD_WAVES = (
@@ -57,14 +57,18 @@ def _summary(outcomes: dict[str, dict[str, DataFrame]]) -> DataFrame:
 def _load_table(
     table: str, rows: DataFrame, parents: Railway, out: OutputFolder, name: str
 ) -> dict[str, DataFrame]:
-    """Publish the bad rows, and then the rest as ``name``."""
+    """Judge the rows once; publish the bad ones, and then the rest as ``name``."""
 
-    def faulty() -> DataFrame:
-        judged = loading.judge_table(table, rows, parents)
-        return rejected(judged).withColumn("table_name", F.lit(table))
+    @cache
+    def judged() -> DataFrame:
+        return materialize(loading.judge_table(table, rows, parents))
 
-    set_aside = out.table(f"rejected/{table}", faulty)
-    loaded = out.table(name, loading.remaining_rows(table, rows, set_aside))
+    publish = out.railway_table if name == table else out.table
+    with temporary_steps(out.spark):
+        set_aside = out.table(
+            f"rejected/{table}", lambda: rejected(judged()).withColumn("table_name", F.lit(table))
+        )
+        loaded = publish(name, lambda: accepted(judged()))
     return {"read": rows, "rejected": set_aside, "loaded": loaded}
 
 
@@ -128,3 +132,23 @@ def load_passengers(spark: SparkSession, data_dir: str, output_dir: str | None =
     _append_unseen(out, "passengers", judged.where(loads).drop("status"))
     _append_unseen(out, "quarantine", judged.where(~loads))
     return judged.select("passenger_id", "status", "full_name", "passport")
+
+
+def split_wagon_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Split the delivered wagons into ``wagon_types`` and ``wagons`` that refer to them.
+
+    A type needs a name of its own, and a wagon must agree with its type. The others go under
+    ``quarantine`` with their reason. Returns every wagon with its type's details and a status.
+    """
+    delivered = Railway(spark, data_dir).wagons
+    out = OutputFolder(spark, output_dir, "split_wagon_types", data_dir=data_dir)
+    types = materialize(wagon_types.judge_types(delivered))
+    wagons = materialize(wagon_types.judge_wagons(delivered, types))
+    types = types.withColumnRenamed("wagon_type_id", "id")
+    set_aside = {"quarantine/wagon_types": rejected(types), "quarantine/wagons": rejected(wagons)}
+    out.tables(wagon_types=accepted(types), **set_aside)
+    out.table("wagons", accepted(wagons).select("id", "wagon_type_id"))
+    status = F.coalesce("reason", F.lit(loading.LOADED))
+    return wagons.withColumnRenamed("id", "wagon_id").withColumn("status", status).drop("reason")

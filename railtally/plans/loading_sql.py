@@ -52,7 +52,7 @@ _SOUND_EMPLOYEE = f"""length(first_name) <= 50 AND length(last_name) <= 50 AND {
 
 _GOOD_ROWS = {
     "routes_info": "true",
-    "wagons": "wagon_type_id IS NOT NULL",
+    "wagons": "wagon_type_id IS NOT NULL AND length(type_name) <= 50",
     "passengers": f"{IS_STANDARD_JSON} IS NOT FALSE AND {_CONTACTS_FIT}",
     "routes": f"""distance IS NOT NULL AND station_order >= 1
         AND {_names("station_id", "stations", "id")}
@@ -95,3 +95,23 @@ SELECT table_name, rows_read, rows_read - different AS rows_repeated,
        different - rows_loaded AS rows_rejected, rows_loaded
 FROM counted
 """
+
+SPLIT_WAGON_TYPES = """
+WITH type AS (
+    SELECT wagon_type_id, type_name, max_seat_number FROM wagons
+    WHERE wagon_type_id IS NOT NULL
+    GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY wagon_type_id ORDER BY count(*) DESC, min(id)) = 1
+)
+SELECT w.id AS wagon_id, w.wagon_type_id, t.type_name, t.max_seat_number,
+       CASE WHEN w.wagon_type_id IS NULL THEN 'no_type'
+            WHEN t.type_name IS NULL THEN 'missing_name'
+            WHEN length(t.type_name) > 50 THEN 'long_name'
+            WHEN EXISTS (
+                FROM type o WHERE o.type_name = t.type_name AND o.wagon_type_id < t.wagon_type_id
+            ) THEN 'repeated_name'
+            WHEN w.type_name IS DISTINCT FROM t.type_name
+                 OR w.max_seat_number IS DISTINCT FROM t.max_seat_number THEN 'conflict'
+            ELSE 'loaded' END AS status
+FROM wagons w LEFT JOIN type t ON t.wagon_type_id = w.wagon_type_id
+"""

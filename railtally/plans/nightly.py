@@ -8,6 +8,7 @@ from railtally.operators import routes, statements, traffic
 from railtally.operators.constraints import accepted, rejected
 from railtally.operators.loading import judge_table
 from railtally.operators.timetable import absorb_delays, timetable_completeness
+from railtally.operators.upsert import apply_changes
 from railtally.plans.defaults import SERVICE_DAY, STATEMENT_FIRST, STATEMENT_LAST
 from railtally.plans.loading import publish_load
 from railtally.plans.routes import publish_registration
@@ -50,9 +51,9 @@ def nightly_close(
     out.table("load_summary", load.summary)
     db = _open_new_routes(load.db.replace(route_drafts=raw.route_drafts), out)
 
-    merged = publish_verdicts(raw.timetable_changes, db, out)
+    merged = apply_changes(db.timetable, publish_verdicts(raw.timetable_changes, db, out))
     closed = absorb_delays(merged, date).select(*db.timetable.columns)
-    db = db.replace(timetable=out.table("timetable", closed))
+    db = db.replace(timetable=out.railway_table("timetable", closed))
     out.table("timetable_faults", timetable_completeness(db))
 
     daily = out.table("daily_traffic", traffic.daily_traffic(db))

@@ -12,39 +12,53 @@ from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.streams import read_stream
 from railtally.streaming.routes import LiveRouteRegister
-from railtally.streaming.runner import keep_current
+from railtally.streaming.runner import keep_current, keep_settled
 from railtally.streaming.tickets import LiveDailyTraffic, LiveDelayAlerts, LiveTrainTicketCounts
 from railtally.streaming.timetable import LiveRouteDelays, LiveStopState, LiveTimetable
 
 
+def _open(spark: SparkSession, path: str | None, job: str, **arguments: object) -> OutputFolder:
+    return OutputFolder(spark, path, job, growing=True, **arguments)
+
+
 def stream_timetable_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    close_newest: bool = True,
 ) -> DataFrame:
     """Validate, repair and merge timetable changes delivery by delivery.
 
-    Micro-batches are not bounded here, because the rules apply to a delivery as a whole.
+    A delivery may span any files and micro-batches. While polling, or without ``close_newest``, the
+    newest one waits until a later one begins. Late rows make the job redo their delivery and all
+    after it.
     """
-    out = OutputFolder(spark, output_dir, "stream_timetable_ingest", data_dir=data_dir)
-    changes = read_stream(spark, data_dir, "timetable_changes")
-    return keep_current(LiveTimetable(Railway(spark, data_dir), out), changes, out, poll_seconds)
+    out = _open(spark, output_dir, "stream_timetable_ingest", data_dir=data_dir)
+    changes = read_stream(spark, data_dir, "timetable_changes", files_per_batch)
+    timetable = LiveTimetable(Railway(spark, data_dir), out)
+    return keep_settled(timetable, changes, out, poll_seconds, close_newest)
 
 
 def stream_route_registration(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    close_newest: bool = True,
 ) -> DataFrame:
     """Number and register route drafts delivery by delivery, never using a number twice.
 
-    Micro-batches are not bounded here, because the rules apply to a delivery as a whole.
+    A delivery may span any files and micro-batches. While polling, or without ``close_newest``, the
+    newest one waits until a later one begins. Drafts that come after their delivery was settled
+    have the status ``late``.
     """
-    out = OutputFolder(spark, output_dir, "stream_route_registration", data_dir=data_dir)
-    drafts = read_stream(spark, data_dir, "route_drafts")
-    return keep_current(LiveRouteRegister(Railway(spark, data_dir), out), drafts, out, poll_seconds)
+    out = _open(spark, output_dir, "stream_route_registration", data_dir=data_dir)
+    drafts = read_stream(spark, data_dir, "route_drafts", files_per_batch)
+    register = LiveRouteRegister(Railway(spark, data_dir), out)
+    return keep_settled(register, drafts, out, poll_seconds, close_newest)
 
 
 def stream_daily_traffic(
@@ -55,7 +69,7 @@ def stream_daily_traffic(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the daily table of rides, passengers and passenger-km current as tickets arrive."""
-    out = OutputFolder(spark, output_dir, "stream_daily_traffic", data_dir=data_dir)
+    out = _open(spark, output_dir, "stream_daily_traffic", data_dir=data_dir)
     tickets = read_stream(spark, data_dir, "tickets", files_per_batch)
     return keep_current(LiveDailyTraffic(Railway(spark, data_dir), out), tickets, out, poll_seconds)
 
@@ -68,7 +82,7 @@ def stream_train_ticket_counts(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each train's ticket count current, showing which deletions would have to be logged."""
-    out = OutputFolder(spark, output_dir, "stream_train_ticket_counts", data_dir=data_dir)
+    out = _open(spark, output_dir, "stream_train_ticket_counts", data_dir=data_dir)
     tickets = read_stream(spark, data_dir, "tickets", files_per_batch)
     counts = LiveTrainTicketCounts(Railway(spark, data_dir), out)
     return keep_current(counts, tickets, out, poll_seconds)
@@ -82,7 +96,7 @@ def stream_latest_stop_state(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the newest reported times of every stop, even when changes come out of order."""
-    out = OutputFolder(spark, output_dir, "stream_latest_stop_state", data_dir=data_dir)
+    out = _open(spark, output_dir, "stream_latest_stop_state", data_dir=data_dir)
     changes = read_stream(spark, data_dir, "timetable_changes", files_per_batch)
     return keep_current(LiveStopState(out), latest_changes(changes), out, poll_seconds)
 
@@ -98,7 +112,7 @@ def stream_route_delay_windows(
 ) -> DataFrame:
     """Watch reported delays per route in sliding time windows."""
     window = {"length": length, "slide": slide}
-    out = OutputFolder(spark, output_dir, "stream_route_delay_windows", data_dir=data_dir, **window)
+    out = _open(spark, output_dir, "stream_route_delay_windows", data_dir=data_dir, **window)
     changes = read_stream(spark, data_dir, "timetable_changes", files_per_batch)
     delays = LiveRouteDelays(Railway(spark, data_dir), out, **window)
     return keep_current(delays, changes, out, poll_seconds)
@@ -112,7 +126,7 @@ def stream_ticket_delay_alerts(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Alert ticket holders when their ride is reported 15 minutes late at their destination."""
-    out = OutputFolder(spark, output_dir, "stream_ticket_delay_alerts", data_dir=data_dir)
+    out = _open(spark, output_dir, "stream_ticket_delay_alerts", data_dir=data_dir)
     arrivals = LiveDelayAlerts.both(
         read_stream(spark, data_dir, "tickets", files_per_batch),
         read_stream(spark, data_dir, "timetable_changes", files_per_batch),

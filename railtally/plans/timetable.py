@@ -12,6 +12,9 @@ from railtally.sources.railway import Railway
 from railtally.sources.schemas import STOP_KEY, STOP_TIMES
 from railtally.sources.scratch import materialize
 
+SECOND_STOPS = "station_order = 2"
+OPENING_DAY_ARRIVAL = {"planned_arrival_time": "'2022-04-01 12:15:00'"}
+
 
 def build_timetable(
     spark: SparkSession,
@@ -58,7 +61,7 @@ def leg_times_by_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _repair_latest_changes(db: Railway, by: repair.LegKind) -> DataFrame:
     latest = timetable.latest_changes(db.timetable_changes).select(*STOP_KEY, *STOP_TIMES)
-    return repair.repair_times(latest, db, by)
+    return repair.repair_times(materialize(latest), db, by)
 
 
 def repair_times_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +79,26 @@ def repair_stored_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_stored_stops(Railway(spark, data_dir))
 
 
+def repair_timetable_in_place(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the whole ``timetable``, repaired so that no known ride arrives before it left.
+
+    ``repaired_stops`` lists the stops that moved, with their new times.
+    """
+    db = Railway(spark, data_dir)
+    out = OutputFolder(spark, output_dir, "repair_timetable_in_place", data_dir=data_dir)
+    moved = out.table("repaired_stops", lambda: repair.repair_stored_stops(db))
+    merged = upsert.merge_stops(
+        db.timetable.withColumn("repaired", F.lit(False)), moved.withColumn("repaired", F.lit(True))
+    )
+    return out.table("timetable", merged)
+
+
 def publish_verdicts(
     changes: DataFrame, db: Railway, out: OutputFolder, strict: bool = False
 ) -> DataFrame:
-    """Write ``judged_changes`` and ``rejected_changes``, and return the merged timetable.
+    """Write ``judged_changes`` and ``rejected_changes``, and return the former.
 
     With ``strict``, a single rejected change fails the whole batch.
     """
@@ -87,7 +106,7 @@ def publish_verdicts(
     set_aside = out.table("rejected_changes", rejected(judged))
     if strict and not set_aside.isEmpty():
         raise ValueError(f"some changes were rejected; see rejected_changes in {out.path}")
-    return upsert.merge_stops(upsert.without_changes(db.timetable), upsert.applied_stops(judged))
+    return judged
 
 
 def upsert_timetable(
@@ -99,20 +118,22 @@ def upsert_timetable(
     """
     db = Railway(spark, data_dir)
     out = OutputFolder(spark, output_dir, "upsert_timetable", data_dir=data_dir)
-    return out.table("timetable", publish_verdicts(db.timetable_changes, db, out, strict))
+    judged = publish_verdicts(db.timetable_changes, db, out, strict)
+    return out.table("timetable", upsert.apply_changes(db.timetable, judged))
 
 
 def update_timetable(
     spark: SparkSession,
     data_dir: str,
-    where: str,
-    values: dict[str, str],
+    where: str = SECOND_STOPS,
+    values: dict[str, str] = OPENING_DAY_ARRIVAL,
     strict: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Set times on the stops that match a condition, with the checks and repairs of any change.
 
-    ``where`` is a SQL condition, and ``values`` maps time columns to SQL expressions.
+    ``where`` is a SQL condition, and ``values`` maps time columns to SQL expressions. Writes the
+    whole ``timetable`` with each stop's status: unmatched, rejected, repaired or updated.
     """
     db = Railway(spark, data_dir)
     assignments = {name: F.expr(value) for name, value in values.items()}
@@ -120,7 +141,8 @@ def update_timetable(
     out = OutputFolder(
         spark, output_dir, "update_timetable", data_dir=data_dir, where=where, values=values
     )
-    return out.table("timetable", publish_verdicts(edits, db, out, strict).drop("change_id"))
+    judged = publish_verdicts(edits, db, out, strict)
+    return out.table("timetable", upsert.apply_edits(db.timetable, judged))
 
 
 def timetable_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ GROUP BY {", ".join(key)}
 """
 
 
-def _repair(incoming: str, key: tuple[str, ...]) -> str:
+def _repair(incoming: str, key: tuple[str, ...], counted: str = "true") -> str:
     """Defines ``mended``: the rows of ``incoming``, repaired one stop after the other."""
     moved = "left_at + to_microseconds(running_us)"
     departure = f"""if(
@@ -47,7 +47,7 @@ placed AS (
 timed AS MATERIALIZED (
     SELECT *, coalesce((
         SELECT sum(leg_us)::BIGINT // count(*) FROM leg
-        WHERE leg.ride_id <> placed.ride_id
+        WHERE leg.ride_id <> placed.ride_id AND {counted}
           AND {" AND ".join(f"leg.{column} = placed.{column}" for column in key)}
     ), 600000000) AS running_us
     FROM placed
@@ -85,11 +85,38 @@ WITH RECURSIVE {_LEGS}, {LATEST_CHANGES}, {_repair("latest", _BY_STATIONS)}
 SELECT * EXCLUDE (change_id) FROM mended
 """
 
-REPAIR_STORED_TIMETABLE = f"""
+REPAIR_TIMETABLE_IN_PLACE = f"""
 WITH RECURSIVE {_LEGS},
 known AS (SELECT *, NULL::BIGINT AS change_id FROM timetable SEMI JOIN ride_info USING (ride_id)),
-{_repair("known", _BY_ROUTE)}
-SELECT * EXCLUDE (repaired, change_id) FROM mended WHERE repaired
+{_repair("known", _BY_ROUTE, counted="leg_us >= 0")}
+SELECT * EXCLUDE (change_id) FROM mended
+UNION ALL SELECT *, false FROM timetable ANTI JOIN ride_info USING (ride_id)
+"""
+
+REPAIR_STORED_TIMETABLE = f"""
+SELECT * EXCLUDE (repaired) FROM ({REPAIR_TIMETABLE_IN_PLACE}) WHERE repaired
+"""
+
+_LEAVES_AFTER_ARRIVING = """(planned_departure_time > planned_arrival_time) IS NOT FALSE
+    AND (actual_departure_time > actual_arrival_time) IS NOT FALSE"""
+
+UPDATE_TIMETABLE = f"""
+WITH RECURSIVE {_LEGS},
+edit AS (
+    SELECT t.* REPLACE (TIMESTAMP '2022-04-01 12:15:00' AS planned_arrival_time),
+           NULL::BIGINT AS change_id
+    FROM timetable t JOIN ride_info USING (ride_id) JOIN routes_info USING (route_id)
+    WHERE station_order = 2 AND count_stations >= 2
+),
+{_repair("edit", _BY_ROUTE)},
+applied AS (
+    SELECT * EXCLUDE (repaired, change_id), if(repaired, 'repaired', 'updated') AS status
+    FROM mended WHERE {_LEAVES_AFTER_ARRIVING}
+)
+SELECT * FROM applied
+UNION ALL
+SELECT *, if(station_order = 2, 'rejected', 'unmatched')
+FROM timetable ANTI JOIN applied USING (ride_id, station_order)
 """
 
 UPSERT_TIMETABLE = f"""
@@ -101,11 +128,7 @@ candidate AS (
     QUALIFY count(*) OVER (PARTITION BY ride_id, station_order) = 1
 ),
 {_repair("candidate", _BY_ROUTE)},
-applied AS (
-    SELECT * EXCLUDE (repaired) FROM mended
-    WHERE (planned_departure_time > planned_arrival_time) IS NOT FALSE
-      AND (actual_departure_time > actual_arrival_time) IS NOT FALSE
-)
+applied AS (SELECT * EXCLUDE (repaired) FROM mended WHERE {_LEAVES_AFTER_ARRIVING})
 SELECT * FROM applied
 UNION ALL SELECT *, NULL FROM timetable ANTI JOIN applied USING (ride_id, station_order)
 """

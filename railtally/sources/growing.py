@@ -4,6 +4,7 @@ Each batch is a numbered sub-folder that is published once. A replayed batch the
 nothing, and ``before`` shows it the table as it was when it first ran.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -57,6 +58,13 @@ class AppendTable:
         """Store the rows that the table holds before batch 0."""
         self.add(-1, rows)
 
+    def retire(self, since: int) -> None:
+        """Take a batch and all later ones out of the table. They stay on disk, hidden."""
+        for batch in reversed(self.batches()):
+            if batch >= since:
+                hidden = files.join(self.path, f"_retired-{batch}-{uuid.uuid4().hex}")
+                files.rename(self.spark, self._batch_path(batch), hidden)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Store rows as the next batch, and return them as stored.
 
@@ -67,7 +75,7 @@ class AppendTable:
         return self.add(max(self.batches(), default=-1) + 1, rows)
 
     def matching(self, rows: DataFrame, *key: str, before: int | None = None) -> DataFrame:
-        """The stored rows whose key is also that of one of the given rows, which must be distinct.
+        """The stored rows whose key is also that of one of the given rows.
 
         Only the range of keys on offer is read, so Parquet statistics skip most of the history when
         keys grow over time.
@@ -78,7 +86,7 @@ class AppendTable:
             for name, (lowest, highest) in zip(key, extremes):
                 nearby = nearby.where(F.col(name).between(lowest, highest))
             if not nearby.isEmpty():
-                return nearby.join(rows, list(key), "left_semi")
+                return nearby.join(rows.select(*key).distinct(), list(key), "left_semi")
         return empty_table(self.spark, self.schema)
 
     def unseen(self, rows: DataFrame, *key: str, before: int | None = None) -> DataFrame:
@@ -115,13 +123,18 @@ class KeyedTable:
         batches = self._changes.batches(before)
         return snapshot, [batch for batch in batches if not snapshot or batch > snapshot[0]]
 
-    def has(self, batch: int) -> bool:
-        """Whether a batch has been merged."""
-        return batch in self._changes.batches()
+    def batches(self) -> list[int]:
+        """The numbers of the batches that have been merged, ascending."""
+        return self._changes.batches()
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Store the rows that the table holds before batch 0."""
-        self._snapshots.start_from(rows)
+    def start_from(self, rows: DataFrame, batch: int = -1) -> None:
+        """Store the rows that the table holds at first, under a number below all to come."""
+        self._snapshots.add(batch, rows)
+
+    def retire(self, since: int) -> None:
+        """Return to the state before a batch."""
+        self._snapshots.retire(since)
+        self._changes.retire(since)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those current before a batch."""

@@ -12,10 +12,11 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtally.session import side_by_side
-from railtally.sources import files
-from railtally.sources.railway import table_path
+from railtally.sources import files, layout
+from railtally.sources.railway import read_table, table_path
 from railtally.sources.scratch import scratch_path
 
 # Rows to write. A function is called only if they are still needed, which saves work on a rerun.
@@ -47,18 +48,37 @@ def publish_table(spark: SparkSession, path: str, rows: Rows) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def _state_of_tables(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and times of all files of a folder's tables. None is opened."""
+    tables = [name for name in files.list_names(spark, data_dir) if name.endswith(".parquet")]
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load([files.join(data_dir, name) for name in tables])
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return "{} files, {}".format(*listing.agg(F.count("*"), digest).first())
+
+
 class OutputFolder:
     """The folder that a job writes to; a new one in the shared folder if ``path`` is ``None``.
 
-    The folder records the job and the arguments it was opened with. Opening it again with the same
-    ones resumes the run. Anything else is refused, because the tables found there would be mistaken
-    for the new run's results.
+    The folder records the job, the arguments it was opened with, and the state of the files in the
+    argument ``data_dir``. Opening it again with the same ones resumes the run. Anything else is
+    refused, because the tables found there would be mistaken for the new run's results. A job that
+    is ``growing`` takes in new input with each run, so its input files may change.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, job: str, **arguments: object):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None,
+        job: str,
+        growing: bool = False,
+        **arguments: object,
+    ):
         self.spark = spark
         self.path = scratch_path(spark, job) if path is None else str(path)
         if path is not None:
+            if "data_dir" in arguments and not growing:
+                arguments["input_files"] = _state_of_tables(spark, arguments["data_dir"])
             self._claim(json.dumps({"job": job, **arguments}, sort_keys=True, default=str))
 
     def _claim(self, run: str) -> None:
@@ -66,7 +86,9 @@ class OutputFolder:
         names = files.list_names(self.spark, self.path)
         if _RUN_RECORD in names:
             if (earlier := files.read_text(self.spark, record)) != run:
-                raise FileExistsError(f"{self.path} holds the output of another run: {earlier}")
+                raise FileExistsError(
+                    f"{self.path} holds the output of another run: {earlier}; this one is {run}"
+                )
         elif any(not name.startswith(_STAGING_PREFIX) for name in names):
             raise FileExistsError(f"{self.path} is not empty; choose a new output folder")
         publish(self.spark, record, lambda staging: files.write_text(self.spark, staging, run))
@@ -79,6 +101,16 @@ class OutputFolder:
         """Publish a table, and return what is stored under that name."""
         return publish_table(self.spark, table_path(self.path, name), rows)
 
+    def railway_table(self, name: str, rows: Rows) -> DataFrame:
+        """Publish one of a railway's own tables, laid out for the way that it is read."""
+
+        def write(staging: str) -> None:
+            table = rows if isinstance(rows, DataFrame) else rows()
+            layout.write_table(name, table, staging)
+
+        publish(self.spark, table_path(self.path, name), write)
+        return read_table(self.spark, self.path, name)
+
     def tables(self, **tables: Rows) -> dict[str, DataFrame]:
         """Publish tables that do not depend on each other, all at once."""
         steps = {name: partial(self.table, name, rows) for name, rows in tables.items()}

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from railtally.functions.times import DateLike, parse_date, within_days
 from railtally.sources import files
+from railtally.sources.layout import MONTH
 from railtally.sources.schemas import SCHEMAS
 
 
@@ -17,8 +19,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a railway table with its declared schema."""
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.names)
+    return _read_with_folders(spark, folder, name).select(*SCHEMAS[name].names)
+
+
+def _read_with_folders(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table's own columns, followed by any that its sub-folders are named after."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -39,7 +45,8 @@ class Railway:
             raise ValueError(f"not railway tables: {sorted(unknown)}")
         self.spark = spark
         self._data_dir = data_dir
-        self._tables = tables
+        self._given = tables
+        self._tables = dict(tables)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -58,9 +65,26 @@ class Railway:
             return name in self._tables
         return files.exists(self.spark, table_path(self._data_dir, name))
 
+    def stops_between(self, first: DateLike | None, last: DateLike | None) -> DataFrame:
+        """The timetable rows planned to arrive in a range of dates. An end of ``None`` is open.
+
+        Of a timetable that is stored by month, only the months of the range are read.
+        """
+        if "timetable" not in self._given and self._data_dir is not None:
+            stops = _read_with_folders(self.spark, self._data_dir, "timetable")
+            if MONTH in stops.columns:
+                first_month = first and parse_date(first).replace(day=1)
+                stops = stops.where(within_days(MONTH, first_month, last))
+            stops = stops.select(*SCHEMAS["timetable"].names)
+        else:
+            stops = self.timetable
+        return stops.where(within_days("planned_arrival_time", first, last))
+
     def replace(self, **tables: DataFrame) -> Railway:
         """The same railway with some tables swapped."""
-        return Railway(self.spark, self._data_dir, **{**self._tables, **tables})
+        swapped = Railway(self.spark, self._data_dir, **{**self._given, **tables})
+        swapped._tables = {**self._tables, **tables}
+        return swapped
 
     def or_empty(self, name: str) -> DataFrame:
         """A table, or no rows if the railway does not have it yet."""

@@ -1,20 +1,114 @@
-"""Remembering which rows a stream has delivered."""
+"""What a stream has to remember for ever, stored so that a micro-batch reads little of it.
 
-from pyspark.sql import DataFrame
+Rows are filed on shelves by ranges of one key, and a micro-batch opens only the shelves that its
+own rows belong on. Every eight batches are also stored as one, every eight of those again, and so
+on, so the history before batch n is a logarithmic number of folders that follow from n alone.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from railtally.sources.growing import AppendTable
-from railtally.sources.outputs import OutputFolder
+from railtally.functions.columns import ColumnOrName, or_zero, quotient
+from railtally.sources import files
+from railtally.sources.outputs import OutputFolder, Rows, publish
+from railtally.sources.railway import empty_table
 from railtally.sources.schemas import schema_of
+from railtally.sources.scratch import materialize
+
+_SHELF = "shelf"
+# The ranges take the shelves in turn, so that scattered keys cannot make more folders than this.
+_SHELVES = 1024
+_MERGED_AT_ONCE = 8
+
+
+def ranges_of(key: ColumnOrName, width: int) -> Column:
+    """The shelf of a row, for ranges of ``width`` consecutive values of an integer key."""
+    return F.pmod(quotient(or_zero(key), F.lit(width)), _SHELVES)
+
+
+def by_id(key: str) -> Column:
+    """Shelves for ticket and change ids."""
+    return ranges_of(key, 1 << 20)
+
+
+def by_ride() -> Column:
+    """Shelves for rows that are looked up by their ride."""
+    return ranges_of("ride_id", 1 << 13)
+
 
+class Ledger:
+    """Rows filed under the micro-batch that brought them. Every batch from 0 on must be added."""
 
-class Ledger(AppendTable):
-    """The first delivery of every row, filed under its micro-batch. The first column is the id."""
+    def __init__(self, out: OutputFolder, name: str, shelf: Column, **columns: DataType):
+        self._spark = out.spark
+        self._path = out.below(name)
+        self._shelf = shelf
+        self._schema = schema_of(**columns)
 
-    def __init__(self, out: OutputFolder, name: str, **columns: DataType):
-        super().__init__(out.spark, out.below(f"seen_{name}"), schema_of(**columns))
+    def add(self, batch: int, rows: Rows) -> DataFrame:
+        """Store rows as the given batch unless it exists, and return what the batch holds."""
+        return self._read([self._store(batch, 1, rows)])
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Record and return, once each, the rows that no earlier batch delivered."""
-        offered = rows.select(*self.schema.names).distinct()
-        return self.add(batch, lambda: self.unseen(offered, self.schema.names[0], before=batch))
+        offered = rows.select(*self._schema.names).distinct()
+
+        def unseen() -> DataFrame:
+            stored = materialize(offered)
+            new, old = stored.alias("new"), self.near(stored, before=batch).alias("old")
+            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in new.columns]
+            # A direct anti-join would shuffle the history; a semi-join can send the batch to it.
+            return new.join(old.join(new, same, "left_semi"), same, "left_anti")
+
+        return self.add(batch, unseen if batch else offered)
+
+    def near(self, rows: DataFrame, before: int) -> DataFrame:
+        """What earlier batches stored on the shelves that these rows belong on."""
+        shelves = rows.select(self._shelf).distinct().collect() if before else []
+        return self._read(list(self._history(before)), {f"{_SHELF}={n}" for (n,) in shelves})
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        lasts = [name.partition("-to-")[2] for name in files.list_names(self._spark, self._path)]
+        return self._read(list(self._history(max(map(int, filter(None, lasts)), default=-1) + 1)))
+
+    def _history(self, before: int) -> Iterator[str]:
+        size = 1
+        while before:
+            while before % (size * _MERGED_AT_ONCE):
+                before -= size
+                yield self._merged(before, size)
+            size *= _MERGED_AT_ONCE
+
+    def _merged(self, first: int, size: int) -> str:
+        def parts() -> DataFrame:
+            if size == 1:
+                raise FileNotFoundError(f"batch {first} is missing from {self._path}")
+            step = size // _MERGED_AT_ONCE
+            return self._read([self._merged(n, step) for n in range(first, first + size, step)])
+
+        return self._store(first, size, parts)
+
+    def _store(self, first: int, size: int, rows: Rows) -> str:
+        def write(staging: str) -> None:
+            table = (rows if isinstance(rows, DataFrame) else rows()).to(self._schema)
+            shelved = table.withColumn(_SHELF, self._shelf).hint("rebalance", _SHELF)
+            shelved.write.partitionBy(_SHELF).parquet(staging)
+
+        path = files.join(self._path, f"{first}-to-{first + size - 1}")
+        publish(self._spark, path, write)
+        return path
+
+    def _read(self, folders: list[str], shelves: set[str] | None = None) -> DataFrame:
+        paths = [
+            files.join(folder, name)
+            for folder in folders
+            for name in files.list_names(self._spark, folder)
+            if name.startswith(_SHELF) and (shelves is None or name in shelves)
+        ]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)

@@ -1,42 +1,63 @@
 """The register of routes, fed by the stream of drafts."""
 
+import logging
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railtally.operators.routes import accepted_routes, assign_route_ids
 from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SCHEMAS, TEXT, extended
-from railtally.streaming.runner import new_deliveries
+from railtally.streaming.inbox import BEFORE_ALL_DELIVERIES, Inbox
+
+LATE = "late"
+
+_log = logging.getLogger(__name__)
 
 
 class LiveRouteRegister:
     """Numbers new routes delivery by delivery.
 
     A delivery's numbers are published before they enter the register, and a replay reuses them, so
-    no number is handed out twice.
+    no number is handed out twice. Nor can one be taken back. A draft that comes after its own or a
+    later delivery was settled is therefore ``late``: it goes to ``late_drafts``, unregistered.
     """
 
     def __init__(self, db: Railway, out: OutputFolder):
+        self.inbox = Inbox(out, "route_drafts")
         self._db = db
-        self._settled = AppendTable(
-            db.spark, out.below("settled_drafts"), extended("route_drafts", status=TEXT)
-        )
+        with_status = extended("route_drafts", status=TEXT)
+        self._settled = AppendTable(db.spark, out.below("settled_drafts"), with_status)
+        self._late = AppendTable(db.spark, out.below("late_drafts"), with_status)
         self._register = AppendTable(db.spark, out.below("routes_info"), SCHEMAS["routes_info"])
-        self._register.start_from(db.routes_info)
+        self._register.add(BEFORE_ALL_DELIVERIES, db.routes_info)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def settle(self, deliveries: list[int]) -> None:
         """Settle each delivery against the register as the deliveries before it left it."""
-        for number, drafts in new_deliveries(rows, batch, self._settled, "draft_id"):
-            self._apply_delivery(drafts, number)
-
-    def _apply_delivery(self, drafts: DataFrame, number: int) -> None:
-        def settle() -> DataFrame:
+        registered, late = set(self._register.batches()), defaultdict(list)
+        for number in deliveries:
+            if number > self.inbox.last_sealed():
+                self.inbox.seal(number)
+            if number not in registered and self.inbox.sealed_parts(number):
+                self._apply_delivery(number)
+            for part in self.inbox.loose_parts(number):
+                late[part.batch].append(part)
+        for batch in sorted(late.keys() - set(self._late.batches())):
+            self._late.add(batch, self.inbox.read(late[batch]).withColumn("status", F.lit(LATE)))
+            _log.warning("some drafts came too late to be registered; see %s", self._late.path)
+
+    def _apply_delivery(self, number: int) -> None:
+        def numbered() -> DataFrame:
+            drafts = self.inbox.read(self.inbox.sealed_parts(number))
             register = self._register.read(before=number)
             return assign_route_ids(drafts, self._db.replace(routes_info=register))
 
-        self._register.add(number, accepted_routes(self._settled.add(number, settle)))
+        self._register.add(number, accepted_routes(self._settled.add(number, numbered)))
 
     def read(self) -> DataFrame:
-        """Every draft so far with its route number and status."""
-        return self._settled.read().select("draft_id", "batch_no", "route_id", "status")
+        """Every draft settled so far with its route number and status."""
+        drafts = self._settled.read().unionByName(self._late.read())
+        return drafts.select("draft_id", "batch_no", "route_id", "status")

@@ -1,17 +1,13 @@
 """Feeding a stream into written tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.scratch import temporary_steps
-
-# More than an int column has values, so the deliveries of two micro-batches never share a number.
-_DELIVERIES_PER_BATCH = 10**10
+from railtally.streaming.inbox import Inbox
 
 
 class LiveTable(Protocol):
@@ -24,6 +20,18 @@ class LiveTable(Protocol):
         """The result so far."""
 
 
+class DeliveryTable(Protocol):
+    """A result whose rules apply to each numbered delivery as a whole."""
+
+    inbox: Inbox
+
+    def settle(self, deliveries: list[int]) -> None:
+        """Bring the result up to date with these deliveries, of which most may be done already."""
+
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+
 def keep_current(
     table: LiveTable, stream: DataFrame, out: OutputFolder, poll_seconds: int | None = None
 ) -> DataFrame:
@@ -31,29 +39,47 @@ def keep_current(
 
     With ``poll_seconds`` the stream keeps looking for new files until it is stopped.
     """
+    _run(table.apply, stream, out, poll_seconds)
+    return table.read()
+
+
+def keep_settled(
+    table: DeliveryTable,
+    stream: DataFrame,
+    out: OutputFolder,
+    poll_seconds: int | None = None,
+    close_newest: bool = True,
+) -> DataFrame:
+    """Like :func:`keep_current`, but rows wait in the inbox until their delivery is complete.
 
-    def apply(rows: DataFrame, batch: int) -> None:
+    While polling, that is when a later delivery begins. Otherwise all files are taken in first, and
+    ``close_newest`` says whether the newest delivery among them has arrived in full.
+    """
+
+    def receive(rows: DataFrame, batch: int) -> None:
+        table.inbox.receive(rows, batch)
+        if poll_seconds is not None:
+            table.settle(table.inbox.complete(with_newest=False))
+
+    _run(receive, stream, out, poll_seconds)
+    with temporary_steps(out.spark):
+        table.settle(table.inbox.complete(with_newest=close_newest and poll_seconds is None))
+    return table.read()
+
+
+def _run(
+    apply: Callable[[DataFrame, int], None],
+    stream: DataFrame,
+    out: OutputFolder,
+    poll_seconds: int | None,
+) -> None:
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
         with temporary_steps(out.spark):
-            table.apply(rows, batch)
+            apply(rows, batch)
 
-    writer = stream.writeStream.foreachBatch(apply).outputMode("update")
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).outputMode("update")
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     writer.option("checkpointLocation", out.below("checkpoint")).start().awaitTermination()
-    return table.read()
-
-
-def new_deliveries(
-    rows: DataFrame, batch: int, handled: AppendTable, row_id: str
-) -> Iterator[tuple[int, DataFrame]]:
-    """Split a micro-batch by ascending ``batch_no``, giving each part a number that only grows.
-
-    Rows that an earlier micro-batch put into ``handled`` are left out. Other rows of a delivery
-    that turn up in a later micro-batch form a delivery of their own.
-    """
-    first = batch * _DELIVERIES_PER_BATCH
-    new = handled.unseen(rows.distinct(), "batch_no", row_id, before=first)
-    for index, (number,) in enumerate(sorted(rows.select("batch_no").distinct().collect())):
-        yield first + index, new.where(F.col("batch_no") == number)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from railtally.functions.times import SECOND_US
 from railtally.functions.travel import SERIOUS_DELAY_SECONDS, arrival_delay_us
 from railtally.operators.fleet import AUDIT_THRESHOLD
+from railtally.operators.joins import having_key_of
 from railtally.operators.tickets import directed_tickets
 from railtally.operators.traffic import ride_day_traffic, summed_figures
 from railtally.sources.growing import BATCH, AppendTable, KeyedTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import DATE, INT, LONG, SPAN, STOP_KEY, schema_of
-from railtally.streaming.ledger import Ledger
+from railtally.sources.scratch import materialize
+from railtally.streaming.ledger import Ledger, by_id, by_ride
 
 
 class LiveDailyTraffic:
@@ -26,12 +28,9 @@ class LiveDailyTraffic:
 
     def __init__(self, db: Railway, out: OutputFolder):
         self._db = db
-        self._tickets = Ledger(out, "tickets", id=LONG, ride_id=LONG, **dict.fromkeys(SPAN, INT))
-        self._ride_days = AppendTable(
-            db.spark,
-            out.below("ride_days"),
-            schema_of(date=DATE, ride_id=LONG, passengers=LONG, distance=LONG),
-        )
+        ticket = {"id": LONG, "ride_id": LONG, **dict.fromkeys(SPAN, INT)}
+        self._tickets = Ledger(out, "seen_tickets", by_id("id"), **ticket)
+        self._ride_days = Ledger(out, "seen_ride_days", by_ride(), ride_id=LONG, date=DATE)
         # One row per date is so little that every batch stores the whole table.
         self._versions = AppendTable(
             db.spark,
@@ -42,9 +41,15 @@ class LiveDailyTraffic:
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Add the new tickets; a ride adds to a date only with its first ticket of that date."""
         tickets = self._tickets.admit(rows, batch)
-        added = self._ride_days.add(batch, ride_day_traffic(self._db.replace(tickets=tickets)))
-        earlier = self._ride_days.read(before=batch).join(added, "ride_id", "left_semi")
-        new_rides = added.select("date", "ride_id").subtract(earlier.select("date", "ride_id"))
+        rides = materialize(having_key_of(self._db.ride_info, tickets, "ride_id"))
+        touched = self._db.replace(
+            tickets=tickets,
+            ride_info=rides,
+            timetable=self._db.timetable.join(rides, "ride_id", "left_semi"),
+            routes=having_key_of(self._db.routes, rides, "route_id"),
+        )
+        added = materialize(ride_day_traffic(touched))
+        new_rides = self._ride_days.admit(added, batch)
         totals = (
             self.read(before=batch)
             .unionByName(added, allowMissingColumns=True)
@@ -65,7 +70,7 @@ class LiveTrainTicketCounts:
     def __init__(self, db: Railway, out: OutputFolder, threshold: int = AUDIT_THRESHOLD):
         self._db = db
         self._threshold = threshold
-        self._tickets = Ledger(out, "tickets", id=LONG, ride_id=LONG)
+        self._tickets = Ledger(out, "seen_tickets", by_id("id"), id=LONG, ride_id=LONG)
         self._counts = KeyedTable(
             db.spark,
             out.below("train_tickets"),
@@ -103,9 +108,9 @@ class LiveDelayAlerts:
     ):
         self._db = db
         self._min_delay_us = min_delay_seconds * SECOND_US
-        stop = {"ride_id": LONG, "station_order": INT}
-        self._tickets = Ledger(out, "tickets", ticket_id=LONG, passenger_id=LONG, **stop)
-        self._reports = Ledger(out, "reports", change_id=LONG, delay_us=LONG, **stop)
+        at_stop = {"shelf": by_ride(), "ride_id": LONG, "station_order": INT}
+        self._tickets = Ledger(out, "seen_tickets", ticket_id=LONG, passenger_id=LONG, **at_stop)
+        self._reports = Ledger(out, "seen_reports", change_id=LONG, delay_us=LONG, **at_stop)
         self._alerts = AppendTable(
             db.spark,
             out.below("alerts"),
@@ -128,8 +133,10 @@ class LiveDelayAlerts:
         new_reports = self._reports.admit(
             reports.where(F.col("delay_us") >= self._min_delay_us), batch
         )
-        alerts = new_tickets.join(self._reports.read(before=batch + 1), STOP_KEY).unionByName(
-            self._tickets.read(before=batch).join(new_reports, STOP_KEY)
+        all_reports = self._reports.near(new_tickets, before=batch).unionByName(new_reports)
+        old_tickets = self._tickets.near(new_reports, before=batch)
+        alerts = new_tickets.join(all_reports, STOP_KEY).unionByName(
+            old_tickets.join(new_reports, STOP_KEY)
         )
         self._alerts.add(batch, alerts)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.times import HOUR_US, epoch_micros
 from railtally.functions.travel import ON_TIME_SECONDS, arrival_delay
 from railtally.operators.constraints import rejected
 from railtally.operators.upsert import applied_stops, judge_changes, without_changes
@@ -18,16 +19,22 @@ from railtally.sources.schemas import (
     TEXT,
     TIME,
     extended,
-    schema_of,
 )
-from railtally.streaming.ledger import Ledger
-from railtally.streaming.runner import new_deliveries
+from railtally.sources.scratch import materialize
+from railtally.streaming.inbox import BEFORE_ALL_DELIVERIES, Inbox
+from railtally.streaming.ledger import Ledger, by_id, ranges_of
+
+_WINDOW = ["route_id", "window_start"]
 
 
 class LiveTimetable:
-    """The timetable with each delivery validated, repaired and merged in turn."""
+    """The timetable with each delivery validated, repaired and merged in turn.
+
+    If rows of a settled delivery still turn up, the timetable is worked out again from there.
+    """
 
     def __init__(self, db: Railway, out: OutputFolder):
+        self.inbox = Inbox(out, "timetable_changes")
         self._db = db
         verdicts = extended("timetable_changes", reason=TEXT, repaired=FLAG)
         self._judged = AppendTable(db.spark, out.below("judged_changes"), verdicts)
@@ -35,15 +42,21 @@ class LiveTimetable:
         self._timetable = KeyedTable(
             db.spark, out.below("timetable"), extended("timetable", change_id=LONG), STOP_KEY
         )
-        self._timetable.start_from(without_changes(db.timetable))
+        self._timetable.start_from(without_changes(db.timetable), BEFORE_ALL_DELIVERIES)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def settle(self, deliveries: list[int]) -> None:
         """Judge each delivery against the timetable as the deliveries before it left it."""
-        for number, changes in new_deliveries(rows, batch, self._judged, "change_id"):
-            self._apply_delivery(changes, number)
-
-    def _apply_delivery(self, changes: DataFrame, number: int) -> None:
+        if grown := [number for number in deliveries if self.inbox.loose_parts(number)]:
+            for table in (self._timetable, self._rejected, self._judged):
+                table.retire(since=grown[0])
+            for number in grown:
+                self.inbox.seal(number)
+        for number in sorted(set(deliveries) - set(self._timetable.batches())):
+            self._apply_delivery(number)
+
+    def _apply_delivery(self, number: int) -> None:
         def judge() -> DataFrame:
+            changes = self.inbox.read(self.inbox.sealed_parts(number))
             stored = self._timetable.read(before=number).drop("change_id")
             return judge_changes(changes, self._db.replace(timetable=stored))
 
@@ -65,7 +78,7 @@ class LiveStopState:
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Merge the stops that the batch touched."""
-        if self._state.has(batch):
+        if batch in self._state.batches():
             # Spark saves the aggregation's state only while the batch is being read.
             rows.write.format("noop").mode("append").save()
         self._state.merge(batch, rows)
@@ -82,23 +95,23 @@ class LiveRouteDelays:
         self._db = db
         self._length = length
         self._slide = slide
-        self._reports = Ledger(
-            out, "reports", change_id=LONG, changed_at=TIME, ride_id=LONG, delay=DOUBLE
-        )
-        self._windows = KeyedTable(
-            db.spark,
-            out.below("route_delay_windows"),
-            schema_of(
-                route_id=LONG, window_start=TIME, reports=LONG, late_reports=LONG, max_delay=DOUBLE
-            ),
-            ["route_id", "window_start"],
+        report = {"change_id": LONG, "changed_at": TIME, "ride_id": LONG, "delay": DOUBLE}
+        self._reports = Ledger(out, "seen_reports", by_id("change_id"), **report)
+        self._windows = Ledger(
+            out,
+            "route_delay_windows",
+            ranges_of(epoch_micros("window_start"), 30 * 24 * HOUR_US),
+            route_id=LONG,
+            window_start=TIME,
+            reports=LONG,
+            late_reports=LONG,
+            max_delay=DOUBLE,
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Add the new reports to the windows that they fall in."""
-        key = self._windows.key
+        """Store the new totals of the windows that the new reports fall in."""
         reports = rows.withColumn("delay", arrival_delay()).where(F.col("delay").isNotNull())
-        added = (
+        added = materialize(
             self._reports.admit(reports, batch)
             .join(self._db.ride_info.where(F.col("route_id").isNotNull()), "ride_id")
             .select(
@@ -106,25 +119,31 @@ class LiveRouteDelays:
                 F.window("changed_at", self._length, self._slide)["start"].alias("window_start"),
                 "delay",
             )
-            .groupBy(*key)
+            .groupBy(*_WINDOW)
             .agg(
                 F.count("*").alias("reports"),
                 F.count_if(F.col("delay") > ON_TIME_SECONDS).alias("late_reports"),
                 F.max("delay").alias("max_delay"),
             )
         )
-        so_far = self._windows.read(before=batch).join(added, key, "left_semi")
+        so_far = self._windows.near(added, before=batch).join(added, _WINDOW, "left_semi")
         totals = (
-            added.unionByName(so_far)
-            .groupBy(*key)
+            added.unionByName(_newest_totals(so_far))
+            .groupBy(*_WINDOW)
             .agg(
                 F.sum("reports").alias("reports"),
                 F.sum("late_reports").alias("late_reports"),
                 F.max("max_delay").alias("max_delay"),
             )
         )
-        self._windows.merge(batch, totals)
+        self._windows.add(batch, totals)
 
     def read(self) -> DataFrame:
         """One row per route and window with a report."""
-        return self._windows.read()
+        return _newest_totals(self._windows.read())
+
+
+def _newest_totals(versions: DataFrame) -> DataFrame:
+    """A window's figures only ever rise, so the highest are the newest."""
+    figures = [F.max(name).alias(name) for name in ("reports", "late_reports", "max_delay")]
+    return versions.groupBy(*_WINDOW).agg(*figures)

@@ -19,7 +19,7 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     for name, schema in SCHEMAS.items():
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
+            files = path / "**/*.parquet" if path.is_dir() else path
             columns = ", ".join(schema.names)
             connection.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM '{files}'")
     return connection

@@ -3,6 +3,8 @@
 from datetime import datetime
 from functools import partial
 
+import pytest
+
 from railtally import Railway
 from railtally.plans import fleet
 from tests.compare import assert_rows
@@ -24,6 +26,8 @@ def test_cascade_logs_trains_above_the_threshold(spark, small, small_dir, out, w
     assert_rows(written("trains"), small.trains.where("id = 3"))
     for table in ("ride_info", "timetable", "tickets"):
         assert_rows(written(table), small[table].where("ride_id = 5"))
+    with pytest.raises(FileExistsError, match="another run"):
+        fleet.delete_trains_cascade(spark, small_dir, [1, 2, 4], "bo", NOON, 3, out)
 
 
 def test_cascade_keeps_rows_that_name_no_deleted_train(spark, messy_dir, out, written):

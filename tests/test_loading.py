@@ -6,7 +6,8 @@ from decimal import Decimal
 from railtally import Railway
 from railtally.operators import checks
 from railtally.operators.constraints import FOREIGN_KEYS, row_rule
-from railtally.plans import appends, loading, loading_sql
+from railtally.plans import appends, loading, loading_sql, ridership
+from railtally.plans.checks import check_references, check_required_values, check_value_domains
 from tests import railways
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.stopping import run_with_stops
@@ -29,7 +30,7 @@ def test_a_load_survives_stops_and_passes_the_checks(spark, messy_dir, out, writ
 
     db = Railway(spark, out)
     assert checks.check_references(db).isEmpty()
-    assert checks.violations(db).where("subject != 'type_name'").isEmpty()
+    assert checks.violations(db).isEmpty()
     assert checks.check_unique_keys(db).where("table_name != 'wagon_types'").isEmpty()
 
 
@@ -82,7 +83,7 @@ def test_bookings_become_tickets_once(spark, small_dir, out, written):
     def book(*rows: tuple):
         return appends.append_bookings(spark, small_dir, spark.createDataFrame(rows, BOOKING), out)
 
-    first = [(50, 2, 1, 2), (51, 1, 1, 2), (52, 3, 1, 4), (53, 99, 1, 2)]
+    first = [(50, 2, 1, 2), (51, 1, 1, 2), (52, 3, 1, 4), (53, 99, 1, 2)] * 2
     tickets = [(51, 8, 1, 1, 2), (50, 9, 2, 3, 4)]
     assert_rows(run_with_stops(lambda: book(*first)), tickets)
     assert_rows(book(*first, (1, 5, 1, 2)), [*tickets, (1, 10, 5, 1, 2)])
@@ -102,3 +103,41 @@ def test_enrolled_names_survive_json(spark, empty_dir, out, written):
         (1, {"fullName": "", "passport": "X3"}),
         (2, {"fullName": 'Q"\\\n  Ж😀', "passport": "X7"}),
     ]
+
+
+def test_json_of_any_size_is_judged_by_its_grammar(spark, tmp_path):
+    # Made-up documents beyond the limits of common parsers, each also broken on purpose.
+    extras = ['"n":' + "1" * 1200, '"deep":' + "[" * 1100 + "]" * 1100, f'"{"k" * 60_000}":0']
+    sound = [f'{{"passport":"old",{x},"pass\\u0070ort":"X\\n1","fullName":""}}' for x in extras]
+    broken = [sound[0].replace(":1", ":01"), sound[1].replace("]]", "]", 1), sound[2] + ","]
+    tables = railways.small()
+    tables["passengers"] = [(n, text, None, None) for n, text in enumerate(sound + broken, 1)]
+    folder = railways.write(tmp_path, **tables)
+
+    assert_rows(
+        loading.load_passengers(spark, folder),
+        [(n, "loaded", "", "X\n1") for n in (1, 2, 3)]
+        + [(n, "bad_json", None, None) for n in (4, 5, 6)],
+    )
+    assert_rows(check_value_domains(spark, folder).select("key_value"), zip("456"))
+    people = ridership.duplicate_passengers(spark, folder).select("passenger_id", "person_id")
+    assert_rows(people, enumerate([1, 1, 1, 4, 5, 6], 1))
+    loaded = dict(rows_of(loading.load_database(spark, folder).select("table_name", "rows_loaded")))
+    assert (loaded["passengers"], loaded["tickets"]) == (3, 7)
+
+
+def test_wagon_types_need_a_name_of_their_own(spark, tmp_path, out, written):
+    wagons = [(1, 1, "coach", 9), (2, 1, "coach", 10), (3, 1, "coach", 10), (4, 2, "coach", 20)]
+    folder = railways.write(tmp_path / "raw", wagons=[*wagons, (5, 3, None, 5), (6, 4, "", None)])
+    run_with_stops(lambda: loading.split_wagon_types(spark, folder, out), tables=3)
+    assert_rows(written("wagon_types"), [(1, "coach", 10), (4, "", None)])
+    assert_rows(written("wagons"), [(2, 1), (3, 1), (6, 4)])
+    assert_rows(
+        written("quarantine/wagons").select("id", "reason"),
+        [(1, "conflict"), (4, "repeated_name"), (5, "missing_name")],
+    )
+    assert_rows(written("quarantine/wagon_types").select("id"), [(2,), (3,)])
+
+    for check, wagon_ids in [(check_required_values, "5"), (check_references, "45")]:
+        assert check(spark, folder).isEmpty()
+        assert_rows(check(spark, folder, wagon_types=True).select("key_value"), zip(wagon_ids))

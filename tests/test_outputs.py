@@ -10,7 +10,8 @@ from railtally.plans.timetable import absorb_delays
 from railtally.sources import files
 from railtally.sources.growing import AppendTable, KeyedTable
 from railtally.sources.schemas import LONG, TEXT, schema_of
-from railtally.sources.scratch import materialize, scratch_path, temporary_steps
+from railtally.sources.scratch import discard, materialize, scratch_path, temporary_steps
+from tests import railways
 from tests.compare import assert_rows
 from tests.stopping import run_until_stopped
 
@@ -69,9 +70,27 @@ def test_only_steps_made_inside_the_block_are_removed(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(cluster, "step")
-    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+def test_only_a_step_itself_can_be_discarded(spark, small):
+    step = materialize(small.stations)
+    discard(small.stations, step.select("id"))
+    assert step.count() == small.stations.count() == 5
+    discard(step)
+    assert not any(files.exists(spark, path) for path in step.inputFiles())
+
+
+def test_a_cluster_never_gets_a_local_folder():
+    conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    cluster = Mock(conf=conf, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    assert scratch_path(cluster, "step").startswith("hdfs:///warehouse/railtally-")
+    conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert scratch_path(cluster, "step").startswith("hdfs:///shared/railtally-")
+
+
+def test_a_folder_is_not_reused_after_the_input_changed(spark, tmp_path, out):
+    folder = railways.write(tmp_path / "in", timetable=None)
+    stops = railways.small()["timetable"]
+    railways.write_file(Path(folder, "timetable.parquet", "1.parquet"), "timetable", stops[1:])
+    absorb_delays(spark, folder, output_dir=out)
+    railways.write_file(Path(folder, "timetable.parquet", "2.parquet"), "timetable", stops[:1])
+    with pytest.raises(FileExistsError, match="another run"):
+        absorb_delays(spark, folder, output_dir=out)

@@ -3,13 +3,25 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally import Railway
-from railtally.operators.joins import splittable_join
+from railtally.operators.joins import splittable_join, without_key_of
 from railtally.operators.traffic import daily_traffic
-from railtally.plans import checks, fleet, punctuality, ridership, seats, timetable, traffic
+from railtally.plans import (
+    appends,
+    checks,
+    fleet,
+    loading,
+    network,
+    punctuality,
+    ridership,
+    seats,
+    timetable,
+    traffic,
+)
+from tests.compare import assert_rows
+from tests.plans import all_plans, final_plan_of, plan_of, scans_of
 from tests.settings import settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -24,15 +36,6 @@ EASILY_SKEWED = {
 }
 
 
-def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
-def final_plan_of(result: DataFrame) -> str:
-    result.collect()
-    return plan_of(result).partition("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -88,3 +91,62 @@ def test_the_report_splits_a_hot_ride(spark, small_dir):
     db = Railway(spark, small_dir, tickets=tickets)
     with settings(spark, EASILY_SKEWED):
         assert "skew=true" in final_plan_of(daily_traffic(db))
+
+
+def test_a_repair_reads_the_changes_once_and_measures_legs_once(spark, messy_dir):
+    plans = all_plans(lambda: timetable.repair_times_by_route(spark, messy_dir))
+    allowed = {"timetable_changes": 1, "timetable": 2, "ride_info": 2}
+    assert {table: len(scans_of(table, *plans)) for table in allowed} == allowed
+    assert len(re.findall(r"Window \[.*lag\(planned_departure_time", "\n".join(plans))) == 1
+
+
+def test_sound_changes_need_no_running_times(spark, small_dir):
+    later = {"planned_departure_time": "planned_departure_time + INTERVAL 1 MINUTE"}
+    plans = all_plans(lambda: timetable.update_timetable(spark, small_dir, "true", later))
+    assert not any("leg_us" in plan or "collect_list" in plan for plan in plans)
+
+
+def test_appending_carries_the_stored_tickets_over_without_a_shuffle(spark, small_dir):
+    columns = ["id AS booking_id", "1L AS ride_id", "1 AS from_position", "2 AS to_position"]
+    bookings = spark.range(3).selectExpr(*columns)
+    copy, *others = all_plans(lambda: appends.append_bookings(spark, small_dir, bookings))
+    assert scans_of("tickets", copy) and "Exchange" not in copy
+    assert sum("Range (0, 3" in plan for plan in others) == 1
+
+
+def test_a_deletion_counts_only_the_chosen_rides(spark, small_dir):
+    _, losses, *_ = all_plans(lambda: fleet.delete_trains_cascade(spark, small_dir, [1]))
+    for table in ("tickets", "timetable"):
+        above_the_scan = losses.partition(f"/{table}.parquet")[0]
+        assert above_the_scan.rfind("LeftSemi") > above_the_scan.rfind("HashAggregate")
+
+
+def test_copies_of_one_row_are_spread_over_an_anti_join(spark):
+    keys = ["if(id % 2 = 0, 0, if(id % 4 = 1, 1, nullif(id, 7))) AS key"]
+    rows = spark.range(0, 8000, numPartitions=16).selectExpr(*keys)
+    kept = without_key_of(rows, spark.range(1, 100).toDF("key"), "key")
+    assert_rows(kept, rows.where("key IS NULL OR key NOT BETWEEN 1 AND 99"))
+    tasks = kept.select("key", F.spark_partition_id()).distinct().collect()
+    assert sum(key == 0 for key, _ in tasks) > 2
+
+
+def test_keys_are_counted_without_the_rest_of_their_rows(spark, small_dir):
+    plans = all_plans(lambda: checks.check_unique_keys(spark, small_dir))
+    assert scans_of("passengers", *plans) == [["passenger_id"]]
+    assert scans_of("tickets", *plans) == [["id"]]
+
+
+def test_travellers_are_sketched_without_an_exact_pass(spark, small_dir):
+    plan = plan_of(ridership.approx_distinct_travellers(spark, small_dir))
+    assert not re.search(r"keys=\[[^]]*passenger_id", plan)
+
+
+def test_a_load_reads_the_raw_tickets_once(spark, small_dir):
+    *written, _ = all_plans(lambda: loading.load_database(spark, small_dir))
+    assert len(scans_of("tickets", *written)) == 1
+
+
+def test_journey_planning_skips_what_lies_before_its_travellers(spark, small_dir):
+    plans = all_plans(lambda: network.earliest_arrivals(spark, small_dir))
+    bounds = re.findall(r"GreaterThanOrEqual\(over_at,([^)]*)\)", "\n".join(plans))
+    assert len(set(bounds)) > 1 and bounds == sorted(bounds)

@@ -1,10 +1,17 @@
 """Streams give the same result however they are cut, stopped and redelivered."""
 
 from functools import partial
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from railtally.plans import streams, streams_sql
+from railtally.sources.outputs import OutputFolder
+from railtally.sources.schemas import LONG
+from railtally.streaming.ledger import Ledger, ranges_of
 from tests import brute_force, railways
 from tests.compare import assert_matches_sql, assert_rows
 from tests.stopping import run_with_stops
@@ -16,6 +23,10 @@ STREAMED = {
     "stream_route_delay_windows": ["timetable_changes"],
     "stream_ticket_delay_alerts": ["tickets", "timetable_changes"],
 }
+QUEUES = {
+    "stream_timetable_ingest": "timetable_changes",
+    "stream_route_registration": "route_drafts",
+}
 
 
 @pytest.fixture(scope="module")
@@ -41,28 +52,81 @@ def test_cuts_and_stops_do_not_change_the_result(spark, tables, tmp_path, out, n
     assert_matches_sql(run_with_stops(job), getattr(streams_sql, name.upper()), folder)
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("stream_timetable_ingest", "timetable_changes"),
-        ("stream_route_registration", "route_drafts"),
-    ],
-)
-def test_deliveries_apply_once_and_in_order(spark, tables, tmp_path, out, name, table):
-    expected = getattr(brute_force, name)(railways.write(tmp_path / "whole", **tables))
-    folder = tmp_path / "in"
-    railways.write(folder, **tables | {table: None})
-
-    def deliver(file: str, *numbers: int) -> None:
-        rows = [row for row in tables[table] if row[1] in numbers]
-        railways.write_file(folder / f"{table}.parquet" / f"{file}.parquet", table, rows)
-
-    job = partial(getattr(streams, name), spark, str(folder), output_dir=out)
-    deliver("first", 1, 2)
-    run_with_stops(job)
-    deliver("second", 3)
-    deliver("first_again", 1)
-    assert_rows(job(), expected)
+class Queue:
+    """A railway whose queue table arrives file by file, and the stream that takes it in."""
+
+    def __init__(self, spark, tables: railways.Tables, folder: Path, out: str, name: str):
+        self._table = QUEUES[name]
+        self._path = folder / "in" / f"{self._table}.parquet"
+        self._files = count()
+        self.rows = tables.get(self._table, [])
+        self.expected = getattr(brute_force, name)(railways.write(folder / "whole", **tables))
+        source = railways.write(folder / "in", **tables | {self._table: None})
+        self.run = partial(getattr(streams, name), spark, source, out, files_per_batch=1)
+
+    def half(self, number: int, which: int) -> list[tuple]:
+        return [row for row in self.rows if row[1] == number][which::2]
+
+    def deliver(self, *files: list[tuple]) -> None:
+        for rows in files:
+            railways.write_file(self._path / "_arriving", self._table, rows)
+            (self._path / "_arriving").rename(self._path / f"{next(self._files)}.parquet")
+
+
+@pytest.mark.parametrize("name", QUEUES)
+def test_deliveries_stay_whole_over_files_and_runs(spark, tables, tmp_path, out, name):
+    queue = Queue(spark, tables, tmp_path, out, name)
+    queue.deliver(queue.half(2, 0) + queue.half(1, 1), queue.half(1, 0))
+    run_with_stops(partial(queue.run, close_newest=False))
+    queue.deliver(queue.half(3, 0), queue.half(2, 1) + queue.half(3, 1) + queue.half(1, 0))
+    assert_rows(queue.run(), queue.expected)
+    assert not list(Path(out).rglob("_retired-*"))
+
+
+def test_late_changes_make_the_timetable_redo_their_delivery(spark, tables, tmp_path, out):
+    queue = Queue(spark, tables, tmp_path, out, "stream_timetable_ingest")
+    queue.deliver([row for row in queue.rows if row[1] != 2] + queue.half(2, 0))
+    queue.run()
+    queue.deliver(queue.half(2, 1))
+    assert_rows(run_with_stops(queue.run, tables=3), queue.expected)
+    judged = spark.read.parquet(f"{out}/judged_changes").select("change_id")
+    assert_rows(judged, {row[:1] for row in queue.rows})
+    assert not list(Path(out).rglob("_retired-1-*"))
+
+
+def test_late_drafts_are_reported_and_take_no_number(spark, tmp_path, out):
+    queue = Queue(spark, railways.small(), tmp_path, out, "stream_route_registration")
+    queue.deliver([(2, 5, None)])
+    queue.run()
+    queue.deliver([(1, 5, 3), (2, 5, None), (3, 4, None), (4, 6, None)])
+    late = [(1, 5, 3, "late"), (3, 4, None, "late")]
+    assert_rows(queue.run(), [(2, 5, 3, "assigned"), (4, 6, 5, "assigned"), *late])
+    assert spark.read.parquet(f"{out}/late_drafts").count() == 2
+
+
+def test_polling_settles_a_delivery_when_the_next_begins(spark, tmp_path, out):
+    queue = Queue(spark, railways.small(), tmp_path, out, "stream_route_registration")
+    queue.deliver([(2, 1, None)])
+
+    def poll_then_stop(query: StreamingQuery) -> None:
+        query.processAllAvailable()
+        queue.deliver([(1, 1, 3), (3, 2, None)])
+        query.processAllAvailable()
+        query.stop()
+
+    with patch.object(StreamingQuery, "awaitTermination", poll_then_stop):
+        assert_rows(queue.run(poll_seconds=0), [(1, 1, 3, "kept"), (2, 1, 5, "assigned")])
+
+
+def test_a_small_batch_opens_only_its_own_shelves_of_a_long_history(spark, out):
+    ledger = Ledger(OutputFolder(spark, out, "ledger"), "seen", ranges_of("id", 100), id=LONG)
+    for batch in range(17):
+        ledger.add(batch, spark.range(50 * batch, 50 * batch + 50))
+    offered = spark.createDataFrame([(7,), (7,), (849,), (850,)], "id long")
+    near = ledger.near(offered, before=17)
+    assert len(near.inputFiles()) == 2 and near.count() == 150
+    assert_rows(ledger.admit(offered, 17), [(850,)])
+    assert_rows(ledger.read(), zip(range(851)))
 
 
 def test_rejected_changes_keep_their_delivery_and_reason(spark, tmp_path, out):

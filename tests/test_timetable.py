@@ -7,9 +7,11 @@ import pytest
 from railtally import Railway
 from railtally.operators import upsert
 from railtally.operators.repair import repair_times
+from railtally.operators.rides import arrives_before_leaving, ride_stops
 from railtally.operators.timetable import absorb_delays
 from railtally.plans import timetable, timetable_sql
 from railtally.sources.schemas import SCHEMAS
+from tests import railways
 from tests.compare import assert_matches_sql, assert_rows
 from tests.stopping import run_with_stops
 
@@ -119,7 +121,8 @@ def test_an_update_is_repaired_like_any_change(spark, small, small_dir):
     updated = timetable.update_timetable(
         spark, small_dir, "ride_id = 4 AND station_order = 2", values, strict=True
     )
-    changed = updated.exceptAll(small.timetable).select(*updated.columns[:4])
+    assert_rows(updated.where("status != 'unmatched'").select("status"), [("repaired",)])
+    changed = updated.drop("status").exceptAll(small.timetable).select(*updated.columns[:4])
     assert_rows(changed, [stop(4, 2, "09:30 09:36")[:4]])
     assert updated.count() == small.timetable.count()
 
@@ -127,3 +130,26 @@ def test_an_update_is_repaired_like_any_change(spark, small, small_dir):
 def test_an_update_cannot_move_a_stop_to_another_ride(spark, small_dir):
     with pytest.raises(ValueError, match="only the times"):
         timetable.update_timetable(spark, small_dir, "true", {"ride_id": "1"})
+
+
+def _assert_nothing_is_left_to_repair(spark, folder: str, out: str) -> None:
+    Railway(spark, folder).ride_info.write.parquet(f"{out}/ride_info.parquet")
+    legs = ride_stops(Railway(spark, out)).withColumn("backward", arrives_before_leaving())
+    assert legs.where("backward").isEmpty()
+    assert timetable.repair_stored_timetable(spark, out).isEmpty()
+
+
+def test_backward_legs_do_not_serve_as_running_times(spark, tmp_path, out, written):
+    rides = [(ride, 1, 1, 1, "forward") for ride in (2, 3)]
+    stops = [stop(ride, 1, "09:00 09:05") for ride in (2, 3)]
+    stops += [stop(ride, 2, "07:00 07:05") for ride in (2, 3)]
+    folder = railways.write(tmp_path / "in", ride_info=rides, timetable=stops)
+    run_with_stops(lambda: timetable.repair_timetable_in_place(spark, folder, out))
+    assert_rows(written("repaired_stops"), [stop(ride, 2, "09:15 09:18") for ride in (2, 3)])
+    _assert_nothing_is_left_to_repair(spark, folder, out)
+
+
+def test_one_repair_mends_the_whole_sample_timetable(spark, test_data, out, written):
+    timetable.repair_timetable_in_place(spark, str(test_data / "sf0.1"), out)
+    assert not written("repaired_stops").isEmpty()
+    _assert_nothing_is_left_to_repair(spark, str(test_data / "sf0.1"), out)
