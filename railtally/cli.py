@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +18,21 @@ from railtally.sources.scratch import temporary_steps
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """The public functions of :mod:`railtally.plans` that take a session and a data folder."""
+    """The jobs in all modules of :mod:`railtally.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+        jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
@@ -57,7 +64,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="railtally", description="Run a railway job on Spark.")
+    parser = argparse.ArgumentParser(prog="railtally", description="Run a job on Spark.")
     parser.add_argument(
         "--conf",
         action="append",
@@ -70,7 +77,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder that holds the railway tables")
+        command.add_argument("data_dir", help="the folder that holds the tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
@@ -78,11 +85,11 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("railtally").setLevel(logging.INFO)
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     arguments = vars(_parser(jobs).parse_args(argv))
     job, conf, save, show = map(arguments.pop, ("job", "conf", "save", "show"))
     spark = SparkSession.getActiveSession() or build_session(settings=dict(conf))
