@@ -14,6 +14,7 @@ from railtally.llm import (
     language,
     mixing,
     neighbours,
+    quotations,
     simhash,
     toxicity,
     url_filter,
@@ -103,6 +104,12 @@ def archive_round_trip(
     )
 
 
+def quotation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thread the turns of each conversation by what they quote, and strip the quotations."""
+    turns = read_table(spark, data_dir, "conversations").withColumn("message_id", F.col("turn"))
+    return quotations.link_quotations(turns, topic="conv_id", sent="turn", author="role")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
