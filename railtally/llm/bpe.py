@@ -207,7 +207,7 @@ def _parts(texts: pa.Array, lexicon: pa.RecordBatch, ranks: Ranks) -> pa.Array:
     content, text_bounds = flat_bytes(texts)
     bounds = word_bounds(content, text_bounds)
     words = binary_array(content, bounds)
-    entries = pc.index_in(words, lexicon["word"]).fill_null(-1).to_numpy().copy()
+    entries = _positions(words, lexicon["word"])
     spellings = lexicon["ids"]
     if len(long := np.flatnonzero((np.diff(bounds) > _LONGEST_FOLDED_WORD) & (entries < 0))):
         distinct = words.take(long).dictionary_encode()
@@ -218,8 +218,9 @@ def _parts(texts: pa.Array, lexicon: pa.RecordBatch, ranks: Ranks) -> pa.Array:
     unknown = entries < 0
     ids = spellings.take(pa.array(entries, mask=unknown))
     first_words = np.searchsorted(bounds, text_bounds)
-    gaps = np.flatnonzero(unknown)
-    cuts = np.unique(np.concatenate([first_words, gaps, gaps + 1]))
+    is_cut = np.append(unknown, False) | np.append(False, unknown)
+    is_cut[first_words] = True
+    cuts = np.flatnonzero(is_cut)
     to_fold = unknown[cuts[:-1]]
     stretches = pa.ListArray.from_arrays(ids.offsets.take(cuts), ids.values, mask=pa.array(to_fold))
     open_words = words.take(pa.array(cuts[:-1], mask=~to_fold))
@@ -227,6 +228,15 @@ def _parts(texts: pa.Array, lexicon: pa.RecordBatch, ranks: Ranks) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, first_words).astype(np.int32), parts)
 
 
+def _positions(words: pa.Array, lexicon: pa.Array) -> np.ndarray:
+    """Each word's place in the lexicon, or -1. The hash table is built on the smaller side."""
+    coded = words.dictionary_encode()
+    in_batch = pc.index_in(lexicon, coded.dictionary)
+    places = np.full(len(coded.dictionary), -1, np.int32)
+    places[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
+    return places[coded.indices.to_numpy()]
+
+
 def _merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:
     """The ids of one word in n log n steps: lowest rank first, and leftmost among equals."""
     size = len(word)
