@@ -22,7 +22,7 @@ def test_a_close_that_keeps_stopping_ends_in_a_consistent_railway(spark, messy_d
         sql.sql(timetable_sql.UPSERT_TIMETABLE).create("merged")
         sql.sql(f"SELECT {columns} FROM merged").create_view("timetable")
         expected = sql.sql(timetable_sql.ABSORB_DELAYS).project(columns).fetchall()
-    assert_rows(written("timetable"), expected)
+    assert_rows(written("timetable").drop("month"), expected)
 
 
 def test_new_routes_open_with_their_stops(spark, tmp_path, out, written):
