@@ -117,10 +117,11 @@ def drop_near_duplicates(
     )
     name = unused_name(docs, "identity")
     kept = smallest_reachable(prints, radius, slice_rows).where(F.col("own") == F.col("smallest"))
+    # With exactly the stored type, the join needs no cast and reuses the shuffle before it.
     return (
-        docs.withColumn(name, identity)
-        .join(kept.select(F.col("own").alias(name)), name, "left_semi")
+        docs.withColumn(name, identity.cast(kept.schema["own"].dataType))
         .dropDuplicates([name])
+        .join(kept.select(F.col("own").alias(name)), name)
         .drop(name)
     )
 

@@ -10,6 +10,7 @@ import xxhash
 from railtally.llm import jobs, simhash
 from tests.compare import assert_rows
 from tests.llm import corpora
+from tests.plans import plan_of
 
 ALL_BITS = 2**64 - 1
 
@@ -64,8 +65,10 @@ def test_no_link_is_lost_in_crowded_buckets_or_along_a_chain(spark, cluster_like
     assert_rows(found, {(prints[key], first) for key, first in plain_groups(prints).items()})
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, cluster_like):
     kept = [(1, "one two three", 7), (1, "same key", 7), (None, "no key", 7), (3, None, 7)]
     dropped = [kept[0], (2, "ONE two  three", 7), (None, "one two three", 7), (4, " ", 7)]
     docs = corpora.frame(spark, "doc_id long, text string, identity int", dropped + kept)
-    assert_rows(simhash.drop_near_duplicates(docs), kept)
+    result = simhash.drop_near_duplicates(docs)
+    assert len(re.findall("Exchange.*identity_", plan_of(result))) == 2
+    assert_rows(result, kept)
