@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.llm.batches import binary_array, flat_bytes, list_bounds
+from railtally.llm.batches import as_lists, binary_array, flat_bytes, list_bounds
 from railtally.llm.expressions import let, unused_name, utf8
 from railtally.llm.word_splitting import word_bounds
 from railtally.sources.scratch import materialize
@@ -63,9 +63,14 @@ def encode(
     spark = docs.sparkSession
     folder = _Folder(spark, ranks)
     sample = docs.sample(min(1.0, lexicon_documents / max(docs.count(), 1)), seed=0)
-    frequent = _frequent_words(sample.select(utf8(text)), lexicon_words)
-    folded = folder.with_ids(frequent, F.array(F.struct("word", F.lit(None).alias("ids"))))
-    shared = spark.sparkContext.broadcast((_lexicon(ranks, folded.toArrow()), ranks))
+    # A word that is itself a piece is that piece, unmerged.
+    pieces = pa.array(list(ranks), pa.binary())
+    frequent = _frequent_words(sample.select(utf8(text)), pieces, lexicon_words)
+    unknown = F.array(F.struct("word", F.lit(None).alias("ids")))
+    folded = folder.with_ids(frequent, unknown).toArrow()
+    whole = pa.table([pieces, as_lists(np.array([*ranks.values()])[:, None])], ["word", "ids"])
+    lexicon = pa.concat_tables([whole.cast(folded.schema), folded])
+    shared = spark.sparkContext.broadcast((lexicon, ranks))
 
     @F.arrow_udf("array<struct<word: binary, ids: array<int>>>")
     def parts(texts: pa.Array) -> pa.Array:
@@ -105,9 +110,11 @@ class _Folder:
             for cut in range(1, len(piece)):
                 left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
                 if left is not None and right is not None:
-                    buckets[(left * _SCATTER + right) % self.size].append({"k": left, "v": rank})
-        entries = _literal(buckets, "array<array<struct<k: int, v: int>>>")
-        as_maps = F.transform(entries, lambda bucket: F.map_from_entries(bucket))
+                    buckets[(left * _SCATTER + right) % self.size].append((left, rank))
+        as_maps = F.transform(
+            _literal(buckets, "array<array<array<int>>>"),
+            lambda bucket: F.map_from_entries(F.transform(bucket, lambda e: F.struct(e[0], e[1]))),
+        )
         self.rank_map = materialize(spark.range(0, 1, 1, 1).select(as_maps.alias("rank_map")))
         self.byte_ids = _literal([ranks[bytes([value])] for value in range(256)], "array<int>")
 
@@ -173,13 +180,14 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _frequent_words(texts: DataFrame, most: int) -> DataFrame:
-    """The most frequent short words, spread over the cluster."""
+def _frequent_words(texts: DataFrame, pieces: pa.Array, most: int) -> DataFrame:
+    """The most frequent short words that are not among the pieces, spread over the cluster."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             content, bounds = flat_bytes(batch.column(0))
             counts = binary_array(content, word_bounds(content, bounds)).value_counts()
+            counts = counts.filter(pc.invert(pc.is_in(counts.field(0), pieces)))
             yield pa.record_batch(counts.flatten(), ["word", "count"])
 
     return (
@@ -194,21 +202,13 @@ def _frequent_words(texts: DataFrame, most: int) -> DataFrame:
     )
 
 
-def _lexicon(ranks: Ranks, folded: pa.Table) -> pa.RecordBatch:
-    """Distinct words with their ids. A word that is itself a piece is that piece, unmerged."""
-    pieces = pa.array(list(ranks), pa.binary())
-    whole = pa.table([pieces, [[rank] for rank in ranks.values()]], ["word", "ids"])
-    others = folded.filter(~pc.field("word").isin(pieces))
-    return pa.concat_tables([whole.cast(folded.schema), others]).combine_chunks().to_batches()[0]
-
-
-def _parts(texts: pa.Array, lexicon: pa.RecordBatch, ranks: Ranks) -> pa.Array:
+def _parts(texts: pa.Array, lexicon: pa.Table, ranks: Ranks) -> pa.Array:
     """Cut each text into stretches of known ids and single words that are still to be folded."""
     content, text_bounds = flat_bytes(texts)
     bounds = word_bounds(content, text_bounds)
     words = binary_array(content, bounds)
     entries = _positions(words, lexicon["word"])
-    spellings = lexicon["ids"]
+    spellings = lexicon["ids"].combine_chunks()
     if len(long := np.flatnonzero((np.diff(bounds) > _LONGEST_FOLDED_WORD) & (entries < 0))):
         distinct = words.take(long).dictionary_encode()
         entries[long] = len(spellings) + distinct.indices.to_numpy()
@@ -228,10 +228,10 @@ def _parts(texts: pa.Array, lexicon: pa.RecordBatch, ranks: Ranks) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, first_words).astype(np.int32), parts)
 
 
-def _positions(words: pa.Array, lexicon: pa.Array) -> np.ndarray:
+def _positions(words: pa.Array, lexicon: pa.ChunkedArray) -> np.ndarray:
     """Each word's place in the lexicon, or -1. The hash table is built on the smaller side."""
     coded = words.dictionary_encode()
-    in_batch = pc.index_in(lexicon, coded.dictionary)
+    in_batch = pc.index_in(lexicon, coded.dictionary).combine_chunks()
     places = np.full(len(coded.dictionary), -1, np.int32)
     places[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
     return places[coded.indices.to_numpy()]

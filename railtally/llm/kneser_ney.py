@@ -56,8 +56,8 @@ def bigram_codes(words: np.ndarray, vocabulary_size: int) -> np.ndarray:
 
 def estimate(words: Counts, codes: np.ndarray, bigrams: Counts, discount: float) -> BigramModels:
     """Build the models from the counts of all words and of the bigrams with these codes."""
-    exposure = words.texts.sum(axis=0) + 1.0
-    kept = _distinctness(bigrams.texts, exposure) > 0.5
+    exposure = words.texts.sum(axis=0)
+    kept = is_telling(bigrams.texts, exposure)
     history, word = np.divmod(codes[kept], len(words.texts))
     own = np.maximum(bigrams.occurrences[kept] - discount, 0)
     spare, continued = words.occurrences.astype(float), words.occurrences.astype(float)
@@ -76,6 +76,11 @@ def estimate(words: Counts, codes: np.ndarray, bigrams: Counts, discount: float)
     return BigramModels(codes[kept], bigram_chance, backoff, word_chance)
 
 
+def is_telling(texts: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+    """Which bigrams escape pruning. ``exposure`` sums the ``texts`` of all words by class."""
+    return _distinctness(texts, exposure) > 0.5
+
+
 def _distinctness(texts: np.ndarray, exposure: np.ndarray) -> np.ndarray:
     """The probability that an expression has its own split between the classes.
 
@@ -83,8 +88,8 @@ def _distinctness(texts: np.ndarray, exposure: np.ndarray) -> np.ndarray:
     """
     log_factorial = np.array([lgamma(n + 1) for n in range(texts.sum(axis=1).max(initial=0) + 2)])
     own_split = log_factorial[texts].sum(axis=1) - log_factorial[texts.sum(axis=1) + 1]
-    log_odds = own_split - texts @ np.log(exposure / exposure.sum()) + np.log(_PRIOR_ODDS)
-    return logistic(log_odds)
+    common_split = texts @ np.log((exposure + 1) / (exposure + 1).sum())
+    return logistic(own_split - common_split + np.log(_PRIOR_ODDS))
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -16,7 +16,14 @@ from xxhash import xxh64_intdigest
 
 from railtally.llm.batches import as_lists, bounds_of
 from railtally.llm.expressions import utf8
-from railtally.llm.kneser_ney import BigramModels, Counts, bigram_codes, estimate, logistic
+from railtally.llm.kneser_ney import (
+    BigramModels,
+    Counts,
+    bigram_codes,
+    estimate,
+    is_telling,
+    logistic,
+)
 from railtally.llm.word_splitting import plain_words
 from railtally.sources.scratch import materialize
 
@@ -25,6 +32,9 @@ _EDGE, _RARE = 0, 1
 _FOLDS = 4
 # A training text belongs to one cell: twice its fold, plus its label.
 _CELLS = 2 * _FOLDS
+_COUNT_SHAPE = (len(Counts._fields), _FOLDS, 2)
+# One model is built without each fold, for calibration, and the last from all texts.
+_LEFT_OUT = [*range(_FOLDS), None]
 _DISCOUNT = 0.75
 # Added to every length, so that one word does not make a very short text extreme.
 _LENGTH_PRIOR = 20
@@ -53,26 +63,27 @@ def fit(
 ) -> ToxicityModel:
     """Learn from at most ``max_per_class`` of the keys that ``labels`` marks 0, and of those at 1.
 
-    The models keep the ``max_entries`` most widespread words, and as many bigrams. Scores are
-    calibrated on margins from models that did not see the text. Null keys and other labels teach
-    nothing, a key marked both ways is toxic, and copies and near copies of a text count once.
+    The models keep the ``max_entries`` most widespread words, and at most as many bigrams. Scores
+    are calibrated on margins from models that did not see the text. Null keys and other labels
+    teach nothing, a key marked both ways is toxic, and copies and near copies of a text count once.
     Unless both classes have examples, every text will score 0.
     """
     examples, weights = _examples(docs, labels, key, text, label, max_per_class)
     vocabulary = _vocabulary(examples, max_entries)
     size = len(vocabulary) + 2
-    numbers, seen = _count(examples, vocabulary, lambda words: words[1:], 1, size)
-    words = np.zeros((size, *seen.shape[1:]), seen.dtype)
-    words[numbers] = seen
-    codes, bigrams = _count(examples, vocabulary, lambda w: bigram_codes(w, size), 3, max_entries)
-
-    def without(fold: int | None) -> BigramModels:
-        others = np.arange(_FOLDS) != fold
-        tables = (Counts(*table[:, :, others].sum(2).swapaxes(0, 1)) for table in (words, bigrams))
-        return estimate(next(tables), codes, next(tables), _DISCOUNT)
-
-    margins, toxic = _held_out_margins(examples, vocabulary, list(map(without, range(_FOLDS))))
-    return ToxicityModel(vocabulary, without(None), *_calibrate(margins, toxic, weights))
+    words = np.zeros((size, *_COUNT_SHAPE), np.int64)
+    for batch in _count(examples, vocabulary, lambda numbers: numbers[1:]).toArrow().to_batches():
+        words[batch["code"].to_numpy()] = _as_counts(batch["counts"])
+    pairs = _count(examples, vocabulary, lambda numbers: bigram_codes(numbers, size))
+    telling = _telling(pairs, words).orderBy(F.desc("texts"), "code").limit(max_entries).toArrow()
+    codes, bigrams = telling["code"].to_numpy(), _as_counts(telling["counts"].combine_chunks())
+
+    *by_fold, whole = (
+        estimate(_without(words, fold), codes, _without(bigrams, fold), _DISCOUNT)
+        for fold in _LEFT_OUT
+    )
+    margins, toxic = _held_out_margins(examples, vocabulary, by_fold)
+    return ToxicityModel(vocabulary, whole, *_calibrate(margins, toxic, weights))
 
 
 def score(
@@ -186,13 +197,9 @@ def _vocabulary(examples: DataFrame, most: int) -> pa.Array:
 
 
 def _count(
-    examples: DataFrame,
-    vocabulary: pa.Array,
-    expressions: Callable[[np.ndarray], np.ndarray],
-    least_texts: int,
-    most: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The most widespread expressions, and their occurrences and texts by fold and class."""
+    examples: DataFrame, vocabulary: pa.Array, expressions: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Each expression's ``code``, its number of ``texts``, and its ``counts`` by kind and cell."""
     kinds = list(Counts._fields)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,18 +216,32 @@ def _count(
         for kind in kinds
         for cell in range(_CELLS)
     ]
-    table = (
+    return (
         examples.mapInArrow(count, "code long, cell long, occurrences long, texts long")
         .repartition("code")
         .groupBy("code")
-        .agg(F.sum("texts").alias("spread"), F.array(*by_cell).alias("counts"))
-        .where(F.col("spread") >= least_texts)
-        .orderBy(F.desc("spread"), "code")
-        .limit(most)
-        .toArrow()
+        .agg(F.sum("texts").alias("texts"), F.array(*by_cell).alias("counts"))
     )
-    counts = table["counts"].combine_chunks().flatten().to_numpy()
-    return table["code"].to_numpy(), counts.reshape(-1, len(kinds), _FOLDS, 2)
+
+
+def _as_counts(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, *_COUNT_SHAPE)
+
+
+def _without(counts: np.ndarray, fold: int | None) -> Counts:
+    return Counts(*np.einsum("ekfc,f->kec", counts, np.arange(_FOLDS) != fold))
+
+
+def _telling(bigrams: DataFrame, words: np.ndarray) -> DataFrame:
+    """The bigrams that at least one of the models keeps. The others need not leave the cluster."""
+    exposures = [_without(words.sum(axis=0)[None], fold).texts[0] for fold in _LEFT_OUT]
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (_without(_as_counts(batch["counts"]), fold).texts for fold in _LEFT_OUT)
+            yield batch.filter(np.any(list(map(is_telling, texts, exposures)), axis=0))
+
+    return bigrams.where(F.col("texts") > 2).mapInArrow(prune, bigrams.schema)
 
 
 def _held_out_margins(
