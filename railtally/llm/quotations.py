@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.expressions import let, or_empty
-from railtally.operators.graphs import trace_to_top
 from railtally.operators.ordering import SplitWindow, highest, number_rows, total
-from railtally.sources.scratch import materialize
+from railtally.sources.scratch import materialize, materialize_measuring
 
 _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 # A line such as "On Monday, Kim wrote:" that introduces a quotation.
@@ -45,7 +44,7 @@ def link_quotations(
     numbered = number_rows(given, order, "node").rows.withColumn("text", _tidy(F.col("text")))
     keys = numbered.select("node", "key")
     replies = materialize(keys.join(_parents(numbered), "node", "left"))
-    placed = replies.join(trace_to_top(replies.select("node", "parent")), "node")
+    placed = replies.join(_tops(replies), "node")
 
     window = SplitWindow(["top"], ["depth", "parent", "node"])
     named = (
@@ -54,12 +53,13 @@ def link_quotations(
         .join(keys.toDF("top", "conversation_id"), "top")
     )
     ordered = window.before(window.split(named), reply_order=total(F.lit(1)))
-    return numbered.join(ordered, "node").select(
+    stripped = numbered.withColumn("text", _without_quotations(F.col("text")))
+    return stripped.join(ordered, "node").select(
         F.col("key").alias(key),
         F.col("topic").alias(topic),
         F.col("sent").alias(sent),
         F.col("author").alias(author),
-        _without_quotations(F.col("text")).alias(text),
+        F.col("text").alias(text),
         *["parent_id", "quote_level", "conversation_id", "depth", "reply_order"],
     )
 
@@ -149,3 +149,25 @@ def _parents(messages: DataFrame) -> DataFrame:
         .agg(best)
         .select("node", "best.parent", (-F.col("best.nearness")).alias("quote_level"))
     )
+
+
+def _tops(replies: DataFrame) -> DataFrame:
+    """The ``top`` message above each ``node``, and its ``depth`` below that.
+
+    Each pass doubles the known part of every chain. Only the messages that have not reached their
+    top take part in the next one, so a few very deep threads do not make all others go round again.
+    """
+    opens = F.isnull("parent")
+    first_steps = replies.select("node", F.coalesce("parent", "node"), (~opens).cast("long"), opens)
+    climbing = first_steps.toDF("node", "top", "depth", "done")
+    arrived, unfinished = climbing.where("done"), True
+    while unfinished:
+        climbing = climbing.where("NOT done")
+        above = arrived.union(climbing).toDF("top", "further", "beyond", "done")
+        joined = climbing.drop("done").join(above, "top")
+        stepped = joined.select("node", "further", F.col("depth") + F.col("beyond"), "done")
+        climbing, unfinished = materialize_measuring(
+            stepped.toDF(*arrived.columns), F.count_if(~F.col("done"))
+        )
+        arrived = arrived.union(climbing.where("done"))
+    return arrived.drop("done")

@@ -48,6 +48,13 @@ def test_a_thread_is_rebuilt_without_its_quotations(spark):
     )
 
 
+def test_a_deep_thread(spark):
+    rows = [(n, "t", n, None, f"> Step {n - 1}.\nStep {n}.") for n in range(70)]
+    linked = link_quotations(corpora.frame(spark, MESSAGES, rows))
+    places = linked.select("message_id", "conversation_id", "depth")
+    assert_rows(places, [(n, 0, n) for n in range(70)])
+
+
 def test_a_passage_and_a_message_that_everyone_quotes(spark, cluster_like):
     rows = [(0, "t", 0, None, "The opening post.\nKind regards.")]
     parents = {n: 0 if n % 2 else n - 1 for n in range(1, 400)}
