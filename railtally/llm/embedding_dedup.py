@@ -1,6 +1,7 @@
 """Near-duplicate embeddings by cosine, screened with randomised-rotation binary codes.
 
-1. Equal vectors are folded into one, which carries their number.
+1. Equal vectors are folded into one, which carries their number. Large crowds of near copies are
+   set aside as cliques: vectors within half the threshold's angle of one centre all link.
 2. Only the codes are shuffled, into the buckets of several random-hyperplane hash tables. The
    tables get longer keys as the data grows, and crowded buckets are cut into tiles.
 3. In each tile, the codes' confidence bounds pick the pairs that may reach the threshold. A pair
@@ -29,7 +30,9 @@ from railtally.sources.scratch import materialize
 _BUCKET = ["table", "bucket"]
 _LEAST_CODE_BITS = 192
 _STRIP_ROWS = 256
-_CODES = "node long, code binary, buckets array<long>"
+_CLIQUE_SAMPLE_ROWS = 2048
+_LEAST_SAMPLED_MEMBERS = 4
+_CODES = "node long, copies long, clique int, code binary, buckets array<long>"
 _LINKS = "node long, links long, leader long"
 
 
@@ -39,6 +42,7 @@ class _Scheme(NamedTuple):
     rotations: list[np.ndarray]
     # By dimension, table and bit of the bucket key.
     hyperplanes: np.ndarray
+    clique_centres: np.ndarray
     threshold: float
     miss_chance: float
 
@@ -47,7 +51,7 @@ class _Scheme(NamedTuple):
         _, tables, bits = self.hyperplanes.shape
         code_bytes, key_type = self.rotations[0].shape[1] // 8, np.min_scalar_type(2**bits - 1)
         fields = [("codes", "u1", (2, code_bytes)), ("factors", "f4", (2,))]
-        return np.dtype([*fields, ("buckets", key_type, (tables,))])
+        return np.dtype([*fields, ("clique", "i2"), ("buckets", key_type, (tables,))])
 
 
 def near_duplicates(
@@ -85,8 +89,9 @@ def near_duplicates(
     )
     links = vectors.sparkSession.createDataFrame([], _LINKS).limit(0)
     for dimension, size in count_by_dimension(nodes, "vector").items():
-        scheme = _scheme(dimension, size, threshold, miss_chance, slice_rows, seed)
-        links = links.union(_links(nodes.where(F.size("vector") == dimension), scheme, slice_rows))
+        space = nodes.where(F.size("vector") == dimension)
+        scheme = _scheme(space, size, threshold, miss_chance, slice_rows, seed)
+        links = links.union(_links(space, scheme, slice_rows))
     links = materialize(links)
     forest = links.select(F.col("node").alias("a"), F.col("leader").alias("b"))
     outcomes = materialize(
@@ -104,28 +109,51 @@ def near_duplicates(
 
 
 def _scheme(
-    dimension: int, size: int, threshold: float, miss_chance: float, slice_rows: int, seed: int
+    nodes: DataFrame, size: int, threshold: float, miss_chance: float, slice_rows: int, seed: int
 ) -> _Scheme:
     """Keys long enough for buckets of half a slice, and tables enough to meet ``miss_chance``."""
     bits = max(0, math.ceil(math.log2(2 * size / slice_rows)))
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log(miss_chance) / math.log1p(-collision)) if collision < 1 else 1
-    random = np.random.default_rng(seed)
+    drawn = nodes.orderBy(F.xxhash64("node")).limit(_CLIQUE_SAMPLE_ROWS).select("vector").toArrow()
+    sample = _units(drawn["vector"].combine_chunks())
+    dimension, random = sample.shape[1], np.random.default_rng(seed)
     code_bits = max(_LEAST_CODE_BITS, 8 * math.ceil(dimension / 8))
     rotations = [random_rotation(dimension, code_bits, random) for _ in range(2)]
-    return _Scheme(rotations, random.normal(size=(dimension, tables, bits)), threshold, miss_chance)
+    planes = random.normal(size=(dimension, tables, bits))
+    return _Scheme(rotations, planes, _clique_centres(sample, threshold), threshold, miss_chance)
+
+
+def _in_clique(units: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each vector is within half the threshold's angle of each centre, beyond rounding."""
+    return units @ centres.T > math.sqrt((1 + threshold) / 2) + 1e-9
+
+
+def _clique_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The centres of the crowds in a sample, largest first. They affect only speed."""
+    close, centres = _in_clique(sample, sample, threshold), []
+    sizes, free = close.sum(axis=1), np.ones(len(sample), bool)
+    while sizes.max() >= _LEAST_SAMPLED_MEMBERS:
+        members = close[sizes.argmax()] & free
+        total = sample[members].sum(axis=0)
+        centres.append(total / np.linalg.norm(total))
+        sizes -= close[:, members].sum(axis=1)
+        free &= ~members
+    return np.reshape(centres, (-1, sample.shape[1]))
 
 
 def _links(nodes: DataFrame, scheme: _Scheme, slice_rows: int) -> DataFrame:
-    """Per tile and linked ``node``: its ``links`` there, and the ``leader`` that it reaches."""
+    """Per tile or clique and ``node``: its ``links`` there, and the ``leader`` that it reaches."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = _encode(_scaled(batch["vector"]), scheme)
+            records = _encode(_units(batch["vector"]), scheme)
             bounds = np.arange(len(batch) + 1) * records.itemsize
             packed = binary_array(records.view(np.uint8), bounds)
             buckets = as_lists(records["buckets"].astype(np.int64))
-            yield pa.record_batch([batch["node"], packed, buckets], ["node", "code", "buckets"])
+            cliques = pa.array(records["clique"].astype(np.int32), mask=records["clique"] < 0)
+            columns = [batch["node"], batch["copies"], cliques, packed, buckets]
+            yield pa.record_batch(columns, ["node", "copies", "clique", "code", "buckets"])
 
     def screen(tile: pa.Table) -> pa.Table:
         suspect = np.zeros(len(tile), bool)
@@ -136,12 +164,20 @@ def _links(nodes: DataFrame, scheme: _Scheme, slice_rows: int) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, scheme)
 
-    coded = materialize(nodes.select("node", "vector").mapInArrow(encode, _CODES))
-    entries = coded.select("node", "code", F.posexplode("buckets").alias(*_BUCKET))
-    tiles = spread_over_tiles(entries, _BUCKET, "node", slice_rows)
+    nodes = nodes.select("node", "copies", "vector")
+    coded = materialize(nodes.mapInArrow(encode, _CODES))
+    entries = coded.select("node", "clique", "code", F.posexplode("buckets").alias(*_BUCKET))
+    tiles = spread_over_tiles(entries, _BUCKET, "node", slice_rows, "clique").drop("clique")
     suspects = _by_tile(tiles).applyInArrow(screen, tiles.schema)
-    fetched = suspects.join(nodes.select("node", "copies", "vector"), "node")
-    return _by_tile(fetched).applyInArrow(verify, _LINKS)
+    verified = _by_tile(suspects.join(nodes, "node")).applyInArrow(verify, _LINKS)
+    return verified.union(_clique_links(coded.dropna(subset="clique")))
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    cliques = members.groupBy("clique").agg(F.sum("copies"), F.min("node"))
+    # There are fewer cliques than sampled rows.
+    joined = members.join(F.broadcast(cliques.toDF("clique", "all", "first")), "clique")
+    return joined.select("node", F.col("all") - F.col("copies"), "first")
 
 
 def _by_tile(rows: DataFrame) -> GroupedData:
@@ -154,9 +190,15 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _encode(vectors: np.ndarray, scheme: _Scheme) -> np.ndarray:
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _units(vectors: pa.Array) -> np.ndarray:
+    rows = _scaled(vectors)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _encode(units: np.ndarray, scheme: _Scheme) -> np.ndarray:
     records = np.zeros(len(units), scheme.layout())
+    inside = _in_clique(units, scheme.clique_centres, scheme.threshold)
+    records["clique"] = np.pad(inside, ((0, 0), (1, 0))).argmax(axis=1) - 1
     for side, rotation in enumerate(scheme.rotations):
         records["codes"][:, side], records["factors"][:, side] = quantise(units, rotation)
     for table, planes in enumerate(scheme.hyperplanes.swapaxes(0, 1)):
@@ -176,10 +218,14 @@ def _candidates(tile: pa.Table, scheme: _Scheme) -> Iterator[tuple[np.ndarray, n
         restore(records["codes"][:, side], records["factors"][:, side], rotation)
         for side, rotation in enumerate(scheme.rotations)
     )
+    cliques = records["clique"].copy()
     for start in range(0, len(order), _STRIP_ROWS):
-        strip = firsts.take(slice(start, start + _STRIP_ROWS))
-        rest = seconds.take(slice(start, None))
-        possible = may_reach(strip, rest, scheme.threshold, scheme.miss_chance)
+        strip, rest = slice(start, start + _STRIP_ROWS), slice(start, None)
+        possible = may_reach(
+            firsts.take(strip), seconds.take(rest), scheme.threshold, scheme.miss_chance
+        )
+        members = cliques[strip] >= 0
+        possible[members] &= cliques[strip][members, None] != cliques[rest]
         pairs = start + np.stack(np.divmod(np.flatnonzero(possible), possible.shape[1]))
         pairs = pairs[:, (pairs[0] < pairs[1]) & (slices[pairs].sum(axis=0) == low + high)]
         for earlier in records["buckets"].T[:table]:

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import holds, or_zero
 from railtally.sources.scratch import materialize
 
 # With the bucket's own columns, these name a tile.
@@ -13,24 +14,45 @@ TILE = ["low_slice", "high_slice"]
 
 
 def spread_over_tiles(
-    rows: DataFrame, bucket: Sequence[str], key: str, slice_rows: int
+    rows: DataFrame, bucket: Sequence[str], key: str, slice_rows: int, clique: str | None = None
 ) -> DataFrame:
     """Copy rows, which differ in ``key``, to tiles in which all pairs of a bucket meet.
 
     A bucket is hashed into slices of about ``slice_rows`` rows at most. Each pair of its slices,
     and each slice alone, is a tile, so no task holds more than two slices and a bucket of ordinary
     size is a single tile. Adds the row's own ``slice`` and the two :data:`TILE` columns.
+
+    Rows with the same non-null ``clique`` need not meet. The largest clique of a crowded bucket
+    gets slices of its own that are paired only with the others, so its cost is linear in its size.
     """
-    sizes = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / slice_rows).cast("int").alias("slices"))
-    crowded = materialize(sizes.where(F.col("slices") > 1))
-    slices = F.coalesce("slices", F.lit(1))
+    if clique is None:
+        sizes = rows.groupBy(*bucket).agg(F.count("*").alias("size"), F.lit(0).alias("apart"))
+        is_apart = F.lit(False)
+    else:
+        members = F.when(F.col(clique).isNotNull(), F.col("count"))
+        sizes = (
+            rows.groupBy(*bucket, clique)
+            .count()
+            .groupBy(*bucket)
+            .agg(F.sum("count"), or_zero(F.max(members)), F.max_by(clique, members))
+            .toDF(*bucket, "size", "apart", "largest")
+        )
+        is_apart = holds(F.col(clique) == F.col("largest"))
+    crowded = materialize(sizes.where(F.col("size") > slice_rows))
+
+    def slices_for(size: Column) -> Column:
+        return F.ceil(or_zero(size) / slice_rows).cast("int")
+
+    common = F.greatest(slices_for(F.col("size") - F.col("apart")), F.lit(1))
+    apart = slices_for(F.col("apart"))
+    own = F.when(is_apart, common + F.pmod(F.hash(key), apart))
+    partners = F.when(is_apart, common).otherwise(common + apart)
     tile = [F.least("slice", "partner"), F.greatest("slice", "partner")]
     return (
         rows.join(crowded, list(bucket), "left")
-        .withColumn("slice", F.pmod(F.hash(key), slices))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .withColumns(dict(zip(TILE, tile)))
-        .drop("slices", "partner")
+        .withColumn("slice", own.otherwise(F.pmod(F.hash(key), common)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(*rows.columns, "slice", *(end.alias(name) for end, name in zip(tile, TILE)))
     )
 
 

@@ -1,12 +1,15 @@
 """Near-duplicate embeddings against a comparison of all pairs."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from railtally.llm.binary_codes import may_reach, quantise, restore
 from railtally.llm.embedding_dedup import near_duplicates
+from railtally.llm.tiles import TILE, spread_over_tiles
 from railtally.llm.vectors import random_rotation
 from tests.compare import assert_rows
 from tests.llm import corpora
@@ -43,7 +46,7 @@ def test_links_around_the_threshold_in_crowded_buckets(spark, cluster_like):
     random = np.random.default_rng(2)
     base = unit(random.normal(size=(300, 24)))
     borderline = at_cosine(base, random.uniform(0.89, 0.91, (300, 1)), random)
-    crowd = at_cosine(base[[0] * 400], 0.95, random)
+    crowd = at_cosine(base[[0, 0, 0, 2] * 150], random.uniform(0.95, 1, (600, 1)), random)
     parts = [base, 3 * borderline, at_cosine(borderline, 0.92, random), crowd, base[[0, 1] * 250]]
     points = random.permutation(np.concatenate(parts)).astype("f4")
     units = unit(points.astype("f8"))
@@ -57,6 +60,15 @@ def test_links_around_the_threshold_in_crowded_buckets(spark, cluster_like):
     )
 
 
+def test_a_huge_clique_is_not_paired_with_itself(spark):
+    rows = spark.range(2000).selectExpr("id", "0 AS bucket", "if(id < 30, NULL, 7) AS clique")
+    spread = spread_over_tiles(rows, ["bucket"], "id", slice_rows=20, clique="clique")
+    tiles = [sorted(ids) for *_, ids in spread.groupBy(*TILE).agg(F.collect_list("id")).collect()]
+    met = {pair for tile in tiles for pair in combinations(tile, 2)}
+    assert met >= {(one, other) for one in range(30) for other in range(one + 1, 2000)}
+    assert max(map(len, tiles)) < 70 and sum(map(len, tiles)) < 4 * 2000
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(-1, [1.0, 0.0]), (-1, [1.0, 0.0]), (2, [1e38, 1e37]), (3, [1e-44, -0.0])]
