@@ -4,7 +4,7 @@ The cuts depend only on neighbouring characters, so a whole batch is cut by arra
 times faster than a regex engine would.
 """
 
-import unicodedata
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +16,20 @@ from railtally.llm.batches import binary_array, bounds_of, flat_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = [b"s", b"t", b"re", b"ve", b"m", b"ll", b"d"]
 
-_LETTER, _NUMBER, _SPACE, _OTHER = range(4)
+LETTER, NUMBER, SPACE, OTHER = range(4)
 
 
-def _kind(point: int) -> int:
-    if chr(point) in "\t\n\v\f\r\x85":
-        return _SPACE
-    by_category = {"L": _LETTER, "N": _NUMBER, "Z": _SPACE}
-    return by_category.get(unicodedata.category(chr(point))[0], _OTHER)
+def kinds_of(characters: Iterable[str]) -> np.ndarray:
+    """Whether each character is a letter, a number, white space or none of these."""
+    given = pa.array(characters, pa.string())
+    # Arrow also takes the four ASCII separators for white space, which Unicode does not.
+    separators = pc.is_in(given, pa.array(list("\x1c\x1d\x1e\x1f")))
+    spaces = pc.and_not(pc.utf8_is_space(given), separators)
+    tests = map(np.asarray, [pc.utf8_is_alpha(given), pc.utf8_is_numeric(given), spaces])
+    return np.select(list(tests), [LETTER, NUMBER, SPACE], OTHER).astype(np.uint8)
 
 
-_ASCII_KINDS = bytes(map(_kind, range(128))) + bytes(128)
+_ASCII_KINDS = kinds_of(map(chr, range(128))).tobytes() + bytes(128)
 
 
 def _kinds(content: np.ndarray) -> np.ndarray:
@@ -35,7 +38,7 @@ def _kinds(content: np.ndarray) -> np.ndarray:
     beyond_ascii = np.flatnonzero(content >= 0x80)
     points = np.frombuffer(content[beyond_ascii].tobytes().decode().encode("utf-32-le"), "<u4")
     distinct, which = np.unique(points, return_inverse=True)
-    found = np.fromiter(map(_kind, distinct.tolist()), np.uint8)
+    found = kinds_of(map(chr, distinct.tolist()))
     kinds[beyond_ascii] = np.repeat(found[which], 2 + (points >= 0x800) + (points >= 0x10000))
     return kinds
 
@@ -43,7 +46,7 @@ def _kinds(content: np.ndarray) -> np.ndarray:
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased runs of letters and digits in UTF-8 texts, and how many each text has."""
     content, text_bounds = flat_bytes(pc.utf8_lower(texts.cast(pa.string())))
-    inside = _kinds(content) <= _NUMBER
+    inside = _kinds(content) <= NUMBER
     continues = np.concatenate([[False], inside[1:] & inside[:-1], [False]])[: len(content) + 1]
     continues[text_bounds] = False
     firsts = np.flatnonzero(inside & ~continues[:-1])
@@ -61,7 +64,7 @@ def word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     starts[1:-1] |= kinds[1:] != kinds[:-1]
 
     # The last white space before a word stands alone, unless it is a blank: that joins the word.
-    last = np.flatnonzero((kinds[:-1] == _SPACE) & starts[1:-1] & ~text_starts[1:-1])
+    last = np.flatnonzero((kinds[:-1] == SPACE) & starts[1:-1] & ~text_starts[1:-1])
     starts[last[content[last] == ord(" ")] + 1] = False
     while (inside_character := (content[last] & 0xC0) == 0x80).any():
         last -= inside_character

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import struct
+from itertools import compress
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,15 @@ from hypothesis import strategies as st
 
 from railtally.llm import bpe, jobs
 from railtally.llm.batches import binary_array, flat_bytes
-from railtally.llm.word_splitting import SPLIT_PATTERN, plain_words, word_bounds
+from railtally.llm.word_splitting import (
+    LETTER,
+    NUMBER,
+    SPACE,
+    SPLIT_PATTERN,
+    kinds_of,
+    plain_words,
+    word_bounds,
+)
 from tests.compare import assert_rows
 from tests.llm import corpora
 from tests.plans import plan_of
@@ -22,8 +31,8 @@ TRICKY_TEXTS = st.lists(st.text("''stremvld  \n\t\x1c\x85\u00a0\u3000Aé日😀1
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 
 
-def library(ranks: bpe.Ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def library(ranks: bpe.Ranks, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @given(TRICKY_TEXTS)
@@ -40,6 +49,14 @@ def test_words_are_the_matches_of_their_patterns(texts):
     assert counts.tolist() == list(map(len, runs))
 
 
+def test_every_character_is_classed_as_the_library_does():
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    kinds = kinds_of(list(characters))
+    for kind, pattern in {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}.items():
+        matched = bytes(library(SINGLE_BYTES, pattern).encode_ordinary(characters)).decode()
+        assert set(compress(characters, kinds == kind)) == set(matched)
+
+
 def test_odd_rows_get_the_same_ids_inside_and_outside_the_lexicon(spark, sample_dir):
     ranks = jobs.load_ranks()
     samples = list(corpora.read(sample_dir, "documents", "text").values())
