@@ -60,23 +60,16 @@ def encode(
     """
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-    spark = docs.sparkSession
-    folder = _Folder(spark, ranks)
+    merges = _Merges(docs.sparkSession, ranks)
     sample = docs.sample(min(1.0, lexicon_documents / max(docs.count(), 1)), seed=0)
-    # A word that is itself a piece is that piece, unmerged.
-    pieces = pa.array(list(ranks), pa.binary())
-    frequent = _frequent_words(sample.select(utf8(text)), pieces, lexicon_words)
-    unknown = F.array(F.struct("word", F.lit(None).alias("ids")))
-    folded = folder.with_ids(frequent, unknown).toArrow()
-    whole = pa.table([pieces, as_lists(np.array([*ranks.values()])[:, None])], ["word", "ids"])
-    lexicon = pa.concat_tables([whole.cast(folded.schema), folded])
-    shared = spark.sparkContext.broadcast((lexicon, ranks))
+    lexicon = _lexicon(sample.select(utf8(text)), ranks, merges, lexicon_words)
+    shared = docs.sparkSession.sparkContext.broadcast((lexicon, ranks))
 
     @F.arrow_udf("array<struct<word: binary, ids: array<int>>>")
     def parts(texts: pa.Array) -> pa.Array:
         return _parts(texts, *shared.value)
 
-    return folder.with_ids(docs, parts(utf8(text)))
+    return merges.with_ids(docs, parts(utf8(text)))
 
 
 def decode(rows: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
@@ -86,7 +79,7 @@ def decode(rows: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
     """
     by_rank = {rank: piece for piece, rank in ranks.items()}
     unknown = max(by_rank) + 1
-    pieces = pa.array([by_rank.get(rank, "�".encode()) for rank in range(unknown + 1)])
+    pieces = pa.array([by_rank.get(rank, "\ufffd".encode()) for rank in range(unknown + 1)])
 
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
@@ -98,7 +91,7 @@ def decode(rows: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
     return rows.withColumn("decoded", joined(ids))
 
 
-class _Folder:
+class _Merges:
     """The merges of one vocabulary as Spark expressions."""
 
     def __init__(self, spark: SparkSession, ranks: Ranks):
@@ -180,6 +173,15 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
+def _lexicon(texts: DataFrame, ranks: Ranks, merges: _Merges, most: int) -> pa.Table:
+    """Distinct words with their ids. A word that is itself a piece is that piece, unmerged."""
+    pieces = pa.array(list(ranks), pa.binary())
+    unknown = F.array(F.struct("word", F.lit(None).alias("ids")))
+    folded = merges.with_ids(_frequent_words(texts, pieces, most), unknown).toArrow()
+    whole = pa.table([pieces, as_lists(np.array([*ranks.values()])[:, None])], ["word", "ids"])
+    return pa.concat_tables([whole.cast(folded.schema), folded])
+
+
 def _frequent_words(texts: DataFrame, pieces: pa.Array, most: int) -> DataFrame:
     """The most frequent short words that are not among the pieces, spread over the cluster."""
 
