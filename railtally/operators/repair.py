@@ -44,16 +44,17 @@ def _with_leg_key(stops: DataFrame, db: Railway, by: LegKind) -> DataFrame:
     return stops
 
 
-def _legs(db: Railway, by: LegKind) -> DataFrame:
+def _legs(rides: DataFrame, db: Railway, by: LegKind) -> DataFrame:
     """Each pair of adjacent stored stops, with its key and its planned running time ``leg_us``."""
     time = micros_between(at_previous_stop("planned_departure_time"), "planned_arrival_time")
-    legs = ride_stops(db).withColumn("leg_us", time).where(F.col("leg_us").isNotNull())
+    stops = db.stops_of(rides).withColumn("position", travel_position())
+    legs = stops.withColumn("leg_us", time).where(F.col("leg_us").isNotNull())
     return _with_leg_key(legs, db, by).dropna(subset=LEG_KEYS[by])
 
 
 def leg_travel_times(db: Railway, by: LegKind = "route") -> DataFrame:
     """The count, total and mean of the planned running times of each directed leg."""
-    totals = _legs(db, by).groupBy(*LEG_KEYS[by])
+    totals = _legs(db.ride_info, db, by).groupBy(*LEG_KEYS[by])
     return totals.agg(F.count("*").alias("n"), F.sum("leg_us").alias("total_us")).withColumn(
         "avg_us", quotient(F.col("total_us"), F.col("n"))
     )
@@ -71,7 +72,7 @@ def _with_running_time(
     if by == "stations":
         reached = stops.select(F.col("to_station_id").alias("station_id"))
         routes = having_key_of(route_stations(db.routes), reached, "station_id")
-    legs = _legs(db.replace(ride_info=having_key_of(db.ride_info, routes, "route_id")), by)
+    legs = _legs(having_key_of(db.ride_info, routes, "route_id"), db, by)
     if not backward_legs_count:
         legs = legs.where(F.col("leg_us") >= 0)
     needed = materialize(having_key_of(legs, stops, *key).select(*key, "ride_id", "leg_us"))
@@ -133,7 +134,7 @@ def _screened(incoming: DataFrame, db: Railway, by: LegKind) -> DataFrame:
     """Place the stops on their rides, and put those from the first backward one on into blocks."""
     rides = having_key_of(db.ride_info, incoming, "ride_id")
     placed = incoming.join(rides.select("ride_id", "route_id", "direction"), "ride_id", "left")
-    stored = having_key_of(db.timetable, incoming, "ride_id").select(
+    stored = db.stops_of(incoming.select("ride_id").distinct()).select(
         "ride_id",
         F.col("station_order").alias("from_order"),
         F.col("planned_departure_time").alias("stored_left_at"),

@@ -11,6 +11,7 @@ from railtally.functions.draws import draw_index, lottery, shuffled_index
 from railtally.operators.ordering import Numbered, number_rows
 from railtally.operators.ranges import expand_range
 
+_LARGEST_DRAW = 1_000_000
 _INDEX = "_index"
 
 
@@ -19,7 +20,12 @@ def _indexed(pool: DataFrame) -> Numbered:
 
 
 def sample_rows(rows: DataFrame, size: int, key: str, seed: int) -> DataFrame:
-    """Exactly ``size`` rows without replacement, or all if there are fewer, with a ``draw_no``."""
+    """Exactly ``size`` rows without replacement, or all if there are fewer, with a ``draw_no``.
+
+    The draw is a top-k that ends in one task, so it refuses sizes that would not fit there.
+    """
+    if size > _LARGEST_DRAW:
+        raise ValueError(f"at most {_LARGEST_DRAW} rows can be drawn; see DataFrame.sample")
     luck = [lottery(seed, key), key]
     drawn = rows.orderBy(*luck).limit(size)
     return drawn.withColumn("draw_no", F.row_number().over(Window.orderBy(*luck)).cast("long"))

@@ -19,21 +19,24 @@ BATCH = "batch"
 
 
 class AppendTable:
-    """A table that only gains rows. ``spark.read.parquet(path)`` reads all of it."""
+    """A table that only gains rows. ``spark.read.parquet(path)`` reads all of it.
+
+    A table has one writer, so its folder is listed only once, however many batches follow.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
+        names = [name.partition("=") for name in files.list_names(spark, path)]
+        self._batches = sorted(int(number) for kind, _, number in names if kind == BATCH)
 
     def _batch_path(self, batch: int) -> str:
         return files.join(self.path, f"{BATCH}={batch}")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the stored batches, ascending."""
-        names = [name.partition("=") for name in files.list_names(self.spark, self.path)]
-        numbers = sorted(int(number) for kind, _, number in names if kind == BATCH)
-        return [number for number in numbers if before is None or number < before]
+        return [number for number in self._batches if before is None or number < before]
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their batch number as a last column."""
@@ -52,7 +55,9 @@ class AppendTable:
         def conforming() -> DataFrame:
             return (rows if isinstance(rows, DataFrame) else rows()).to(self.schema)
 
-        return publish_table(self.spark, self._batch_path(batch), conforming)
+        stored = publish_table(self.spark, self._batch_path(batch), conforming)
+        self._batches = sorted({*self._batches, batch})
+        return stored
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that the table holds before batch 0."""
@@ -60,10 +65,10 @@ class AppendTable:
 
     def retire(self, since: int) -> None:
         """Take a batch and all later ones out of the table. They stay on disk, hidden."""
-        for batch in reversed(self.batches()):
-            if batch >= since:
-                hidden = files.join(self.path, f"_retired-{batch}-{uuid.uuid4().hex}")
-                files.rename(self.spark, self._batch_path(batch), hidden)
+        while self._batches and (batch := self._batches[-1]) >= since:
+            hidden = files.join(self.path, f"_retired-{batch}-{uuid.uuid4().hex}")
+            files.rename(self.spark, self._batch_path(batch), hidden)
+            self._batches.pop()
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store rows as the next batch, and return them as stored.
@@ -136,11 +141,17 @@ class KeyedTable:
         self._snapshots.retire(since)
         self._changes.retire(since)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those current before a batch."""
+    def read(self, before: int | None = None, having: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those current before a batch.
+
+        ``having``, with some of the key's columns, picks rows before the changes are laid over the
+        snapshot, so that the rest of the snapshot is never shuffled.
+        """
         snapshot, batches = self._parts(before)
-        changed = self._changes.read_batches(batches)
-        kept = self._snapshots.read_batches(snapshot).join(changed, self.key, "left_anti")
+        old, changed = self._snapshots.read_batches(snapshot), self._changes.read_batches(batches)
+        if having is not None:
+            old, changed = (t.join(having, having.columns, "left_semi") for t in (old, changed))
+        kept = old.join(changed, self.key, "left_anti")
         if len(batches) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(BATCH))
             changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")

@@ -65,6 +65,10 @@ class Railway:
             return name in self._tables
         return files.exists(self.spark, table_path(self._data_dir, name))
 
+    def stops_of(self, rides: DataFrame) -> DataFrame:
+        """The timetable rows of some distinct rides, with those rides' columns."""
+        return self.timetable.join(rides, "ride_id")
+
     def stops_between(self, first: DateLike | None, last: DateLike | None) -> DataFrame:
         """The timetable rows planned to arrive in a range of dates. An end of ``None`` is open.
 

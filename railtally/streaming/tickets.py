@@ -89,7 +89,7 @@ class LiveTrainTicketCounts:
             .groupBy("train_id")
             .agg(F.sum("tickets").alias("tickets"))
         )
-        so_far = self._counts.read(before=batch).join(added, "train_id", "left_semi")
+        so_far = self._counts.read(before=batch, having=added.select("train_id"))
         totals = added.union(so_far).groupBy("train_id").agg(F.sum("tickets").alias("tickets"))
         self._counts.merge(batch, totals)
 

@@ -27,6 +27,18 @@ from railtally.streaming.ledger import Ledger, by_id, ranges_of
 _WINDOW = ["route_id", "window_start"]
 
 
+class _RailwayBefore(Railway):
+    """The railway that a delivery meets. Its timetable is only ever read for chosen rides."""
+
+    def __init__(self, db: Railway, timetable: KeyedTable, delivery: int):
+        super().__init__(db.spark, ride_info=db.ride_info, routes_info=db.routes_info)
+        self._versions, self._delivery = timetable, delivery
+
+    def stops_of(self, rides: DataFrame) -> DataFrame:
+        stops = self._versions.read(self._delivery, having=rides.select("ride_id"))
+        return stops.drop("change_id").join(rides, "ride_id")
+
+
 class LiveTimetable:
     """The timetable with each delivery validated, repaired and merged in turn.
 
@@ -57,8 +69,7 @@ class LiveTimetable:
     def _apply_delivery(self, number: int) -> None:
         def judge() -> DataFrame:
             changes = self.inbox.read(self.inbox.sealed_parts(number))
-            stored = self._timetable.read(before=number).drop("change_id")
-            return judge_changes(changes, self._db.replace(timetable=stored))
+            return judge_changes(changes, _RailwayBefore(self._db, self._timetable, number))
 
         judged = self._judged.add(number, judge)
         self._rejected.add(number, rejected(judged))

@@ -13,6 +13,7 @@ from railtally.sources.schemas import LONG, TEXT, schema_of
 from railtally.sources.scratch import discard, materialize, scratch_path, temporary_steps
 from tests import railways
 from tests.compare import assert_rows
+from tests.plans import plan_of
 from tests.stopping import run_until_stopped
 
 PAIRS = schema_of(id=LONG, value=TEXT)
@@ -61,6 +62,11 @@ def test_every_version_of_a_keyed_table_stays_readable(spark, out):
     for before, version in enumerate(versions):
         assert_rows(table.read(before), version.items())
 
+    chosen = table.read(having=spark.range(2, 4))
+    plan = plan_of(chosen)
+    assert_rows(chosen, [(2, "c"), (3, "d")])
+    assert 0 < plan.find("LeftAnti") < plan.find("LeftSemi") < plan.find("/snapshots/")
+
 
 def test_only_steps_made_inside_the_block_are_removed(spark):
     lasting = materialize(spark.range(3))
