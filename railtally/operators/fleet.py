@@ -14,7 +14,6 @@ from railtally.operators.ranges import overlapping_pairs
 from railtally.operators.rides import ride_periods
 from railtally.operators.routes import route_lengths
 from railtally.operators.tickets import tickets_per_ride
-from railtally.sources.outputs import Rows
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SCHEMAS
 
@@ -94,10 +93,10 @@ def audit_entries(
     )
 
 
-def cascade_survivors(db: Railway, chosen: DataFrame, rides: DataFrame) -> dict[str, Rows]:
+def cascade_survivors(db: Railway, chosen: DataFrame, rides: DataFrame) -> dict[str, DataFrame]:
     """The four tables without the chosen trains, their :func:`rides_of`, and all on those rides."""
     return {
-        "tickets": lambda: without_key_of(db.tickets, rides, "ride_id"),
+        "tickets": without_key_of(db.tickets, rides, "ride_id"),
         "timetable": db.timetable.join(rides, "ride_id", "left_anti"),
         "ride_info": db.ride_info.join(rides, "ride_id", "left_anti"),
         "trains": without_trains(db.trains, chosen),

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import holds, or_zero, quotient
+from railtally.functions.columns import holds, quotient, rows_from
 from railtally.functions.times import MINUTE_US, micros, micros_between, minutes
 from railtally.functions.travel import travel_position, travel_step
 from railtally.operators.joins import having_key_of, splittable_join
@@ -75,18 +75,21 @@ def _with_running_time(
     legs = _legs(having_key_of(db.ride_info, routes, "route_id"), db, by)
     if not backward_legs_count:
         legs = legs.where(F.col("leg_us") >= 0)
-    needed = materialize(having_key_of(legs, stops, *key).select(*key, "ride_id", "leg_us"))
 
-    def totals(prefix: str, *by: str) -> DataFrame:
-        sums = [F.count("*").alias(f"{prefix}_n"), F.sum("leg_us").alias(f"{prefix}_us")]
-        return needed.groupBy(*by).agg(*sums)
-
-    others = F.col("all_n") - or_zero("own_n")
-    mean = F.when(others > 0, quotient(F.col("all_us") - or_zero("own_us"), others))
+    # Every leg counts, and every stop looks, twice: among all rides, and for its own ride alone.
+    scopes = rows_from([1, F.lit(0).cast("long")], [-1, "ride_id"]).alias("sign", "of_ride")
+    asked, scoped = stops.select("*", scopes), [*key, "sign", "of_ride"]
+    totals = (
+        having_key_of(legs.select("*", scopes), asked, *scoped)
+        .groupBy(*scoped)
+        .agg(F.sum("sign").alias("n"), F.sum(F.col("sign") * F.col("leg_us")).alias("total_us"))
+    )
+    mean = F.when(F.sum("n") > 0, quotient(F.sum("total_us"), F.sum("n")))
     return (
-        splittable_join(stops, totals("all", *key), key, "left")
-        .join(totals("own", *key, "ride_id"), [*key, "ride_id"], "left")
-        .withColumn("running_us", mean.otherwise(default_minutes * MINUTE_US))
+        splittable_join(asked, totals, scoped, "left")
+        .repartition("ride_id")
+        .groupBy(*stops.columns)
+        .agg(mean.otherwise(default_minutes * MINUTE_US).alias("running_us"))
     )
 
 
@@ -188,6 +191,7 @@ def repair_times(
             F.min_by("given_left_at", "position").alias("entered_at"),
         )
     )
+    blocks = materialize(blocks) if last_block else blocks
     folded = [_fold(blocks.where(F.col("block") == 0), dwell_minutes)]
     for block in range(1, last_block + 1):
         folded[-1] = materialize(folded[-1])

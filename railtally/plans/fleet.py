@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.operators import fleet, staff
+from railtally.session import side_by_side
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 
@@ -51,13 +52,17 @@ def delete_trains_cascade(
     out = OutputFolder(spark, output_dir, "delete_trains_cascade", data_dir=data_dir, **run)
     chosen = fleet.choose_trains(db.trains, trains)
     rides = out.table("deleted_rides", fleet.rides_of(db, chosen))
-    losses = out.table("losses", fleet.cascade_losses(db, chosen, rides))
+    steps = {
+        "losses": lambda: out.table("losses", fleet.cascade_losses(db, chosen, rides)),
+        "survivors": lambda: fleet.cascade_survivors(db, chosen, rides),
+    }
+    losses, survivors = side_by_side(spark, steps).values()
     log = db.or_empty("log_trains")
     entries = out.table(
         "new_log_entries", lambda: fleet.audit_entries(losses, log, author, at, threshold)
     )
     out.table("log_trains", log.unionByName(entries))
-    out.tables(**fleet.cascade_survivors(db, losses, rides))
+    out.tables(**survivors)
     return losses.join(entries.select("train_id", F.col("id").alias("log_id")), "train_id", "left")
 
 

@@ -1,5 +1,7 @@
 """Tables that follow the stream of timetable changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from railtally.functions.times import HOUR_US, epoch_micros
 from railtally.functions.travel import ON_TIME_SECONDS, arrival_delay
 from railtally.operators.constraints import rejected
 from railtally.operators.upsert import applied_stops, judge_changes, without_changes
+from railtally.session import side_by_side
 from railtally.sources.growing import AppendTable, KeyedTable
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
@@ -63,7 +66,8 @@ class LiveTimetable:
                 table.retire(since=grown[0])
             for number in grown:
                 self.inbox.seal(number)
-        for number in sorted(set(deliveries) - set(self._timetable.batches())):
+        done = set(self._timetable.batches()) & set(self._rejected.batches())
+        for number in sorted(set(deliveries) - done):
             self._apply_delivery(number)
 
     def _apply_delivery(self, number: int) -> None:
@@ -72,8 +76,11 @@ class LiveTimetable:
             return judge_changes(changes, _RailwayBefore(self._db, self._timetable, number))
 
         judged = self._judged.add(number, judge)
-        self._rejected.add(number, rejected(judged))
-        self._timetable.merge(number, applied_stops(judged))
+        steps = {
+            "reject": partial(self._rejected.add, number, rejected(judged)),
+            "merge": partial(self._timetable.merge, number, applied_stops(judged)),
+        }
+        side_by_side(self._db.spark, steps)
 
     def read(self) -> DataFrame:
         """The current timetable; ``change_id`` names the last change applied to a stop."""
