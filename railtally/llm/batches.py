@@ -1,10 +1,13 @@
 """Feeding Python tasks, and moving between Arrow batches and numpy inside them."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SLICE_BYTES = 2_200_000
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
@@ -24,6 +27,14 @@ def heavy_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_slices(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """Apply a function to about 2 MB of values at a time, and hand the working memory back."""
+    step = max(1, -(-len(values) // (values.nbytes // _SLICE_BYTES + 1)))
+    results = [function(values[start : start + step]) for start in range(0, len(values) or 1, step)]
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(results)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary array end to end, and the bounds of each value among them."""
     wide = values.cast(pa.large_binary())

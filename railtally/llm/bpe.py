@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.llm.batches import as_lists, binary_array, flat_bytes, list_bounds
+from railtally.llm.batches import as_lists, binary_array, flat_bytes, in_slices, list_bounds
 from railtally.llm.expressions import let, unused_name, utf8
 from railtally.llm.word_splitting import word_bounds
 from railtally.sources.scratch import materialize
@@ -67,7 +67,7 @@ def encode(
 
     @F.arrow_udf("array<struct<word: binary, ids: array<int>>>")
     def parts(texts: pa.Array) -> pa.Array:
-        return _parts(texts, *shared.value)
+        return in_slices(lambda some: _parts(some, *shared.value), texts)
 
     return merges.with_ids(docs, parts(utf8(text)))
 
@@ -81,14 +81,17 @@ def decode(rows: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
     unknown = max(by_rank) + 1
     pieces = pa.array([by_rank.get(rank, "\ufffd".encode()) for rank in range(unknown + 1)])
 
-    @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
         flat = lists.flatten().fill_null(unknown).to_numpy()
         known = (flat >= 0) & (flat < unknown)
         content, bounds = flat_bytes(pieces.take(np.where(known, flat, unknown)))
         return binary_array(content, bounds[list_bounds(lists)])
 
-    return rows.withColumn("decoded", joined(ids))
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return in_slices(joined, lists)
+
+    return rows.withColumn("decoded", decoded(ids))
 
 
 class _Merges:
