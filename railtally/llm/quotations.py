@@ -1,21 +1,25 @@
 """Rebuilding conversations from messages that quote each other with ``>`` marks.
 
-Every message is cut into passages, each with its quote level. A quoted passage is traced, by the
-hash of its normalised text, to the latest earlier message that wrote it. That is an as-of join over
-range slices, so a passage that millions of messages share is never paired up or sorted in one task.
-Everything here is native DataFrame code.
+Every message is cut into passages, each with its quote level. A quoted passage is joined, by the
+hash of its normalised text, to the latest earlier message that wrote it. Texts are parsed where
+they are read, so quotations are stored and shuffled only as hashes.
+
+Mostly the last writer of a passage comes before the quotation, and a join to one row per passage
+settles it. The rest is an as-of join over range slices, so a passage that millions of messages
+share is never paired up or sorted in one task. Everything here is native DataFrame code.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.expressions import let, or_empty
+from railtally.operators.joins import having_key_of, splittable_join
 from railtally.operators.ordering import SplitWindow, highest, number_rows, total
 from railtally.sources.scratch import materialize, materialize_measuring
 
 _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 # A line such as "On Monday, Kim wrote:" that introduces a quotation.
-_ATTRIBUTION = r"(?md)^[^\n]*(?:wrote|writes|said):[ \t]*+\n(?=[ \t\n]*+>)"
+_ATTRIBUTION = r"(?md)^(?=[^\n:]*+:)[^\n]*(?:wrote|writes|said):[ \t]*+\n(?=[ \t\n]*+>)"
 _SENTENCE_END = r"(?<=[.!?])\s|(?<=[。！？])"
 
 
@@ -38,27 +42,25 @@ def link_quotations(
     Null is a topic like any other, and a null time is earliest. Keys break ties in time. A null
     text is empty. Repeated rows count once, and other columns are ignored.
     """
-    order = ["topic", "sent", "key", "author", "text"]
-    given = messages.select(topic, sent, key, author, or_empty(text)).toDF(*order).distinct()
+    parsed = materialize(_parse(messages.select(topic, sent, key, author, or_empty(text))))
     # The serial number orders the messages of a topic in time, so links can never form a cycle.
-    numbered = number_rows(given, order, "node").rows.withColumn("text", _tidy(F.col("text")))
-    keys = numbered.select("node", "key")
-    replies = materialize(keys.join(_parents(numbered), "node", "left"))
+    firsts = parsed.groupBy("message").agg(F.min("row").alias("row"))
+    numbered = number_rows(firsts, ["message"], "node").rows
+    keys = numbered.select("node", "message.key")
+    parents = _parents(parsed.join(numbered.drop("message"), "row"))
+    replies = materialize(numbered.drop("message").join(parents, "node", "left"))
     placed = replies.join(_tops(replies), "node")
 
     window = SplitWindow(["top"], ["depth", "parent", "node"])
-    named = (
-        placed.select("node", "parent", "quote_level", "top", "depth")
-        .join(keys.toDF("parent", "parent_id"), "parent", "left")
-        .join(keys.toDF("top", "conversation_id"), "top")
+    named = placed.join(keys.toDF("parent", "parent_id"), "parent", "left").join(
+        keys.toDF("top", "conversation_id"), "top"
     )
-    ordered = window.before(window.split(named), reply_order=total(F.lit(1)))
-    stripped = numbered.withColumn("text", _without_quotations(F.col("text")))
-    return stripped.join(ordered, "node").select(
-        F.col("key").alias(key),
-        F.col("topic").alias(topic),
-        F.col("sent").alias(sent),
-        F.col("author").alias(author),
+    ordered = materialize(window.before(window.split(named), reply_order=total(F.lit(1))))
+    return parsed.join(ordered, "row").select(
+        F.col("message.key").alias(key),
+        F.col("message.topic").alias(topic),
+        F.col("message.sent").alias(sent),
+        F.col("message.author").alias(author),
         F.col("text").alias(text),
         *["parent_id", "quote_level", "conversation_id", "depth", "reply_order"],
     )
@@ -80,7 +82,9 @@ def passages(text: Column) -> Column:
         return F.concat(lines, F.flatten(F.transform(_paragraphs(lines), _sentences)))
 
     def describe(passage: Column) -> Column:
-        plain = F.regexp_replace(F.lower(passage["body"]), r"[^\p{L}\p{N}]+", "")
+        # Most of what has to go is spaces, which need no pattern matching.
+        unspaced = F.replace(F.lower(passage["body"]), F.lit(" "))
+        plain = F.regexp_replace(unspaced, r"[^\p{L}\p{N}]+", "")
         return let(
             plain,
             lambda letters: F.struct(
@@ -127,22 +131,55 @@ def _without_quotations(text: Column) -> Column:
     return F.btrim(F.regexp_replace(text, rf"(?md){_QUOTE_MARKS}.*+\n?", ""), F.lit("\n"))
 
 
+def _parse(given: DataFrame) -> DataFrame:
+    """Per ``row``: which ``message`` it is, its own ``text``, what it ``wrote`` and ``quotes``."""
+    headers, text = ["topic", "sent", "key", "author"], F.col("text")
+    return (
+        given.toDF(*headers, "text")
+        .select(
+            F.struct(*headers, F.xxhash64(text).alias("digest")).alias("message"),
+            _tidy(text).alias("text"),
+        )
+        .withColumn("passages", let(F.sort_array(passages(text)), _without_repeats))
+        .select(
+            F.monotonically_increasing_id().alias("row"),
+            "message",
+            _without_quotations(text).alias("text"),
+            F.filter("passages", lambda passage: passage["level"] == 0)["hash"].alias("wrote"),
+            F.filter("passages", lambda passage: passage["level"] > 0).alias("quotes"),
+        )
+    )
+
+
+def _without_repeats(ordered: Column) -> Column:
+    """The distinct entries of a sorted array. On structs, ``array_distinct`` is quadratic."""
+    return F.filter(ordered, lambda entry, index: ~entry.eqNullSafe(F.get(ordered, index - 1)))
+
+
 def _parents(messages: DataFrame) -> DataFrame:
     """The ``parent`` and ``quote_level`` of each ``node`` that quotes an earlier one."""
-    mentions = messages.select("topic", "node", F.inline(passages(F.col("text")))).select(
-        F.xxhash64("topic", "hash").alias("passage"),
-        "node",
-        (F.col("level") == 0).alias("own"),
-        "level",
-        "length",
+
+    def mentions(each: Column) -> DataFrame:
+        found = messages.select("message.topic", "node", each)
+        return found.withColumn("passage", F.xxhash64("topic", "hash")).drop("topic", "hash")
+
+    written = mentions(F.explode("wrote").alias("hash"))
+    ends = [F.min("node").alias("first"), F.max("node").alias("last")]
+    writers = written.groupBy("passage").agg(*ends)
+    settled = F.col("last") < F.col("node")
+    traced = materialize(
+        splittable_join(mentions(F.inline("quotes")), writers, "passage")
+        .where(F.col("first") < F.col("node"))
+        .withColumn("parent", F.when(settled, F.col("last")))
+        .withColumn("passage", F.when(~settled, F.col("passage")))
+        .groupBy("node", "level", "parent", "passage")
+        .agg(F.sum("length").alias("length"))
     )
-    # A message's quotations sort before its own words, so it cannot be found to quote itself.
-    window = SplitWindow(["passage"], ["node", "own"])
-    written_by = highest(F.when(F.col("own"), F.col("node")))
-    traced = window.before(window.split(mentions.distinct()), parent=written_by)
+    unsettled = materialize(traced.where(F.isnull("parent")).drop("parent"))
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "quoted", "parent")).alias("best")
     return (
-        traced.where(~F.col("own") & F.col("parent").isNotNull())
+        traced.dropna(subset="parent")
+        .unionByName(_latest_writers(unsettled, written))
         .groupBy("node", "level", "parent")
         .agg(F.sum("length").alias("quoted"))
         .groupBy("node")
@@ -151,6 +188,16 @@ def _parents(messages: DataFrame) -> DataFrame:
     )
 
 
+def _latest_writers(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """Add as ``parent`` the last node that wrote a ``passage`` before the ``node`` quoting it."""
+    rivals = having_key_of(written, quoted, "passage")
+    both = quoted.unionByName(rivals, allowMissingColumns=True).withColumn("own", F.isnull("level"))
+    # A message's quotations sort before its own words, so it cannot be found to quote itself.
+    window = SplitWindow(["passage"], ["node", "own"])
+    traced = window.before(window.split(both), parent=highest(F.when(F.col("own"), F.col("node"))))
+    return traced.where(~F.col("own")).select(*quoted.columns, "parent")
+
+
 def _tops(replies: DataFrame) -> DataFrame:
     """The ``top`` message above each ``node``, and its ``depth`` below that.
 

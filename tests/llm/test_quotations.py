@@ -68,3 +68,12 @@ def test_a_passage_and_a_message_that_everyone_quotes(spark, cluster_like):
         linked.select("message_id", "parent_id", "conversation_id", "reply_order"),
         [(n, parents.get(n), 0, place) for place, n in enumerate(in_order)],
     )
+
+
+def test_a_passage_written_again_later_goes_to_its_latest_earlier_writer(spark):
+    texts = ["> Yes.", "Yes.", "Yes.", "> Yes.\nYes.", "> Yes.", "Yes.", "> Yes.\n> Yes."]
+    texts += ["Why not.", "> Why not.\n" + "> Yes.\n" * 5]
+    rows = [(n, "t", n, None, text) for n, text in enumerate(texts)]
+    linked = link_quotations(corpora.frame(spark, MESSAGES, rows * 2))
+    parents = [None, None, None, 2, 3, None, 5, None, 7]
+    assert_rows(linked.select("message_id", "parent_id"), enumerate(parents))
