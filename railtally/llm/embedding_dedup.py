@@ -2,8 +2,8 @@
 
 1. Equal vectors are folded into one, which carries their number. Large crowds of near copies are
    set aside as cliques: vectors within half the threshold's angle of one centre all link.
-2. Only the codes are shuffled, into the buckets of several random-hyperplane hash tables. The
-   tables get longer keys as the data grows, and crowded buckets are cut into tiles.
+2. Only the codes are shuffled, into the buckets of several hash tables, each keyed by some of the
+   code's bits. The keys get longer as the data grows, and crowded buckets are cut into tiles.
 3. In each tile, the codes' confidence bounds pick the pairs that may reach the threshold. A pair
    belongs to the first table that it collides in, so it is counted once.
 4. Vectors are fetched only for rows in such a pair, and those pairs are recomputed exactly. A tile
@@ -11,6 +11,7 @@
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from railtally.llm.binary_codes import may_reach, quantise, restore
 from railtally.llm.tiles import TILE, spread_over_tiles, unite
 from railtally.llm.vectors import count_by_dimension, is_usable, random_rotation
 from railtally.operators.graphs import connected_components
-from railtally.sources.scratch import materialize
+from railtally.sources.scratch import discard, materialize
 
 _BUCKET = ["table", "bucket"]
 _LEAST_CODE_BITS = 192
@@ -40,18 +41,25 @@ class _Scheme(NamedTuple):
     """The random choices for one dimension, and what a link is."""
 
     rotations: list[np.ndarray]
-    # By dimension, table and bit of the bucket key.
-    hyperplanes: np.ndarray
+    # For each table, the positions in the two codes that make up its bucket key.
+    key_bits: np.ndarray
     clique_centres: np.ndarray
     threshold: float
     miss_chance: float
 
     def layout(self) -> np.dtype:
-        """What is shuffled of a vector."""
-        _, tables, bits = self.hyperplanes.shape
-        code_bytes, key_type = self.rotations[0].shape[1] // 8, np.min_scalar_type(2**bits - 1)
-        fields = [("codes", "u1", (2, code_bytes)), ("factors", "f4", (2,))]
-        return np.dtype([*fields, ("clique", "i2"), ("buckets", key_type, (tables,))])
+        """What is shuffled of a vector. Its size does not depend on the number of tables."""
+        codes = ("codes", "u1", (2, self.rotations[0].shape[1] // 8))
+        return np.dtype([codes, ("factors", "f4", (2,)), ("clique", "i2")])
+
+    def buckets(self, codes: np.ndarray, tables: int | None = None) -> np.ndarray:
+        """The bucket keys by table and row, for the first ``tables`` or for all."""
+        bits = np.unpackbits(codes.reshape(len(codes), -1).T.copy(), axis=0)
+        positions = self.key_bits[:tables]
+        keys = np.zeros((len(positions), len(codes)), np.min_scalar_type(2 ** positions.shape[1]))
+        for position in positions.T:
+            keys = 2 * keys + bits[position]
+        return keys
 
 
 def near_duplicates(
@@ -99,6 +107,7 @@ def near_duplicates(
         .join(connected_components(nodes.select("node"), forest), "node")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     )
+    discard(nodes, links)
     component = F.coalesce("component", "key")
     return rows.join(outcomes, "content", "left").select(
         F.col("key").alias(key),
@@ -113,15 +122,28 @@ def _scheme(
 ) -> _Scheme:
     """Keys long enough for buckets of half a slice, and tables enough to meet ``miss_chance``."""
     bits = max(0, math.ceil(math.log2(2 * size / slice_rows)))
-    collision = (1 - math.acos(threshold) / math.pi) ** bits
-    tables = math.ceil(math.log(miss_chance) / math.log1p(-collision)) if collision < 1 else 1
     drawn = nodes.orderBy(F.xxhash64("node")).limit(_CLIQUE_SAMPLE_ROWS).select("vector").toArrow()
     sample = _units(drawn["vector"].combine_chunks())
     dimension, random = sample.shape[1], np.random.default_rng(seed)
     code_bits = max(_LEAST_CODE_BITS, 8 * math.ceil(dimension / 8))
     rotations = [random_rotation(dimension, code_bits, random) for _ in range(2)]
-    planes = random.normal(size=(dimension, tables, bits))
-    return _Scheme(rotations, planes, _clique_centres(sample, threshold), threshold, miss_chance)
+    tables = tables_needed(2 * code_bits, bits, threshold, miss_chance)
+    key_bits = np.stack([random.permutation(2 * code_bits)[:bits] for _ in range(tables)])
+    return _Scheme(rotations, key_bits, _clique_centres(sample, threshold), threshold, miss_chance)
+
+
+def tables_needed(code_bits: int, key_bits: int, threshold: float, miss_chance: float) -> int:
+    """The fewest tables in which a pair at the threshold stays apart with at most ``miss_chance``.
+
+    All keys are drawn from the same code, so the tables are independent only once it is known in
+    how many bits the pair differs. The chance of a miss is averaged over that binomial number.
+    """
+    flip, chances = math.acos(threshold) / math.pi, np.ones(1)
+    for _ in range(code_bits):
+        chances = np.convolve(chances, [1 - flip, flip])
+    undrawn, differing = code_bits - np.arange(key_bits), np.arange(code_bits + 1)[:, None]
+    apart = 1 - np.maximum(1 - differing / undrawn, 0).prod(axis=1)
+    return bisect_left(range(2**31), True, lo=1, key=lambda n: chances @ apart**n <= miss_chance)
 
 
 def _in_clique(units: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
@@ -150,7 +172,7 @@ def _links(nodes: DataFrame, scheme: _Scheme, slice_rows: int) -> DataFrame:
             records = _encode(_units(batch["vector"]), scheme)
             bounds = np.arange(len(batch) + 1) * records.itemsize
             packed = binary_array(records.view(np.uint8), bounds)
-            buckets = as_lists(records["buckets"].astype(np.int64))
+            buckets = as_lists(scheme.buckets(records["codes"]).T.astype(np.int64))
             cliques = pa.array(records["clique"].astype(np.int32), mask=records["clique"] < 0)
             columns = [batch["node"], batch["copies"], cliques, packed, buckets]
             yield pa.record_batch(columns, ["node", "copies", "clique", "code", "buckets"])
@@ -201,8 +223,6 @@ def _encode(units: np.ndarray, scheme: _Scheme) -> np.ndarray:
     records["clique"] = np.pad(inside, ((0, 0), (1, 0))).argmax(axis=1) - 1
     for side, rotation in enumerate(scheme.rotations):
         records["codes"][:, side], records["factors"][:, side] = quantise(units, rotation)
-    for table, planes in enumerate(scheme.hyperplanes.swapaxes(0, 1)):
-        records["buckets"][:, table] = (units @ planes > 0) @ (1 << np.arange(planes.shape[1]))
     return records
 
 
@@ -218,7 +238,7 @@ def _candidates(tile: pa.Table, scheme: _Scheme) -> Iterator[tuple[np.ndarray, n
         restore(records["codes"][:, side], records["factors"][:, side], rotation)
         for side, rotation in enumerate(scheme.rotations)
     )
-    cliques = records["clique"].copy()
+    cliques, earlier_buckets = records["clique"].copy(), scheme.buckets(records["codes"], table)
     for start in range(0, len(order), _STRIP_ROWS):
         strip, rest = slice(start, start + _STRIP_ROWS), slice(start, None)
         possible = may_reach(
@@ -228,7 +248,7 @@ def _candidates(tile: pa.Table, scheme: _Scheme) -> Iterator[tuple[np.ndarray, n
         possible[members] &= cliques[strip][members, None] != cliques[rest]
         pairs = start + np.stack(np.divmod(np.flatnonzero(possible), possible.shape[1]))
         pairs = pairs[:, (pairs[0] < pairs[1]) & (slices[pairs].sum(axis=0) == low + high)]
-        for earlier in records["buckets"].T[:table]:
+        for earlier in earlier_buckets:
             pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
         yield order[pairs[0]], order[pairs[1]]
 

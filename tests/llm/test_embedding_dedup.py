@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtally.llm.binary_codes import may_reach, quantise, restore
-from railtally.llm.embedding_dedup import near_duplicates
+from railtally.llm.embedding_dedup import near_duplicates, tables_needed
 from railtally.llm.tiles import TILE, spread_over_tiles
 from railtally.llm.vectors import random_rotation
 from tests.compare import assert_rows
@@ -42,6 +42,20 @@ def test_estimates_are_unbiased_and_their_bounds_hold(dimension):
     assert possible.diagonal().mean() >= 0.99 and possible.mean() < 0.01
 
 
+@pytest.mark.parametrize("dimension", [2, 64, 192])
+@pytest.mark.parametrize("key_bits", [5, 19])
+def test_tables_keyed_by_code_bits_miss_no_more_than_promised(dimension, key_bits):
+    random, missed = np.random.default_rng(3), []
+    tables = tables_needed(384, key_bits, 0.9, miss_chance=0.02)
+    for _ in range(40):
+        ones = unit(random.normal(size=(500, dimension)))
+        planes = np.hstack([random_rotation(dimension, 192, random) for _ in range(2)])
+        differing = (ones @ planes > 0) != (at_cosine(ones, 0.9, random) @ planes > 0)
+        keys = [random.permutation(384)[:key_bits] for _ in range(tables)]
+        missed.append(differing[:, keys].any(axis=2).all(axis=1).mean())
+    assert 0.004 < np.mean(missed) < 0.025
+
+
 def test_links_around_the_threshold_in_crowded_buckets(spark, cluster_like):
     random = np.random.default_rng(2)
     base = unit(random.normal(size=(300, 24)))
