@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from railtally.llm.batches import as_lists, bounds_of, heavy_tasks, matrix
 from railtally.llm.dimension_scan import Block, column_blocks, padded_dimension, scan
 from railtally.llm.vectors import count_by_dimension, is_usable, random_rotation
-from railtally.sources.scratch import materialize
+from railtally.sources.scratch import discard, materialize
 
 _MATCHES = "query_id long, id long, score double"
 _SAMPLE_ROWS_PER_LIST = 32
@@ -79,11 +79,14 @@ def nearest_neighbours(
     Other columns are ignored.
     """
     rows, asked = (materialize(_usable(table, key, vector)) for table in (vectors, queries))
+    indexes = {
+        dimension: build_index(_of_length(rows, dimension), size, k, recall, sample_rows, seed)
+        for dimension, size in count_by_dimension(rows, "vector").items()
+    }
+    discard(rows)
     found = vectors.sparkSession.createDataFrame([], _MATCHES).limit(0)
-    for dimension, size in count_by_dimension(rows, "vector").items():
-        in_space = F.size("vector") == dimension
-        index = build_index(rows.where(in_space), size, k, recall, sample_rows, seed)
-        found = found.union(search(index, asked.where(in_space), k, shard_rows, margin))
+    for dimension, index in indexes.items():
+        found = found.union(search(index, _of_length(asked, dimension), k, shard_rows, margin))
     return _best(found, k).select("query_id", "rank", F.col("id").alias(key), "score")
 
 
@@ -146,6 +149,10 @@ def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
     )
 
 
+def _of_length(rows: DataFrame, dimension: int) -> DataFrame:
+    return rows.where(F.size("vector") == dimension)
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
