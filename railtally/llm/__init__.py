@@ -1,7 +1,7 @@
 """Preparing text corpora for training language models.
 
 Nothing else in the library imports this package. Its Python task code travels with the tasks, so
-executors need numpy, pandas, pyarrow and xxhash, but not the package itself.
+executors need numpy, pandas, pyarrow, xxhash and tokenizers, but not the package itself.
 """
 
 import sys

@@ -21,12 +21,12 @@ from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.batches import heavy_tasks
 from railtally.llm.expressions import utf8
+from railtally.llm.locations import locate
 from railtally.llm.warc_records import build_record, parse_record, payload_digest
 from railtally.llm.zip_directory import DEFLATED, STORED, Member, list_members
 from railtally.operators.joins import splittable_join
@@ -141,16 +141,9 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     return materialize(later.where(F.col("key") < F.col("original.key")).drop("least"))
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, colon, rest = path.partition(":")
-    if not colon or "/" in scheme:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
-
-
 @contextmanager
 def _opened(path: str) -> Iterator[pa.NativeFile]:
-    file_system, location = _locate(path)
+    file_system, location = locate(path)
     with file_system.open_input_file(location) as package:
         try:
             yield package
@@ -160,7 +153,7 @@ def _opened(path: str) -> Iterator[pa.NativeFile]:
 
 def _write_package(path: str, rows: Iterator[dict], most_bytes: int, moment: datetime) -> None:
     """Take rows until the package is full."""
-    file_system, location = _locate(path)
+    file_system, location = locate(path)
     file_system.create_dir(posixpath.dirname(location))
     date, stamp = f"{moment:%Y-%m-%dT%H:%M:%SZ}", f"{moment:%Y%m%d%H%M%S}"
     index, size, checksum = [], 0, hashlib.sha256()
