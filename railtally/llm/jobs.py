@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,11 +12,15 @@ from pyspark.sql import functions as F
 from railtally.llm import (
     bpe,
     embedding_dedup,
+    infilling,
     language,
     mixing,
     neighbours,
+    prefix_trie,
     quotations,
     simhash,
+    token_files,
+    tokenizing,
     toxicity,
     url_filter,
     web_archives,
@@ -24,9 +29,11 @@ from railtally.llm.batches import list_bounds
 from railtally.llm.expressions import or_empty, prose_share, word_count
 from railtally.llm.tables import held_out, read_table
 from railtally.llm.url_filter import ALLOW, BLOCK, Rule
+from railtally.sources.outputs import OutputFolder
 from railtally.sources.scratch import materialize, scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -37,9 +44,13 @@ URL_RULES = (
 )
 
 
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> Path:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
+
+
 def load_ranks(tokenizer_dir: str | None = None) -> bpe.Ranks:
     """The multilingual vocabulary in a folder, by default the one that TOKENIZER_DIR names."""
-    return bpe.read_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
+    return bpe.read_ranks(_tokenizer_path(tokenizer_dir, RANK_FILE))
 
 
 def text_quality() -> Column:
@@ -147,3 +158,58 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = toxicity.score(docs, fit_toxicity(docs, data_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def token_file_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    end_id: int = 2,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as entropy-coded token files, and describe those read back from them."""
+
+    @F.arrow_udf("long")
+    def checksum(lists: pa.Array) -> pa.Array:
+        ids, bounds = lists.flatten().to_numpy().astype("<u4"), list_bounds(lists)
+        return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(bounds, bounds[1:])])
+
+    tokenizer = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
+    run = {"data_dir": data_dir, "tokenizer": tokenizer, "end_id": end_id}
+    out = OutputFolder(spark, output_dir, "token_file_round_trip", **run)
+    docs = tokenizing.tokenize(read_table(spark, data_dir, "documents"), tokenizer, end_id=end_id)
+    token_files.write_tokens(docs, out.path, max(tokenizing.vocabulary_size(tokenizer), end_id + 1))
+    return token_files.read_tokens(spark, out.path).select(
+        F.col("key").alias("doc_id"),
+        "start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        checksum("ids").alias("ids_crc32"),
+    )
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, and restore it; digest both."""
+    docs = infilling.fill_in_middle(read_table(spark, data_dir, "documents"), seed=seed)
+    return docs.select(
+        *["doc_id", "n", "form", "prefix_chars", "middle_chars"],
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def describe_trie(trie: prefix_trie.PrefixTrie) -> DataFrame:
+    """One row per node, with its figures and a digest of the conversations that end at it."""
+    digests = prefix_trie.ending_digests(trie.endings)
+    return trie.nodes.join(digests, ["smallest", "depth"], "left").select(
+        F.col("smallest").alias("conv_id"),
+        "depth",
+        F.col("parent").alias("parent_conv_id"),
+        *["n_convs", "n_children", "n_leaves"],
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the openings that conversations share, and what storing each of them once would save."""
+    return describe_trie(prefix_trie.build_trie(read_table(spark, data_dir, "conversations")))

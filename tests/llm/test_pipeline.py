@@ -63,6 +63,9 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         jobs.embedding_duplicates,
         jobs.simhash_duplicates,
         jobs.document_toxicity,
+        jobs.token_file_round_trip,
+        jobs.infilling_round_trip,
+        jobs.shared_prefixes,
     ]
     steps = {job.__name__: partial(lambda job: job(spark, folder).collect(), job) for job in every}
     assert side_by_side(spark, steps) == dict.fromkeys(steps, [])
