@@ -37,7 +37,8 @@ def _append_numbered(
     ``order`` identifies a request.
     """
     request_id = order[-1]
-    table = AppendTable(db.spark, table_path(out.path, name), extended(name, **{request_id: LONG}))
+    schema = extended(name, **{request_id: LONG})
+    table = AppendTable(db.spark, table_path(out.path, name), schema, request_id)
     table.start_from(db[name])
     earlier = table.matching(requests.select(request_id), request_id)
     known = earlier.select(request_id, F.lit(True).alias("known"))
@@ -64,7 +65,8 @@ def append_bookings(
     requests, judge = _requests(spark, bookings), partial(normalize_spans, db=db)
     order = ["ride_id", "booking_id"]
     tickets, invalid = _append_numbered(db, out, "tickets", requests, judge, order)
-    set_aside = AppendTable(spark, table_path(out.path, "invalid_bookings"), invalid.schema)
+    path = table_path(out.path, "invalid_bookings")
+    set_aside = AppendTable(spark, path, invalid.schema, "booking_id")
     set_aside.append(set_aside.unseen(invalid, "booking_id"))
     return tickets.withColumnRenamed("id", "ticket_id").select(
         "booking_id", "ticket_id", "ride_id", "start_station_order", "end_station_order"

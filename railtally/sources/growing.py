@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railtally.sources import files
-from railtally.sources.outputs import Rows, publish_table
+from railtally.sources.lookup import ROW_GROUP_ROWS, Cover, covering, write_for_lookup
+from railtally.sources.outputs import Rows, publish
 from railtally.sources.railway import empty_table
 
 BATCH = "batch"
@@ -21,13 +22,15 @@ BATCH = "batch"
 class AppendTable:
     """A table that only gains rows. ``spark.read.parquet(path)`` reads all of it.
 
-    A table has one writer, so its folder is listed only once, however many batches follow.
+    A table has one writer, so its folder is listed only once, however many batches follow. With an
+    integer ``key``, its files are laid out for lookups by that column.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.key = key
         names = [name.partition("=") for name in files.list_names(spark, path)]
         self._batches = sorted(int(number) for kind, _, number in names if kind == BATCH)
 
@@ -52,12 +55,16 @@ class AppendTable:
     def add(self, batch: int, rows: Rows) -> DataFrame:
         """Store rows as the given batch unless it exists, and return what the batch holds."""
 
-        def conforming() -> DataFrame:
-            return (rows if isinstance(rows, DataFrame) else rows()).to(self.schema)
+        def write(staging: str) -> None:
+            table = (rows if isinstance(rows, DataFrame) else rows()).to(self.schema)
+            if self.key is None:
+                table.write.parquet(staging)
+            else:
+                write_for_lookup(table, staging, self.key)
 
-        stored = publish_table(self.spark, self._batch_path(batch), conforming)
+        publish(self.spark, self._batch_path(batch), write)
         self._batches = sorted({*self._batches, batch})
-        return stored
+        return self.spark.read.schema(self.schema).parquet(self._batch_path(batch))
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that the table holds before batch 0."""
@@ -82,14 +89,10 @@ class AppendTable:
     def matching(self, rows: DataFrame, *key: str, before: int | None = None) -> DataFrame:
         """The stored rows whose key is also that of one of the given rows.
 
-        Only the range of keys on offer is read, so Parquet statistics skip most of the history when
-        keys grow over time.
+        Only the row groups that may hold a key on offer are read, be it new or an old repeat.
         """
         if self.batches(before):
-            extremes = rows.agg(*[F.array(F.min(name), F.max(name)) for name in key]).first()
-            nearby = self.read(before)
-            for name, (lowest, highest) in zip(key, extremes):
-                nearby = nearby.where(F.col(name).between(lowest, highest))
+            nearby = covering(rows, key[0]).pick(self.read(before))
             if not nearby.isEmpty():
                 return nearby.join(rows.select(*key).distinct(), list(key), "left_semi")
         return empty_table(self.spark, self.schema)
@@ -106,8 +109,9 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, in which a batch replaces or adds whole rows.
 
-    A batch stores only the rows that it changes, under ``changes``. After ``snapshot_every`` of
-    them the whole table is stored under ``snapshots``, so reading never gets slower with age.
+    A batch stores only the rows that it changes, under ``changes``. Every ``snapshot_every``
+    batches, the whole table is stored anew under ``snapshots`` if that has become worth its cost.
+    Both are laid out for lookups by the first column of the key, an integer.
     """
 
     def __init__(
@@ -120,8 +124,8 @@ class KeyedTable:
     ):
         self.key = list(key)
         self.snapshot_every = snapshot_every
-        self._changes = AppendTable(spark, files.join(path, "changes"), schema)
-        self._snapshots = AppendTable(spark, files.join(path, "snapshots"), schema)
+        self._changes = AppendTable(spark, files.join(path, "changes"), schema, key[0])
+        self._snapshots = AppendTable(spark, files.join(path, "snapshots"), schema, key[0])
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches(before)[-1:]
@@ -132,25 +136,31 @@ class KeyedTable:
         """The numbers of the batches that have been merged, ascending."""
         return self._changes.batches()
 
-    def start_from(self, rows: DataFrame, batch: int = -1) -> None:
-        """Store the rows that the table holds at first, under a number below all to come."""
-        self._snapshots.add(batch, rows)
+    def start_from(self, rows: DataFrame, batch: int = -1) -> DataFrame:
+        """Store and return the rows that the table holds before all batches above that number."""
+        return self._snapshots.add(batch, rows.repartitionByRange(*self.key))
 
     def retire(self, since: int) -> None:
         """Return to the state before a batch."""
         self._snapshots.retire(since)
         self._changes.retire(since)
 
-    def read(self, before: int | None = None, having: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, having: DataFrame | None = None, near: Cover | None = None
+    ) -> DataFrame:
         """The current rows, or those current before a batch.
 
-        ``having``, with some of the key's columns, picks rows before the changes are laid over the
-        snapshot, so that the rest of the snapshot is never shuffled.
+        ``having``, with the first columns of the key, picks rows before the changes are laid over
+        the snapshot, and only their row groups are read. ``near`` is their :func:`covering`, if the
+        caller has it already.
         """
         snapshot, batches = self._parts(before)
         old, changed = self._snapshots.read_batches(snapshot), self._changes.read_batches(batches)
-        if having is not None:
-            old, changed = (t.join(having, having.columns, "left_semi") for t in (old, changed))
+        if having is not None and (snapshot or batches):
+            near = covering(having, self.key[0]) if near is None else near
+            old, changed = (
+                near.pick(rows).join(having, having.columns, "left_semi") for rows in (old, changed)
+            )
         kept = old.join(changed, self.key, "left_anti")
         if len(batches) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(BATCH))
@@ -158,9 +168,21 @@ class KeyedTable:
         columns = self._changes.schema.names
         return kept.select(*columns).unionByName(changed.select(*columns))
 
-    def merge(self, batch: int, rows: Rows) -> None:
-        """Replace or add rows by key. Keys must be non-null and occur once in the batch."""
-        self._changes.add(batch, rows)
-        _, batches = self._parts(batch + 1)
-        if len(batches) >= self.snapshot_every:
-            self._snapshots.add(batch, self.read(batch + 1))
+    def merge(self, batch: int, rows: Rows) -> DataFrame:
+        """Replace or add rows by key, and return them. Keys must be non-null and occur once."""
+        stored = self._changes.add(batch, rows)
+        if self._snapshot_pays(*self._parts(batch + 1)):
+            self.start_from(self.read(batch + 1), batch)
+        return stored
+
+    def _snapshot_pays(self, snapshot: list[int], batches: list[int]) -> bool:
+        """Whether the batches since the last snapshot have cost about as much as a new one would.
+
+        Each has opened the files of all before it, at the price of a row group a file. So a large
+        table under small changes is rewritten seldom, and the cost per batch does not follow it.
+        """
+        if not batches or len(batches) % self.snapshot_every:
+            return False
+        opened = len(batches) ** 2 // 2
+        spent = self._changes.read_batches(batches).count() + opened * ROW_GROUP_ROWS
+        return spent >= self._snapshots.read_batches(snapshot).count()

@@ -1,8 +1,9 @@
 """What a stream has to remember for ever, stored so that a micro-batch reads little of it.
 
 Rows are filed on shelves by ranges of one key, and a micro-batch opens only the shelves that its
-own rows belong on. Every eight batches are also stored as one, every eight of those again, and so
-on, so the history before batch n is a logarithmic number of folders that follow from n alone.
+own rows belong on. Within them it reads only the row groups that may hold its keys. Every eight
+batches are also stored as one, every eight of those again, and so on, so the history before batch n
+is a logarithmic number of folders that follow from n alone.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from pyspark.sql.types import DataType
 
 from railtally.functions.columns import ColumnOrName, or_zero, quotient
 from railtally.sources import files
+from railtally.sources.lookup import covering, write_for_lookup
 from railtally.sources.outputs import OutputFolder, Rows, publish
 from railtally.sources.railway import empty_table
 from railtally.sources.schemas import schema_of
@@ -40,13 +42,17 @@ def by_ride() -> Column:
 
 
 class Ledger:
-    """Rows filed under the micro-batch that brought them. Every batch from 0 on must be added."""
+    """Rows filed under the micro-batch that brought them. Every batch from 0 on must be added.
+
+    They are looked up by their first column, an integer.
+    """
 
     def __init__(self, out: OutputFolder, name: str, shelf: Column, **columns: DataType):
         self._spark = out.spark
         self._path = out.below(name)
         self._shelf = shelf
         self._schema = schema_of(**columns)
+        self._key = self._schema.names[0]
 
     def add(self, batch: int, rows: Rows) -> DataFrame:
         """Store rows as the given batch unless it exists, and return what the batch holds."""
@@ -66,9 +72,11 @@ class Ledger:
         return self.add(batch, unseen if batch else offered)
 
     def near(self, rows: DataFrame, before: int) -> DataFrame:
-        """What earlier batches stored on the shelves that these rows belong on."""
-        shelves = rows.select(self._shelf).distinct().collect() if before else []
-        return self._read(list(self._history(before)), {f"{_SHELF}={n}" for (n,) in shelves})
+        """What earlier batches stored under these rows' shelves and keys, and perhaps more."""
+        if not before:
+            return empty_table(self._spark, self._schema)
+        shelves = {f"{_SHELF}={n}" for (n,) in rows.select(self._shelf).distinct().collect()}
+        return covering(rows, self._key).pick(self._read(list(self._history(before)), shelves))
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -96,7 +104,7 @@ class Ledger:
         def write(staging: str) -> None:
             table = (rows if isinstance(rows, DataFrame) else rows()).to(self._schema)
             shelved = table.withColumn(_SHELF, self._shelf).hint("rebalance", _SHELF)
-            shelved.write.partitionBy(_SHELF).parquet(staging)
+            write_for_lookup(shelved, staging, self._key, folders=[_SHELF])
 
         path = files.join(self._path, f"{first}-to-{first + size - 1}")
         publish(self._spark, path, write)

@@ -16,6 +16,7 @@ from railtally.operators.joins import having_key_of
 from railtally.operators.tickets import directed_tickets
 from railtally.operators.traffic import ride_day_traffic, summed_figures
 from railtally.sources.growing import BATCH, AppendTable, KeyedTable
+from railtally.sources.lookup import covering
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import DATE, INT, LONG, SPAN, STOP_KEY, schema_of
@@ -41,12 +42,14 @@ class LiveDailyTraffic:
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Add the new tickets; a ride adds to a date only with its first ticket of that date."""
         tickets = self._tickets.admit(rows, batch)
-        rides = materialize(having_key_of(self._db.ride_info, tickets, "ride_id"))
+        near = covering(tickets, "ride_id")
+        rides = materialize(having_key_of(near.pick(self._db.ride_info), tickets, "ride_id"))
+        routes = covering(rides, "route_id").pick(self._db.routes)
         touched = self._db.replace(
             tickets=tickets,
             ride_info=rides,
-            timetable=self._db.timetable.join(rides, "ride_id", "left_semi"),
-            routes=having_key_of(self._db.routes, rides, "route_id"),
+            timetable=near.pick(self._db.timetable).join(rides, "ride_id", "left_semi"),
+            routes=having_key_of(routes, rides, "route_id"),
         )
         added = materialize(ride_day_traffic(touched))
         new_rides = self._ride_days.admit(added, batch)
@@ -80,11 +83,11 @@ class LiveTrainTicketCounts:
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Raise the counts of the trains that have new tickets."""
-        added = (
-            self._tickets.admit(rows, batch)
-            .groupBy("ride_id")
+        tickets = self._tickets.admit(rows, batch)
+        added = materialize(
+            tickets.groupBy("ride_id")
             .agg(F.count("*").alias("tickets"))
-            .join(self._db.ride_info, "ride_id")
+            .join(covering(tickets, "ride_id").pick(self._db.ride_info), "ride_id")
             .where(F.col("train_id").isNotNull())
             .groupBy("train_id")
             .agg(F.sum("tickets").alias("tickets"))
@@ -109,8 +112,8 @@ class LiveDelayAlerts:
         self._db = db
         self._min_delay_us = min_delay_seconds * SECOND_US
         at_stop = {"shelf": by_ride(), "ride_id": LONG, "station_order": INT}
-        self._tickets = Ledger(out, "seen_tickets", ticket_id=LONG, passenger_id=LONG, **at_stop)
-        self._reports = Ledger(out, "seen_reports", change_id=LONG, delay_us=LONG, **at_stop)
+        self._tickets = Ledger(out, "seen_tickets", **at_stop, ticket_id=LONG, passenger_id=LONG)
+        self._reports = Ledger(out, "seen_reports", **at_stop, change_id=LONG, delay_us=LONG)
         self._alerts = AppendTable(
             db.spark,
             out.below("alerts"),
@@ -126,7 +129,8 @@ class LiveDelayAlerts:
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Pair new tickets with all reports, and earlier tickets with new reports."""
-        tickets = directed_tickets(self._db.replace(tickets=rows), "passenger_id")
+        rides = covering(rows, "ride_id").pick(self._db.ride_info)
+        tickets = directed_tickets(self._db.replace(tickets=rows, ride_info=rides), "passenger_id")
         tickets = tickets.withColumnRenamed("alighting_order", "station_order")
         reports = rows.withColumn("delay_us", arrival_delay_us())
         new_tickets = self._tickets.admit(tickets, batch)

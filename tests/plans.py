@@ -1,11 +1,15 @@
 """Looking at physical plans, including those of the tables that a job stores along the way."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 from unittest.mock import patch
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter
 
+Note = TypeVar("Note")
+
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
@@ -16,17 +20,22 @@ def final_plan_of(result: DataFrame) -> str:
     return plan_of(result).partition("== Initial Plan ==")[0]
 
 
-def all_plans(job: Callable[[], DataFrame]) -> list[str]:
-    """The plan of every table that a job writes, in order, and then that of its result."""
-    plans, write = [], DataFrameWriter.parquet
+def all_steps(job: Callable[[], DataFrame], describe: Callable[[DataFrame], Note]) -> list[Note]:
+    """A description of every table that a job writes, in order, and then of its result."""
+    notes, write = [], DataFrameWriter.parquet
 
     def noting(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
-        plans.append(plan_of(writer._df))
+        notes.append(describe(writer._df))
         write(writer, *arguments, **options)
 
     with patch.object(DataFrameWriter, "parquet", noting):
         result = job()
-    return [*plans, plan_of(result)]
+    return [*notes, describe(result)]
+
+
+def all_plans(job: Callable[[], DataFrame]) -> list[str]:
+    """The plan of every table that a job writes, in order, and then that of its result."""
+    return all_steps(job, plan_of)
 
 
 def scans_of(table: str, *plans: str) -> list[list[str]]:
@@ -40,3 +49,23 @@ def scan_metric(result: DataFrame, name: str) -> int:
     result.collect()
     scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply(name).value()
+
+
+def scanned(result: DataFrame, path: str = "", metric: str = "numOutputRows") -> int:
+    """Run a query, and add up a measurement of all its scans of files whose path contains this."""
+    result.collect()
+    scans = _file_scans(result._jdf.queryExecution().executedPlan())
+    chosen = (scan for scan in scans if path in scan.relation().location().rootPaths().toString())
+    return sum(scan.metrics().apply(metric).value() for scan in chosen)
+
+
+def _file_scans(plan: JavaObject) -> Iterator[JavaObject]:
+    leaves = plan.collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        kind = leaf.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            yield leaf
+        elif kind == "AdaptiveSparkPlanExec":
+            yield from _file_scans(leaf.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from _file_scans(leaf.plan())
