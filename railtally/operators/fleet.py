@@ -58,6 +58,13 @@ def rides_of(db: Railway, chosen: DataFrame) -> DataFrame:
 def cascade_losses(db: Railway, chosen: DataFrame, rides: DataFrame) -> DataFrame:
     """How many rides, stops and tickets go with each chosen train, given its :func:`rides_of`."""
     timetable, tickets = (t.join(rides, "ride_id", "left_semi") for t in (db.timetable, db.tickets))
+    return count_losses(chosen, rides, timetable, tickets)
+
+
+def count_losses(
+    chosen: DataFrame, rides: DataFrame, timetable: DataFrame, tickets: DataFrame
+) -> DataFrame:
+    """Like :func:`cascade_losses`, once the stops and tickets of the rides have been fetched."""
     stops = timetable.groupBy("ride_id").agg(F.count("*").alias("stops"))
     losses = {
         "deleted_rides": F.count("*"),
