@@ -53,6 +53,11 @@ def alighting_order() -> Column:
     return F.when(is_reverse(), F.col("start_station_order")).otherwise(F.col("end_station_order"))
 
 
+def is_off_schedule() -> Column:
+    """Whether a stop was reached late or early; null if either arrival is unknown."""
+    return F.col("actual_arrival_time") != F.col("planned_arrival_time")
+
+
 def arrival_delay_us() -> Column:
     """Actual minus planned arrival in microseconds; null if either is unknown."""
     return micros_between("planned_arrival_time", "actual_arrival_time")

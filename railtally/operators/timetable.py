@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import holds, or_zero
 from railtally.functions.times import DateLike, local_time, minutes, within_days
-from railtally.functions.travel import is_reverse, mirrored
+from railtally.functions.travel import is_off_schedule, is_reverse, mirrored
 from railtally.operators.ordering import SplitWindow, highest, lowest, number_rows, total
 from railtally.operators.ranges import expand_range
 from railtally.operators.rides import arrives_before_leaving, ride_stops, sized_rides
@@ -51,8 +51,7 @@ def absorb_delays(timetable: DataFrame, date: DateLike | None = None) -> DataFra
     Without a date this applies to all stops. Early arrivals count; a delay in departure alone does
     not. All rows are returned, with a flag ``absorbed``.
     """
-    off_plan = F.col("actual_arrival_time") != F.col("planned_arrival_time")
-    absorbed = holds(off_plan & within_days("planned_arrival_time", date, date))
+    absorbed = holds(is_off_schedule() & within_days("planned_arrival_time", date, date))
     times = {
         f"planned_{event}_time": F.when(absorbed, F.col(f"actual_{event}_time")).otherwise(
             F.col(f"planned_{event}_time")

@@ -1,10 +1,19 @@
 """How the two large tables are laid out on disk, so that a day or a ride can be read alone."""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 
 from railtally.functions.times import month_of
+from railtally.sources import files
+from railtally.sources.schemas import DATE, extended
 
 MONTH = "month"
+MONTHLY_STOPS = extended("timetable", month=DATE)
+UPDATE_RECORD = "_update.json"
+
+_UPDATE = "update="
 
 
 def write_table(name: str, rows: DataFrame, path: str) -> None:
@@ -22,3 +31,34 @@ def write_table(name: str, rows: DataFrame, path: str) -> None:
         rows.orderBy("ride_id", "id").write.parquet(path)
     else:
         rows.write.parquet(path)
+
+
+def update_path(path: str, number: int) -> str:
+    """Where a timetable that :mod:`railtally.sources.monthly` maintains keeps an update."""
+    return files.join(path, f"{_UPDATE}{number}")
+
+
+def newest_update(spark: SparkSession, path: str) -> int | None:
+    """The number of a maintained timetable's last update; ``None`` for any other table."""
+    if not files.exists(spark, update_path(path, 0)):
+        return None
+    names = files.list_names(spark, path)
+    return max(int(name.removeprefix(_UPDATE)) for name in names if name.startswith(_UPDATE))
+
+
+def update_record(spark: SparkSession, path: str, number: int) -> dict:
+    """An update's ``purpose``, and as ``months`` the update that holds each month after it."""
+    return json.loads(files.read_text(spark, files.join(update_path(path, number), UPDATE_RECORD)))
+
+
+def read_months(
+    spark: SparkSession, path: str, after: int, months: Collection[str] | None = None
+) -> DataFrame:
+    """All or some months of a maintained timetable, as an update left them."""
+    folders = [
+        files.join(update_path(path, holder), f"{MONTH}={month}")
+        for month, holder in update_record(spark, path, after)["months"].items()
+        if months is None or month in months
+    ]
+    reader = spark.read.schema(MONTHLY_STOPS).option("basePath", path)
+    return reader.parquet(*folders).select(*MONTHLY_STOPS.names)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from railtally.functions.times import DateLike, parse_date, within_days
+from railtally.functions.times import DateLike, month_of, parse_date, within_days
 from railtally.sources import files
-from railtally.sources.layout import MONTH
-from railtally.sources.schemas import SCHEMAS
+from railtally.sources.layout import MONTH, newest_update, read_months
+from railtally.sources.schemas import SCHEMAS, TIME, schema_of
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,7 +24,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _read_with_folders(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table's own columns, followed by any that its sub-folders are named after."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if name == "timetable" and (update := newest_update(spark, path)) is not None:
+        return read_months(spark, path, update)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_as_delivered(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the columns of a railway table in the types that its files have, which must agree.
+
+    A column that they lack is null. Times are read off the clock, whatever the session's zone.
+    """
+    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    kinds = {field.name: stored.get(field.name, field.dataType) for field in SCHEMAS[name]}
+    kinds = {column: TIME if kind == TimestampType() else kind for column, kind in kinds.items()}
+    return spark.read.schema(schema_of(**kinds)).parquet(path).select(*kinds)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -69,19 +83,39 @@ class Railway:
         """The timetable rows of some distinct rides, with those rides' columns."""
         return self.timetable.join(rides, "ride_id")
 
+    def as_delivered(self, name: str) -> DataFrame:
+        """A table in the column types of its files, which need not be the declared ones."""
+        if name in self._given or self._data_dir is None:
+            return self[name]
+        path = table_path(self._data_dir, name)
+        if newest_update(self.spark, path) is not None:
+            return self[name]
+        return read_as_delivered(self.spark, path, name)
+
+    def _month_folders(self) -> DataFrame | None:
+        """The timetable with the ``month`` of its folders, if it is stored that way."""
+        if "timetable" in self._given or self._data_dir is None:
+            return None
+        stops = _read_with_folders(self.spark, self._data_dir, "timetable")
+        return stops.select(*SCHEMAS["timetable"].names, MONTH) if MONTH in stops.columns else None
+
+    def stops_by_month(self) -> DataFrame:
+        """The timetable with the ``month`` of planned arrival, by which its folders are pruned."""
+        stored = self._month_folders()
+        if stored is None:
+            return self.timetable.withColumn(MONTH, month_of("planned_arrival_time"))
+        return stored
+
     def stops_between(self, first: DateLike | None, last: DateLike | None) -> DataFrame:
         """The timetable rows planned to arrive in a range of dates. An end of ``None`` is open.
 
         Of a timetable that is stored by month, only the months of the range are read.
         """
-        if "timetable" not in self._given and self._data_dir is not None:
-            stops = _read_with_folders(self.spark, self._data_dir, "timetable")
-            if MONTH in stops.columns:
-                first_month = first and parse_date(first).replace(day=1)
-                stops = stops.where(within_days(MONTH, first_month, last))
-            stops = stops.select(*SCHEMAS["timetable"].names)
-        else:
+        if (stops := self._month_folders()) is None:
             stops = self.timetable
+        else:
+            first_month = first and parse_date(first).replace(day=1)
+            stops = stops.where(within_days(MONTH, first_month, last)).drop(MONTH)
         return stops.where(within_days("planned_arrival_time", first, last))
 
     def replace(self, **tables: DataFrame) -> Railway:
