@@ -1,12 +1,13 @@
 """Running times of legs, and the repair of arrivals that precede the previous departure."""
 
+from collections.abc import Callable
 from functools import reduce
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import holds, quotient, rows_from
+from railtally.functions.columns import holds, or_zero, quotient, rows_from
 from railtally.functions.times import MINUTE_US, micros, micros_between, minutes
 from railtally.functions.travel import travel_position, travel_step
 from railtally.operators.joins import having_key_of, splittable_join
@@ -32,10 +33,25 @@ LEG_KEYS = {
 _BLOCK = 4096
 
 
+class KeptLegs(NamedTuple):
+    """Running times by route that are kept current, so that a repair need not measure them.
+
+    ``totals`` gives ``n`` and ``total_us`` for the legs on the routes of some rows. ``own`` has the
+    :func:`measured_legs` that the rides under repair have in those totals.
+    """
+
+    totals: Callable[[DataFrame], DataFrame]
+    own: DataFrame
+
+
+def _with_orders(stops: DataFrame) -> DataFrame:
+    from_order = (F.col("station_order") - travel_step()).try_cast("int")
+    return stops.withColumns({"from_order": from_order, "to_order": F.col("station_order")})
+
+
 def _with_leg_key(stops: DataFrame, db: Railway, by: LegKind) -> DataFrame:
     """Add the key of the leg that leads into each stop; parts that are unknown are null."""
-    from_order = (F.col("station_order") - travel_step()).try_cast("int")
-    stops = stops.withColumns({"from_order": from_order, "to_order": F.col("station_order")})
+    stops = _with_orders(stops)
     if by == "stations":
         for end in ("from", "to"):
             stop = ["route_id", f"{end}_order"]
@@ -44,19 +60,41 @@ def _with_leg_key(stops: DataFrame, db: Railway, by: LegKind) -> DataFrame:
     return stops
 
 
-def _legs(rides: DataFrame, db: Railway, by: LegKind) -> DataFrame:
-    """Each pair of adjacent stored stops, with its key and its planned running time ``leg_us``."""
+def measured_legs(stops: DataFrame) -> DataFrame:
+    """The legs between adjacent stops, given with their ride's ``route_id`` and ``direction``.
+
+    Each has its ``from_order``, ``to_order`` and planned running time ``leg_us``.
+    """
     time = micros_between(at_previous_stop("planned_departure_time"), "planned_arrival_time")
-    stops = db.stops_of(rides).withColumn("position", travel_position())
-    legs = stops.withColumn("leg_us", time).where(F.col("leg_us").isNotNull())
-    return _with_leg_key(legs, db, by).dropna(subset=LEG_KEYS[by])
+    legs = stops.withColumn("position", travel_position()).withColumn("leg_us", time)
+    return _with_orders(legs).dropna(subset=["leg_us", *LEG_KEYS["route"]])
+
+
+def _legs(rides: DataFrame, db: Railway, by: LegKind) -> DataFrame:
+    """The stored legs of some rides, where their whole key is known."""
+    return _with_leg_key(measured_legs(db.stops_of(rides)), db, by).dropna(subset=LEG_KEYS[by])
+
+
+def with_mean(totals: DataFrame) -> DataFrame:
+    """Add ``avg_us``, truncated toward zero, to the ``n`` and ``total_us`` of legs."""
+    return totals.withColumn("avg_us", quotient(F.col("total_us"), F.col("n")))
 
 
 def leg_travel_times(db: Railway, by: LegKind = "route") -> DataFrame:
     """The count, total and mean of the planned running times of each directed leg."""
-    totals = _legs(db.ride_info, db, by).groupBy(*LEG_KEYS[by])
-    return totals.agg(F.count("*").alias("n"), F.sum("leg_us").alias("total_us")).withColumn(
-        "avg_us", quotient(F.col("total_us"), F.col("n"))
+    legs = _legs(db.ride_info, db, by).groupBy(*LEG_KEYS[by])
+    return with_mean(legs.agg(F.count("*").alias("n"), F.sum("leg_us").alias("total_us")))
+
+
+def _with_kept_running_time(stops: DataFrame, kept: KeptLegs, default_minutes: int) -> DataFrame:
+    """Like :func:`_with_running_time`, but looking the totals up."""
+    key = LEG_KEYS["route"]
+    others = F.col("n") - F.isnotnull("leg_us").cast("long")
+    mean = F.when(others > 0, quotient(F.col("total_us") - or_zero("leg_us"), others))
+    return (
+        stops.join(kept.totals(stops), key, "left")
+        .join(kept.own.select("ride_id", *key, "leg_us"), ["ride_id", *key], "left")
+        .select(*stops.columns, mean.otherwise(default_minutes * MINUTE_US).alias("running_us"))
     )
 
 
@@ -163,13 +201,15 @@ def repair_times(
     default_minutes: int = 10,
     dwell_minutes: int = 3,
     backward_legs_count: bool = True,
+    kept: KeptLegs | None = None,
 ) -> DataFrame:
     """Repair incoming stops, one row per non-null key, and flag them as ``repaired`` or not.
 
     An arrival before the previous stop's departure moves to that departure plus the running time of
     other rides, or plus ``default_minutes`` if there are none. A departure that is then too early
     moves to ``dwell_minutes`` after the arrival. All other columns pass through. ``incoming`` is
-    read more than once, so it should be a stored table.
+    read more than once, so it should be a stored table. With ``kept`` running times, no other ride
+    is measured, and the railway need hold only the incoming rides.
 
     One repair can cause the next, so from its first backward arrival on, a ride's stops are folded
     in travel order. Other stops need neither a running time nor the fold. The fold takes a block of
@@ -182,9 +222,12 @@ def repair_times(
 
     suspects = stops.dropna(subset="block")
     stop = F.struct("position", "given_left_at", "running_us", *incoming.columns)
+    if kept is None:
+        timed = _with_running_time(suspects, db, by, default_minutes, backward_legs_count)
+    else:
+        timed = _with_kept_running_time(suspects, kept, default_minutes)
     blocks = (
-        _with_running_time(suspects, db, by, default_minutes, backward_legs_count)
-        .groupBy("ride_id", "block")
+        timed.groupBy("ride_id", "block")
         .agg(
             F.sort_array(F.collect_list(stop)).alias("stops"),
             F.min("position").alias("first_position"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railtally.functions.columns import first_reason, holds
 from railtally.operators.constraints import accepted, rejected, rejection_reason
 from railtally.operators.joins import splittable_join
-from railtally.operators.repair import repair_times
+from railtally.operators.repair import KeptLegs, repair_times
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import LONG, STOP_KEY, STOP_TIMES
 from railtally.sources.scratch import materialize
@@ -31,7 +31,7 @@ def validate_stops(incoming: DataFrame, db: Railway) -> DataFrame:
     )
 
 
-def judge_changes(incoming: DataFrame, db: Railway) -> DataFrame:
+def judge_changes(incoming: DataFrame, db: Railway, kept: KeptLegs | None = None) -> DataFrame:
     """Decide one batch: each ``change_id`` once, with its ``reason`` and ``repaired`` flag.
 
     Rows off their route, and all rows that compete for one stop, are rejected first so that they
@@ -54,7 +54,7 @@ def judge_changes(incoming: DataFrame, db: Railway) -> DataFrame:
         for name in _PLANNED_TIMES
     }
     checked = (
-        repair_times(candidates, db)
+        repair_times(candidates, db, kept=kept)
         .withColumn("reason", rejection_reason("timetable"))
         .withColumns({**outcome, "repaired": passed & F.col("repaired")})
         .drop("delivered")

@@ -11,6 +11,7 @@ from railtally.operators.timetable import latest_changes
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.streams import read_stream
+from railtally.streaming.legs import LiveLegTotals
 from railtally.streaming.routes import LiveRouteRegister
 from railtally.streaming.runner import keep_current, keep_settled
 from railtally.streaming.tickets import LiveDailyTraffic, LiveDelayAlerts, LiveTrainTicketCounts
@@ -101,6 +102,23 @@ def stream_latest_stop_state(
     return keep_current(LiveStopState(out), latest_changes(changes), out, poll_seconds)
 
 
+def stream_leg_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Keep the running time of every leg current, measuring only the rides that change.
+
+    The totals start from the stored timetable. Each stop counts as its latest change left it,
+    unchecked and unrepaired, so neither order, lateness nor repeats affect the result.
+    """
+    out = _open(spark, output_dir, "stream_leg_totals", data_dir=data_dir)
+    changes = read_stream(spark, data_dir, "timetable_changes", files_per_batch)
+    return keep_current(LiveLegTotals(Railway(spark, data_dir), out), changes, out, poll_seconds)
+
+
 def stream_route_delay_windows(
     spark: SparkSession,
     data_dir: str,

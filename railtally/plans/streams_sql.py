@@ -5,6 +5,7 @@ from railtally.plans.shared_sql import (
     DELAY_US,
     DIRECTED_TICKETS,
     LATEST_CHANGES,
+    RIDES,
     STOP_TIMES,
 )
 
@@ -42,3 +43,23 @@ SELECT t.id AS ticket_id, r.change_id, t.passenger_id, t.ride_id, r.delay_us
 FROM directed t JOIN report r ON r.ride_id = t.ride_id AND r.station_order = t.alights
 WHERE r.delay_us >= 900000000
 """
+
+STREAM_LEG_TOTALS = f"""
+WITH {LATEST_CHANGES}, {RIDES},
+stop AS (
+    SELECT ride_id, station_order, {STOP_TIMES} FROM latest
+    UNION ALL FROM timetable ANTI JOIN latest USING (ride_id, station_order)
+),
+leg AS (
+    SELECT route_id, a.station_order AS from_order, b.station_order AS to_order,
+           epoch_us(b.planned_arrival_time) - epoch_us(a.planned_departure_time) AS time
+    FROM ride
+    JOIN stop a ON a.ride_id = ride.ride_id
+    JOIN stop b ON b.ride_id = ride.ride_id AND b.station_order = a.station_order::BIGINT + step
+    WHERE route_id IS NOT NULL AND time IS NOT NULL
+)
+SELECT route_id, from_order, to_order, count(*) AS n, sum(time)::BIGINT AS total_us,
+       (sum(time) // count(*))::BIGINT AS avg_us
+FROM leg
+GROUP BY ALL
+"""

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from railtally.functions.times import HOUR_US, epoch_micros
 from railtally.functions.travel import ON_TIME_SECONDS, arrival_delay
 from railtally.operators.constraints import rejected
-from railtally.operators.upsert import applied_stops, judge_changes, without_changes
+from railtally.operators.repair import KeptLegs, measured_legs
+from railtally.operators.upsert import applied_stops, judge_changes, merge_stops
 from railtally.session import side_by_side
 from railtally.sources.growing import AppendTable, KeyedTable
+from railtally.sources.lookup import covering
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import (
@@ -26,25 +28,15 @@ from railtally.sources.schemas import (
 from railtally.sources.scratch import materialize
 from railtally.streaming.inbox import BEFORE_ALL_DELIVERIES, Inbox
 from railtally.streaming.ledger import Ledger, by_id, ranges_of
+from railtally.streaming.legs import MeasuredTimetable
 
 _WINDOW = ["route_id", "window_start"]
 
 
-class _RailwayBefore(Railway):
-    """The railway that a delivery meets. Its timetable is only ever read for chosen rides."""
-
-    def __init__(self, db: Railway, timetable: KeyedTable, delivery: int):
-        super().__init__(db.spark, ride_info=db.ride_info, routes_info=db.routes_info)
-        self._versions, self._delivery = timetable, delivery
-
-    def stops_of(self, rides: DataFrame) -> DataFrame:
-        stops = self._versions.read(self._delivery, having=rides.select("ride_id"))
-        return stops.drop("change_id").join(rides, "ride_id")
-
-
 class LiveTimetable:
     """The timetable with each delivery validated, repaired and merged in turn.
 
+    A delivery reads only its own rides, and takes other rides' running times from kept totals.
     If rows of a settled delivery still turn up, the timetable is worked out again from there.
     """
 
@@ -54,10 +46,7 @@ class LiveTimetable:
         verdicts = extended("timetable_changes", reason=TEXT, repaired=FLAG)
         self._judged = AppendTable(db.spark, out.below("judged_changes"), verdicts)
         self._rejected = AppendTable(db.spark, out.below("rejected_changes"), verdicts)
-        self._timetable = KeyedTable(
-            db.spark, out.below("timetable"), extended("timetable", change_id=LONG), STOP_KEY
-        )
-        self._timetable.start_from(without_changes(db.timetable), BEFORE_ALL_DELIVERIES)
+        self._timetable = MeasuredTimetable(db, out, BEFORE_ALL_DELIVERIES, change_id=LONG)
 
     def settle(self, deliveries: list[int]) -> None:
         """Judge each delivery against the timetable as the deliveries before it left it."""
@@ -71,20 +60,26 @@ class LiveTimetable:
             self._apply_delivery(number)
 
     def _apply_delivery(self, number: int) -> None:
+        changes = self.inbox.read(self.inbox.sealed_parts(number))
+        rides, old = self._timetable.fetch(changes, before=number)
+        stops = old.drop("route_id", "direction")
+
         def judge() -> DataFrame:
-            changes = self.inbox.read(self.inbox.sealed_parts(number))
-            return judge_changes(changes, _RailwayBefore(self._db, self._timetable, number))
+            concerned = self._db.replace(ride_info=rides, timetable=stops.drop("change_id"))
+            kept = KeptLegs(partial(self._timetable.totals, number), measured_legs(old))
+            return judge_changes(changes, concerned, kept)
 
         judged = self._judged.add(number, judge)
+        new = merge_stops(stops, applied_stops(judged))
         steps = {
             "reject": partial(self._rejected.add, number, rejected(judged)),
-            "merge": partial(self._timetable.merge, number, applied_stops(judged)),
+            "merge": partial(self._timetable.replace, number, rides, old, new),
         }
         side_by_side(self._db.spark, steps)
 
     def read(self) -> DataFrame:
         """The current timetable; ``change_id`` names the last change applied to a stop."""
-        return self._timetable.read()
+        return self._timetable.stops()
 
 
 class LiveStopState:
@@ -129,9 +124,10 @@ class LiveRouteDelays:
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Store the new totals of the windows that the new reports fall in."""
         reports = rows.withColumn("delay", arrival_delay()).where(F.col("delay").isNotNull())
+        new_reports = self._reports.admit(reports, batch)
+        rides = covering(new_reports, "ride_id").pick(self._db.ride_info)
         added = materialize(
-            self._reports.admit(reports, batch)
-            .join(self._db.ride_info.where(F.col("route_id").isNotNull()), "ride_id")
+            new_reports.join(rides.where(F.col("route_id").isNotNull()), "ride_id")
             .select(
                 "route_id",
                 F.window("changed_at", self._length, self._slide)["start"].alias("window_start"),

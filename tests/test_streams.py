@@ -20,6 +20,7 @@ STREAMED = {
     "stream_daily_traffic": ["tickets"],
     "stream_train_ticket_counts": ["tickets"],
     "stream_latest_stop_state": ["timetable_changes"],
+    "stream_leg_totals": ["timetable_changes"],
     "stream_route_delay_windows": ["timetable_changes"],
     "stream_ticket_delay_alerts": ["tickets", "timetable_changes"],
 }
@@ -124,7 +125,8 @@ def test_a_small_batch_opens_only_its_own_shelves_of_a_long_history(spark, out):
         ledger.add(batch, spark.range(50 * batch, 50 * batch + 50))
     offered = spark.createDataFrame([(7,), (7,), (849,), (850,)], "id long")
     near = ledger.near(offered, before=17)
-    assert len(near.inputFiles()) == 2 and near.count() == 150
+    assert len(near.inputFiles()) == 2
+    assert_rows(near, [(7,), (849,)])
     assert_rows(ledger.admit(offered, 17), [(850,)])
     assert_rows(ledger.read(), zip(range(851)))
 
