@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtally.operators import conversion
 from railtally.operators.constraints import (
     PRIMARY_KEYS,
     RULES,
@@ -23,7 +24,7 @@ from railtally.operators.constraints import (
 from railtally.operators.joins import splittable_join
 from railtally.operators.wagon_types import judge_types
 from railtally.sources.railway import Railway
-from railtally.sources.schemas import REDELIVERED_TABLES
+from railtally.sources.schemas import REDELIVERED_TABLES, SCHEMAS
 from railtally.sources.scratch import materialize_measuring
 
 
@@ -38,7 +39,8 @@ def stored_keys(db: Railway, table: str, name: str) -> DataFrame:
     return keys.distinct() if table in REDELIVERED_TABLES else keys
 
 
-def _key_value(key: Sequence[str]) -> Column:
+def key_value(key: Sequence[str]) -> Column:
+    """How a finding names its row."""
     return F.concat_ws(":", *[F.col(name).cast("string") for name in key]).alias("key_value")
 
 
@@ -48,14 +50,14 @@ def _repeated_keys(table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame
         .groupBy(*key)
         .agg(F.count("*").alias("row_count"))
         .where(F.col("row_count") > 1)
-        .select(F.lit(table).alias("table_name"), _key_value(key), "row_count")
+        .select(F.lit(table).alias("table_name"), key_value(key), "row_count")
     )
 
 
 def _with_distinct_rows(findings: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return (
         rows.dropna(subset=list(key))
-        .select(_key_value(key), F.struct("*").alias("row"))
+        .select(key_value(key), F.struct("*").alias("row"))
         .join(findings, "key_value")
         .groupBy(*findings.columns)
         .agg(F.count_distinct("row").alias("distinct_rows"))
@@ -91,7 +93,7 @@ def _table_violations(db: Railway, table: str, rules: Sequence[Rule]) -> DataFra
     return (
         db[table]
         .where(F.coalesce(*findings).isNotNull())
-        .select(_key_value(PRIMARY_KEYS[table]), F.explode(F.array(*findings)).alias("finding"))
+        .select(key_value(PRIMARY_KEYS[table]), F.explode(F.array(*findings)).alias("finding"))
         .where(F.col("finding").isNotNull())
         .select(F.lit(table).alias("table_name"), "finding.subject", "key_value", "finding.kind")
     )
@@ -104,6 +106,22 @@ def violations(db: Railway, rules: Sequence[Rule] = RULES) -> DataFrame:
     return union_all(per_table).distinct()
 
 
+def converted_tables(db: Railway) -> tuple[Railway, list[DataFrame]]:
+    """The railway in its declared types and, like :func:`violations`, the rows that do not fit.
+
+    A row is listed with its first such column. In the returned railway those values are null.
+    """
+    tables, findings = {}, []
+    for name in tables_in_use(db):
+        if conversion.needs_conversion(delivered := db.as_delivered(name), SCHEMAS[name]):
+            converted = conversion.convert(delivered, SCHEMAS[name])
+            tables[name] = converted.select(*SCHEMAS[name].names)
+            columns = [F.lit(name), "column_name", key_value(PRIMARY_KEYS[name]), "status"]
+            found = conversion.unfit(converted).select(*columns).distinct()
+            findings.append(found.toDF("table_name", "subject", "key_value", "kind"))
+    return db.replace(**tables), findings
+
+
 def orphans(db: Railway, key: ForeignKey) -> DataFrame:
     """The rows whose foreign key names no parent. Null names nothing and passes."""
     children = db[key.table].where(F.col(key.column).isNotNull())
@@ -111,7 +129,7 @@ def orphans(db: Railway, key: ForeignKey) -> DataFrame:
     return splittable_join(children, parents, key.column, "left_anti").select(
         F.lit(key.table).alias("table_name"),
         F.lit(key.column).alias("column_name"),
-        _key_value(PRIMARY_KEYS[key.table]),
+        key_value(PRIMARY_KEYS[key.table]),
         F.col(key.column).alias("missing_id"),
     )
 
@@ -121,7 +139,7 @@ def wagons_of_unusable_types(wagons: DataFrame) -> DataFrame:
     return wagons.join(rejected(judge_types(wagons)), "wagon_type_id", "left_semi").select(
         F.lit("wagons").alias("table_name"),
         F.lit("wagon_type_id").alias("column_name"),
-        _key_value(["id"]),
+        key_value(["id"]),
         F.col("wagon_type_id").alias("missing_id"),
     )
 

@@ -40,8 +40,15 @@ def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("subject", "rule_name").drop("kind")
 
 
-def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values that do not fit their column's length, labels or JSON type."""
+def check_value_domains(spark: SparkSession, data_dir: str, types: bool = False) -> DataFrame:
+    """Values that do not fit their column's length, labels or JSON type.
+
+    ``types`` reads the tables in the types that they were delivered in, and adds the values that do
+    not fit the declared ones, such as a price of more than ten digits.
+    """
+    db, unfit = Railway(spark, data_dir), []
+    if types:
+        db, unfit = checks.converted_tables(db)
     rules = rules_of(Kind.LENGTH, Kind.LABEL, Kind.JSON)
-    found = checks.violations(Railway(spark, data_dir), rules)
+    found = checks.union_all([checks.violations(db, rules), *unfit])
     return found.withColumnsRenamed({"subject": "column_name", "kind": "rule_name"})

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import or_zero
-from railtally.operators import loading, wagon_types
+from railtally.operators import conversion, loading, wagon_types
 from railtally.operators.checks import union_all
 from railtally.operators.constraints import accepted, rejected, tables_in_use
 from railtally.session import side_by_side
 from railtally.sources.growing import AppendTable
-from railtally.sources.outputs import OutputFolder
-from railtally.sources.railway import Railway, empty_table, table_path
+from railtally.sources.outputs import OutputFolder, state_of_rows
+from railtally.sources.railway import Railway, empty_table, read_as_delivered, table_path
 from railtally.sources.schemas import QUEUES, SCHEMAS
 from railtally.sources.scratch import materialize, temporary_steps
 
@@ -58,10 +58,15 @@ def _load_table(
     table: str, rows: DataFrame, parents: Railway, out: OutputFolder, name: str
 ) -> dict[str, DataFrame]:
     """Judge the rows once; publish the bad ones, and then the rest as ``name``."""
+    typed, unconverted = rows, []
+    if conversion.needs_conversion(rows, SCHEMAS[table]):
+        converted = conversion.convert(rows, SCHEMAS[table])
+        typed = conversion.fitting(converted)
+        unconverted = [out.table(f"unconverted/{table}", conversion.unfit(converted).distinct())]
 
     @cache
     def judged() -> DataFrame:
-        return materialize(loading.judge_table(table, rows, parents))
+        return materialize(loading.judge_table(table, typed, parents))
 
     publish = out.railway_table if name == table else out.table
     with temporary_steps(out.spark):
@@ -69,12 +74,14 @@ def _load_table(
             f"rejected/{table}", lambda: rejected(judged()).withColumn("table_name", F.lit(table))
         )
         loaded = publish(name, lambda: accepted(judged()))
-    return {"read": rows, "rejected": set_aside, "loaded": loaded}
+    refused = union_all(part.select() for part in [set_aside, *unconverted])
+    return {"read": rows, "rejected": refused, "loaded": loaded}
 
 
 def publish_load(raw: Railway, out: OutputFolder, interim: Collection[str] = ()) -> Load:
     """Write each table's good rows under its name and its bad rows under ``rejected``.
 
+    Rows with a value that does not fit its declared type go under ``unconverted``, as delivered.
     The audit log is carried over or created, and the queues of incoming rows start out empty.
     Tables named in ``interim`` go under ``loaded``, leaving their own names for a later step.
     """
@@ -84,7 +91,7 @@ def publish_load(raw: Railway, out: OutputFolder, interim: Collection[str] = ())
     outcomes = {}
     for wave in LOAD_WAVES:
         loads = {
-            table: partial(_load_table, table, raw[table], db, out, names[table])
+            table: partial(_load_table, table, raw.as_delivered(table), db, out, names[table])
             for table in wave
             if table in names
         }
@@ -103,22 +110,70 @@ def load_database(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def _append_unseen(out: OutputFolder, name: str, rows: DataFrame) -> None:
-    table = AppendTable(out.spark, table_path(out.path, name), rows.schema)
+    table = AppendTable(out.spark, table_path(out.path, name), rows.schema, rows.columns[0])
     table.append(table.unseen(rows, rows.columns[0]))
 
 
+def _append_unconverted(out: OutputFolder, converted: DataFrame) -> DataFrame:
+    """Set unfit rows aside as text, which holds any delivery's types, and count their copies."""
+    unfit = conversion.unfit(converted)
+    texts = unfit.select(*[F.col(name).cast("string") for name in unfit.columns])
+    counted = materialize(texts.groupBy(*texts.columns).agg(F.count("*").alias("copies")))
+    digest = F.xxhash64(F.to_json(F.struct(*texts.columns))).alias("digest")
+    _append_unseen(out, "unconverted", counted.select(digest, *texts.columns))
+    return counted
+
+
 def load_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append a delivery's good tickets to ``tickets`` and the rest to ``quarantine``.
 
-    One output folder takes any number of deliveries, and no ticket enters either table twice.
+    One output folder takes any number of deliveries, and no ticket enters either table twice. A
+    delivery may have wider types or text; its rows that do not fit go to ``unconverted``.
     """
     db = Railway(spark, data_dir)
     out = OutputFolder(spark, output_dir, "load_tickets")
-    judged = materialize(loading.judge_tickets(db.tickets, db))
+    tickets, verdicts = db.as_delivered("tickets"), []
+    if conversion.needs_conversion(tickets, SCHEMAS["tickets"]):
+        converted = conversion.convert(tickets, SCHEMAS["tickets"], required=["id"])
+        tickets, verdicts = conversion.fitting(converted), [_append_unconverted(out, converted)]
+    judged = materialize(loading.judge_tickets(tickets, db))
     loads = F.col("status") == loading.LOADED
     _append_unseen(out, "tickets", judged.where(loads).drop("copies", "status"))
     _append_unseen(out, "quarantine", judged.where(~loads).drop("copies"))
-    return judged.select(F.col("id").alias("ticket_id"), "copies", "status")
+    ticket_id = F.col("id").try_cast("long").alias("ticket_id")
+    return union_all(part.select(ticket_id, "copies", "status") for part in [judged, *verdicts])
+
+
+def convert_ticket_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    delivery: DataFrame | str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Bring tickets delivered in wider types or as text into the declared ones.
+
+    ``delivery``, a DataFrame or a Parquet path, is by default the folder's own tickets. Those whose
+    values all fit are written as ``tickets``. The others, and any without an id or a price, go to
+    ``quarantine`` as they were delivered. Returns each ticket's price before and after, and status.
+    """
+    run = {"data_dir": data_dir}
+    if isinstance(delivery, str):
+        delivery = read_as_delivered(spark, delivery, "tickets")
+    if delivery is None:
+        delivery = Railway(spark, data_dir).as_delivered("tickets")
+    elif output_dir is not None:
+        run["delivery"] = state_of_rows(delivery)
+    out = OutputFolder(spark, output_dir, "convert_ticket_delivery", **run)
+    judged = materialize(
+        conversion.convert(delivery.distinct(), SCHEMAS["tickets"], required=["id", "price"])
+    )
+    out.tables(tickets=conversion.fitting(judged), quarantine=conversion.unfit(judged))
+    return judged.select(
+        F.col("id").alias("ticket_id"),
+        F.col("delivered.price").alias("delivered_price"),
+        F.when(F.col("status") == conversion.CONVERTED, F.col("price")).alias("price"),
+        "status",
+    )
 
 
 def load_passengers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

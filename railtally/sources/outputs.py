@@ -57,6 +57,12 @@ def _state_of_tables(spark: SparkSession, data_dir: str) -> str:
     return "{} files, {}".format(*listing.agg(F.count("*"), digest).first())
 
 
+def state_of_rows(rows: DataFrame) -> str:
+    """A digest of a DataFrame's content, by which an output folder can record it as an argument."""
+    digest = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+    return "{} rows, {}".format(*rows.agg(F.count("*"), digest).first())
+
+
 class OutputFolder:
     """The folder that a job writes to; a new one in the shared folder if ``path`` is ``None``.
 
