@@ -175,6 +175,31 @@ def _double_stride(state: DataFrame, stride: int) -> DataFrame:
     )
 
 
+def mark_ancestors(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``node`` of ``links``, ``marked`` if it is among the ``starts`` or above one of them.
+
+    Chains follow ``parent`` and may run in a cycle. Marks are passed to a node's known ancestor,
+    whose distance then doubles. Once an iteration marks nothing, no node lies any further up.
+    """
+    marks = starts.select("node", F.lit(True).alias("reached")).distinct()
+    state = following = links.select(
+        "node", F.col("parent").alias("ancestor"), F.lit(False).alias("marked")
+    )
+    marked = 0
+    while True:
+        following = following.join(marks, "node", "left").select(
+            "node", "ancestor", F.coalesce("reached", "marked").alias("marked")
+        )
+        before, (state, marked) = marked, _supersede(state, following, F.count_if("marked"))
+        if marked == before:
+            return state.drop("ancestor")
+        marks = state.where("marked").drop("node").toDF("node", "reached").distinct()
+        beyond = state.select(F.col("node").alias("via"), "ancestor")
+        climbers = state.withColumnRenamed("ancestor", "via").dropna(subset="via")
+        climbed = climbers.join(beyond, "via", "left").drop("via")
+        following = state.where(F.isnull("ancestor")).unionByName(climbed)
+
+
 def page_rank(flows: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, from ``source``, ``target`` and ``weight``.
 
