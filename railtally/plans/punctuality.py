@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtally.functions.times import DateLike, parse_date
 from railtally.operators import punctuality, stations
+from railtally.routines import create_routines
 from railtally.sources.railway import Railway
 
 
@@ -36,3 +38,16 @@ def transfer_connections(
 def station_peak_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trains that stand at each station at once, to size its platforms."""
     return stations.station_peak_trains(Railway(spark, data_dir))
+
+
+def delayed_trains(spark: SparkSession, data_dir: str, date: DateLike | None = None) -> DataFrame:
+    """The rides off schedule on a date, or on every date, to review before delays are absorbed.
+
+    Leaves ``delayed_trains(date)``, ``delayed_trains_between(first, last)`` and
+    ``absorbed_timetable(date)`` defined, for use in the session's SQL.
+    """
+    names = ("delayed_trains", "delayed_trains_between", "absorbed_timetable")
+    create_routines(Railway(spark, data_dir), *names)
+    if date is None:
+        return spark.sql("SELECT * FROM delayed_trains_between(NULL, NULL)")
+    return spark.sql("SELECT * FROM delayed_trains(:day)", {"day": parse_date(date)})

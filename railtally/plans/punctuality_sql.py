@@ -1,6 +1,6 @@
 """The results of the punctuality jobs in DuckDB SQL."""
 
-from railtally.plans.shared_sql import DIRECTED_TICKETS, STOPS
+from railtally.plans.shared_sql import DELAY_US, DIRECTED_TICKETS, STOPS
 
 ROUTE_PUNCTUALITY = f"""
 WITH {STOPS}
@@ -74,3 +74,15 @@ SELECT station_id, count(*) AS calls, max(trains) AS peak_trains,
        first(planned_arrival_time ORDER BY trains DESC, planned_arrival_time) AS first_peak_time
 FROM crowd GROUP BY station_id
 """
+
+DELAYED_TRAINS = f"""
+SELECT planned_arrival_time::DATE AS date, ride_id, train_id, train_number,
+       count(*) FILTER (delay_us > 0) AS late_stops, count(*) FILTER (delay_us < 0) AS early_stops,
+       max(delay_us) AS max_delay_us,
+       first(station_order ORDER BY delay_us DESC, station_order) AS worst_order
+FROM (SELECT *, {DELAY_US} AS delay_us FROM timetable)
+LEFT JOIN ride_info USING (ride_id)
+LEFT JOIN trains ON trains.id = train_id
+WHERE actual_arrival_time <> planned_arrival_time
+GROUP BY ALL
+"""
