@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import or_zero
+from railtally.operators.free_numbers import free_ranges, lowest_numbers
 from railtally.operators.ordering import number_rows
 from railtally.sources.railway import Railway
-from railtally.sources.scratch import materialize_measuring
 
 KEPT = "kept"
 ASSIGNED = "assigned"
@@ -85,20 +85,18 @@ def expand_routes(drafts: DataFrame, key: str = "draft_id") -> DataFrame:
     return stops.select(key, order, "station_id", leg.alias("distance"))
 
 
-def _lowest_free_ids(taken: DataFrame, wanted: int) -> DataFrame:
-    """At least ``wanted`` of the lowest positive ids not taken, each with its ``turn`` from 1."""
-    positive = taken.where(F.col("route_id") > 0).distinct()
-    taken, size = materialize_measuring(positive, F.count("*"))
-    candidates = taken.sparkSession.range(1, size + wanted + 1).toDF("route_id")
-    return number_rows(candidates.join(taken, "route_id", "left_anti"), ["route_id"], "turn").rows
+def used_route_ids(db: Railway, drafts: DataFrame) -> DataFrame:
+    """The numbers that routes have, rides run on or drafts ask for, with any nulls and repeats."""
+    routes, rides, asked = (t.select("route_id") for t in (db.routes_info, db.ride_info, drafts))
+    return routes.union(rides).union(asked)
 
 
-def assign_route_ids(drafts: DataFrame, db: Railway) -> DataFrame:
+def assign_route_ids(drafts: DataFrame, db: Railway, free: DataFrame | None = None) -> DataFrame:
     """Settle the ``route_id`` of a batch of drafts, and add their ``status``.
 
     A draft keeps the number it asks for unless a registered route or a lower ``draft_id`` has it.
     The others get, in ``draft_id`` order, the smallest positive numbers that no route, ride or
-    draft of the batch uses.
+    draft of the batch uses. ``free`` has those numbers as ranges, if they are known already.
     """
     asked = drafts.where(F.col("route_id").isNotNull())
     winners = (
@@ -111,12 +109,9 @@ def assign_route_ids(drafts: DataFrame, db: Railway) -> DataFrame:
 
     unnumbered = drafts.where(F.col("route_id").isNull()).drop("route_id")
     queue = number_rows(unnumbered, ["draft_id"], "turn")
-    taken = (
-        db.routes_info.select("route_id")
-        .union(db.ride_info.select("route_id"))
-        .union(asked.select("route_id"))
-    )
-    assigned = queue.rows.join(_lowest_free_ids(taken, queue.size), "turn").drop("turn")
+    free = free_ranges(used_route_ids(db, drafts)) if free is None else free
+    numbers = lowest_numbers(free, queue.size).withColumnRenamed("number", "route_id")
+    assigned = queue.rows.join(numbers, "turn").drop("turn")
     settled = judged.unionByName(assigned.withColumn("status", F.lit(ASSIGNED)))
     return settled.select(*drafts.columns, "status")
 

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.operators import routes
+from railtally.operators.free_numbers import NumberPool, take_lowest
+from railtally.operators.ordering import number_rows
+from railtally.sources import files
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 
+_POOL = "free_ranges"
+
 
 def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance from each route's origin to each of its stops."""
@@ -37,3 +42,32 @@ def register_routes(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = OutputFolder(spark, output_dir, "register_routes", data_dir=data_dir)
     settled, _ = publish_registration(Railway(spark, data_dir), out)
     return settled.select("draft_id", "route_id", "count_stations", "status")
+
+
+def free_route_ranges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The runs of unused route numbers, and how far the drafts without a number use them up.
+
+    Writes those drafts' numbers as ``draft_numbers``. ``free_ranges`` gets the ranges from before
+    that as batch 0, and those that stay free as batch 1.
+    """
+    db = Railway(spark, data_dir)
+    out = OutputFolder(spark, output_dir, "free_route_ranges", data_dir=data_dir)
+    pool = NumberPool(spark, out.below(_POOL))
+    pool.start_from(routes.used_route_ids(db, db.route_drafts))
+    waiting = db.route_drafts.where(F.isnull("route_id")).select("draft_id")
+    queue = number_rows(waiting, ["draft_id"], "turn")
+    numbers = pool.take(1, queue.size).withColumnRenamed("number", "route_id")
+    out.table("draft_numbers", queue.rows.join(numbers, "turn").drop("turn"))
+    return take_lowest(pool.ranges(before=1), queue.size)
+
+
+def take_route_numbers(spark: SparkSession, data_dir: str, request: int, count: int) -> DataFrame:
+    """Hand out further route numbers, smallest first, from the stored ranges alone.
+
+    ``data_dir`` is the output folder of ``free_route_ranges``, and gains the ranges that are left.
+    Requests are numbered upwards from 2. Repeating one gives the same numbers again.
+    """
+    pool = NumberPool(spark, files.join(data_dir, _POOL))
+    return pool.take(request, count).withColumnRenamed("number", "route_id")

@@ -41,3 +41,24 @@ SELECT draft_id, route_id, count_stations,
           OR draft_id > min(draft_id) OVER (PARTITION BY route_id), 'rejected', 'kept')
 FROM route_drafts WHERE route_id IS NOT NULL
 """
+
+FREE_ROUTE_RANGES = """
+WITH used AS (
+    SELECT route_id::HUGEINT AS id FROM routes_info UNION SELECT route_id FROM ride_info
+    UNION SELECT route_id FROM route_drafts UNION SELECT 0
+),
+gap AS (
+    SELECT id + 1 AS first_id, lead(id) OVER (ORDER BY id) - 1 AS last_id,
+           id + 1 - row_number() OVER (ORDER BY id) AS free_before
+    FROM used WHERE id >= 0
+),
+run AS (
+    SELECT *, coalesce(last_id, 9223372036854775807) - first_id + 1 AS size,
+           (SELECT count(*) FROM route_drafts WHERE route_id IS NULL) - free_before AS wanted
+    FROM gap
+)
+SELECT first_id::BIGINT AS first_id, last_id::BIGINT AS last_id, free_before::BIGINT AS free_before,
+       least(size, greatest(wanted, 0))::BIGINT AS taken,
+       if(wanted < size, first_id + greatest(wanted, 0), NULL)::BIGINT AS next_id
+FROM run WHERE size > 0
+"""

@@ -6,6 +6,8 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.operators.checks import union_all
+from railtally.operators.free_numbers import RANGES, free_ranges
 from railtally.operators.routes import accepted_routes, assign_route_ids
 from railtally.sources.growing import AppendTable
 from railtally.sources.outputs import OutputFolder
@@ -24,6 +26,9 @@ class LiveRouteRegister:
     A delivery's numbers are published before they enter the register, and a replay reuses them, so
     no number is handed out twice. Nor can one be taken back. A draft that comes after its own or a
     later delivery was settled is therefore ``late``: it goes to ``late_drafts``, unregistered.
+
+    The numbers open to each delivery are stored as ``free_ranges``. They follow from those of the
+    delivery before, so the numbers in use are read only once in a run, to learn of new rides.
     """
 
     def __init__(self, db: Railway, out: OutputFolder):
@@ -32,8 +37,11 @@ class LiveRouteRegister:
         with_status = extended("route_drafts", status=TEXT)
         self._settled = AppendTable(db.spark, out.below("settled_drafts"), with_status)
         self._late = AppendTable(db.spark, out.below("late_drafts"), with_status)
-        self._register = AppendTable(db.spark, out.below("routes_info"), SCHEMAS["routes_info"])
+        routes = SCHEMAS["routes_info"]
+        self._register = AppendTable(db.spark, out.below("routes_info"), routes, "route_id")
         self._register.add(BEFORE_ALL_DELIVERIES, db.routes_info)
+        self._free = AppendTable(db.spark, out.below("free_ranges"), RANGES)
+        self._knows_rides = False
 
     def settle(self, deliveries: list[int]) -> None:
         """Settle each delivery against the register as the deliveries before it left it."""
@@ -50,13 +58,25 @@ class LiveRouteRegister:
             _log.warning("some drafts came too late to be registered; see %s", self._late.path)
 
     def _apply_delivery(self, number: int) -> None:
+        drafts = self.inbox.read(self.inbox.sealed_parts(number))
+
         def numbered() -> DataFrame:
-            drafts = self.inbox.read(self.inbox.sealed_parts(number))
-            register = self._register.read(before=number)
-            return assign_route_ids(drafts, self._db.replace(routes_info=register))
+            free = self._free.add(number, lambda: self._open_to(drafts, number))
+            clashing = self._register.matching(drafts, "route_id", before=number)
+            return assign_route_ids(drafts, self._db.replace(routes_info=clashing), free)
 
         self._register.add(number, accepted_routes(self._settled.add(number, numbered)))
 
+    def _open_to(self, drafts: DataFrame, number: int) -> DataFrame:
+        """The last delivery's ranges, less the numbers that it settled and that these ask for."""
+        last = self._free.batches(before=number)[-1:]
+        sources = [drafts, self._register.read_batches(last or [BEFORE_ALL_DELIVERIES])]
+        if not self._knows_rides:
+            sources.append(self._db.ride_info)
+            self._knows_rides = True
+        used = union_all(rows.select("route_id") for rows in sources)
+        return free_ranges(used, self._free.read_batches(last) if last else None)
+
     def read(self) -> DataFrame:
         """Every draft settled so far with its route number and status."""
         drafts = self._settled.read().unionByName(self._late.read())
