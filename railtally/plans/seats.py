@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.operators import seats
+from railtally.operators import seating, seats
+from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 
 
@@ -45,3 +46,15 @@ def ticket_seat_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_booked_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of tickets that hold the same seat on the same stretch of a ride."""
     return seats.double_booked_seats(Railway(spark, data_dir).tickets)
+
+
+def assign_seats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every ticket without a seat one that is free over its whole span, if there is one.
+
+    Writes the returned ``seat_assignments``, and then all ``tickets`` with the new seats filled in.
+    """
+    db = Railway(spark, data_dir)
+    out = OutputFolder(spark, output_dir, "assign_seats", data_dir=data_dir)
+    assignments = out.table("seat_assignments", lambda: seating.assign_seats(db))
+    out.table("tickets", seating.with_assigned_seats(db.tickets, assignments))
+    return assignments

@@ -181,3 +181,25 @@ def stream_timetable_ingest(folder: str) -> list[tuple]:
             if _leaves_after_arriving(*row[:2]) and _leaves_after_arriving(*row[2:4])
         }
     return [(*stop, *row) for stop, row in stored.items()]
+
+
+def assign_seats(folder: str) -> list[tuple]:
+    sizes = {wagon.id: wagon.max_seat_number or 0 for wagon in read(folder, "wagons")}
+    consists = {train.id: train.wagons_ids or [] for train in read(folder, "trains")}
+    wagons = {ride.ride_id: consists.get(ride.train_id, []) for ride in read(folder, "ride_info")}
+    tickets = sorted(t[:6] for t in set(read(folder, "tickets")) if None not in t[4:6])
+    tickets = [ticket for ticket in tickets if ticket[4] < ticket[5]]
+    held, outcomes = defaultdict(list), []
+    for _, wagon, seat, ride, start, end in tickets:
+        held[ride, wagon, seat].append((start, end))
+    for ticket, wish, _, ride, start, end in (ticket for ticket in tickets if ticket[2] is None):
+        free = (
+            (wagon, seat)
+            for wagon, wagon_id in enumerate(wagons.get(ride, []), start=1)
+            for seat in range(1, sizes.get(wagon_id, 0) + 1 if wish in (None, wagon) else 0)
+            if all(stop <= start or end <= since for since, stop in held[ride, wagon, seat])
+        )
+        if place := next(free, None):
+            held[ride, *place].append((start, end))
+        outcomes.append((ticket, ride, *(place or (wish, None)), "seated" if place else "no_seat"))
+    return outcomes

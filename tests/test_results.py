@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from railtally.cli import find_jobs
-from railtally.plans import listings_sql, ridership_sql
+from railtally.plans import catalog_sql, deletions_sql, listings_sql, monthly_sql, ridership_sql
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -24,6 +24,9 @@ def _statement(name: str) -> str | None:
 STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))} | {
     "approx_frequent_station_pairs": ridership_sql.FREQUENT_STATION_PAIRS,
     "store_by_date_and_ride": listings_sql.RIDE_DIRECTORY,
+    "publish_ride_accounts": catalog_sql.RIDE_ACCOUNTS,
+    "maintain_monthly_timetable": monthly_sql.MONTHLY_UPDATE_ACCOUNTS,
+    "delete_unreferenced_rows": deletions_sql.DELETED_AND_BLOCKED_ROWS,
 }
 
 
