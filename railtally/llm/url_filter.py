@@ -1,24 +1,28 @@
 """Judging URLs by explicit rules and by a tree of path templates learned for each host.
 
-The tree is grown one level at a time over distinct paths with their counts, so a host with a third
-of all URLs is only ever aggregated and joined. Under each node:
+The tree is grown over distinct paths with their counts, to any depth. Under each node:
 
 1. numbers and identifiers inside a segment are already wildcards, as in ``item-{n}.html``;
 2. segments too rare to be part of the site's structure are pooled as ``*``;
-3. branches whose share of bad labels cannot be told from that of the best-labelled branch are
-   merged with it, as in ``~news`` for "news and the like", which pools their subtrees too.
+3. branches whose shares of bad labels cannot be told apart are merged under the name of the one
+   with the most labels, as in ``~news`` for "news and the like", which pools their subtrees too.
 
+A node with many paths, such as a host with a third of all URLs, is grown a level at a time by
+aggregations and joins. As soon as a node is small, one task finishes its subtree by the same rules.
 A template is rejected if its smoothed share of bad labels is high enough.
 """
 
+import itertools
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.expressions import let, or_empty, prose_share
+from railtally.llm.path_templates import Branches, finish_subtree, merge_similar
 from railtally.operators.joins import splittable_join
 from railtally.sources.scratch import materialize, materialize_measuring
 
@@ -47,11 +51,11 @@ class TreeSettings(NamedTuple):
     min_support: int = 5
     # Branches differ if their shares of bad labels are more standard errors apart than this.
     max_deviation: float = 2.58
-    # Whatever follows this many segments counts as one last segment.
-    levels: int = 6
     # Imagined labels added to each template, half of them bad.
     smoothing: float = 4.0
     min_purity: float = 0.8
+    # One task finishes a subtree of at most this many distinct paths. No result depends on it.
+    paths_per_task: int = 20_000
 
 
 def judge_urls(
@@ -70,7 +74,8 @@ def judge_urls(
     so they should number hundreds at most.
 
     A URL that is null or has no ``://`` has an empty host and path, and teaches nothing. Repeated
-    rows are judged, and counted, as often as they occur. Other columns are ignored.
+    rows are judged, and counted, as often as they occur. A very long path is followed to its end.
+    Other columns are ignored, and an empty table gives no rows.
     """
     host, path = (F.regexp_extract(or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
     lower_host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
@@ -126,45 +131,73 @@ def _shape(path: Column) -> Column:
 def _judge_shapes(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``template`` of each distinct ``host`` and ``shape``, and that template's ``purity``."""
     counts = [F.count("*"), F.count("bad"), F.count_if("bad")]
-    shapes, depth = materialize_measuring(
+    growing = (
         urls.groupBy("host", "shape")
         .agg(*(count.alias(name) for name, count in zip(_COUNTS, counts)))
-        .withColumns({"segments": F.split("shape", "/", settings.levels), "template": F.lit("")}),
-        F.max(F.size("segments")),
+        .withColumn("template", F.lit(""))
     )
-    for level in range(depth or 0):
-        shapes = materialize(_grow(shapes, level, settings))
+    large, finished = F.col("count") > settings.paths_per_task, []
+    for level in itertools.count():
+        sized = splittable_join(growing, growing.groupBy(*_NODE).count(), _NODE, "left")
+        shapes, unfinished = materialize_measuring(sized, F.count_if(large))
+        finished.append(_finish(shapes.where(~large), level, settings))
+        if not unfinished:
+            break
+        reached = shapes.where(large).withColumn("segment", F.get(F.split("shape", "/"), level))
+        finished.append(reached.where(F.isnull("segment")).select(*_NODE, "shape", *_COUNTS))
+        growing = _grow(reached.dropna(subset="segment"), settings)
+    shapes = materialize(reduce(DataFrame.unionByName, finished))
     purity = (F.sum("bad") + settings.smoothing / 2) / (F.sum("labelled") + settings.smoothing)
     templates = shapes.groupBy(*_NODE).agg(purity.alias("purity"))
-    return materialize(splittable_join(shapes.select("shape", *_NODE), templates, _NODE))
+    return materialize(splittable_join(shapes.select("shape", *_NODE), templates, _NODE, "left"))
 
 
-def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend the template of every path that reaches this level by the name of its branch."""
+def _finish(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+    """Complete the templates under nodes of this level that are small enough for one task."""
+
+    @F.udf("array<string>", useArrow=True)
+    def endings(paths: list) -> list[str]:
+        rests = [(shape.split("/")[level:], *counts) for shape, *counts in paths]
+        return finish_subtree(rests, settings.min_support, settings.max_deviation)
+
+    subtrees = shapes.groupBy(*_NODE).agg(F.collect_list(F.struct("shape", *_COUNTS)).alias("path"))
+    return (
+        subtrees.withColumn("ending", endings.asNondeterministic()("path"))
+        .select(*_NODE, F.inline(F.arrays_zip("path", "ending")))
+        .select("host", F.concat("template", "ending").alias("template"), "path.*")
+    )
+
+
+def _grow(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend the template of every path by the name of the branch that its ``segment`` is in."""
+
+    @F.udf("array<string>", useArrow=True)
+    def merged(pools: list) -> list[str]:
+        return merge_similar([Branches(*pool[1:]) for pool in pools], settings.max_deviation)
+
     sums = [F.sum(name).alias(name) for name in _COUNTS]
-    going_on = shapes.withColumn("segment", F.get("segments", level)).dropna(subset="segment")
     literal = F.when(F.col("urls") >= settings.min_support, F.col("segment")).otherwise("*")
-    segments = materialize(
-        going_on.groupBy(*_NODE, "segment").agg(*sums).withColumn("branch", literal)
-    )
-    branches = segments.groupBy(*_NODE, "branch").agg(*sums)
-    mains = branches.groupBy(*_NODE).agg(F.max(F.struct("labelled", "branch", "bad")).alias("main"))
-    merged = F.when(_resembles_main(settings), F.concat(F.lit("~"), "main.branch"))
-    names = splittable_join(branches, mains, _NODE).select(
-        *_NODE, "branch", F.coalesce(merged, "branch").alias("name")
+    counted = shapes.groupBy(*_NODE, "segment").agg(*sums)
+    segments = materialize(counted.withColumn("branch", literal))
+    testable = F.col("labelled") >= max(settings.min_support, 1)
+    share = F.when(testable, F.col("bad") / F.col("labelled"))
+    branches = segments.groupBy(*_NODE, "branch").agg(*sums).withColumn("share", share)
+    # Equal shares always merge. A node with n labels has only about n^(2/3) different ones.
+    pool = F.struct("share", "labelled", "bad", "main")
+    names = (
+        branches.dropna(subset="share")
+        .groupBy(*_NODE, "share")
+        .agg(*sums, F.max(F.struct("labelled", "branch")).alias("main"))
+        .groupBy(*_NODE)
+        .agg(F.sort_array(F.collect_list(pool)).alias("pool"))
+        .withColumn("name", merged.asNondeterministic()("pool"))
+        .select(*_NODE, F.inline(F.arrays_zip("pool", "name")))
+        .select(*_NODE, "pool.share", "name")
     )
-    by_segment = splittable_join(segments.drop(*_COUNTS), names, [*_NODE, "branch"])
-    grown = splittable_join(going_on, by_segment, [*_NODE, "segment"]).withColumn(
-        "template", F.concat("template", F.lit("/"), "name")
+    named = splittable_join(branches, names, [*_NODE, "share"], "left").select(
+        *_NODE, "branch", F.coalesce("name", "branch").alias("name")
     )
-    return shapes.where(F.size("segments") <= level).unionByName(grown.select(*shapes.columns))
-
-
-def _resembles_main(settings: TreeSettings) -> Column:
-    """The two-proportion test of a branch against its best-labelled sibling."""
-    labelled, main_labelled = F.col("labelled"), F.col("main.labelled")
-    pooled = (F.col("bad") + F.col("main.bad")) / (labelled + main_labelled)
-    gap = F.col("bad") / labelled - F.col("main.bad") / main_labelled
-    error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / main_labelled))
-    testable = labelled >= max(settings.min_support, 1)
-    return F.when(testable, F.abs(gap) <= settings.max_deviation * error)
+    by_segment = splittable_join(segments.drop(*_COUNTS), named, [*_NODE, "branch"], "left")
+    grown = splittable_join(shapes, by_segment, [*_NODE, "segment"], "left")
+    template = F.concat("template", F.lit("/"), "name").alias("template")
+    return materialize(grown.select("host", template, "shape", *_COUNTS))

@@ -1,9 +1,14 @@
 """URL rules and the template tree. The URLs and pages are made up."""
 
+import math
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from railtally.llm import jobs, jobs_sql
-from railtally.llm.url_filter import ALLOW, BLOCK, Rule, is_junk_page, judge_urls
+from railtally.llm.url_filter import ALLOW, BLOCK, Rule, TreeSettings, is_junk_page, judge_urls
 from tests.compare import assert_rows
 from tests.llm import corpora
 
@@ -38,13 +43,20 @@ def test_templates_generalise_merge_and_reject(spark, cluster_like):
     # Each case has a URL, its label, and the template and verdict that it should get.
     cases = [(f"a.test/news/{n}", n == 0, "/~news/~{n}", ALLOW) for n in range(30)]
     cases += [(f"a.test/blog/{n}/", False, "/~news/~{n}", ALLOW) for n in range(8)]
-    cases += [(f"a.test/tag/{letter}", True, "/tag/~*", BLOCK) for letter in "abcdefghij"]
-    cases += [("a.test/tag/unseen", None, "/tag/~*", BLOCK)] * 2
-    cases += [("a.test/tag/vetted", True, "/tag/~*", ALLOW), ("b.test/tag/a", True, "/*/*", ALLOW)]
+    cases += [(f"a.test/tag/{letter}", True, "/~tag/~*", BLOCK) for letter in "abcdefghij"]
+    cases += [("a.test/tag/unseen", None, "/~tag/~*", BLOCK)] * 2
+    cases += [("a.test/tag/vetted", True, "/~tag/~*", ALLOW)]
+    cases += [("b.test/tag/a", True, "/*/*", ALLOW)]
     cases += [(f"c.test/{'f' * 20}{n}", True, "/~{id}", BLOCK) for n in range(6)]
     # Five bad labels are too few to reject a template, but two such branches together are enough.
     cases += [(f"d.test/{b}/p{n}", True, "/~y/~p{n}", BLOCK) for b in "xy" for n in range(5)]
     cases += [(f"e.test/x/p{n}", True, "/~x/~p{n}", ALLOW) for n in range(5)]
+    # They also merge beside a larger clean branch, and are found at any depth.
+    cases += [(f"f.test/{b}/{n}", True, "/~z/~{n}", BLOCK) for b in "wxyz" for n in range(5)]
+    cases += [(f"f.test/news/{n}", False, "/~news/~{n}", ALLOW) for n in range(30)]
+    for name, verdict in [("spam", BLOCK), ("news", ALLOW)]:
+        deep, template = f"g.test{'/a' * 50}/{name}", f"{'/~a' * 50}/~{name}/~*"
+        cases += [(f"{deep}/{c}", verdict == BLOCK, template, verdict) for c in "ghijklmnop"]
     rows = [(hash(url), f"http://{url}", label) for url, label, *_ in cases]
     pages = corpora.frame(spark, "page_id long, url string, host boolean, template int", rows)
     judged = judge_urls(pages, [Rule(ALLOW, "a.test", "/tag/v")], bad=F.col("host"))
@@ -54,6 +66,50 @@ def test_templates_generalise_merge_and_reject(spark, cluster_like):
     )
 
 
+def plain_templates(urls: list[tuple[int, list[str], bool | None]], node: str = "") -> dict:
+    def labels(group: list[str]) -> list[bool]:
+        return [bad for name, *_, bad in named if name in group and bad is not None]
+
+    def deviation(index: int) -> float:
+        a, b = labels(groups[index]), labels(groups[index + 1])
+        share, gap = sum(a + b) / len(a + b), abs(sum(a) / len(a) - sum(b) / len(b))
+        return gap and gap / math.sqrt(share * (1 - share) * (1 / len(a) + 1 / len(b)))
+
+    uses = Counter(path[0] for _, path, _ in urls if path)
+    named = [(p[0] if uses[p[0]] >= 5 else "*", key, p[1:], bad) for key, p, bad in urls if p]
+    groups = [[name] for name in {url[0] for url in named}]
+    children = {group[0]: group for group in groups if len(labels(group)) < 5}
+    groups = [group for group in groups if group[0] not in children]
+    groups.sort(key=lambda group: sum(labels(group)) / len(labels(group)))
+    while groups[1:] and deviation(at := min(range(len(groups) - 1), key=deviation)) <= 2.58:
+        groups[at : at + 2] = [groups[at] + groups[at + 1]]
+    children |= {"~" + max(g, key=lambda name: (len(labels([name])), name)): g for g in groups}
+    found = {key: node for key, path, _ in urls if not path}
+    for name, group in children.items():
+        found |= plain_templates([url[1:] for url in named if url[0] in group], f"{node}/{name}")
+    return found
+
+
+@pytest.mark.parametrize("paths_per_task", [300, 20_000])
+def test_the_tree_matches_a_plain_one_however_it_is_divided(spark, paths_per_task):
+    draw, urls = random.Random(3), []
+    for key in range(3000):
+        path = [chr(ord("g") + int(draw.expovariate(0.3)) % 20) for _ in range(draw.randint(1, 4))]
+        bad = draw.random() < [0.05, 0.5, 0.95][sum(map(ord, path[:2])) // 2 % 3]
+        urls.append((key, path, None if key % 4 == 0 else bad))
+    rows = [(key, "http://hot.test/" + "/".join(path), bad) for key, path, bad in urls]
+    pages = corpora.frame(spark, "page_id long, url string, bad boolean", rows)
+    tree = TreeSettings(paths_per_task=paths_per_task)
+    judged = judge_urls(pages, [], F.col("bad"), settings=tree)
+    assert_rows(judged.select("page_id", "template"), plain_templates(urls).items())
+
+
+def test_of_equally_long_rules_the_blocking_one_wins(spark):
+    pages = corpora.frame(spark, "page_id long, url string", [(1, "http://a.test/xyz")])
+    rules = [Rule(BLOCK, "test", "/xy"), Rule(ALLOW, "a.test", "/")]
+    assert judge_urls(pages, rules, F.lit(False)).first().verdict == BLOCK
+
+
 def test_pages_are_labelled_by_what_they_show(spark):
     labels = {
         "<p>" + "Plain running prose. " * 20: False,
