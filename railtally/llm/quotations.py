@@ -6,7 +6,11 @@ they are read, so quotations are stored and shuffled only as hashes.
 
 Mostly the last writer of a passage comes before the quotation, and a join to one row per passage
 settles it. The rest is an as-of join over range slices, so a passage that millions of messages
-share is never paired up or sorted in one task. Everything here is native DataFrame code.
+share is never paired up or sorted in one task.
+
+A message whose nearest quotation matches no whole passage may have quoted part of one. Only those
+messages, and only within their topics, are traced once more by hashes of word shingles. Everything
+here is native DataFrame code.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +22,14 @@ from railtally.operators.ordering import SplitWindow, highest, number_rows, tota
 from railtally.sources.scratch import materialize, materialize_measuring
 
 _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
-# A line such as "On Monday, Kim wrote:" that introduces a quotation.
-_ATTRIBUTION = r"(?md)^(?=[^\n:]*+:)[^\n]*(?:wrote|writes|said):[ \t]*+\n(?=[ \t\n]*+>)"
+# Fenced code is the author's own, whatever its lines begin with.
+_FENCED = "|".join(rf"^[ \t]*+{fence}(?s:.*?)\n[ \t]*+{fence}.*+" for fence in ("```", "~~~"))
+# A line that is nothing but an attribution, such as "On Monday at 9:05, Kim <k@mail.test> wrote:".
+# Before its verb stands one word of any kind, or only names, numbers and addresses.
+_NAME = r"""(?:\p{Lu}\.|[\p{Lu}\d<("+-]\S*+(?<![.!?])|[^\s@]++@\S++|at|on|[ap]m,?)"""
+_ATTRIBUTION = rf"^(?:\S++ |(?:{_NAME} ++){{2,20}}+)(?:wrote|writes|said):[ \t]*+\n(?=[ \t\n]*+>)"
 _SENTENCE_END = r"(?<=[.!?])\s|(?<=[。！？])"
+_SHINGLE_WORDS = 3
 
 
 def link_quotations(
@@ -39,16 +48,20 @@ def link_quotations(
     the messages between are missing), ``conversation_id`` (the opening message's key), ``depth``,
     and ``reply_order``, which counts from 0 by depth, then by the message answered, then by time.
 
+    A quoted part of a line links if it has three words or more, and over half of it is traced to
+    one message. A line that only says who wrote a quotation goes with it; fenced code stays.
+
     Null is a topic like any other, and a null time is earliest. Keys break ties in time. A null
-    text is empty. Repeated rows count once, and other columns are ignored.
+    text is empty, and a very long one is parsed whole. Repeated rows count once, other columns are
+    ignored, and an empty table gives no rows.
     """
-    parsed = materialize(_parse(messages.select(topic, sent, key, author, or_empty(text))))
+    given = _identified(messages.select(topic, sent, key, author, or_empty(text)))
+    parsed = materialize(_parse(given))
     # The serial number orders the messages of a topic in time, so links can never form a cycle.
     firsts = parsed.groupBy("message").agg(F.min("row").alias("row"))
     numbered = number_rows(firsts, ["message"], "node").rows
     keys = numbered.select("node", "message.key")
-    parents = _parents(parsed.join(numbered.drop("message"), "row"))
-    replies = materialize(numbered.drop("message").join(parents, "node", "left"))
+    replies = _replies(parsed.join(numbered.drop("message"), "row"), given)
     placed = replies.join(_tops(replies), "node")
 
     window = SplitWindow(["top"], ["depth", "parent", "node"])
@@ -70,14 +83,10 @@ def passages(text: Column) -> Column:
     """The passages of a text as an array of ``level``, ``hash`` and ``length``.
 
     Sentences are passages, so that a quotation may be rewrapped, and so are lines, so that it may
-    be a few lines of code or verse. Case, spacing and punctuation do not count.
+    be a few lines of code or verse. Case and spacing do not count, nor does punctuation unless
+    there is nothing else.
     """
 
-    def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        body = F.regexp_replace(line, _QUOTE_MARKS, "")
-        return F.struct(level.alias("level"), body.alias("body"))
-
     def with_sentences(lines: Column) -> Column:
         return F.concat(lines, F.flatten(F.transform(_paragraphs(lines), _sentences)))
 
@@ -85,8 +94,9 @@ def passages(text: Column) -> Column:
         # Most of what has to go is spaces, which need no pattern matching.
         unspaced = F.replace(F.lower(passage["body"]), F.lit(" "))
         plain = F.regexp_replace(unspaced, r"[^\p{L}\p{N}]+", "")
+        symbols = F.regexp_replace(unspaced, r"(?U)\s+", "")
         return let(
-            plain,
+            let(plain, lambda found: F.when(found == "", symbols).otherwise(found)),
             lambda letters: F.struct(
                 passage["level"].alias("level"),
                 F.xxhash64(letters).alias("hash"),
@@ -94,10 +104,25 @@ def passages(text: Column) -> Column:
             ),
         )
 
-    found = F.transform(let(F.transform(F.split(text, "\n"), parse), with_sentences), describe)
+    found = F.transform(let(_lines(text), with_sentences), describe)
     return F.filter(found, lambda passage: passage["length"] > 0)
 
 
+def _lines(text: Column) -> Column:
+    """The lines of a text as an array of quote ``level`` and ``body``."""
+
+    def parse(block: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(block, _QUOTE_MARKS, 0), F.lit(">"))
+        bodies = F.split(F.regexp_replace(block, _QUOTE_MARKS, ""), "\n")
+        return let(
+            level,
+            lambda n: F.transform(bodies, lambda b: F.struct(n.alias("level"), b.alias("body"))),
+        )
+
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?md){_FENCED}|^.*+"), 0)
+    return F.flatten(F.transform(blocks, parse))
+
+
 def _paragraphs(lines: Column) -> Column:
     """Join neighbouring lines of one level, up to a blank line."""
 
@@ -123,31 +148,34 @@ def _sentences(paragraph: Column) -> Column:
     )
 
 
-def _tidy(text: Column) -> Column:
-    return F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
+def _remove(text: Column, pattern: str) -> Column:
+    """The text without the matches of a pattern, except in fenced code."""
+    return F.regexp_replace(text, rf"(?md)({_FENCED})|{pattern}", "$1")
 
 
 def _without_quotations(text: Column) -> Column:
-    return F.btrim(F.regexp_replace(text, rf"(?md){_QUOTE_MARKS}.*+\n?", ""), F.lit("\n"))
+    return F.btrim(_remove(text, rf"{_QUOTE_MARKS}.*+\n?"), F.lit("\n"))
+
+
+def _identified(given: DataFrame) -> DataFrame:
+    """Which ``message`` each row is, and its ``text`` with plain line ends and no attributions."""
+    headers = ["topic", "sent", "key", "author"]
+    return given.toDF(*headers, "text").select(
+        F.struct(*headers, F.xxhash64("text").alias("digest")).alias("message"),
+        _remove(F.replace("text", F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION).alias("text"),
+    )
 
 
 def _parse(given: DataFrame) -> DataFrame:
     """Per ``row``: which ``message`` it is, its own ``text``, what it ``wrote`` and ``quotes``."""
-    headers, text = ["topic", "sent", "key", "author"], F.col("text")
-    return (
-        given.toDF(*headers, "text")
-        .select(
-            F.struct(*headers, F.xxhash64(text).alias("digest")).alias("message"),
-            _tidy(text).alias("text"),
-        )
-        .withColumn("passages", let(F.sort_array(passages(text)), _without_repeats))
-        .select(
-            F.monotonically_increasing_id().alias("row"),
-            "message",
-            _without_quotations(text).alias("text"),
-            F.filter("passages", lambda passage: passage["level"] == 0)["hash"].alias("wrote"),
-            F.filter("passages", lambda passage: passage["level"] > 0).alias("quotes"),
-        )
+    text = F.col("text")
+    found = let(F.sort_array(passages(text)), _without_repeats)
+    return given.withColumn("passages", found).select(
+        F.monotonically_increasing_id().alias("row"),
+        "message",
+        _without_quotations(text).alias("text"),
+        F.filter("passages", lambda passage: passage["level"] == 0)["hash"].alias("wrote"),
+        F.filter("passages", lambda passage: passage["level"] > 0).alias("quotes"),
     )
 
 
@@ -156,8 +184,59 @@ def _without_repeats(ordered: Column) -> Column:
     return F.filter(ordered, lambda entry, index: ~entry.eqNullSafe(F.get(ordered, index - 1)))
 
 
+def _replies(messages: DataFrame, given: DataFrame) -> DataFrame:
+    """Each ``node`` and its ``row``, with its ``parent`` and ``quote_level`` if it has any."""
+    nearest = F.get("quotes.level", 0).alias("nearest")
+    untraced = F.isnotnull("nearest") & ~F.col("nearest").eqNullSafe(F.col("quote_level"))
+    replies, open_cases = materialize_measuring(
+        messages.select("node", "row", nearest).join(_parents(messages), "node", "left"),
+        F.count_if(untraced),
+    )
+    if open_cases:
+        found = _parents_of_fragments(messages, given, replies.where(untraced))
+        level = F.when(F.isnull("source"), F.col("quote_level")).otherwise(F.col("nearest"))
+        nearer = {"parent": F.coalesce("source", "parent"), "quote_level": level}
+        replies = materialize(replies.join(found, "node", "left").withColumns(nearer))
+    return replies.select("node", "row", "parent", "quote_level")
+
+
+def _parents_of_fragments(messages: DataFrame, given: DataFrame, asking: DataFrame) -> DataFrame:
+    """The ``source`` that wrote over half of the shingles of a ``node``'s ``nearest`` quotation."""
+    cases = materialize(
+        asking.select("node", "nearest").join(messages.select("node", "message"), "node")
+    )
+    lines = F.filter(_lines(F.col("text")), lambda line: line["level"] == F.col("nearest"))
+    shingles = F.flatten(F.transform(lines, lambda line: _shingles(line["body"])))
+    fragments = materialize(
+        given.join(cases, "message")
+        .select("node", "nearest", F.struct("message.topic"), F.array_distinct(shingles))
+        .toDF("node", "level", "message", "hashes")
+        .dropDuplicates(["node"])
+    )
+    quotes = F.transform(
+        "hashes", lambda hash: F.struct("level", hash.alias("hash"), F.lit(1).alias("length"))
+    )
+    own_texts = messages.select("node", F.struct("message.topic").alias("message"), "text")
+    writers = having_key_of(own_texts, fragments, "message").select(
+        "node", "message", F.array_distinct(_shingles(F.col("text"))).alias("wrote")
+    )
+    both = materialize(writers).unionByName(fragments.withColumn("quotes", quotes), True)
+    traced = _parents(both).join(fragments, "node")
+    mostly = traced.where(2 * F.col("quoted") > F.size("hashes"))
+    return mostly.select("node", F.col("parent").alias("source"))
+
+
+def _shingles(text: Column) -> Column:
+    def hashes(words: Column) -> Column:
+        starts = F.slice(words, 1, F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(0)))
+        later = range(1, _SHINGLE_WORDS)
+        return F.transform(starts, lambda w, at: F.xxhash64(w, *(words[at + n] for n in later)))
+
+    return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), hashes)
+
+
 def _parents(messages: DataFrame) -> DataFrame:
-    """The ``parent`` and ``quote_level`` of each ``node`` that quotes an earlier one."""
+    """The ``parent`` of each ``node`` that has one, its ``quote_level`` and length ``quoted``."""
 
     def mentions(each: Column) -> DataFrame:
         found = messages.select("message.topic", "node", each)
@@ -184,7 +263,8 @@ def _parents(messages: DataFrame) -> DataFrame:
         .agg(F.sum("length").alias("quoted"))
         .groupBy("node")
         .agg(best)
-        .select("node", "best.parent", (-F.col("best.nearness")).alias("quote_level"))
+        .withColumn("quote_level", -F.col("best.nearness"))
+        .select("node", "best.parent", "best.quoted", "quote_level")
     )
 
 

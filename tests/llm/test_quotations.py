@@ -1,5 +1,9 @@
 """Quotation linking. All messages and their authors are made up."""
 
+import random
+from collections import Counter
+
+from railtally.llm import jobs
 from railtally.llm.quotations import link_quotations
 from tests.compare import assert_rows
 from tests.llm import corpora
@@ -77,3 +81,49 @@ def test_a_passage_written_again_later_goes_to_its_latest_earlier_writer(spark):
     linked = link_quotations(corpora.frame(spark, MESSAGES, rows * 2))
     parents = [None, None, None, 2, 3, None, 5, None, 7]
     assert_rows(linked.select("message_id", "parent_id"), enumerate(parents))
+
+
+def test_own_words_and_code_stay_and_fragments_and_symbols_link(spark):
+    complaint = "Refund my 300 euros today. That is not what your agent said:"
+    code = "Try this:\n```\nKim wrote:\n>>> 1+1\n2\n```"
+    header = "On Mon, 5 May 2025 at 9:05 pm, Kim A. Example <kim@mail.test> wrote:"
+    cases = [
+        ("The night train leaves from platform four at nine.", ..., None),
+        (f"{complaint}\n> from platform four", complaint, 0),
+        (code, ..., None),
+        (":-) !!!", ..., None),
+        (f"{header}\n> :-) !!!\nSame.", "Same.", 3),
+        ("lee writes:\n> Try this:\n```\nnever closed\n> gone", "```\nnever closed", 2),
+        ("> Another night train leaves from somewhere else entirely.\nNo.", "No.", None),
+    ]
+    rows = [(n, None, n, None, text) for n, (text, *_) in enumerate(cases)]
+    linked = link_quotations(corpora.frame(spark, MESSAGES, rows))
+    assert_rows(
+        linked.select("message_id", "text", "parent_id"),
+        [(n, text if own is ... else own, parent) for n, (text, own, parent) in enumerate(cases)],
+    )
+
+
+def test_the_job_matches_a_search_through_all_earlier_turns(spark, tmp_path):
+    draw, rows, expected = random.Random(4), [], []
+    sentences = [f"Point {'x' * n}." for n in range(1, 30)]
+    for conversation in range(12):
+        writers, places = {}, []
+        for turn in range(25):
+            own = draw.sample(sentences, 2)
+            quotes = [(draw.randint(1, 2), s) for s in draw.sample(sentences, draw.randint(0, 4))]
+            lines = [f"{'>' * level} {sentence}" for level, sentence in quotes] + own
+            rows.append((conversation, turn, "user", "\n".join(lines)))
+            weights = Counter()
+            for level, sentence in (quote for quote in quotes if quote[1] in writers):
+                weights[level, writers[sentence]] += len(sentence) - 2
+            _, parent = max(weights, key=lambda k: (-k[0], weights[k], k[1]), default=(0, None))
+            top, depth = (turn, -1) if parent is None else places[parent]
+            places.append((top, depth + 1))
+            expected.append((conversation, turn, "\n".join(own), parent, top, depth + 1))
+            writers |= dict.fromkeys(own, turn)
+    found = jobs.quotation_threads(spark, corpora.write(tmp_path, conversations=rows)).collect()
+    turns = {row.message_id: row.turn for row in found}
+    assert len(turns) == len(rows)
+    links = ((turns.get(r.parent_id), turns[r.conversation_id], r.depth) for r in found)
+    assert_rows([(r.conv_id, r.turn, r.text, *link) for r, link in zip(found, links)], expected)
