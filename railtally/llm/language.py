@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from railtally.llm.batches import bounds_of, flat_bytes
 from railtally.llm.byte_network import PADDING, WIDTHS, WINDOW, ByteNetwork, softmax, train
-from railtally.llm.expressions import or_empty, unused_name, utf8
+from railtally.llm.expressions import let, or_empty, unused_name, utf8
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _MOST_LANGUAGES = 1000
-_WINDOWS_PER_TEXT = 8
 # Windows overlap so that the widest filter starts once at every byte.
 _STRIDE = WINDOW - max(WIDTHS) + 1
 
@@ -44,13 +43,15 @@ def fit(
 ) -> LanguageModel:
     """Learn from at most ``max_windows`` windows, drawn about equally from each language.
 
-    Rows without a language or without a letter teach nothing, and copies of a text count once. The
-    sample depends on the texts alone, so a rerun gives the same model however they are partitioned.
+    Within a language, every window of every text has the same chance. Rows without a language or
+    without a letter teach nothing, and copies of a text count once. The sample depends on the texts
+    alone, so a rerun gives the same model however they are partitioned.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).where(
         F.col("language").isNotNull()
     )
-    sizes = dict(rows.groupBy("language").count().limit(_MOST_LANGUAGES + 1).collect())
+    per_language = rows.groupBy("language").agg(F.sum(F.size(_window_starts())))
+    sizes = dict(per_language.limit(_MOST_LANGUAGES + 1).collect())
     if len(sizes) > _MOST_LANGUAGES:
         raise ValueError(f"{language} has more than {_MOST_LANGUAGES} different values")
     sample = _sample_windows(rows, sizes, max_windows, seed).collect() if sizes else []
@@ -64,19 +65,32 @@ def fit(
     return LanguageModel(languages, train(windows, labels, steps, seed))
 
 
+def _window_starts() -> Column:
+    last = F.greatest(F.octet_length("text") - WINDOW // 2, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_STRIDE))
+
+
 def _sample_windows(rows: DataFrame, sizes: dict[str, int], most: int, seed: int) -> DataFrame:
-    texts_each = most / _WINDOWS_PER_TEXT / len(sizes)
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("language")]
-    draw = F.abs(F.xxhash64(F.lit(seed), "text") / sys.maxsize)
-    length = F.octet_length("text")
-    step = F.greatest(F.lit(_STRIDE), F.ceil(length / _WINDOWS_PER_TEXT).cast("int"))
-    windows = F.transform(
-        F.sequence(F.lit(1), F.greatest(length - WINDOW // 2, F.lit(1)), step),
-        lambda start: F.substring(F.col("text").cast("binary"), start, WINDOW),
+    """``sizes`` has the number of windows in each language."""
+    chances = [most / len(sizes) / size for size in sizes.values()]
+    chance = F.map_from_arrays(F.lit(list(sizes)), F.lit(chances))[F.col("language")]
+    facts = F.struct(
+        F.col("text").cast("binary").alias("bytes"),
+        F.xxhash64(F.lit(seed), "text").alias("hash"),
+        chance.alias("chance"),
     )
+
+    def drawn_windows(text: Column) -> Column:
+        def drawn(start: Column) -> Column:
+            return F.abs(F.xxhash64(text["hash"], start) / sys.maxsize) <= text["chance"]
+
+        starts = F.filter(_window_starts(), drawn)
+        return F.transform(starts, lambda start: F.substring(text["bytes"], start, WINDOW))
+
     return (
-        rows.where((draw <= texts_each / size) & F.col("text").rlike(_LETTER))
-        .select("language", F.explode(windows).alias("window"))
+        rows.where(F.col("text").rlike(_LETTER))
+        .select("language", F.explode_outer(let(facts, drawn_windows)).alias("window"))
+        .dropna(subset="window")
         .distinct()
         .orderBy(F.xxhash64("window"), "language")
         .limit(most)
@@ -88,7 +102,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     The logits of all of a text's windows are averaged, weighted by the bytes in each; a tie goes to
     the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and
-    so is every text if the model learned nothing. Repeated rows and other columns pass through.
+    so is every text if the model learned nothing. Repeated rows and other columns pass through,
+    and an empty table stays empty.
     """
     name = unused_name(docs, "prediction")
     predicted = docs.withColumn(name, _prediction(model, text))

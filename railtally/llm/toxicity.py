@@ -59,23 +59,22 @@ def fit(
     text: str = "text",
     label: str = "toxic",
     max_per_class: int = 20_000,
-    max_entries: int = 200_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_per_class`` of the keys that ``labels`` marks 0, and of those at 1.
 
-    The models keep the ``max_entries`` most widespread words, and at most as many bigrams. Scores
-    are calibrated on margins from models that did not see the text. Null keys and other labels
-    teach nothing, a key marked both ways is toxic, and copies and near copies of a text count once.
-    Unless both classes have examples, every text will score 0.
+    That is the only bound: of those whole texts, the models keep every word that occurs more than
+    twice and every telling bigram. Scores are calibrated on margins from models that did not see
+    the text. Null keys and other labels teach nothing, a key marked both ways is toxic, and copies
+    and near copies of a text count once. Unless both classes have examples, every text scores 0.
     """
     examples, weights = _examples(docs, labels, key, text, label, max_per_class)
-    vocabulary = _vocabulary(examples, max_entries)
+    vocabulary = _vocabulary(examples)
     size = len(vocabulary) + 2
     words = np.zeros((size, *_COUNT_SHAPE), np.int64)
     for batch in _count(examples, vocabulary, lambda numbers: numbers[1:]).toArrow().to_batches():
         words[batch["code"].to_numpy()] = _as_counts(batch["counts"])
     pairs = _count(examples, vocabulary, lambda numbers: bigram_codes(numbers, size))
-    telling = _telling(pairs, words).orderBy(F.desc("texts"), "code").limit(max_entries).toArrow()
+    telling = _telling(pairs, words).toArrow().sort_by("code")
     codes, bigrams = telling["code"].to_numpy(), _as_counts(telling["counts"].combine_chunks())
 
     *by_fold, whole = (
@@ -92,7 +91,7 @@ def score(
     """Add ``score``, the probability that the whole text is toxic, and ``predicted`` as 0 or 1.
 
     A null or empty text is scored as one without words. Columns with the names of the results are
-    replaced; repeated rows and other columns pass through.
+    replaced; repeated rows and other columns pass through, and an empty table stays empty.
     """
     scored = docs.withColumn("score", _probability(docs.sparkSession, model, text))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -184,7 +183,7 @@ def _sketches(texts: pa.Array) -> pa.Array:
     return as_lists(np.stack(smallest, axis=1).view(np.int64))
 
 
-def _vocabulary(examples: DataFrame, most: int) -> pa.Array:
+def _vocabulary(examples: DataFrame) -> pa.Array:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = plain_words(batch["text"])[0].value_counts()
@@ -192,8 +191,8 @@ def _vocabulary(examples: DataFrame, most: int) -> pa.Array:
 
     counts = examples.mapInArrow(count, "word binary, count long")
     totals = counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 2)
-    frequent = totals.orderBy(F.desc("count"), "word").limit(most)
-    return frequent.toArrow()["word"].combine_chunks()
+    by_frequency = totals.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return by_frequency["word"].combine_chunks()
 
 
 def _count(

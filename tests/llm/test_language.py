@@ -41,6 +41,31 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, test_data, tmp
     assert np.mean([row.lang_pred == langs[row.doc_id] for row in rows if row.held_out]) >= 0.95
 
 
+def test_predictions_match_a_convolution_written_as_loops(spark, model):
+    network, text = model.network, "Où? Der the y. " * 12
+    content, total = text.encode(), 0
+    for start in range(0, len(content), WINDOW - 3):
+        window = content[start : start + WINDOW].ljust(WINDOW, b"\xff")
+        patches = [network.embedding[list(window[at : at + 4])].ravel() for at in range(WINDOW - 3)]
+        best = [max(patch @ weights for patch in patches) for weights in network.filters.T]
+        logits = np.maximum(best + network.filter_bias, 0) @ network.output + network.output_bias
+        total += logits * len(content[start : start + WINDOW - 3])
+    odds = np.exp(total / len(content))
+    found = language.identify(corpora.frame(spark, "text string", [(text,)]), model).first()
+    assert found.lang_pred == model.languages[odds.argmax()]
+    assert found.score == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+
+
+def test_every_window_of_a_long_text_can_be_learned_from(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language, "train", lambda windows, *_: learned.append(len(windows)))
+    text = "".join(f"word {n:05d} " for n in range(12_500))
+    docs = corpora.frame(spark, "text string, lang string", [(text, "en")])
+    for most in (5000, 300):
+        language.fit(docs, max_windows=most)
+    assert learned[0] == len(text) // (WINDOW - 3) and 250 < learned[1] <= 300
+
+
 def test_the_whole_text_counts(spark, sample_dir, model):
     texts, langs = (corpora.read(sample_dir, "documents", c) for c in ("text", "lang"))
     german, french = (" ".join(texts[k] for k in texts if langs[k] == x) for x in ("de", "fr"))

@@ -1,5 +1,6 @@
 """Toxicity scores. The texts and the rude phrase in them are made up."""
 
+import math
 import random
 import zlib
 
@@ -33,6 +34,50 @@ def test_both_models_are_distributions_and_share_what_is_rare():
     assert ratios[1] > 0.5 and abs(ratios[3]) < 0.1
 
 
+def test_the_models_match_their_formulas_written_out():
+    draw = random.Random(5)
+    texts = [[draw.choices(range(1, 12), k=12) for _ in range(150)] for _ in range(2)]
+    texts = [[[0, *t, *[3, 12, 4] * label, 0] for t in own] for label, own in enumerate(texts)]
+    words, pairs = range(13), [(a, b) for a in range(13) for b in range(13)]
+    uses = {w: [[t[1:].count(w) for t in own] for own in texts] for w in words}
+    uses |= {p: [[list(zip(t, t[1:])).count(p) for t in own] for own in texts] for p in pairs}
+    count = {key: list(map(sum, found)) for key, found in uses.items()}
+    spread = {key: [sum(map(bool, own)) for own in found] for key, found in uses.items()}
+    exposure = [1 + sum(spread[w][c] for w in words) for c in (0, 1)]
+
+    def distinct(key) -> float:
+        (a, b), share = spread[key], exposure[1] / sum(exposure)
+        own, common = 1e-3 / math.comb(a + b, a) / (a + b + 1), (1 - share) ** a * share**b
+        return own / (own + common)
+
+    kept = {p: [max(n - 0.75, 0) * (distinct(p) > 0.5) for n in count[p]] for p in pairs}
+    left = [[count[w][c] - sum(kept[h, w][c] for h in words) for w in words] for c in (0, 1)]
+    apart = [[distinct(w) * max(left[c][w] - 0.75, 0) for w in words] for c in (0, 1)]
+    shared = [0.75 + sum(left[c][w] - apart[c][w] for c in (0, 1)) for w in words]
+
+    def chance(h: int, w: int, c: int) -> float:
+        spare = (sum(left[c]) - sum(apart[c])) * shared[w] / sum(shared)
+        alone = (apart[c][w] + spare) / sum(left[c])
+        backed_off = (count[h][c] - sum(kept[h, other][c] for other in words)) * alone
+        return (kept[h, w][c] + backed_off) / count[h][c] if count[h][c] else alone
+
+    def counts(keys) -> Counts:
+        return Counts(*(np.array([table[key] for key in keys]) for table in (count, spread)))
+
+    models, text = estimate(counts(words), np.arange(169), counts(pairs), 0.75), texts[1][0]
+    plain = [math.log(chance(*pair, 1) / chance(*pair, 0)) for pair in zip(text, text[1:])]
+    assert len(models.bigrams) and models.log_ratios(np.array(text)) == pytest.approx(plain)
+
+
+def test_a_rare_telling_word_survives_a_large_vocabulary(spark):
+    common = [f"w{n} w{n} w{n} w{n} w{n} w{n} w{n}" for n in range(210_000)]
+    texts = [" ".join(common[n::100]) + " blighter" * (n < 6) for n in range(100)]
+    docs = corpora.frame(spark, "doc_id long, text string", enumerate(texts))
+    model = toxicity.fit(docs, corpora.frame(spark, LABELS, [(n, int(n < 6)) for n in range(100)]))
+    word = 2 + model.vocabulary.to_pylist().index(b"blighter")
+    assert len(model.vocabulary) == 210_001 and model.models.log_ratios(np.array([0, word])) > 1
+
+
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, test_data, tmp_path):
     texts = corpora.read(test_data / "sf0.1", "documents", "text")
     truth = corpora.read(test_data / "sf0.1", "labels", "toxic")
