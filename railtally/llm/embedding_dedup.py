@@ -79,7 +79,7 @@ def near_duplicates(
 
     A vector that is null, zero or not finite, or has no key, links with nothing, and vectors of
     different lengths never link. Rows that share a key are one vector, the least of their usable
-    ones. Other columns are ignored.
+    ones. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

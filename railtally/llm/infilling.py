@@ -134,7 +134,7 @@ def rearrange(
 
 
 def restore(buffer: bytearray, form: str | None, marks: tuple[bytes, ...]) -> bool:
-    """Undo :func:`rearrange`. Returns false, and does nothing, if the buffer is not in that form."""
+    """Undo :func:`rearrange`. Returns false, and does nothing, if the form does not fit."""
     prefix, suffix, middle = map(buffer.find, marks)
     in_order = {PSM: 0 == prefix < suffix < middle, SPM: 0 == suffix < prefix < middle}
     if not in_order.get(form) or any(buffer.count(mark) != 1 for mark in marks):

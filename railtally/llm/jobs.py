@@ -30,7 +30,7 @@ from railtally.llm.expressions import or_empty, prose_share, word_count
 from railtally.llm.tables import held_out, read_table
 from railtally.llm.url_filter import ALLOW, BLOCK, Rule
 from railtally.sources.outputs import OutputFolder
-from railtally.sources.scratch import materialize, scratch_path
+from railtally.sources.scratch import materialize
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -105,7 +105,8 @@ def archive_round_trip(
 ) -> DataFrame:
     """Write all pages to ZIP-packaged WARC files, and describe the records read back from them."""
     pages = read_table(spark, data_dir, "pages")
-    packages = web_archives.write_archives(pages, output_dir or scratch_path(spark, "archives"))
+    out = OutputFolder(spark, output_dir, "archive_round_trip", data_dir=data_dir)
+    packages = web_archives.write_archives(pages, out.path)
     return web_archives.resolve_revisits(web_archives.read_archives(packages)).select(
         F.col("key").cast("long").alias("page_id"),
         "payload_bytes",
@@ -117,7 +118,10 @@ def archive_round_trip(
 
 def quotation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thread the turns of each conversation by what they quote, and strip the quotations."""
-    turns = read_table(spark, data_dir, "conversations").withColumn("message_id", F.col("turn"))
+    # Different turns may carry the same number, so their content is part of their name.
+    content = F.hex(F.xxhash64(F.to_json(F.struct("role", "text"))))
+    name = F.concat_ws(":", "conv_id", "turn", content)
+    turns = read_table(spark, data_dir, "conversations").withColumn("message_id", name)
     return quotations.link_quotations(turns, topic="conv_id", sent="turn", author="role")
 
 

@@ -48,7 +48,8 @@ def mix_sources(
     Null is a source like any other, and a source without a positive weight gets nothing. A row
     whose size is null or 0 is never taken. One whose quality is not a positive number is drawn
     last. Rows equal in key and quality are drawn together, as one document. Columns with the names
-    of the three results are replaced, and others pass through.
+    of the three results are replaced, and others pass through. A very long document is taken whole
+    like any other, and an empty table stays empty.
     """
     # Wrapped in a struct, a null source equals itself in joins.
     group = F.struct(F.col(source).alias("name"))

@@ -1,7 +1,8 @@
 """The steps from raw documents to training tokens.
 
 Each takes the session, the documents that the step before it kept, and the data folder. All but
-:func:`tokenize` return the columns that they were given. Empty input gives empty output.
+:func:`tokenize` return the columns that they were given. Empty input gives empty output. Every
+step works on whole texts, however long, and is not disturbed by further columns of any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +20,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not clearly in a learned language."""
+    """Drop the texts that are null, have no letter, or are not clearly in a learned language.
+
+    A tie goes to the language that sorts first, and repeated rows all stay or all go.
+    """
     prefer_small_batches(spark)
     return language.keep_identified(docs, jobs.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row, that of smallest id, of each group of SimHash near-duplicates."""
+    """Keep one row, that of smallest id, of each group of SimHash near-duplicates.
+
+    Null and wordless texts are all one group, null ids come last, and a repeated row stays once.
+    """
     prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each document 0 to 3 times, so that the sources, null included, meet their weights."""
+    """Give each document 0 to 3 times, so that the sources, null included, meet their weights.
+
+    Null and wordless texts are dropped. Ties go to the smaller id, and repeats are drawn together.
+    """
     rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
     weights = mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHTS)
     mixed = mixing.mix_sources(rows, weights, word_count("text"), jobs.text_quality())
@@ -39,7 +49,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ``ids`` of every row, repeats included, with its id, language and source."""
+    """The token ``ids`` of every row, repeats included, with its id, language and source.
+
+    A null or empty text has no ids.
+    """
     prefer_small_batches(spark)
     encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), jobs.load_ranks())
     n_tokens = F.size("ids").cast("long").alias("n_tokens")

@@ -8,7 +8,10 @@ from railtally.sources.railway import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages``, ``embeddings`` or ``conversations``."""
+    """Read ``documents``, ``labels``, ``pages``, ``embeddings`` or ``conversations``.
+
+    Unless the session has chosen a size for Arrow batches, this sets it to 8 MB for good.
+    """
     prefer_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 

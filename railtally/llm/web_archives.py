@@ -56,7 +56,8 @@ def write_archives(
     Of rows with equal payloads of at least ``min_revisit_bytes``, that with the largest key is the
     response and the others are revisits of it. A null content is an empty payload, and a null URL
     becomes ``about:blank``. A row without a key is always a response, repeated rows give repeated
-    records, and other columns are ignored.
+    records, and other columns are ignored. A very long page is one record, and an empty table gives
+    no package.
 
     The folder's ``packages.parquet`` lists the packages of the task attempts that succeeded; any
     others are not part of the archive. If that list exists, nothing is written again.

@@ -1,9 +1,12 @@
 """Mixing sources. The documents are made up."""
 
+import math
 import random
+import struct
 from collections import defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from railtally.llm import jobs, jobs_sql, mixing
@@ -38,6 +41,28 @@ def test_targets_are_capped_reshared_and_met(spark, tmp_path):
     assert_rows(jobs.source_mix(spark, folder), map(tuple, rows))
 
 
+def test_the_draw_matches_sorted_keys_and_a_running_total(spark, cluster_like):
+    draw = random.Random(2)
+    rows = [(n, draw.choice("aab"), draw.randint(1, 50), draw.random() + 0.1) for n in range(600)]
+    rows.append((600, "a", 4000, 1.0))
+    seed, expected = xxhash.xxh64_intdigest(struct.pack("<i", 0), 42), []
+
+    def wait(row: tuple) -> float:
+        bits = xxhash.xxh64_intdigest(struct.pack("<q", row[0]), seed) >> 12
+        return -math.log((bits + 0.5) / 2**52) / row[3]
+
+    for source in "ab":
+        own = sorted((row for row in rows if row[1] == source), key=wait)
+        epochs, rest = divmod(sum(row[2] for row in rows) / 2, sum(row[2] for row in own))
+        for key, _, size, _ in own:
+            expected.append((key, int(epochs) + (size / 2 <= rest)))
+            rest -= size
+    docs = corpora.frame(spark, "doc_id long, source string, size long, quality double", rows)
+    weights = corpora.frame(spark, WEIGHTS, [("a", 1.0), ("b", 1.0)])
+    mixed = mixing.mix_sources(docs, weights, F.col("size"), F.col("quality"))
+    assert_rows(mixed.select("doc_id", "copies"), expected)
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("web").alias("source"))
     weights, quality = corpora.frame(spark, WEIGHTS, [("web", 1.0)]), 1 + F.col("doc_id") % 2 * 2

@@ -5,9 +5,10 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from railtally.llm import jobs
+from railtally.llm import jobs, stages
 from railtally.session import side_by_side
 from tests.compare import assert_rows
 from tests.llm import corpora
@@ -49,6 +50,22 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, test_data, tmp_path,
     assert_rows(tokens.select("doc_id", "ids"), [(k, encode(given[k]["text"])) for k in mixed])
 
 
+def test_the_later_stages_take_null_empty_and_very_long_texts(spark):
+    texts = dict(enumerate(corpora.ODD_TEXTS))
+    docs = corpora.frame(spark, corpora.SCHEMAS["documents"], texts.items())
+    worded = [(key,) for key, text in texts.items() if (text or "").strip()]
+    assert_rows(stages.drop_near_duplicates(spark, docs, "").select("doc_id"), [(0,), *worded])
+    assert_rows(stages.mix_sources(spark, docs, "").select("doc_id"), worded)
+    assert_rows(stages.tokenize(spark, docs.where("doc_id < 2"), "").select("ids"), [([],)] * 2)
+
+
+def test_archives_of_other_pages_are_not_taken_for_new_ones(spark, tmp_path, out):
+    first, second = (corpora.write(tmp_path / str(n), pages=[(n, None, "page")]) for n in (1, 2))
+    jobs.archive_round_trip(spark, first, out)
+    with pytest.raises(FileExistsError, match="another run"):
+        jobs.archive_round_trip(spark, second, out)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = corpora.write(tmp_path)
     every = [

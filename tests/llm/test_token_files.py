@@ -100,8 +100,8 @@ def test_damage_is_confined_to_its_segment():
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_library_for_whole_texts(spark, name):
     draw = random.Random(0)
-    parts = [*"aJIKZ19.<=_'' \t\n\x0b\x1c\x85\xa0\u0301\u0307\u030c\u0338éÉΣİß日😀", "'S", "'ll", "re"]
-    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts = [*"aJIKZ19.<=_'' \t\n\x0b\x1c\x85\xa0\u0301\u0307\u030c\u0338éÉΣİß日😀"]
+    parts += ["'S", "'ll", "re", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = corpora.ODD_TEXTS + ["".join(draw.choices(parts, k=n % 25)) for n in range(5000)]
     docs = corpora.frame(spark, "doc_id long, text string", enumerate(texts))
     found = tokenize(docs.withColumn("ids", F.lit("own")), tokenizer_path(name))
