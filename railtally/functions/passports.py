@@ -49,7 +49,9 @@ def string_member(document: ColumnOrName, name: str) -> Column:
     document = as_column(document)
     member = F.from_json(document, f"`{name}` variant", _STANDARD_JSON)[name]
     is_string = _parser_accepts(document) & (F.schema_of_variant(member) == "STRING")
-    return F.when(is_string, member.cast("string")).otherwise(_walk_to_member(document, name))
+    # Only an escape could spell the name in a document that does not show it.
+    mentioned = document.contains(f'"{name}"') | document.contains("\\")
+    return F.when(is_string, member.cast("string")).when(mentioned, _walk_to_member(document, name))
 
 
 def passport_document(full_name: ColumnOrName, passport: ColumnOrName) -> Column:

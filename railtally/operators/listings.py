@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import or_zero, quotient
 from railtally.functions.passports import string_member
 from railtally.functions.times import day_of, month_of
 from railtally.functions.travel import alighting_order, boarding_order, has_span, travel_step
@@ -15,6 +16,7 @@ from railtally.operators.routes import route_stations
 from railtally.operators.tickets import distinct_tickets
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SEAT, SPAN
+from railtally.sources.scratch import materialize_measuring
 
 
 def _with_line_numbers(rows: DataFrame, page: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,48 +55,77 @@ def departure_boards(db: Railway) -> DataFrame:
     )
 
 
-def passenger_manifests(db: Railway) -> DataFrame:
-    """Each ticket that covers a leg of a known ride, in the order of that ride's passenger list."""
-    place = F.struct(
-        F.isnull("wagon_number").alias("no_wagon"),
-        "wagon_number",
-        F.isnull("seat_number").alias("no_seat"),
-        "seat_number",
-        (boarding_order() * travel_step()).alias("boards_at"),
-    )
-    tickets = (
-        distinct_tickets(db.tickets.where(has_span()), *SEAT, *SPAN, "passenger_id")
-        .join(db.ride_info, "ride_id")
-        .select(
-            *["ticket_id", "ride_id", "route_id", "passenger_id", place.alias("place")],
-            boarding_order().alias("from_order"),
-            alighting_order().alias("to_order"),
-        )
-    )
-    lines = _with_line_numbers(tickets, ["ride_id"], ["place", "ticket_id"])
-    names = route_stations(db.routes).join(db.stations.toDF("station_id", "name"), "station_id")
-    for end, time in (("from", "departure_time"), ("to", "arrival_time")):
-        order = F.col("station_order").alias(f"{end}_order")
-        times = db.timetable.select("ride_id", order, F.col(f"planned_{time}").alias(time))
-        stations = names.select("route_id", order, F.col("name").alias(f"{end}_station"))
-        lines = lines.join(times, ["ride_id", f"{end}_order"], "left")
-        lines = lines.join(stations, ["route_id", f"{end}_order"], "left")
+def passenger_manifests(db: Railway, page_lines: int = 1 << 18) -> DataFrame:
+    """Each ticket that covers a leg of a known ride, in the order of that ride's passenger list.
+
+    Tickets are shuffled by id, passenger and ride, and then into the ranges in which they are both
+    numbered and written. Only a list of more than ``page_lines`` is first cut into pages.
+    """
+    sold = db.tickets.where(has_span())
+    tickets = distinct_tickets(sold, *SEAT, *SPAN, "passenger_id")
     holders = db.passengers.select(
         "passenger_id",
         string_member("passport_info", "fullName").alias("full_name"),
         string_member("passport_info", "passport").alias("passport"),
     )
-    return (
-        splittable_join(lines, holders.distinct(), "passenger_id", "left")
-        .select(
-            *["ticket_id", "ride_id", "line_no", "place.wagon_number", "place.seat_number"],
-            *["passenger_id", "full_name", "passport", "from_station", "to_station"],
-            *["departure_time", "arrival_time"],
-        )
-        .orderBy("ride_id", "line_no")
+    if (pages := _pages(sold, db.ride_info, page_lines)) is None:
+        sheet, tickets = ["ride_id"], tickets.withColumn("page", F.lit(0))
+    else:
+        sheet, tickets = ["ride_id", "page"], tickets.join(pages, "ticket_id", "left")
+    named = splittable_join(tickets, holders.distinct(), "passenger_id", "left")
+    boards, alights = boarding_order(), alighting_order()
+    lines = splittable_join(named, _itineraries(db), "ride_id").select(
+        *["ticket_id", "ride_id", "page", _place(), "passenger_id", "full_name", "passport"],
+        F.try_element_at("names", boards).alias("from_station"),
+        F.try_element_at("names", alights).alias("to_station"),
+        F.try_element_at("times", boards)["planned_departure_time"].alias("departure_time"),
+        F.try_element_at("times", alights)["planned_arrival_time"].alias("arrival_time"),
+    )
+    down_the_page = Window.partitionBy(*sheet).orderBy("place", "ticket_id")
+    line_no = or_zero("page") * page_lines + F.row_number().over(down_the_page)
+    return lines.repartitionByRange(*sheet).select(
+        *["ticket_id", "ride_id", line_no.cast("int").alias("line_no")],
+        *["place.wagon_number", "place.seat_number", "passenger_id", "full_name", "passport"],
+        *["from_station", "to_station", "departure_time", "arrival_time"],
     )
 
 
+def _place() -> Column:
+    """The order of a passenger list: by wagon and seat, missing ones last, and then by boarding."""
+    return F.struct(
+        F.isnull("wagon_number").alias("no_wagon"),
+        "wagon_number",
+        F.isnull("seat_number").alias("no_seat"),
+        "seat_number",
+        (boarding_order() * travel_step()).alias("boards_at"),
+    ).alias("place")
+
+
+def _pages(sold: DataFrame, rides: DataFrame, lines: int) -> DataFrame | None:
+    """The ``page``, from 0, of each ticket on a list that is longer than one, if any list is."""
+    long_lists = sold.groupBy("ride_id").count().where(F.col("count") > lines)
+    crowded, found = materialize_measuring(long_lists.join(rides, "ride_id"), F.count("*"))
+    if not found:
+        return None
+    theirs = distinct_tickets(sold.join(crowded, "ride_id"), *SEAT, *SPAN, "direction")
+    placed = theirs.select("ticket_id", "ride_id", _place())
+    page = quotient(F.col("line_no") - 1, F.lit(lines)).alias("page")
+    return _with_line_numbers(placed, ["ride_id"], ["place", "ticket_id"]).select("ticket_id", page)
+
+
+def _itineraries(db: Railway) -> DataFrame:
+    """Each ride with the ``names`` and planned ``times`` of its stops, by their order."""
+
+    def by_order(value: Column | str, name: str) -> Column:
+        return F.map_from_entries(F.collect_set(F.struct("station_order", value))).alias(name)
+
+    stops = route_stations(db.routes).join(db.stations.toDF("station_id", "name"), "station_id")
+    names = stops.groupBy("route_id").agg(by_order("name", "names"))
+    planned = F.struct("planned_arrival_time", "planned_departure_time")
+    times = db.timetable.groupBy("ride_id").agg(by_order(planned, "times"))
+    return splittable_join(db.ride_info, names, "route_id", "left").join(times, "ride_id", "left")
+
+
 def ride_directory(timetable: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per ride named by either table, null included: its months, times, stops and ticket rows."""
     arrival = F.col("planned_arrival_time")

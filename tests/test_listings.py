@@ -1,5 +1,6 @@
 """Published lists, and the tables stored by date and ride."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from railtally import Railway
+from railtally.operators.listings import passenger_manifests
 from railtally.operators.traffic import daily_traffic
 from railtally.plans import listings, listings_sql, timetable
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -28,6 +30,19 @@ def test_lists_are_written_in_line_order(spark, cluster_like, messy_dir, out, jo
     assert len(parts) > 1 and lines == sorted(lines)
 
 
+def test_long_passenger_lists_are_numbered_page_by_page(spark, cluster_like, messy_dir):
+    manifests = passenger_manifests(Railway(spark, messy_dir), page_lines=30)
+    assert_matches_sql(manifests, listings_sql.PASSENGER_MANIFESTS, messy_dir)
+    tasks = manifests.selectExpr("ride_id", "spark_partition_id()").collect()
+    assert len({task for ride, task in tasks if ride == 1}) > 1
+
+
+def test_tickets_are_shuffled_four_times_for_the_passenger_lists(cluster_like, small):
+    above_the_scan = plan_of(passenger_manifests(small)).partition("/tickets.parquet")[0]
+    keys = re.findall(r"Exchange \w+\((\w+)", above_the_scan)
+    assert keys == ["ride_id", "ride_id", "passenger_id", "id"]
+
+
 def test_a_day_or_a_ride_is_fetched_without_reading_the_rest(spark, cluster_like, messy_dir, out):
     directory = run_with_stops(lambda: listings.store_by_date_and_ride(spark, messy_dir, out))
     assert_matches_sql(directory, listings_sql.RIDE_DIRECTORY, messy_dir)
