@@ -45,17 +45,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Put all that is materialized inside the block in a new folder, and remove that afterwards."""
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused path in the shared folder. What the block writes there is removed afterwards."""
     folder = scratch_path(spark, "steps")
-    outer = _step_folder.set(folder)
     try:
-        yield
+        yield folder
     finally:
-        _step_folder.reset(outer)
         _remove(spark, folder)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Put all that is materialized inside the block in a new folder, and remove that afterwards."""
+    with temporary_folder(spark) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     file_system, location = files.locate(spark, own_folder)
     recursive = True
