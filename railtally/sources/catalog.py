@@ -30,6 +30,8 @@ _ORDERS = {"ride_info": [], "timetable": ["station_order"], "tickets": ["id"]}
 _TICKETS_PER_BUCKET = 20_000_000
 _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 1 << 16
 _MOST_BROADCAST_RIDES = 1_000_000
+# Spark takes milliseconds to find the bucket of each id that a filter lists.
+_MOST_LISTED_RIDES = 256
 _PUBLICATION, _CROWDED_RIDES = "railtally.publication", "railtally.crowded_rides"
 
 
@@ -127,7 +129,7 @@ class RideCatalog:
         ranges while the query runs. Their ids also rule out buckets and row groups. More rides are
         joined bucket by bucket.
         """
-        near = covering(rides, "ride_id").condition()
+        near = covering(rides, "ride_id", _MOST_LISTED_RIDES).condition()
         wanted, rows = rides.where(near).select(RIDE_RANGE, "ride_id"), self[table].where(near)
         if wanted.count() > _MOST_BROADCAST_RIDES:
             return rows.join(wanted, "ride_id", "left_semi").select(*rows.columns)

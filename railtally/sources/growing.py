@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railtally.sources import files
-from railtally.sources.lookup import ROW_GROUP_ROWS, Cover, covering, write_for_lookup
+from railtally.sources.lookup import ROW_GROUP_ROWS, KeysOf, write_for_lookup
 from railtally.sources.outputs import Rows, publish
 from railtally.sources.railway import empty_table
 
@@ -92,7 +92,7 @@ class AppendTable:
         Only the row groups that may hold a key on offer are read, be it new or an old repeat.
         """
         if self.batches(before):
-            nearby = covering(rows, key[0]).pick(self.read(before))
+            nearby = KeysOf(rows, key[0]).narrow(self.read(before))
             if not nearby.isEmpty():
                 return nearby.join(rows.select(*key).distinct(), list(key), "left_semi")
         return empty_table(self.spark, self.schema)
@@ -146,21 +146,20 @@ class KeyedTable:
         self._changes.retire(since)
 
     def read(
-        self, before: int | None = None, having: DataFrame | None = None, near: Cover | None = None
+        self, before: int | None = None, having: DataFrame | None = None, near: KeysOf | None = None
     ) -> DataFrame:
         """The current rows, or those current before a batch.
 
         ``having``, with the first columns of the key, picks rows before the changes are laid over
-        the snapshot, and only their row groups are read. ``near`` is their :func:`covering`, if the
-        caller has it already.
+        the snapshot, and only their row groups are read. ``near`` has their keys, if the caller
+        needs those as well.
         """
         snapshot, batches = self._parts(before)
         old, changed = self._snapshots.read_batches(snapshot), self._changes.read_batches(batches)
         if having is not None and (snapshot or batches):
-            near = covering(having, self.key[0]) if near is None else near
-            old, changed = (
-                near.pick(rows).join(having, having.columns, "left_semi") for rows in (old, changed)
-            )
+            near = KeysOf(having, self.key[0]) if near is None else near
+            narrowed = map(near.narrow, (old, changed))
+            old, changed = (rows.join(having, having.columns, "left_semi") for rows in narrowed)
         kept = old.join(changed, self.key, "left_anti")
         if len(batches) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(BATCH))

@@ -7,11 +7,15 @@ the Bloom filters. A cover never excludes a key of the batch; a join then makes
 """
 
 from collections.abc import Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MIN_BYTES_SETTING = "spark.railtally.lookup.minBytes"
+_MIN_BYTES = 1 << 24
+
 ROW_GROUP_ROWS = 1 << 17
 _PAGE_ROWS = 1 << 12
 
@@ -72,7 +76,7 @@ class Cover(NamedTuple):
         return F.expr(f"`{self.key}` IN ({listed})") & _within(self.key, outline)
 
 
-def covering(rows: DataFrame, key: str) -> Cover:
+def covering(rows: DataFrame, key: str, most_singles: int = _MOST_KEYS) -> Cover:
     """A cover of every value of ``key`` among the rows, which are read at once.
 
     It is exact for a few thousand keys, and for long runs of new keys with scattered old ones
@@ -81,7 +85,7 @@ def covering(rows: DataFrame, key: str) -> Cover:
     pools, singles, ranges = _pools(rows, key), [], []
     runs = _joined(sorted(span for pool in pools for span in _spans(*pool)))
     for first, last in sorted(runs, key=lambda run: run[1] - run[0]):
-        if last - first < _SHORTEST_RANGE and len(singles) + last - first < _MOST_KEYS:
+        if last - first < _SHORTEST_RANGE and len(singles) + last - first < most_singles:
             singles += range(first, last + 1)
         else:
             ranges.append((first, last))
@@ -90,6 +94,19 @@ def covering(rows: DataFrame, key: str) -> Cover:
     return Cover(key, sorted(apart), ranges, any(lowest is None for lowest, *_ in pools))
 
 
+class KeysOf:
+    """The keys of a batch, for narrowing down the tables that it is about to be joined to."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._cover = cache(partial(covering, rows, key))
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """At least the rows with those keys. A table of a few MB is cheaper to read whole."""
+        least = table.sparkSession.conf.get(MIN_BYTES_SETTING, None) or _MIN_BYTES
+        size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return self._cover().pick(table) if int(str(size)) >= int(least) else table
+
+
 def _pools(rows: DataFrame, key: str) -> list[tuple]:
     """The lowest key, highest key and number of rows of at most a few thousand pools."""
     for bits in _DROPPED_BITS:

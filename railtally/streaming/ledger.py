@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 
 from railtally.functions.columns import ColumnOrName, or_zero, quotient
 from railtally.sources import files
-from railtally.sources.lookup import covering, write_for_lookup
+from railtally.sources.lookup import KeysOf, write_for_lookup
 from railtally.sources.outputs import OutputFolder, Rows, publish
 from railtally.sources.railway import empty_table
 from railtally.sources.schemas import schema_of
@@ -76,7 +76,7 @@ class Ledger:
         if not before:
             return empty_table(self._spark, self._schema)
         shelves = {f"{_SHELF}={n}" for (n,) in rows.select(self._shelf).distinct().collect()}
-        return covering(rows, self._key).pick(self._read(list(self._history(before)), shelves))
+        return KeysOf(rows, self._key).narrow(self._read(list(self._history(before)), shelves))
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -12,7 +12,7 @@ from railtally.operators.joins import having_key_of
 from railtally.operators.repair import LEG_KEYS, measured_legs, with_mean
 from railtally.operators.timetable import latest_changes
 from railtally.sources.growing import KeyedTable
-from railtally.sources.lookup import covering
+from railtally.sources.lookup import KeysOf
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import INT, LONG, STOP_KEY, TEXT, TIME, extended, schema_of
@@ -64,9 +64,9 @@ class MeasuredTimetable:
 
     def fetch(self, changes: DataFrame, before: int) -> tuple[DataFrame, DataFrame]:
         """The rides that some changes name, and all their stops as they were before a batch."""
-        named, near = changes.select("ride_id").distinct(), covering(changes, "ride_id")
+        named, near = changes.select("ride_id").distinct(), KeysOf(changes, "ride_id")
         stops = materialize(self._stops.read(before, having=named, near=near))
-        return having_key_of(near.pick(self._ride_info), named, "ride_id"), stops
+        return having_key_of(near.narrow(self._ride_info), named, "ride_id"), stops
 
     def replace(self, batch: int, rides: DataFrame, old: DataFrame, new: DataFrame) -> None:
         """Give fetched rides all their ``new`` stops, and store the totals that this changes."""

@@ -16,7 +16,7 @@ from railtally.operators.joins import having_key_of
 from railtally.operators.tickets import directed_tickets
 from railtally.operators.traffic import ride_day_traffic, summed_figures
 from railtally.sources.growing import BATCH, AppendTable, KeyedTable
-from railtally.sources.lookup import covering
+from railtally.sources.lookup import KeysOf
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import DATE, INT, LONG, SPAN, STOP_KEY, schema_of
@@ -42,13 +42,13 @@ class LiveDailyTraffic:
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Add the new tickets; a ride adds to a date only with its first ticket of that date."""
         tickets = self._tickets.admit(rows, batch)
-        near = covering(tickets, "ride_id")
-        rides = materialize(having_key_of(near.pick(self._db.ride_info), tickets, "ride_id"))
-        routes = covering(rides, "route_id").pick(self._db.routes)
+        near = KeysOf(tickets, "ride_id")
+        rides = materialize(having_key_of(near.narrow(self._db.ride_info), tickets, "ride_id"))
+        routes = KeysOf(rides, "route_id").narrow(self._db.routes)
         touched = self._db.replace(
             tickets=tickets,
             ride_info=rides,
-            timetable=near.pick(self._db.timetable).join(rides, "ride_id", "left_semi"),
+            timetable=near.narrow(self._db.timetable).join(rides, "ride_id", "left_semi"),
             routes=having_key_of(routes, rides, "route_id"),
         )
         added = materialize(ride_day_traffic(touched))
@@ -87,7 +87,7 @@ class LiveTrainTicketCounts:
         added = materialize(
             tickets.groupBy("ride_id")
             .agg(F.count("*").alias("tickets"))
-            .join(covering(tickets, "ride_id").pick(self._db.ride_info), "ride_id")
+            .join(KeysOf(tickets, "ride_id").narrow(self._db.ride_info), "ride_id")
             .where(F.col("train_id").isNotNull())
             .groupBy("train_id")
             .agg(F.sum("tickets").alias("tickets"))
@@ -129,7 +129,7 @@ class LiveDelayAlerts:
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Pair new tickets with all reports, and earlier tickets with new reports."""
-        rides = covering(rows, "ride_id").pick(self._db.ride_info)
+        rides = KeysOf(rows, "ride_id").narrow(self._db.ride_info)
         tickets = directed_tickets(self._db.replace(tickets=rows, ride_info=rides), "passenger_id")
         tickets = tickets.withColumnRenamed("alighting_order", "station_order")
         reports = rows.withColumn("delay_us", arrival_delay_us())

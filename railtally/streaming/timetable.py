@@ -12,7 +12,7 @@ from railtally.operators.repair import KeptLegs, measured_legs
 from railtally.operators.upsert import applied_stops, judge_changes, merge_stops
 from railtally.session import side_by_side
 from railtally.sources.growing import AppendTable, KeyedTable
-from railtally.sources.lookup import covering
+from railtally.sources.lookup import KeysOf
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import (
@@ -65,7 +65,11 @@ class LiveTimetable:
         stops = old.drop("route_id", "direction")
 
         def judge() -> DataFrame:
-            concerned = self._db.replace(ride_info=rides, timetable=stops.drop("change_id"))
+            concerned = self._db.replace(
+                ride_info=rides,
+                routes_info=KeysOf(rides, "route_id").narrow(self._db.routes_info),
+                timetable=stops.drop("change_id"),
+            )
             kept = KeptLegs(partial(self._timetable.totals, number), measured_legs(old))
             return judge_changes(changes, concerned, kept)
 
@@ -125,7 +129,7 @@ class LiveRouteDelays:
         """Store the new totals of the windows that the new reports fall in."""
         reports = rows.withColumn("delay", arrival_delay()).where(F.col("delay").isNotNull())
         new_reports = self._reports.admit(reports, batch)
-        rides = covering(new_reports, "ride_id").pick(self._db.ride_info)
+        rides = KeysOf(new_reports, "ride_id").narrow(self._db.ride_info)
         added = materialize(
             new_reports.join(rides.where(F.col("route_id").isNotNull()), "ride_id")
             .select(

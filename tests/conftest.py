@@ -24,6 +24,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "1000",
+            # Look keys up as in a long history, however small a table is.
+            "spark.railtally.lookup.minBytes": "0",
             # A zone with daylight saving, which must not show in any result.
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.ui.showConsoleProgress": "false",
