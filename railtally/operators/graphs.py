@@ -5,17 +5,21 @@ in the shared folder until the next replaces it, so a lost executor costs at mos
 Nodes with very many edges are safe: their edges are only joined and aggregated, never collected.
 """
 
+import json
 from collections.abc import Callable
-from typing import Any
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import or_zero, rows_from
 from railtally.functions.draws import lottery
-from railtally.operators.joins import splittable_join
+from railtally.operators.joins import salted_left_join
 from railtally.sources.scratch import discard, materialize, materialize_measuring
 
+_LEAST_HUB_ROWS = 50
+
 
 def _supersede(old: DataFrame, new: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     stored = materialize_measuring(new, measure)
@@ -23,21 +27,33 @@ def _supersede(old: DataFrame, new: DataFrame, measure: Column) -> tuple[DataFra
     return stored
 
 
-def _renamed_ends(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = (
-            splittable_join(edges, leaders.withColumnRenamed("node", end), end)
-            .drop(end)
-            .withColumnRenamed("leader", end)
-        )
-    return edges
+class _Stored(NamedTuple):
+    """Stored rows, their number, and the few nodes that are each named by over 1% of them."""
 
+    rows: DataFrame
+    size: int
+    hubs: list
 
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    simple = edges.where(F.col("a") != F.col("b")).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
-    return materialize_measuring(simple.distinct(), F.count("*"))
+
+def _store(rows: DataFrame, *columns: str) -> _Stored:
+    frequent = F.concat(*[F.expr(f"approx_top_k({name}, 100, 1000)") for name in columns])
+    measure = F.to_json(F.struct(F.count("*").alias("size"), frequent.alias("frequent")))
+    stored, measured = materialize_measuring(rows, measure)
+    size, frequent = itemgetter("size", "frequent")(json.loads(measured))
+    hubs = {node["item"] for node in frequent if node["count"] > max(size / 100, _LEAST_HUB_ROWS)}
+    return _Stored(stored, size, sorted(hubs))
+
+
+def _renamed_ends(edges: _Stored, leaders: DataFrame) -> DataFrame:
+    rows = edges.rows
+    for end, other in (("a", "b"), ("b", "a")):
+        rows = salted_left_join(rows, leaders.toDF(end, f"new_{end}"), end, edges.hubs, other)
+    return rows.select("new_a", "new_b").toDF("a", "b")
+
+
+def _store_edges(edges: DataFrame) -> _Stored:
+    ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return _store(ends.where(F.col("a") != F.col("b")).distinct(), "a", "b")
 
 
 def _leaders(edges: DataFrame, iteration: int) -> DataFrame:
@@ -67,27 +83,28 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``links`` has the ends ``a`` and ``b``, both among the nodes. Neighbourhoods are merged at
     random until no link is left (Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant
     factor each time, so even one long chain takes only logarithmically many iterations.
+    Hubs and large components are found while a step is stored, and salted in the joins after it.
     """
-    edges, remaining = _store_edges(links)
-    merges, steps = [_leaders(edges, 0)], [edges]
-    while remaining:
-        edges, remaining = _store_edges(_renamed_ends(edges, merges[-1]))
-        steps.append(edges)
-        if remaining:
-            merges.append(_leaders(edges, len(merges)))
+    steps = [_store_edges(links)]
+    merges = [_leaders(steps[0].rows, 0)]
+    while steps[-1].size:
+        steps.append(_store_edges(_renamed_ends(steps[-1], merges[-1])))
+        if steps[-1].size:
+            merges.append(_leaders(steps[-1].rows, len(merges)))
 
     members = merges.pop()
-    for merge in reversed(merges):
+    for merge, step in reversed(list(zip(merges, steps))):
         later = members.toDF("leader", "final_leader")
-        members = splittable_join(merge, later, "leader", "left").select(
+        members = salted_left_join(merge, later, "leader", step.hubs, "node").select(
             "node", F.coalesce("final_leader", "leader").alias("leader")
         )
-    members = materialize(members)
-    discard(*steps)
+    members, _, large = _store(members, "leader")
+    discard(*(step.rows for step in steps))
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return nodes.join(splittable_join(members, components, "leader"), "node", "left").select(
+    named = salted_left_join(members, components, "leader", large, "node")
+    return nodes.join(named, "node", "left").select(
         "node",
         F.coalesce("component", "node").alias("component"),
         F.coalesce("size", F.lit(1)).alias("size"),

@@ -37,3 +37,19 @@ def without_key_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     salted = rows.where(F.isnull(key) | ~F.col(key).isin(listed)).withColumn("_salt", salt)
     lookup = keys.select(key, F.hash(key).alias("_salt"))
     return salted.join(lookup, [key, "_salt"], "left_anti").select(*rows.columns)
+
+
+def salted_left_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: list, spread_by: str
+) -> DataFrame:
+    """Join rows to a lookup, dealing the rows of a few known ``hot`` keys over all partitions.
+
+    Unlike :func:`splittable_join`, this does not wait until a partition is hundreds of MB.
+    """
+    if not hot:
+        return splittable_join(rows, lookup, key, "left")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(hot), partitions).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")

@@ -1,12 +1,14 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from railtally import Railway
-from railtally.operators.joins import splittable_join, without_key_of
+from railtally.operators import graphs
+from railtally.operators.joins import salted_left_join, splittable_join, without_key_of
 from railtally.operators.traffic import daily_traffic
 from railtally.plans import (
     appends,
@@ -93,6 +95,24 @@ def test_the_report_splits_a_hot_ride(spark, small_dir):
         assert "skew=true" in final_plan_of(daily_traffic(db))
 
 
+@pytest.mark.parametrize("hub", [0, 2999])
+def test_no_task_gets_most_of_a_star(spark, monkeypatch, hub):
+    largest = []
+
+    def measured(*arguments):
+        joined = salted_left_join(*arguments)
+        tasks = Counter(row[-1] for row in joined.select("*", F.spark_partition_id()).collect())
+        largest.append(max(tasks.values()))
+        return joined
+
+    monkeypatch.setattr(graphs, "salted_left_join", measured)
+    nodes = spark.range(3000).toDF("node")
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        found = graphs.connected_components(nodes, nodes.selectExpr(f"{hub}L AS a", "node AS b"))
+        assert_rows(found, [(node, 0, 3000) for node in range(3000)])
+    assert len(largest) >= 3 and max(largest) < 900
+
+
 def test_a_repair_reads_the_changes_once_and_measures_legs_once(spark, messy_dir):
     plans = all_plans(lambda: timetable.repair_times_by_route(spark, messy_dir))
     allowed = {"timetable_changes": 1, "timetable": 2, "ride_info": 2}
