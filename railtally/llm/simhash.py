@@ -21,7 +21,7 @@ from railtally.llm.expressions import unused_name, utf8
 from railtally.llm.tiles import TILE, spread_over_tiles, unite
 from railtally.operators.graphs import connected_components
 from railtally.operators.joins import splittable_join
-from railtally.sources.scratch import materialize
+from railtally.sources.scratch import materialize, materialize_measuring
 
 _SEED = 42
 # Sixteen-bit counters cannot overflow within this many shingles.
@@ -84,7 +84,8 @@ def near_duplicates(
 
     Fingerprints link at ``radius`` or fewer differing bits; texts without words link like any
     other. Repeated rows come back repeated. A row without a key still links, and a group with no
-    key at all has a null ``component_id``. Other columns are ignored.
+    key at all has a null ``component_id``. Other columns are ignored, and an empty table gives no
+    rows.
     """
     prints = materialize(
         docs.select(F.col(key).alias("key"), fingerprint(text, shingle_words).alias("fingerprint"))
@@ -105,7 +106,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of :func:`near_duplicates`: that of smallest key.
 
-    Null keys come last. Rows that share a key are told apart by their text.
+    Null keys come last, and rows that share a key are told apart by their text. All null and
+    wordless texts are one group. Only the rows that go are joined to the documents, so no text is
+    shuffled while Spark finds those few enough to broadcast and no kept row is repeated.
     """
     identity = F.struct(
         F.col(key).isNull().alias("keyless"),
@@ -117,13 +120,16 @@ def drop_near_duplicates(
     )
     name = unused_name(docs, "identity")
     kept = smallest_reachable(prints, radius, slice_rows).where(F.col("own") == F.col("smallest"))
-    # With exactly the stored type, the join needs no cast and reuses the shuffle before it.
-    return (
-        docs.withColumn(name, identity.cast(kept.schema["own"].dataType))
-        .dropDuplicates([name])
-        .join(kept.select(F.col("own").alias(name)), name)
-        .drop(name)
+    marks = kept.select(F.col("own").alias("key"), F.lit(True).alias("kept"))
+    surplus, repeated = materialize_measuring(
+        prints.groupBy("key").count().join(marks, "key", "left").where("kept IS NULL OR count > 1"),
+        F.count("kept"),
     )
+    # With exactly the stored type, the join needs no cast and reuses any shuffle before it.
+    rows = docs.withColumn(name, identity.cast(surplus.schema["key"].dataType))
+    rows = rows.dropDuplicates([name]) if repeated else rows
+    dropped = surplus.where(F.isnull("kept")).select(F.col("key").alias(name))
+    return rows.join(dropped, name, "left_anti").drop(name)
 
 
 def smallest_reachable(prints: DataFrame, radius: int, slice_rows: int) -> DataFrame:

@@ -72,3 +72,17 @@ def test_exactly_one_row_of_each_group_stays(spark, cluster_like):
     result = simhash.drop_near_duplicates(docs)
     assert len(re.findall("Exchange.*identity_", plan_of(result))) == 2
     assert_rows(result, kept)
+
+
+def test_no_text_is_shuffled_to_drop_a_few_rows(spark):
+    rows = [(1, "one two three"), (2, "One two three"), (3, "four")]
+    result = simhash.drop_near_duplicates(corpora.frame(spark, "doc_id long, text string", rows))
+    assert "Exchange hashpartitioning" not in plan_of(result)
+    assert_rows(result, rows[::2])
+
+
+def test_repeated_rows_null_keys_and_clashing_columns(spark):
+    rows = [(5, "a b", 7), (5, "a b", 7), (None, "A B", 7), (None, "no key", 7)]
+    docs = corpora.frame(spark, "doc_id long, text string, fingerprint int, key string", rows)
+    groups = simhash.near_duplicates(docs).drop("fingerprint")
+    assert_rows(groups, [(5, 5), (5, 5), (None, 5), (None, None)])
