@@ -1,6 +1,6 @@
 """Feeding Python tasks, and moving between Arrow batches and numpy inside them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,17 @@ def heavy_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_slices(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
-    """Apply a function to about 2 MB of values at a time, and hand the working memory back."""
+def slices_of(values: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+    """About 2 MB of values at a time. After the last, Arrow's working memory is handed back."""
     step = max(1, -(-len(values) // (values.nbytes // _SLICE_BYTES + 1)))
-    results = [function(values[start : start + step]) for start in range(0, len(values) or 1, step)]
+    for start in range(0, len(values) or 1, step):
+        yield values[start : start + step]
     pa.default_memory_pool().release_unused()
-    return pa.concat_arrays(results)
+
+
+def in_slices(function: Callable[..., pa.Array], values: pa.Array | pa.RecordBatch) -> pa.Array:
+    """Apply a function to the :func:`slices_of` some values, and join its results."""
+    return pa.concat_arrays(list(map(function, slices_of(values))))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ Kneser-Ney models built from the counts are broadcast, and whole texts are score
 """
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from railtally.llm.batches import as_lists, bounds_of
+from railtally.llm.batches import as_lists, bounds_of, in_slices, slices_of
 from railtally.llm.expressions import utf8
 from railtally.llm.kneser_ney import (
     BigramModels,
@@ -108,13 +109,20 @@ def _probability(spark: SparkSession, model: ToxicityModel, text: str) -> Column
     shared = spark.sparkContext.broadcast((model.vocabulary, tuple(model.models)))
     slope, intercept = model.slope, model.intercept
 
-    @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
         vocabulary, tables = shared.value
         margins = _margins(BigramModels(*tables), *_numbered(texts, vocabulary))
         return pa.array(logistic(slope * margins + intercept))
 
-    return probability(utf8(text))
+    return _sliced_udf(probability, "double")(utf8(text))
+
+
+def _sliced_udf(function: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
+    @F.arrow_udf(result)
+    def sliced(texts: pa.Array) -> pa.Array:
+        return in_slices(function, texts)
+
+    return sliced
 
 
 def _numbered(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +157,7 @@ def _examples(
         .withColumn("row", F.monotonically_increasing_id())
     )
     # A text stays if it is the first of its class under each of its smallest shingle hashes.
-    sketches = F.arrow_udf(_sketches, "array<long>")
+    sketches = _sliced_udf(_sketches, "array<long>")
     originals = (
         chosen.select("toxic", "hash", "row", F.posexplode_outer(sketches("text")))
         .groupBy("toxic", "pos", "col")
@@ -185,7 +193,7 @@ def _sketches(texts: pa.Array) -> pa.Array:
 
 def _vocabulary(examples: DataFrame) -> pa.Array:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices_of, batches)):
             counts = plain_words(batch["text"])[0].value_counts()
             yield pa.record_batch(counts.flatten(), ["word", "count"])
 
@@ -202,7 +210,7 @@ def _count(
     kinds = list(Counts._fields)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices_of, batches)):
             words, owners = _numbered(batch["text"], vocabulary)
             uses, repeats = np.unique(expressions(words) * len(batch) + owners, return_counts=True)
             cells = batch["cell"].to_numpy()[uses % len(batch)]
@@ -248,11 +256,14 @@ def _held_out_margins(
 ) -> tuple[np.ndarray, np.ndarray]:
     shared = examples.sparkSession.sparkContext.broadcast((vocabulary, list(map(tuple, by_fold))))
 
+    def by_own_fold(rows: pa.RecordBatch) -> pa.Array:
+        numbered = _numbered(rows["text"], shared.value[0])
+        margins = [_margins(BigramModels(*tables), *numbered) for tables in shared.value[1]]
+        return pa.array(np.choose(rows["cell"].to_numpy() // 2, margins))
+
     @F.arrow_udf("double")
     def margin(texts: pa.Array, cells: pa.Array) -> pa.Array:
-        numbered = _numbered(texts, shared.value[0])
-        margins = [_margins(BigramModels(*tables), *numbered) for tables in shared.value[1]]
-        return pa.array(np.choose(cells.to_numpy() // 2, margins))
+        return in_slices(by_own_fold, pa.record_batch([texts, cells], ["text", "cell"]))
 
     table = examples.select(margin("text", "cell").alias("margin"), "cell").toArrow()
     table = table.sort_by([("margin", "ascending"), ("cell", "ascending")])
