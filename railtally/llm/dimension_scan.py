@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_COLUMNS_PER_BLOCK = 16
+COLUMNS_PER_BLOCK = 16
 _PAIRS_AT_ONCE = 8192
 # Slack for single-precision rounding, as a share of the vectors' squared lengths.
 _ROUNDING = 1e-5
@@ -34,12 +34,12 @@ class Matches(NamedTuple):
 
 def padded_dimension(dimension: int) -> int:
     """The dimension rounded up to whole column blocks."""
-    return -(-dimension // _COLUMNS_PER_BLOCK) * _COLUMNS_PER_BLOCK
+    return -(-dimension // COLUMNS_PER_BLOCK) * COLUMNS_PER_BLOCK
 
 
 def column_blocks(rotated: np.ndarray) -> np.ndarray:
     """Rows of a padded dimension, laid out so that each block of columns is contiguous."""
-    return rotated.reshape(len(rotated), -1, _COLUMNS_PER_BLOCK).swapaxes(0, 1).copy()
+    return rotated.reshape(len(rotated), -1, COLUMNS_PER_BLOCK).swapaxes(0, 1).copy()
 
 
 def scan(
@@ -69,7 +69,7 @@ def survivors(
     blocks = len(queries.rotated)
     slack = _ROUNDING * (np.square(queries.rotated).sum(axis=(0, 2)) + radii**2)
     seen = np.arange(1, blocks + 1)
-    shares = seen / blocks * (1 + margin / np.sqrt(seen * _COLUMNS_PER_BLOCK)) ** 2
+    shares = seen / blocks * (1 + margin / np.sqrt(seen * COLUMNS_PER_BLOCK)) ** 2
     limits = (np.minimum(shares, 1)[:, None] * radii**2 + slack).astype(np.float32)
 
     # While many pairs are alive, one matrix product is cheaper than picking them out.

@@ -1,30 +1,44 @@
 """Approximate nearest neighbours by an adaptive dimension scan of inverted lists.
 
-Every vector is rotated and filed under its nearest centroid; long lists are cut into shards. A
-query first scans its few nearest lists, which gives it a radius. It then scans the other lists that
-it probes, where hypothesis tests against that radius abandon most candidates early.
+Every vector is filed under its nearest centroid. The lists are cut into shards, and each shard is
+stored once, rotated and in column blocks. A search shuffles no stored vector: the queries are
+written to the shared folder by list, and each shard streams those of its list past itself.
+
+A query first scans its few nearest lists, which gives it a radius. It then scans the other lists
+that it probes, where hypothesis tests against that radius abandon most candidates early.
 
 How many lists to probe is measured: as many as reach the wanted recall against brute force on the
 training sample. Clustered data needs few; data without structure needs most.
 """
 
-import json
 import math
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.llm.batches import as_lists, bounds_of, heavy_tasks, matrix
-from railtally.llm.dimension_scan import Block, column_blocks, padded_dimension, scan
+from railtally.llm.batches import bounds_of, heavy_tasks, matrix
+from railtally.llm.dimension_scan import (
+    COLUMNS_PER_BLOCK,
+    Block,
+    column_blocks,
+    padded_dimension,
+    scan,
+)
+from railtally.llm.locations import locate
 from railtally.llm.vectors import count_by_dimension, is_usable, random_rotation
-from railtally.sources.scratch import discard, materialize
+from railtally.sources.scratch import discard, materialize, temporary_folder
 
 _MATCHES = "query_id long, id long, score double"
+_SHARDS = "list int, ids binary, originals binary, blocks binary"
 _SAMPLE_ROWS_PER_LIST = 32
+_LEAST_SAMPLE_ROWS = 32_768
 _KMEANS_PASSES = 8
 _TRIAL_QUERIES = 400
 _QUERIES_AT_ONCE = 256
@@ -49,8 +63,8 @@ class Index(NamedTuple):
     """The stored lists of all vectors of one dimension."""
 
     quantiser: Quantiser
-    # One row per vector: ``list``, ``id``, ``vector`` and ``rotated``.
-    entries: DataFrame
+    # One row per shard of a ``list``, with the bytes of its ``ids``, ``originals`` and ``blocks``.
+    shards: DataFrame
     list_sizes: np.ndarray
     probes: int
     sample_recall: float
@@ -63,7 +77,7 @@ def nearest_neighbours(
     key: str = "vec_id",
     vector: str = "embedding",
     recall: float = 0.97,
-    sample_rows: int = 32_768,
+    sample_rows: int = 262_144,
     shard_rows: int = 4096,
     margin: float = 2.1,
     seed: int = 0,
@@ -71,30 +85,39 @@ def nearest_neighbours(
     """For each query its ``k`` nearest found: ``query_id``, ``rank`` from 1, ``key`` and ``score``.
 
     The score is the Euclidean distance of the original vectors in double precision. Ties go to the
-    smaller integer key, and a query never finds the row with its own key. The index is fitted on at
-    most ``sample_rows`` vectors and holds all of them.
+    smaller integer key, and a query never finds the row with its own key. The index holds all
+    vectors. Its lists, and the sample that they are fitted on, grow with the square root of the
+    table, up to ``sample_rows`` vectors.
 
     Rows without a key, or whose vector is null, zero or not finite, take no part. Rows that share a
     key are one vector, the least of their usable ones. Vectors of different lengths never meet.
     Other columns are ignored, and an empty table gives no rows.
     """
     rows, asked = (materialize(_usable(table, key, vector)) for table in (vectors, queries))
+    fitting = (k, recall, sample_rows, seed, shard_rows)
     indexes = {
-        dimension: build_index(_of_length(rows, dimension), size, k, recall, sample_rows, seed)
+        dimension: build_index(_of_length(rows, dimension), size, *fitting)
         for dimension, size in count_by_dimension(rows, "vector").items()
     }
     discard(rows)
     found = vectors.sparkSession.createDataFrame([], _MATCHES).limit(0)
     for dimension, index in indexes.items():
-        found = found.union(search(index, _of_length(asked, dimension), k, shard_rows, margin))
+        found = found.union(search(index, _of_length(asked, dimension), k, margin))
     return _best(found, k).select("query_id", "rank", F.col("id").alias(key), "score")
 
 
 def build_index(
-    rows: DataFrame, size: int, k: int, recall: float, sample_rows: int, seed: int
+    rows: DataFrame,
+    size: int,
+    k: int,
+    recall: float,
+    sample_rows: int,
+    seed: int,
+    shard_rows: int = 4096,
 ) -> Index:
     """Index ``size`` rows of distinct ``id`` and usable ``vector``, all of one length."""
-    drawn = rows.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(sample_rows).select("vector")
+    needed = min(sample_rows, max(_LEAST_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LIST * _lists_for(size)))
+    drawn = rows.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(needed).select("vector")
     sample = matrix(drawn.toArrow()["vector"].combine_chunks())
     quantiser = _fit_quantiser(sample, size, np.random.default_rng(seed))
 
@@ -102,19 +125,33 @@ def build_index(
         for batch in batches:
             rotated = quantiser.rotate(matrix(batch["vector"]))
             lists = _nearest_centroid(rotated, quantiser.centroids).astype(np.int32)
-            yield batch.append_column("rotated", as_lists(rotated)).append_column("list", lists)
-
-    schema = f"{rows.schema.toDDL()}, rotated array<float>, list int"
-    entries = materialize(rows.mapInArrow(file, schema))
-    sizes = np.zeros(len(quantiser.centroids), np.int64)
-    for number, count in entries.groupBy("list").count().collect():
+            yield batch.append_column("list", lists)
+
+    def pack(members: pa.Table) -> pa.Table:
+        originals = matrix(members["vector"].combine_chunks())
+        originals = originals.astype(np.promote_types(originals.dtype, np.float32))
+        arrays = members["id"].to_numpy(), originals, column_blocks(quantiser.rotate(originals))
+        packed = [[array.tobytes()] for array in arrays]
+        return pa.table([members["list"][:1], *packed], ["list", "ids", "originals", "blocks"])
+
+    filed = materialize(rows.mapInArrow(file, f"{rows.schema.toDDL()}, list int"))
+    counts, sizes = filed.groupBy("list").count(), np.zeros(len(quantiser.centroids), np.int64)
+    for number, count in counts.collect():
         sizes[number] = count
+    shards = materialize(
+        filed.join(F.broadcast(counts), "list")
+        .withColumn("shard", F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / shard_rows)))
+        .repartition(heavy_tasks(rows), "list", "shard")
+        .groupBy("list", "shard")
+        .applyInArrow(pack, _SHARDS)
+    )
+    discard(filed)
     reached = _recall_by_probes(quantiser.rotate(sample), quantiser.centroids, k)
     probes = min(int(np.searchsorted(reached, recall)) + 1, len(sizes))
-    return Index(quantiser, entries, sizes, probes, float(reached[probes - 1]))
+    return Index(quantiser, shards, sizes, probes, float(reached[probes - 1]))
 
 
-def search(index: Index, queries: DataFrame, k: int, shard_rows: int, margin: float) -> DataFrame:
+def search(index: Index, queries: DataFrame, k: int, margin: float) -> DataFrame:
     """Rows of ``query_id``, ``id`` and ``score`` that include each query's ``k`` nearest found."""
     quantiser, sizes, probes = index.quantiser, index.list_sizes, index.probes
 
@@ -124,21 +161,19 @@ def search(index: Index, queries: DataFrame, k: int, shard_rows: int, margin: fl
                 batch = whole.slice(start, _QUERIES_AT_ONCE)
                 rotated = quantiser.rotate(matrix(batch["vector"]))
                 lists = _lists_to_probe(rotated, quantiser.centroids, sizes, probes, k)
-                batch = batch.append_column("rotated", as_lists(rotated))
                 yield batch.append_column("lists", lists)
 
-    schema = f"{queries.schema.toDDL()}, rotated array<float>, lists array<int>"
-    routed = materialize(queries.mapInArrow(route, schema))
+    routed = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, lists array<int>"))
     first = math.isqrt(probes)
     nearest = {"lists": F.slice("lists", 1, first), "radius": F.lit(math.inf)}
-    near = materialize(_best(_scan(index, routed.withColumns(nearest), k, shard_rows, margin), k))
+    near = _scan(index, routed.withColumns(nearest), k, margin)
     radii = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
     farther = {
         "lists": F.slice("lists", first + 1, len(sizes)),
         "radius": F.coalesce("score", F.lit(math.inf)),
     }
     bounded = routed.join(radii, "id", "left").withColumns(farther).drop("score")
-    return near.drop("rank").union(_scan(index, bounded, k, shard_rows, margin))
+    return near.union(_scan(index, bounded, k, margin)).drop("rank")
 
 
 def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
@@ -158,57 +193,47 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _scan(index: Index, queries: DataFrame, k: int, shard_rows: int, margin: float) -> DataFrame:
-    """Let every shard of a list meet every shard of the queries that probe it."""
-    visits = queries.withColumn("list", F.explode("lists")).drop("lists")
-    visitors = np.zeros_like(index.list_sizes)
-    for number, count in visits.groupBy("list").count().collect():
-        visitors[number] = count
+def _scan(index: Index, queries: DataFrame, k: int, margin: float) -> DataFrame:
+    """Each query's ``k`` best, stored, within its ``radius`` and in the ``lists`` that it names."""
+    quantiser = index.quantiser
 
-    def shards(sizes: np.ndarray) -> Column:
-        counts = json.dumps((-(-sizes // shard_rows)).tolist())
-        return F.from_json(F.lit(counts), "array<int>")[F.col("list")]
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
+            stored = _unpacked(shard, quantiser)
+            for some in _streamed(f"{folder}/list={shard['list']}"):
+                vectors = matrix(some["vector"])
+                blocks = column_blocks(quantiser.rotate(vectors))
+                asking = Block(some["id"].to_numpy(), vectors, blocks)
+                found = scan(asking, some["radius"].to_numpy(), stored, quantiser.scale, k, margin)
+                ids = [asking.ids[found.queries], stored.ids[found.candidates]]
+                yield pa.record_batch([*ids, found.distances], ["query_id", "id", "score"])
 
-    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
-        every = F.explode(F.sequence(F.lit(0), counts[other] - 1))
-        return (
-            rows.where(counts[other] > 0)
-            .withColumn(own, F.pmod(F.hash("id"), counts[own]))
-            .withColumn(other, every)
-            .repartition(heavy_tasks(rows), "list", *counts)
-            .groupBy("list", *counts)
-        )
+    with temporary_folder(queries.sparkSession) as folder:
+        visits = queries.withColumn("list", F.explode("lists")).drop("lists")
+        visits.hint("rebalance", "list").write.parquet(folder, partitionBy="list")
+        return materialize(_best(index.shards.mapInArrow(meet, _MATCHES), k))
 
-    scale = index.quantiser.scale
 
-    def meet(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        return _meet(asking, stored, scale, k, margin)
-
-    counts = {"shard": shards(index.list_sizes), "query_shard": shards(visitors)}
-    return (
-        grouped(visits, "query_shard", "shard")
-        .cogroup(grouped(index.entries, "shard", "query_shard"))
-        .applyInArrow(meet, _MATCHES)
-    )
+def _unpacked(shard: dict, quantiser: Quantiser) -> Block:
+    ids = np.frombuffer(shard["ids"], np.int64)
+    width = len(shard["originals"]) // (len(ids) * len(quantiser.centre))
+    originals = np.frombuffer(shard["originals"], f"f{width}").reshape(len(ids), -1)
+    blocks = np.frombuffer(shard["blocks"], np.float32).reshape(-1, len(ids), COLUMNS_PER_BLOCK)
+    return Block(ids, originals, blocks)
 
 
-def _meet(asking: pa.Table, stored: pa.Table, scale: float, k: int, margin: float) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
-    batches = []
-    if len(stored):
-        candidates = _block(stored)
-        for start in range(0, len(asking), _QUERIES_AT_ONCE):
-            some = asking.slice(start, _QUERIES_AT_ONCE)
-            queries = _block(some)
-            found = scan(queries, some["radius"].to_numpy(), candidates, scale, k, margin)
-            ids = [queries.ids[found.queries], candidates.ids[found.candidates]]
-            batches.append(pa.record_batch([*ids, found.distances], schema))
-    return pa.Table.from_batches(batches, schema)
+def _streamed(folder: str) -> Iterator[pa.RecordBatch]:
+    """The queries in a folder, a few at a time. A list that nobody probes has no folder."""
+    file_system, location = locate(folder)
+    for entry in file_system.get_file_info(fs.FileSelector(location, allow_not_found=True)):
+        if entry.extension == "parquet":
+            with file_system.open_input_file(entry.path) as source:
+                reader = pq.ParquetFile(source, buffer_size=1 << 20)
+                yield from reader.iter_batches(_QUERIES_AT_ONCE, use_threads=False)
 
 
-def _block(rows: pa.Table) -> Block:
-    originals, rotated = (matrix(rows[name].combine_chunks()) for name in ("vector", "rotated"))
-    return Block(rows["id"].to_numpy(), originals, column_blocks(rotated))
+def _lists_for(size: int) -> int:
+    return math.isqrt(size) // 2
 
 
 def _fit_quantiser(sample: np.ndarray, size: int, random: np.random.Generator) -> Quantiser:
@@ -218,7 +243,7 @@ def _fit_quantiser(sample: np.ndarray, size: int, random: np.random.Generator) -
     rotation = random_rotation(dimension, padded_dimension(dimension), random)
     unfitted = Quantiser(centre, rotation, 1 / (spread or 1.0), np.empty(0))
     points = _tamed(unfitted.rotate(sample))
-    lists = max(1, min(math.isqrt(size) // 2, len(points) // _SAMPLE_ROWS_PER_LIST))
+    lists = max(1, min(_lists_for(size), len(points) // _SAMPLE_ROWS_PER_LIST))
     centroids = points[-lists:].copy()
     for _ in range(_KMEANS_PASSES):
         nearest = _nearest_centroid(points, centroids)

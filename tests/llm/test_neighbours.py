@@ -1,15 +1,17 @@
 """Nearest neighbours against brute force."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 
 from railtally.llm import jobs
 from railtally.llm.dimension_scan import Block, column_blocks, survivors
-from railtally.llm.neighbours import build_index, nearest_neighbours
+from railtally.llm.neighbours import build_index, nearest_neighbours, search
 from tests.compare import assert_rows
 from tests.llm import corpora
+from tests.plans import all_plans
 
 VECTORS = "vec_id long, embedding array<float>, id int, score int"
 
@@ -57,6 +59,11 @@ def test_clustered_data_needs_few_probes(spark):
     assert index.list_sizes.sum() == 4000
     assert index.sample_recall >= 0.97 and index.probes <= len(index.list_sizes) / 4
 
+    # Whatever the number of queries, the stored vectors go from their files straight into the scan.
+    plans = "\n".join(all_plans(lambda: search(index, rows, k=10, margin=2.1)))
+    readers = re.findall(r"(\w+) [^\n]*\n[^\n]*FileScan parquet \[[^\]]*blocks", plans)
+    assert readers == ["MapInArrow"] * 2
+
 
 def test_the_first_columns_rule_out_most_candidates():
     random = np.random.default_rng(2)
