@@ -38,7 +38,7 @@ _WORDWISE_SPLITS = [
 ]
 
 # A worker remembers at most this many words, of at most this many bytes.
-_MOST_WORDS, _LONGEST_WORD = 690_000, 48
+_MOST_WORDS, _LONGEST_WORD = 340_000, 48
 # In UTF-8, no combining mark begins with a byte below this one.
 _FIRST_MARK_BYTE = 0xCC
 
