@@ -2,7 +2,6 @@
 
 import hashlib
 import os
-import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -172,22 +171,16 @@ def token_file_round_trip(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as entropy-coded token files, and describe those read back from them."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.flatten().to_numpy().astype("<u4"), list_bounds(lists)
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(bounds, bounds[1:])])
-
     tokenizer = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
     run = {"data_dir": data_dir, "tokenizer": tokenizer, "end_id": end_id}
     out = OutputFolder(spark, output_dir, "token_file_round_trip", **run)
     docs = tokenizing.tokenize(read_table(spark, data_dir, "documents"), tokenizer, end_id=end_id)
     token_files.write_tokens(docs, out.path, max(tokenizing.vocabulary_size(tokenizer), end_id + 1))
-    return token_files.read_tokens(spark, out.path).select(
+    return token_files.read_tokens(spark, out.path, packed=True).select(
         F.col("key").alias("doc_id"),
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

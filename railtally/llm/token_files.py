@@ -91,10 +91,15 @@ def write_tokens(
 
 
 def read_tokens(
-    spark: SparkSession, folder: str, first_key: int | None = None, last_key: int | None = None
+    spark: SparkSession,
+    folder: str,
+    first_key: int | None = None,
+    last_key: int | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Each document's ``key``, its ``ids``, and as ``start`` the number of ids before them.
 
+    The ids are an array or, if ``packed``, the bytes of little-endian unsigned 32-bit integers.
     With either bound, only documents with a key in that inclusive range are returned: other blocks
     are not fetched, and decoding begins at the nearest checkpoint. A file that is damaged, cut
     short or part of another corpus fails the job rather than giving wrong ids.
@@ -117,7 +122,7 @@ def read_tokens(
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
             with _opened(folder, block["file"]) as source:
                 documents, skipped = token_format.read_block(source, block, table, keys)
-            yield _as_rows(documents, block["start"] + skipped)
+            yield _as_rows(documents, block["start"] + skipped, packed)
 
     tasks, numbers = heavy_tasks(listed), ", ".join(f"{name} long" for name in BLOCK.names)
     schema = f"file string, start long, {numbers}"
@@ -125,7 +130,8 @@ def read_tokens(
     if keys is not None:
         blocks = blocks.where((F.col("last_key") >= keys[0]) & (F.col("first_key") <= keys[1]))
     spread = blocks.repartition(tasks, "file", "offset")
-    return spread.mapInArrow(read, "key long, start long, ids array<int>")
+    id_column = "ids binary" if packed else "ids array<int>"
+    return spread.mapInArrow(read, f"key long, start long, {id_column}")
 
 
 def _packed(docs: DataFrame, key: str, ids: str, limit: int, id_type: np.dtype) -> DataFrame:
@@ -180,11 +186,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype, size: int) ->
         yield Documents(entries, ids)
 
 
-def _as_rows(documents: Documents, start: int) -> pa.RecordBatch:
+def _as_rows(documents: Documents, start: int, packed: bool) -> pa.RecordBatch:
     entries, bounds = documents.entries, bounds_of(documents.entries["length"])
     keys = pa.array(entries["key"].copy(), mask=entries["keyless"].copy())
-    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), documents.ids.view("<i4"))
-    return pa.record_batch([keys, start + bounds[:-1], lists], ["key", "start", "ids"])
+    if packed:
+        ids = binary_array(documents.ids, bounds * documents.ids.itemsize)
+    else:
+        ids = pa.ListArray.from_arrays(bounds.astype(np.int32), documents.ids.view("<i4"))
+    return pa.record_batch([keys, start + bounds[:-1], ids], ["key", "start", "ids"])
 
 
 @contextmanager
