@@ -31,6 +31,8 @@ _PLACE = ["wagon_number", "seat_number"]
 
 
 def _first_fit() -> Callable[..., Column]:
+    """A nested function travels with its tasks, so executors need not have this package."""
+
     @F.udf("array<struct<ticket_id: long, wagon: int, seat: int>>", useArrow=True)
     def first_fit(wagons: list, holds: list | None, queue: list) -> list:
         """Seats are the bits of an integer, and each leg has one of those that are taken on it."""
