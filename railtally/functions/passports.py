@@ -6,6 +6,7 @@ fold over their tokens, which has no such limits.
 """
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ _GRAMMAR = {
     "N": {'"': ""},
     ":": {":": ""},
 }
+_LEAST_BLOCK_TOKENS = 256
+# More symbols than the stack holds between the members of the outermost object.
+_SPARE_SYMBOLS = 5
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -90,12 +94,44 @@ def _after(expected: Column, token: Column) -> Column:
     return F.concat(following.cast("binary"), F.substr(expected, F.lit(2)))
 
 
+def _fold(text: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold the text's tokens into a struct whose field ``expected`` is the stack.
+
+    Every step copies the stack that it is given, but takes only one symbol off it. So tokens go in
+    blocks, and a block is given just the top of the stack that it can reach.
+    """
+
+    def through_block(before: Column, block: Column) -> Column:
+        stack, reach = before["expected"], F.size(block) + _SPARE_SYMBOLS
+
+        def put_back(after: Column) -> Column:
+            whole = F.concat(after["expected"], F.substr(stack, reach + 1))
+            return after.withField("expected", whole)
+
+        top = before.withField("expected", F.substr(stack, F.lit(1), reach))
+        return F.aggregate(block, top, step, put_back)
+
+    def through_tokens(tokens: Column) -> Column:
+        size = F.greatest(F.lit(_LEAST_BLOCK_TOKENS), F.sqrt(F.size(tokens)).cast("int"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)), size)
+        blocks = F.transform(firsts, lambda first: F.slice(tokens, first, size))
+        return F.aggregate(blocks, start, through_block)
+
+    return F.transform(F.array(_tokens(text)), through_tokens)[0]
+
+
 def _walk(text: Column) -> Column:
-    return F.aggregate(_tokens(text), F.lit(b"V"), _after)
+    def state(expected: Column) -> Column:
+        return F.struct(expected.alias("expected"))
+
+    def step(before: Column, token: Column) -> Column:
+        return state(_after(before["expected"], token))
+
+    return _fold(text, state(F.lit(b"V")), step)
 
 
-def _is_complete(expected: Column) -> Column:
-    return F.length(expected) == 0
+def _is_complete(last: Column) -> Column:
+    return F.length(last["expected"]) == 0
 
 
 def _walk_to_member(document: Column, name: str) -> Column:
@@ -113,10 +149,11 @@ def _walk_to_member(document: Column, name: str) -> Column:
         )
 
     def finish(last: Column) -> Column:
-        found = _is_complete(last["expected"]) & last["value"].startswith('"')
+        found = _is_complete(last) & last["value"].startswith('"')
         return F.when(found, _unescaped(last["value"]))
 
-    return F.aggregate(_tokens(document), state(F.lit(b"V"), F.lit(""), F.lit("")), step, finish)
+    last = _fold(document, state(F.lit(b"V"), F.lit(""), F.lit("")), step)
+    return F.transform(F.array(last), finish)[0]
 
 
 def _unescaped(token: Column) -> Column:

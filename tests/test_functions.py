@@ -39,6 +39,24 @@ def test_corrupted_documents_are_judged_like_a_standard_parser(spark):
     assert_rows(judged, map(_judged_by_python, texts))
 
 
+def test_members_are_found_only_at_the_top_of_deep_documents(spark):
+    # Made-up documents, whose inner members fall on every place of a block of tokens.
+    expected = []
+    for depth in [*range(1001, 1260), 100_000]:
+        nested = "[" * depth + '{"passport":"inner"}' + "]" * depth
+        objects = '{"a":' * depth + '{"passport":"inner"}' + ',"passport":"inner"}' * depth
+        expected += [
+            (f'{{"passport":"P","a":{objects}}}', True, "P"),
+            (f'{{"a":{nested},"passport":"P"}}', True, "P"),
+            (f'{{"a":{nested[:-1]}}},"passport":"P"}}', False, None),
+        ]
+    texts = spark.createDataFrame(enumerate(row[0] for row in expected), "n int, text string")
+    assert_rows(
+        texts.select("n", is_json("text"), string_member("text", "passport")),
+        [(n, *row[1:]) for n, row in enumerate(expected)],
+    )
+
+
 def test_durations_ignore_the_switch_to_daylight_saving(spark):
     elapsed = micros_between(local_time("2023-03-26 01:30"), local_time("2023-03-26 03:30"))
     assert_rows(spark.range(1).select(elapsed), [(2 * HOUR_US,)])
