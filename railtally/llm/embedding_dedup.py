@@ -1,13 +1,15 @@
 """Near-duplicate embeddings by cosine, screened with randomised-rotation binary codes.
 
-1. Equal vectors are folded into one, which carries their number. Large crowds of near copies are
-   set aside as cliques: vectors within half the threshold's angle of one centre all link.
+1. Equal vectors are folded into one, which carries their number.
 2. Only the codes are shuffled, into the buckets of several hash tables, each keyed by some of the
    code's bits. The keys get longer as the data grows, and crowded buckets are cut into tiles.
 3. In each tile, the codes' confidence bounds pick the pairs that may reach the threshold. A pair
    belongs to the first table that it collides in, so it is counted once.
 4. Vectors are fetched only for rows in such a pair, and those pairs are recomputed exactly. A tile
    reports link counts and a spanning forest, never the pairs.
+
+Pairs within a large crowd of similar vectors are left out of the tables. They are counted in whole
+blocks, or screened and recomputed in tiles of the crowd's own: see :mod:`railtally.llm.crowds`.
 """
 
 import math
@@ -17,23 +19,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import or_zero
-from railtally.llm.batches import as_lists, binary_array, flat_bytes, heavy_tasks, matrix
+from railtally.llm import crowds
+from railtally.llm.batches import as_lists, binary_array, flat_bytes, heavy_tasks
 from railtally.llm.binary_codes import may_reach, quantise, restore
-from railtally.llm.tiles import TILE, spread_over_tiles, unite
-from railtally.llm.vectors import count_by_dimension, is_usable, random_rotation
+from railtally.llm.tiles import TILE, spread_over_tiles, unite_marked
+from railtally.llm.vectors import (
+    count_by_dimension,
+    is_usable,
+    random_rotation,
+    scaled_rows,
+    unit_rows,
+)
 from railtally.operators.graphs import connected_components
 from railtally.sources.scratch import discard, materialize
 
 _BUCKET = ["table", "bucket"]
 _LEAST_CODE_BITS = 192
 _STRIP_ROWS = 256
-_CLIQUE_SAMPLE_ROWS = 2048
-_LEAST_SAMPLED_MEMBERS = 4
-_CODES = "node long, copies long, clique int, code binary, buckets array<long>"
+_CODES = "node long, signature long, code binary, buckets array<long>"
 _LINKS = "node long, links long, leader long"
 
 
@@ -43,14 +51,13 @@ class _Scheme(NamedTuple):
     rotations: list[np.ndarray]
     # For each table, the positions in the two codes that make up its bucket key.
     key_bits: np.ndarray
-    clique_centres: np.ndarray
     threshold: float
     miss_chance: float
 
     def layout(self) -> np.dtype:
         """What is shuffled of a vector. Its size does not depend on the number of tables."""
         codes = ("codes", "u1", (2, self.rotations[0].shape[1] // 8))
-        return np.dtype([codes, ("factors", "f4", (2,)), ("clique", "i2")])
+        return np.dtype([codes, ("factors", "f4", (2,))])
 
     def buckets(self, codes: np.ndarray, tables: int | None = None) -> np.ndarray:
         """The bucket keys by table and row, for the first ``tables`` or for all."""
@@ -98,7 +105,7 @@ def near_duplicates(
     links = vectors.sparkSession.createDataFrame([], _LINKS).limit(0)
     for dimension, size in count_by_dimension(nodes, "vector").items():
         space = nodes.where(F.size("vector") == dimension)
-        scheme = _scheme(space, size, threshold, miss_chance, slice_rows, seed)
+        scheme = _scheme(dimension, size, threshold, miss_chance, slice_rows, seed)
         links = links.union(_links(space, scheme, slice_rows))
     links = materialize(links)
     forest = links.select(F.col("node").alias("a"), F.col("leader").alias("b"))
@@ -118,18 +125,15 @@ def near_duplicates(
 
 
 def _scheme(
-    nodes: DataFrame, size: int, threshold: float, miss_chance: float, slice_rows: int, seed: int
+    dimension: int, size: int, threshold: float, miss_chance: float, slice_rows: int, seed: int
 ) -> _Scheme:
     """Keys long enough for buckets of half a slice, and tables enough to meet ``miss_chance``."""
-    bits = max(0, math.ceil(math.log2(2 * size / slice_rows)))
-    drawn = nodes.orderBy(F.xxhash64("node")).limit(_CLIQUE_SAMPLE_ROWS).select("vector").toArrow()
-    sample = _units(drawn["vector"].combine_chunks())
-    dimension, random = sample.shape[1], np.random.default_rng(seed)
+    bits, random = max(0, math.ceil(math.log2(2 * size / slice_rows))), np.random.default_rng(seed)
     code_bits = max(_LEAST_CODE_BITS, 8 * math.ceil(dimension / 8))
     rotations = [random_rotation(dimension, code_bits, random) for _ in range(2)]
     tables = tables_needed(2 * code_bits, bits, threshold, miss_chance)
     key_bits = np.stack([random.permutation(2 * code_bits)[:bits] for _ in range(tables)])
-    return _Scheme(rotations, key_bits, _clique_centres(sample, threshold), threshold, miss_chance)
+    return _Scheme(rotations, key_bits, threshold, miss_chance)
 
 
 def tables_needed(code_bits: int, key_bits: int, threshold: float, miss_chance: float) -> int:
@@ -146,111 +150,114 @@ def tables_needed(code_bits: int, key_bits: int, threshold: float, miss_chance:
     return bisect_left(range(2**31), True, lo=1, key=lambda n: chances @ apart**n <= miss_chance)
 
 
-def _in_clique(units: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether each vector is within half the threshold's angle of each centre, beyond rounding."""
-    return units @ centres.T > math.sqrt((1 + threshold) / 2) + 1e-9
-
-
-def _clique_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
-    """The centres of the crowds in a sample, largest first. They affect only speed."""
-    close, centres = _in_clique(sample, sample, threshold), []
-    sizes, free = close.sum(axis=1), np.ones(len(sample), bool)
-    while sizes.max() >= _LEAST_SAMPLED_MEMBERS:
-        members = close[sizes.argmax()] & free
-        total = sample[members].sum(axis=0)
-        centres.append(total / np.linalg.norm(total))
-        sizes -= close[:, members].sum(axis=1)
-        free &= ~members
-    return np.reshape(centres, (-1, sample.shape[1]))
-
-
 def _links(nodes: DataFrame, scheme: _Scheme, slice_rows: int) -> DataFrame:
-    """Per tile or clique and ``node``: its ``links`` there, and the ``leader`` that it reaches."""
+    """Per tile or crowd and ``node``: its ``links`` there, and the ``leader`` that it reaches."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = _encode(_units(batch["vector"]), scheme)
-            bounds = np.arange(len(batch) + 1) * records.itemsize
-            packed = binary_array(records.view(np.uint8), bounds)
-            buckets = as_lists(scheme.buckets(records["codes"]).T.astype(np.int64))
-            cliques = pa.array(records["clique"].astype(np.int32), mask=records["clique"] < 0)
-            columns = [batch["node"], batch["copies"], cliques, packed, buckets]
-            yield pa.record_batch(columns, ["node", "copies", "clique", "code", "buckets"])
+        return (_encode(batch, scheme) for batch in batches)
 
     def screen(tile: pa.Table) -> pa.Table:
         suspect = np.zeros(len(tile), bool)
-        for ones, others in _candidates(tile, scheme):
-            suspect[ones] = suspect[others] = True
+        for ones, others, possible in _candidates(tile, scheme):
+            suspect[ones[possible.any(axis=1)]] = suspect[others[possible.any(axis=0)]] = True
         return tile.filter(suspect)
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, scheme)
 
-    nodes = nodes.select("node", "copies", "vector")
-    coded = materialize(nodes.mapInArrow(encode, _CODES))
-    entries = coded.select("node", "clique", "code", F.posexplode("buckets").alias(*_BUCKET))
-    tiles = spread_over_tiles(entries, _BUCKET, "node", slice_rows, "clique").drop("clique")
-    suspects = _by_tile(tiles).applyInArrow(screen, tiles.schema)
-    verified = _by_tile(suspects.join(nodes, "node")).applyInArrow(verify, _LINKS)
-    return verified.union(_clique_links(coded.dropna(subset="clique")))
+    def through_tables(rows: DataFrame) -> DataFrame:
+        entries = _entries(rows, "crowd", "code")
+        tiles = spread_over_tiles(entries, _BUCKET, "node", slice_rows, clique="crowd")
+        suspects = _by_tile(tiles).applyInArrow(screen, tiles.schema)
+        return _by_tile(suspects.join(nodes, "node")).applyInArrow(verify, _LINKS)
 
+    nodes, no_crowd = nodes.select("node", "copies", "vector"), F.lit(None).cast("long")
+    coded = materialize(nodes.select("node", "vector").mapInArrow(encode, _CODES))
+    found = crowds.find_crowds(_entries(coded, "signature"), _BUCKET, slice_rows, scheme.threshold)
+    if found is None:
+        return through_tables(coded.withColumn("crowd", no_crowd))
 
-def _clique_links(members: DataFrame) -> DataFrame:
-    cliques = members.groupBy("clique").agg(F.sum("copies"), F.min("node"))
-    # There are fewer cliques than sampled rows.
-    joined = members.join(F.broadcast(cliques.toDF("clique", "all", "first")), "clique")
-    return joined.select("node", F.col("all") - F.col("copies"), "first")
+    members = found.join(coded.select("node", "code"), "node").join(nodes, "node")
+    members = crowds.in_rings(members, scheme.threshold)
+    # To a tile, a crowd is a bucket of the first table, in which no pair is left to another tile.
+    as_bucket = {"table": F.lit(0), "bucket": F.col("crowd"), "crowd": no_crowd}
+    tiles = crowds.open_tiles(members, slice_rows).withColumns(as_bucket)
+    within = _by_tile(tiles).applyInArrow(verify, _LINKS).union(crowds.certain_links(members))
+    return through_tables(coded.join(found, "node", "left")).union(within)
+
+
+def _entries(coded: DataFrame, *carried: str) -> DataFrame:
+    return coded.select("node", *carried, F.posexplode("buckets").alias(*_BUCKET))
 
 
 def _by_tile(rows: DataFrame) -> GroupedData:
     return rows.repartition(heavy_tasks(rows), *_BUCKET, *TILE).groupBy(*_BUCKET, *TILE)
 
 
-def _scaled(vectors: pa.Array) -> np.ndarray:
-    """Doubles, each row scaled exactly, by a power of two, so that its squares cannot overflow."""
-    rows = matrix(vectors).astype(np.float64)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-
+def _encode(batch: pa.RecordBatch, scheme: _Scheme) -> pa.RecordBatch:
+    units, records = unit_rows(batch["vector"]), np.zeros(len(batch), scheme.layout())
+    for side, rotation in enumerate(scheme.rotations):
+        records["codes"][:, side], records["factors"][:, side] = quantise(units, rotation)
+    signs = records["codes"][:, 0, : crowds.SIGNATURE_BITS // 8].copy()
+    bounds = np.arange(len(batch) + 1) * records.itemsize
+    return pa.record_batch(
+        {
+            "node": batch["node"],
+            "signature": signs.view(np.int64).ravel(),
+            "code": binary_array(records.view(np.uint8), bounds),
+            "buckets": as_lists(scheme.buckets(records["codes"]).T.astype(np.int64)),
+        }
+    )
 
-def _units(vectors: pa.Array) -> np.ndarray:
-    rows = _scaled(vectors)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
+class _Pairs(NamedTuple):
+    """Positions in a tile, and a matrix that marks some pairs of one of each."""
 
-def _encode(units: np.ndarray, scheme: _Scheme) -> np.ndarray:
-    records = np.zeros(len(units), scheme.layout())
-    inside = _in_clique(units, scheme.clique_centres, scheme.threshold)
-    records["clique"] = np.pad(inside, ((0, 0), (1, 0))).argmax(axis=1) - 1
-    for side, rotation in enumerate(scheme.rotations):
-        records["codes"][:, side], records["factors"][:, side] = quantise(units, rotation)
-    return records
+    ones: np.ndarray
+    others: np.ndarray
+    marked: np.ndarray
 
 
-def _candidates(tile: pa.Table, scheme: _Scheme) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the tile's own pairs that need exact recomputation, a strip at a time.
+def _candidates(tile: pa.Table, scheme: _Scheme) -> Iterator[_Pairs]:
+    """The tile's own pairs that need exact recomputation, a strip at a time.
 
-    The smaller node of a pair always lends the first code, so every screening decides alike.
+    The row of lower slice and node always lends the first code, so every screening decides alike.
     """
-    order = np.argsort(tile["node"].to_numpy())
+    slices, (table, _, low, high) = tile["slice"].to_numpy(), _key_of(tile)
+    order, lows = np.lexsort([tile["node"].to_numpy(), slices]), np.count_nonzero(slices == low)
+    if low != high and lows == len(tile):
+        return
     records = flat_bytes(tile["code"].combine_chunks())[0].view(scheme.layout())[order]
-    slices, (table, _, low, high) = tile["slice"].to_numpy()[order], _key_of(tile)
     firsts, seconds = (
         restore(records["codes"][:, side], records["factors"][:, side], rotation)
         for side, rotation in enumerate(scheme.rotations)
     )
-    cliques, earlier_buckets = records["clique"].copy(), scheme.buckets(records["codes"], table)
-    for start in range(0, len(order), _STRIP_ROWS):
-        strip, rest = slice(start, start + _STRIP_ROWS), slice(start, None)
+    # A crowd is named after a node that is in some crowd, so never after one that is in none.
+    crowd = pc.coalesce(tile["crowd"], tile["node"]).to_numpy()[order]
+    elsewhere, places = [crowd, *scheme.buckets(records["codes"], table)], np.arange(len(tile))
+    for start in range(0, lows, _STRIP_ROWS):
+        strip = slice(start, min(start + _STRIP_ROWS, lows))
+        rest = slice(start if low == high else lows, None)
         possible = may_reach(
             firsts.take(strip), seconds.take(rest), scheme.threshold, scheme.miss_chance
         )
-        members = cliques[strip] >= 0
-        possible[members] &= cliques[strip][members, None] != cliques[rest]
-        pairs = start + np.stack(np.divmod(np.flatnonzero(possible), possible.shape[1]))
-        pairs = pairs[:, (pairs[0] < pairs[1]) & (slices[pairs].sum(axis=0) == low + high)]
-        for earlier in earlier_buckets:
-            pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
-        yield order[pairs[0]], order[pairs[1]]
+        possible[:, :_STRIP_ROWS] &= places[strip, None] < places[rest][:_STRIP_ROWS]
+        if pairs := _apart_in_all(_Pairs(places[strip], places[rest], possible), elsewhere):
+            yield _Pairs(order[pairs.ones], order[pairs.others], pairs.marked)
+
+
+def _apart_in_all(pairs: _Pairs, groupings: list[np.ndarray]) -> _Pairs | None:
+    """The pairs, if any, that share no group. The matrix shrinks whenever that halves it."""
+    ones, others, marked = pairs
+    for groups in [*groupings, None]:
+        rows, columns = np.flatnonzero(marked.any(axis=1)), np.flatnonzero(marked.any(axis=0))
+        if not len(rows):
+            return None
+        if 2 * len(rows) * len(columns) <= marked.size:
+            ones, others, marked = ones[rows], others[columns], marked[rows].take(columns, axis=1)
+        if groups is not None:
+            marked &= groups[ones, None] != groups[others]
+    return _Pairs(ones, others, marked)
 
 
 def _key_of(tile: pa.Table) -> list[int]:
@@ -258,22 +265,15 @@ def _key_of(tile: pa.Table) -> list[int]:
 
 
 def _verify(tile: pa.Table, scheme: _Scheme) -> pa.Table:
-    vectors = _scaled(tile["vector"].combine_chunks())
+    vectors = scaled_rows(tile["vector"].combine_chunks())
     squares = np.einsum("ij,ij->i", vectors, vectors)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links, leaders = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for ones, others in _candidates(tile, scheme):
-        cosines = _products(vectors, ones, others) / np.sqrt(squares[ones] * squares[others])
-        ones, others = ones[cosines >= scheme.threshold], others[cosines >= scheme.threshold]
-        np.add.at(links, ones, copies[others])
-        np.add.at(links, others, copies[ones])
-        unite(leaders, ones, others)
+    for ones, others, possible in _candidates(tile, scheme):
+        cosines = vectors[ones] @ vectors[others].T
+        cosines /= np.sqrt(np.outer(squares[ones], squares[others]))
+        linked = possible & (cosines >= scheme.threshold)
+        links[ones] += np.einsum("ij,j->i", linked, copies[others])
+        links[others] += np.einsum("ij,i->j", linked, copies[ones])
+        unite_marked(leaders, ones, others, linked)
     return pa.table([nodes, links, nodes[leaders]], ["node", "links", "leader"]).filter(links > 0)
-
-
-def _products(vectors: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    products = np.empty(len(ones))
-    for start in range(0, len(ones), 1024):
-        some = slice(start, start + 1024)
-        products[some] = np.einsum("ij,ij->i", vectors[ones[some]], vectors[others[some]])
-    return products

@@ -67,3 +67,14 @@ def unite(leaders: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
         np.minimum.at(leaders, np.maximum(ones, others), np.minimum(ones, others))
         while not np.array_equal(further := leaders[leaders], leaders):
             leaders[:] = further
+
+
+def unite_marked(
+    leaders: np.ndarray, ones: np.ndarray, others: np.ndarray, linked: np.ndarray
+) -> None:
+    """:func:`unite` the pairs that a matrix marks, listing few of them even if it is dense."""
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    unite(leaders, ones[rows], others[linked.argmax(axis=1)[rows]])
+    unite(leaders, ones[linked.argmax(axis=0)[columns]], others[columns])
+    rows, columns = np.nonzero(linked & (leaders[ones, None] != leaders[others]))
+    unite(leaders, ones[rows], others[columns])

@@ -1,9 +1,12 @@
 """What the operators on embeddings share."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtally.llm.batches import matrix
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector is there, is not zero, and has only finite components. Never null."""
@@ -20,3 +23,15 @@ def random_rotation(dimension: int, padded: int, random: np.random.Generator) ->
     """The matrix that pads row vectors with zeros to ``padded`` and rotates them at random."""
     basis, triangle = np.linalg.qr(random.normal(size=(padded, dimension)))
     return (basis * np.sign(np.diag(triangle))).T
+
+
+def scaled_rows(vectors: pa.Array) -> np.ndarray:
+    """Doubles, each row scaled exactly, by a power of two, so that its squares cannot overflow."""
+    rows = matrix(vectors).astype(np.float64)
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
+def unit_rows(vectors: pa.Array) -> np.ndarray:
+    """Usable vectors as rows of length 1, in double precision."""
+    rows = scaled_rows(vectors)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from railtally.llm import crowds
 from railtally.llm.binary_codes import may_reach, quantise, restore
 from railtally.llm.embedding_dedup import near_duplicates, tables_needed
 from railtally.llm.tiles import TILE, spread_over_tiles
@@ -74,6 +75,42 @@ def test_links_around_the_threshold_in_crowded_buckets(spark, cluster_like):
     )
 
 
+def test_rings_and_their_tiles_cover_each_pair_of_a_crowd_once(spark):
+    random = np.random.default_rng(4)
+    centres = unit(random.normal(size=(2, 16))).repeat(150, axis=0)
+    nearness = np.append(random.uniform(0.99, 1, 150), random.uniform(0.85, 1, 150))
+    points = at_cosine(centres, nearness[:, None], random)
+    rows = [(node, node // 150, 1, point) for node, point in enumerate(points.tolist())]
+    table = spark.createDataFrame(rows, "node long, crowd long, copies long, vector array<double>")
+    members = crowds.in_rings(table, 0.9)
+
+    tiles = crowds.open_tiles(members, slice_rows=16).groupBy("crowd", *TILE)
+    met = np.zeros((300, 300), int)
+    for _, low, high, held in tiles.agg(F.collect_list(F.struct("slice", "node"))).collect():
+        for one, other in combinations(sorted(held), 2):
+            if (one.slice, other.slice) == (low, high):
+                met[[one.node, other.node], [other.node, one.node]] += 1
+    assert met.max() == 1 and not met[:150].any()
+
+    certain = (np.kron(np.eye(2), np.ones((150, 150))) - np.eye(300) - met).astype(bool)
+    assert certain[150:].any() and (points @ points.T)[certain].min() >= 0.9
+    counted = [(node, links) for node, links in enumerate(certain.sum(axis=1).tolist()) if links]
+    assert_rows(crowds.certain_links(members).select("node", "links"), counted)
+
+
+def test_every_crowd_is_found_whole_however_small_its_share(spark):
+    # 600 crowds of 40, each cut in two by every table, and some nodes in buckets of their own.
+    entries = spark.range(25_000).selectExpr(
+        "id AS node",
+        "xxhash64(id DIV 40) ^ shiftleft(1L, int(id % 40)) AS signature",
+        "explode(sequence(0, 23)) AS table",
+    )
+    half = F.expr("if(node < 24000, 2 * (node DIV 40) + pmod(hash(node, table), 2), node)")
+    found = crowds.find_crowds(entries.withColumn("bucket", half), ["table", "bucket"], 8, 0.9)
+    spans = found.groupBy("crowd").agg(F.min("node"), F.max("node"), F.count("*")).drop("crowd")
+    assert_rows(spans, [(first, first + 39, 40) for first in range(0, 24_000, 40)])
+
+
 def test_a_huge_clique_is_not_paired_with_itself(spark):
     rows = spark.range(2000).selectExpr("id", "0 AS bucket", "if(id < 30, NULL, 7) AS clique")
     spread = spread_over_tiles(rows, ["bucket"], "id", slice_rows=20, clique="clique")
