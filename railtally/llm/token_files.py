@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from railtally.llm import token_format
 from railtally.llm.batches import binary_array, bounds_of, flat_bytes, heavy_tasks, list_bounds
@@ -31,6 +32,10 @@ from railtally.sources.outputs import publish_table
 from railtally.sources.scratch import discard, materialize_measuring
 
 _FREQUENCIES, _FILES = "frequencies.parquet", "files.parquet"
+_DAMAGE = pa.schema(
+    dict.fromkeys(["file", "problem"], pa.string())
+    | dict.fromkeys(["documents", "offset", "first_key", "last_key"], pa.int64())
+)
 
 
 def write_tokens(
@@ -134,6 +139,39 @@ def read_tokens(
     return spread.mapInArrow(read, f"key long, start long, {id_column}")
 
 
+def find_damage(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode a whole corpus, and list everything that :func:`read_tokens` would fail on.
+
+    A row names a ``file``, its ``problem`` and how many ``documents`` are lost to it. For a single
+    block it also has the ``offset`` and the range from ``first_key`` to ``last_key``, outside which
+    the file can still be read; that range is empty if no document of the block has a key. These
+    three are null if the whole file is missing or unreadable. A sound corpus gives no rows.
+    """
+    table = _frequency_table(spark.read.parquet(files.join(folder, _FREQUENCIES)))
+    listed = spark.read.parquet(files.join(folder, _FILES)).select("file", "documents")
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            faults = [file | fault for fault in _faults(folder, file["file"], table)]
+            yield pa.RecordBatch.from_pylist(faults, _DAMAGE)
+
+    spread = listed.repartition(heavy_tasks(listed), "file")
+    return spread.mapInArrow(inspect, from_arrow_schema(_DAMAGE))
+
+
+def _faults(folder: str, name: str, table: FrequencyTable) -> Iterator[dict]:
+    try:
+        with _opened(folder, name) as source:
+            for entry in token_format.read_index(source, table).tolist():
+                block = dict(zip(BLOCK.names, entry))
+                try:
+                    token_format.read_block(source, block, table, None)
+                except ValueError as error:
+                    yield block | {"problem": str(error)}
+    except (FileNotFoundError, ValueError) as error:
+        yield {"problem": str(error)}
+
+
 def _packed(docs: DataFrame, key: str, ids: str, limit: int, id_type: np.dtype) -> DataFrame:
     """The ids as fixed-width bytes, which Spark stores and shuffles far faster than arrays."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railtally.llm import jobs, rans
-from railtally.llm.token_files import read_tokens, write_tokens
+from railtally.llm.token_files import find_damage, read_tokens, write_tokens
 from railtally.llm.token_format import BlockShape
 from railtally.llm.tokenizing import tokenize
 from tests.compare import assert_rows
@@ -155,6 +155,24 @@ def test_damaged_files_fail_the_job(spark, out, place, complaint):
         assert read_tokens(spark, out, 39, 39).first().ids == list(range(40))
 
 
+def test_all_damage_is_listed_with_the_documents_that_it_costs(spark, out):
+    docs = spark.range(200).selectExpr("id AS doc_id", "sequence(0, 49) AS ids")
+    listed = write_tokens(docs, out, 100, shape=SMALL_BLOCKS).orderBy("start").collect()
+    assert find_damage(spark, out).isEmpty()
+
+    flipped, cut, lost = (Path(out, row.file) for row in listed[:3])
+    content = bytearray(flipped.read_bytes())
+    content[20] ^= 1
+    flipped.write_bytes(content)
+    cut.write_bytes(cut.read_bytes()[:-9])
+    lost.unlink()
+    assert_rows(
+        find_damage(spark, out).drop("problem"),
+        [(flipped.name, 4, 0, 0, 3)]
+        + [(row.file, row.documents, None, None, None) for row in listed[1:3]],
+    )
+
+
 @pytest.mark.parametrize("stray", [None, -1, 100])
 def test_ids_outside_the_vocabulary_are_refused(spark, out, stray):
     with pytest.raises(PythonException, match="must be 0 to 99"):
