@@ -1,13 +1,16 @@
-"""Each ride's account of sales and passenger time."""
+"""Each ride's account of sales, passenger time and traffic, from tables kept together by ride."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import money, or_zero
-from railtally.functions.times import HOUR_US, micros_between
+from railtally.functions.times import HOUR_US, day_of, micros_between
 from railtally.functions.travel import alighting_order, boarding_order, has_span
+from railtally.operators.joins import splittable_join
+from railtally.operators.routes import route_distances
 from railtally.sources.schemas import SPAN, STOP_TIMES
 
 
@@ -23,19 +26,68 @@ def ride_accounts(
     Every join and aggregation is by ride, so tables that are bucketed by ride are not shuffled. The
     tickets of the ``crowded`` rides are instead summed per span by as many tasks as they fill.
     """
+    return _crowded_apart(_accounts, rides, timetable, tickets, crowded)
+
+
+def ride_day_accounts(
+    rides: DataFrame,
+    timetable: DataFrame,
+    tickets: DataFrame,
+    routes: DataFrame,
+    crowded: Sequence[int] = (),
+) -> DataFrame:
+    """The ``passengers`` and ``distance`` of each ride on each ``date``, as the reports count them.
+
+    The tables are as for :func:`ride_accounts`. Each ride fetches the distances along its route and
+    takes them to its own bucket, so rides and routes are shuffled, but no ticket or stop.
+    """
+    return _crowded_apart(partial(_day_accounts, routes), rides, timetable, tickets, crowded)
+
+
+def _crowded_apart(
+    per_ride: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    rides: DataFrame,
+    timetable: DataFrame,
+    tickets: DataFrame,
+    crowded: Sequence[int],
+) -> DataFrame:
     if not crowded:
-        return _accounts(rides, timetable, tickets)
+        return per_ride(rides, timetable, tickets)
     apart = F.col("ride_id").isin(*crowded)
     ordinary = [table.where(~apart) for table in (rides, timetable, tickets)]
     # Restating the key hides the buckets from the planner, which then splits the scan by size.
     unbucketed = tickets.where(apart).withColumn("ride_id", F.greatest("ride_id", "ride_id"))
-    split = _accounts(rides.where(apart), timetable.where(apart), unbucketed)
-    return _accounts(*ordinary).union(split)
+    split = per_ride(rides.where(apart), timetable.where(apart), unbucketed)
+    return per_ride(*ordinary).union(split)
+
+
+def _by_station_order(value: Column) -> Column:
+    """An aggregate: a map from each ``station_order`` of a ride or route to a value."""
+    return F.map_from_entries(F.collect_set(F.struct("station_order", value)))
+
+
+def _day_accounts(
+    routes: DataFrame, rides: DataFrame, timetable: DataFrame, tickets: DataFrame
+) -> DataFrame:
+    km = _by_station_order(F.col("sum_distance")).alias("km")
+    dates = _by_station_order(day_of("planned_arrival_time")).alias("dates")
+    lines = route_distances(routes).groupBy("route_id").agg(km)
+    start, end = map(F.col, SPAN)
+    distance = F.try_element_at("km", end) - F.try_element_at("km", start)
+    return (
+        tickets.groupBy("ride_id", *SPAN)
+        .agg(F.count("*").alias("sold"))
+        .join(timetable.groupBy("ride_id").agg(dates), "ride_id")
+        .join(splittable_join(rides, lines, "route_id"), "ride_id")
+        .where(F.array_contains(F.map_keys("dates"), start) & distance.isNotNull())
+        .groupBy(F.try_element_at("dates", start).alias("date"), "ride_id")
+        .agg(F.sum("sold").alias("passengers"), F.sum(F.col("sold") * distance).alias("distance"))
+    )
 
 
 def _accounts(rides: DataFrame, timetable: DataFrame, tickets: DataFrame) -> DataFrame:
-    stop = F.struct("station_order", F.struct(*STOP_TIMES))
-    stops = timetable.groupBy("ride_id").agg(F.map_from_entries(F.collect_set(stop)).alias("stops"))
+    times = _by_station_order(F.struct(*STOP_TIMES))
+    stops = timetable.groupBy("ride_id").agg(times.alias("stops"))
     sales = tickets.groupBy("ride_id", *SPAN).agg(
         F.count("*").alias("sold"), F.sum("price").alias("takings")
     )

@@ -50,8 +50,12 @@ def daily_traffic(
     db: Railway, first: DateLike | None = None, last: DateLike | None = None
 ) -> DataFrame:
     """The figures of each date with tickets. Without a range, undated tickets share one row."""
-    per_ride = ride_day_traffic(db, first, last).withColumn("rides", F.lit(1))
-    daily = per_ride.groupBy("date").agg(*summed_figures())
+    return summed_per_day(ride_day_traffic(db, first, last))
+
+
+def summed_per_day(per_ride: DataFrame) -> DataFrame:
+    """The daily figures, from the ``passengers`` and ``distance`` of each ride on each date."""
+    daily = per_ride.withColumn("rides", F.lit(1)).groupBy("date").agg(*summed_figures())
     return with_calendar(daily).select("date", "quarter", "year", *FIGURES)
 
 

@@ -9,12 +9,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.operators import accounts, fleet
+from railtally.functions.times import DateLike, within_days
+from railtally.operators import accounts, fleet, traffic
 from railtally.plans.fleet import SLOW_TRAINS
 from railtally.sources import files
 from railtally.sources.catalog import RIDE_RANGE, RideCatalog
 from railtally.sources.outputs import OutputFolder
 from railtally.sources.railway import Railway
+from railtally.sources.scratch import materialize
 
 
 def _published(
@@ -56,6 +58,30 @@ def publish_ride_accounts(
     return accounts.ride_accounts(*tables, crowded=catalog.crowded_rides())
 
 
+def published_traffic_report(
+    spark: SparkSession,
+    data_dir: str,
+    schema: str | None = None,
+    output_dir: str | None = None,
+    first: DateLike | None = None,
+    last: DateLike | None = None,
+) -> DataFrame:
+    """The main ridership report from the published tables, without shuffling tickets or stops.
+
+    With ``first`` or ``last``, it counts only the tickets dated in that range, and opens only the
+    ticket files that can hold a ride of those days.
+    """
+    catalog = _published(spark, data_dir, schema, output_dir)
+    rides, stops, tickets = (catalog[name] for name in ("ride_info", "timetable", "tickets"))
+    if first is not None or last is not None:
+        stops = stops.where(within_days("planned_arrival_time", first, last))
+        rides = materialize(rides.join(stops, "ride_id", "left_semi"))
+        tickets = catalog.near_rides("tickets", rides)
+    routes = Railway(spark, data_dir).routes
+    per_ride = accounts.ride_day_accounts(rides, stops, tickets, routes, catalog.crowded_rides())
+    return traffic.traffic_report(traffic.summed_per_day(per_ride))
+
+
 def tickets_of_train(
     spark: SparkSession,
     data_dir: str,

@@ -135,6 +135,15 @@ class RideCatalog:
             return rows.join(wanted, "ride_id", "left_semi").select(*rows.columns)
         return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
 
+    def near_rides(self, table: str, rides: DataFrame) -> DataFrame:
+        """At least the rows that :meth:`on_rides` gives, for a query that joins the rides itself.
+
+        Their ranges and ids are looked up beforehand, so this is a plain scan of a few files.
+        """
+        (ranges,) = rides.agg(F.collect_set(RIDE_RANGE)).first()
+        near = covering(rides, "ride_id", _MOST_LISTED_RIDES).condition()
+        return self[table].where(F.col(RIDE_RANGE).isin(ranges) & near)
+
     def _publish(self, name: str, rows: DataFrame, path: str, layout: RideLayout) -> None:
         order = ["ride_id", *_ORDERS[name]]
         draft = self._qualified(f"{name}_{uuid.uuid4().hex}")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtally import Railway
-from railtally.plans import catalog, catalog_sql
+from railtally.operators.traffic import daily_traffic, traffic_report
+from railtally.plans import catalog, catalog_sql, traffic_sql
 from railtally.sources import catalog as tables
 from railtally.sources.catalog import RIDE_RANGE, RideCatalog
 from tests import railways
@@ -27,11 +29,16 @@ def schema() -> str:
 
 @pytest.fixture(scope="module")
 def published(spark, tmp_path_factory) -> tuple[str, str, str]:
-    """400 rides with 5 tickets each. Train n runs the 40 rides from 40n on, and train 99 one."""
+    """400 rides with 5 tickets each, one a day from 2023 on.
+
+    Train n runs the 40 rides from 40n on, and train 99 one.
+    """
     folder = tmp_path_factory.mktemp("published")
     data_dir = railways.write(
         folder / "in",
         ride_info=[(ride, 1, 1, 99 if ride == 7 else ride // 40, None) for ride in range(400)],
+        routes=[(1, 1, 0, 1), (1, 2, 30, 2)],
+        timetable=[(ride, 1, datetime(2023, 1, 1) + timedelta(ride)) for ride in range(400)],
         tickets=[(ticket, 1, 1, ticket % 400, 1, 2) for ticket in range(2000)],
     )
     catalog.publish_ride_accounts(spark, data_dir, "by_ride", str(folder / "out's"))
@@ -44,6 +51,24 @@ def test_accounts_need_no_shuffle_on_either_side(spark, published):
     assert set(re.findall(r"spark_catalog\.by_ride\.(\w+)", plan)) == set(tables._ORDERS)
 
 
+def test_the_report_shuffles_no_ticket_or_stop(spark, published):
+    report = catalog.published_traffic_report(spark, *published)
+    plan = plan_of(report)
+    assert len(re.findall(r"\.(tickets|timetable)\[.*Bucketed: true", plan)) == 2
+    # The rides go to their buckets once; every other shuffle is of routes or of daily figures.
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*ride_id", plan)) == 1
+    assert_matches_sql(report, traffic_sql.TRAFFIC_REPORT, published[0])
+
+
+def test_the_report_of_a_month_opens_few_ticket_files(spark, published):
+    month = ("2023-03-01", "2023-03-31")
+    report = catalog.published_traffic_report(spark, *published, *month)
+    assert 0 < scanned(report, "tickets", "numFiles") <= 8
+    assert_rows(report, traffic_report(daily_traffic(Railway(spark, published[0]), *month)))
+    before_all = catalog.published_traffic_report(spark, *published, last="2020-01-01")
+    assert_rows(before_all.select("level"), [("total",)])
+
+
 def test_a_trains_tickets_come_from_few_files(spark, published, monkeypatch):
     data_dir, *where = published
     everything = Railway(spark, data_dir).tickets
@@ -86,6 +111,9 @@ def test_stops_show_only_whole_tables_and_crowded_rides_are_split(spark, messy_d
     assert_matches_sql(accounts, catalog_sql.RIDE_ACCOUNTS, messy_dir)
     assert stored.crowded_rides() == [1]
     assert re.search(r"\.tickets\[.*Bucketed: false.*EqualTo\(ride_id,1\)", plan_of(accounts))
+    report = catalog.published_traffic_report(spark, messy_dir, schema, out)
+    assert re.search(r"\.tickets\[.*Bucketed: false.*EqualTo\(ride_id,1\)", plan_of(report))
+    assert_matches_sql(report, traffic_sql.TRAFFIC_REPORT, messy_dir)
     place = F.regexp_replace(F.input_file_name(), r".*=(\d+)/.*_(\d{5})\..*", "$1 $2")
     places = set()
     for name in tables._ORDERS:

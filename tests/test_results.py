@@ -6,7 +6,14 @@ import importlib.util
 import pytest
 
 from railtally.cli import find_jobs
-from railtally.plans import catalog_sql, deletions_sql, listings_sql, monthly_sql, ridership_sql
+from railtally.plans import (
+    catalog_sql,
+    deletions_sql,
+    listings_sql,
+    monthly_sql,
+    ridership_sql,
+    traffic_sql,
+)
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -25,6 +32,7 @@ STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))} | {
     "approx_frequent_station_pairs": ridership_sql.FREQUENT_STATION_PAIRS,
     "store_by_date_and_ride": listings_sql.RIDE_DIRECTORY,
     "publish_ride_accounts": catalog_sql.RIDE_ACCOUNTS,
+    "published_traffic_report": traffic_sql.TRAFFIC_REPORT,
     "maintain_monthly_timetable": monthly_sql.MONTHLY_UPDATE_ACCOUNTS,
     "delete_unreferenced_rows": deletions_sql.DELETED_AND_BLOCKED_ROWS,
 }
