@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from railtally.functions.columns import or_zero
 from railtally.llm import trie_shard
 from railtally.llm.batches import bounds_of, flat_bytes, heavy_tasks
-from railtally.llm.expressions import or_empty
+from railtally.llm.expressions import or_empty, unused_name
 from railtally.sources.scratch import discard, materialize, materialize_measuring
 
 _HASH_BYTES = 16
@@ -92,14 +92,56 @@ def build_trie(
     return _recombine(parts)
 
 
-def _hashed_turns(
-    turns: DataFrame, key: str, turn: str, role: str, text: str, size: Column
+def with_turns(
+    nodes: DataFrame,
+    turns: DataFrame,
+    key: str = "conv_id",
+    turn: str = "turn",
+    role: str = "role",
+    text: str = "text",
 ) -> DataFrame:
+    """Add its own ``role`` and ``text`` to each of some nodes of the trie built from these turns.
+
+    All nodes together then store every shared opening once: the way from a conversation's ending up
+    to the root spells it backwards. Only hashes are sorted into order. A text is shuffled once, by
+    conversation and content, so a turn that many conversations share is no hot key.
+
+    Turns are read as by :func:`build_trie`, and texts come back whole. The root's role and text are
+    null. Columns of the nodes with these two names are replaced, and no nodes give no rows.
+    """
+    hashed = _hashed_turns(turns, key, turn, role, text, F.lit(0)).dropna(subset="key")
+    own_hash = unused_name(nodes, "hash")
+    places = hashed.select(
+        F.col("key").alias("smallest"),
+        F.row_number().over(Window.partitionBy("key").orderBy("step")).alias("depth"),
+        F.col("step.hash").alias(own_hash),
+    )
+    contents = turns.select(
+        F.col(key).cast("long").alias("smallest"),
+        _turn_hash(role, text).alias(own_hash),
+        or_empty(role).alias("role"),
+        or_empty(text).alias("text"),
+    )
+    bare, content = nodes.drop("role", "text"), ["smallest", own_hash]
+    return (
+        bare.join(places, ["smallest", "depth"], "left")
+        .join(contents.dropDuplicates(content), content, "left")
+        .select(*bare.columns, "role", "text")
+    )
+
+
+def _turn_hash(role: str, text: str) -> Column:
     # The role's length keeps ("ab", "c") apart from ("a", "bc").
     content = F.concat_ws(":", F.length(or_empty(role)), or_empty(role), or_empty(text))
+    return F.unhex(F.sha2(content, 256).substr(1, 2 * _HASH_BYTES))
+
+
+def _hashed_turns(
+    turns: DataFrame, key: str, turn: str, role: str, text: str, size: Column
+) -> DataFrame:
     step = F.struct(
         F.col(turn).alias("turn"),
-        F.unhex(F.sha2(content, 256).substr(1, 2 * _HASH_BYTES)).alias("hash"),
+        _turn_hash(role, text).alias("hash"),
         or_zero(size).cast("long").alias("size"),
     )
     return turns.select(F.col(key).cast("long").alias("key"), step.alias("step"))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from railtally.llm import jobs, trie_shard
-from railtally.llm.prefix_trie import build_trie
+from railtally.llm.prefix_trie import build_trie, with_turns
 from tests.compare import assert_rows
 from tests.llm import corpora
 
@@ -125,3 +125,29 @@ def test_tied_turns_sort_alike_in_every_conversation_and_sizes_can_be_given(spar
     trie = build_trie(corpora.frame(spark, TURNS, rows), size=F.when(F.col("role") == "a", 7))
     assert_rows(trie.nodes.where("depth = 0").select("n_leaves", "saved"), [(1, 7)])
     assert_rows(trie.endings, [(1, 2, [1]), (1, 2, [2])])
+
+
+def test_nodes_with_their_turns_give_every_conversation_back(spark):
+    hello, long = ("user", "héllo"), ("bot", "word " * 100_000)
+    conversations = {1: [hello, long, long], 2: [hello, long], 3: [hello, ("", "")], 4: [long]}
+    rows = [
+        (key, n or None, role or None, text or None)
+        for key, turns in conversations.items()
+        for n, (role, text) in enumerate(turns)
+    ]
+    tied = [(5, 0, "a", "x"), (5, 0, "b", "y"), (6, 0, "a", "x"), (7, 0, "b", "y")]
+    turns = corpora.frame(spark, TURNS, [*rows, *tied, (None, 0, "user", "nobody's")])
+    trie, clashing = build_trie(turns), dict.fromkeys(["hash", "text"], F.lit("own"))
+    stored = with_turns(trie.nodes.withColumns(clashing), turns).collect()
+    nodes = {(node.smallest, node.depth): node for node in stored}
+    assert len(stored) == len(nodes) == 9 and {node.hash for node in stored} == {"own"}
+    assert (nodes[1, 0].role, nodes[1, 0].text) == (None, None)
+
+    def spelled(smallest: int, depth: int) -> list[tuple[str, str]]:
+        node = nodes[smallest, depth]
+        return [*spelled(node.parent, depth - 1), (node.role, node.text)] if depth else []
+
+    found = {key: spelled(*node) for *node, ends in trie.endings.collect() for key in ends}
+    assert sorted(found.pop(5)) == [("a", "x"), ("b", "y")]
+    assert found == conversations | {6: [("a", "x")], 7: [("b", "y")]}
+    assert with_turns(trie.nodes.limit(0), turns).isEmpty()
