@@ -115,30 +115,46 @@ def read_tokens(
     keys = tuple(widest if bound is None else bound for bound, widest in zip(given, ALL_KEYS))
     keys = None if given == (None, None) else keys
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with _opened(folder, file["file"]) as source:
-                index = token_format.read_index(source, table)
-            starts = file["start"] + bounds_of(index["tokens"])[:-1]
-            columns = {name: index[name].copy() for name in BLOCK.names}
-            yield pa.record_batch({"file": [file["file"]] * len(index), "start": starts, **columns})
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
             with _opened(folder, block["file"]) as source:
                 documents, skipped = token_format.read_block(source, block, table, keys)
             yield _as_rows(documents, block["start"] + skipped, packed)
 
-    tasks, numbers = heavy_tasks(listed), ", ".join(f"{name} long" for name in BLOCK.names)
-    schema = f"file string, start long, {numbers}"
-    blocks = listed.repartition(tasks, "file").mapInArrow(plan, schema)
+    blocks = _indexed_blocks(listed, folder, table)
     if keys is not None:
         blocks = blocks.where((F.col("last_key") >= keys[0]) & (F.col("first_key") <= keys[1]))
-    spread = blocks.repartition(tasks, "file", "offset")
+    spread = blocks.repartition(heavy_tasks(listed), "file", "offset")
     id_column = "ids binary" if packed else "ids array<int>"
     return spread.mapInArrow(read, f"key long, start long, {id_column}")
 
 
+def read_positions(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """The ids from position ``start`` of the whole corpus up to ``end``, across its documents.
+
+    This lets a consumer resume at a count of tokens. Each block that holds any gives a row, with
+    its part of the ``ids`` and their ``start``. Other files are not opened, other blocks are not
+    fetched, and decoding begins at the nearest checkpoint. Positions outside the corpus hold
+    nothing, so an empty range or corpus gives no rows.
+    """
+    table = _frequency_table(spark.read.parquet(files.join(folder, _FREQUENCIES)))
+    until = F.least(F.col("start") + F.col("tokens"), F.lit(end))
+    overlaps = F.greatest("start", F.lit(start)) < until
+    listed = spark.read.parquet(files.join(folder, _FILES)).where(overlaps)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in chain.from_iterable(batch.to_pylist() for batch in batches):
+            before, first = block["start"], max(start, block["start"])
+            with _opened(folder, block["file"]) as source:
+                ids = token_format.read_ids(source, block, table, first - before, end - before)
+            piece = pa.ListArray.from_arrays([0, len(ids)], ids.view("<i4"))
+            yield pa.record_batch([[first], piece], ["start", "ids"])
+
+    blocks = _indexed_blocks(listed, folder, table).where(overlaps)
+    spread = blocks.repartition(heavy_tasks(listed), "file", "offset")
+    return spread.mapInArrow(read, "start long, ids array<int>")
+
+
 def find_damage(spark: SparkSession, folder: str) -> DataFrame:
     """Decode a whole corpus, and list everything that :func:`read_tokens` would fail on.
 
@@ -159,6 +175,22 @@ def find_damage(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(inspect, from_arrow_schema(_DAMAGE))
 
 
+def _indexed_blocks(listed: DataFrame, folder: str, table: FrequencyTable) -> DataFrame:
+    """The index entries of some listed files, each with its ``file`` and ``start``."""
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with _opened(folder, file["file"]) as source:
+                index = token_format.read_index(source, table)
+            starts = file["start"] + bounds_of(index["tokens"])[:-1]
+            columns = {name: index[name].copy() for name in BLOCK.names}
+            yield pa.record_batch({"file": [file["file"]] * len(index), "start": starts, **columns})
+
+    numbers = ", ".join(f"{name} long" for name in BLOCK.names)
+    spread = listed.repartition(heavy_tasks(listed), "file")
+    return spread.mapInArrow(plan, f"file string, start long, {numbers}")
+
+
 def _faults(folder: str, name: str, table: FrequencyTable) -> Iterator[dict]:
     try:
         with _opened(folder, name) as source:

@@ -89,15 +89,26 @@ def read_block(
     source: pa.NativeFile, block: dict, table: rans.FrequencyTable, keys: tuple[int, int] | None
 ) -> tuple[Documents, int]:
     """A block's documents, or those in a range of keys, and the number of its ids before them."""
-    content = memoryview(source.read_at(block["size"], block["offset"]))
-    if zlib.crc32(content) != block["checksum"]:
-        raise ValueError(f"the block at byte {block['offset']} does not match its checksum")
-    entries = np.frombuffer(content, DOCUMENT, block["documents"])
+    entries, stream = _fetch(source, block)
     first, end = 0, len(entries)
     if keys is not None:
         sorted_keys = entries["key"][~entries["keyless"]]
         first = sorted_keys.searchsorted(keys[0])
         end = max(first, sorted_keys.searchsorted(keys[1], "right"))
     start, stop = bounds_of(entries["length"])[[first, end]].tolist()
-    ids = rans.decode(content[entries.nbytes :], table, start, stop)
-    return Documents(entries[first:end], ids), start
+    return Documents(entries[first:end], rans.decode(stream, table, start, stop)), start
+
+
+def read_ids(
+    source: pa.NativeFile, block: dict, table: rans.FrequencyTable, start: int, end: int
+) -> np.ndarray:
+    """A block's ids from position ``start`` up to ``end``, which may lie beyond the block."""
+    return rans.decode(_fetch(source, block)[1], table, start, end)
+
+
+def _fetch(source: pa.NativeFile, block: dict) -> tuple[np.ndarray, memoryview]:
+    content = memoryview(source.read_at(block["size"], block["offset"]))
+    if zlib.crc32(content) != block["checksum"]:
+        raise ValueError(f"the block at byte {block['offset']} does not match its checksum")
+    entries = np.frombuffer(content, DOCUMENT, block["documents"])
+    return entries, content[entries.nbytes :]

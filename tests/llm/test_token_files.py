@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railtally.llm import jobs, rans
-from railtally.llm.token_files import find_damage, read_tokens, write_tokens
+from railtally.llm.token_files import find_damage, read_positions, read_tokens, write_tokens
 from railtally.llm.token_format import BlockShape
 from railtally.llm.tokenizing import tokenize
 from tests.compare import assert_rows
@@ -177,3 +177,23 @@ def test_all_damage_is_listed_with_the_documents_that_it_costs(spark, out):
 def test_ids_outside_the_vocabulary_are_refused(spark, out, stray):
     with pytest.raises(PythonException, match="must be 0 to 99"):
         write_tokens(corpora.frame(spark, TOKENS, [(1, [5, stray])]), out, 100)
+
+
+def test_positions_are_read_from_only_the_files_that_hold_them(spark, out):
+    draw = random.Random(3)
+    documents = [(key, draw.choices(range(50), k=draw.choice([0, 7, 90]))) for key in range(400)]
+    sequence = [token for _, ids in documents for token in ids]
+    docs = corpora.frame(spark, TOKENS, documents)
+    listed = write_tokens(docs, out, 50, tokens_per_file=2000, shape=SMALL_BLOCKS).collect()
+
+    def read(start: int, end: int) -> list[tuple[int, int]]:
+        pieces = sorted(read_positions(spark, out, start, end).collect())
+        return [pair for piece in pieces for pair in enumerate(piece.ids, piece.start)]
+
+    assert read(-5, 2**40) == list(enumerate(sequence))
+    others = [file for file in listed if not 3333 - file.tokens < file.start < 5555]
+    assert others
+    for file in others:
+        Path(out, file.file).write_bytes(b"damaged")
+    assert read(3333, 5555) == list(enumerate(sequence))[3333:5555]
+    assert read(77, 77) == []
