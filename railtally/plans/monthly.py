@@ -7,6 +7,7 @@ input read its current state.
 from calendar import monthrange
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +15,25 @@ from pyspark.sql import functions as F
 from railtally.functions.times import DateLike, day_of, parse_date, within_days
 from railtally.operators import timetable, upsert
 from railtally.operators.checks import union_all
-from railtally.operators.constraints import rejected
+from railtally.operators.constraints import accepted, rejected
+from railtally.operators.joins import having_key_of
 from railtally.plans.defaults import SERVICE_DAY
+from railtally.session import side_by_side
+from railtally.sources import files
 from railtally.sources.layout import MONTH
-from railtally.sources.monthly import MonthlyTimetable
-from railtally.sources.outputs import OutputFolder
+from railtally.sources.lookup import KeysOf
+from railtally.sources.monthly import Changes, MonthlyTimetable
+from railtally.sources.outputs import OutputFolder, state_of_rows
 from railtally.sources.railway import Railway, table_path
+from railtally.sources.schemas import STOP_KEY
 from railtally.sources.scratch import materialize
+from railtally.streaming.legs import MonthlyLegTotals
 
 # Stands for the last day of every calendar quarter that the stored timetable reaches.
 QUARTER_ENDS = "quarter-ends"
 
+_LEG_TOTALS = "leg_totals"
+
 
 def _days(dates: str | Iterable[DateLike], months: list[date]) -> list[date]:
     if dates == QUARTER_ENDS:
@@ -33,6 +42,39 @@ def _days(dates: str | Iterable[DateLike], months: list[date]) -> list[date]:
     return sorted(set(map(parse_date, dates.split(",") if isinstance(dates, str) else dates)))
 
 
+def _as_absorption(account: DataFrame) -> DataFrame:
+    return account.withColumnRenamed("changed", "absorbed").drop("added")
+
+
+def _judged(
+    incoming: DataFrame, db: Railway, data_dir: str, after: int, strict: bool = False
+) -> Changes:
+    """Check and repair incoming rows against only the stored stops of their own rides."""
+    stored = MonthlyTimetable(db.spark, table_path(data_dir, "timetable"))
+    incoming = materialize(incoming)
+    nearby = KeysOf(incoming, "ride_id").narrow(db.ride_info)
+    steps = {
+        "old": lambda: materialize(stored.stops_of(incoming, after)),
+        "rides": lambda: materialize(having_key_of(nearby, incoming, "ride_id")),
+        "totals": lambda: MonthlyLegTotals(stored, db.ride_info, files.join(data_dir, _LEG_TOTALS)),
+    }
+    old, rides, totals = side_by_side(db.spark, steps).values()
+    stops = old.drop(MONTH)
+    concerned = db.replace(ride_info=rides, timetable=stops)
+    judged = materialize(upsert.judge_changes(incoming, concerned, totals.kept(after, rides, old)))
+    if strict and (refused := rejected(judged).select(*STOP_KEY, "reason").first()):
+        raise ValueError("the change to ride {}, stop {} is rejected: {}".format(*refused))
+    applied = accepted(judged).select(*stops.columns)
+    return Changes(
+        replaced=applied.join(old.select(*STOP_KEY, MONTH), STOP_KEY),
+        added=applied.join(old, STOP_KEY, "left_anti"),
+        rejected=rejected(judged).drop("repaired"),
+        afterwards=partial(
+            totals.replace, after + 1, rides, stops, upsert.merge_stops(stops, applied)
+        ),
+    )
+
+
 def absorb_stored_delays(
     spark: SparkSession,
     data_dir: str,
@@ -47,14 +89,13 @@ def absorb_stored_delays(
     """
     stored = MonthlyTimetable(spark, table_path(data_dir, "timetable"))
 
-    def absorbed(after: int) -> DataFrame:
+    def absorbed(after: int) -> Changes:
         days = _days(dates, stored.months(after))
         stops = stored.read(after, days).where(day_of("planned_arrival_time").isin(days))
-        return timetable.absorb_delays(stops).where("absorbed")
+        return Changes(timetable.absorb_delays(stops).where("absorbed"))
 
     named = dates if dates == QUARTER_ENDS else ",".join(map(str, _days(dates, [])))
-    account = stored.update(f"absorb {named}", absorbed, update_no)
-    return account.withColumnRenamed("changed", "absorbed")
+    return _as_absorption(stored.update(f"absorb {named}", absorbed, update_no))
 
 
 def edit_stored_stops(
@@ -69,24 +110,51 @@ def edit_stored_stops(
     """Set times on one day's stops of the stored timetable; return the account per month.
 
     ``where`` is a SQL condition, and ``values`` maps time columns to SQL expressions. The new rows
-    are checked and repaired like any change, by the rides and routes in ``railway_dir``. That reads
-    other months, but rewrites none. One rejected row fails the whole update.
+    are checked and repaired like any change, by the rides and routes in ``railway_dir``, and at the
+    cost that ``upsert_stored_stops`` describes. One rejected row fails the whole update.
     """
     stored, day = MonthlyTimetable(spark, table_path(data_dir, "timetable")), parse_date(day)
 
-    def edited(after: int) -> DataFrame:
+    def edited(after: int) -> Changes:
         chosen = within_days("planned_arrival_time", day, day) & F.expr(where)
         assignments = {name: F.expr(value) for name, value in values.items()}
         edits = upsert.edited_stops(stored.read(after, [day]), chosen, assignments)
-        db = Railway(spark, railway_dir, timetable=stored.read(after).drop(MONTH))
-        judged = materialize(upsert.judge_changes(upsert.without_changes(edits), db))
-        if refused := rejected(judged).select("ride_id", "station_order", "reason").first():
-            raise ValueError("the edit of ride {}, stop {} is rejected: {}".format(*refused))
-        return judged
+        incoming = upsert.without_changes(edits.drop(MONTH))
+        return _judged(incoming, Railway(spark, railway_dir), data_dir, after, strict=True)
 
     return stored.update(f"set {sorted(values.items())} on {day} where {where}", edited, update_no)
 
 
+def upsert_stored_stops(
+    spark: SparkSession,
+    data_dir: str,
+    railway_dir: str,
+    delivery: int,
+    strict: bool = False,
+    update_no: int | None = None,
+) -> DataFrame:
+    """Validate, repair and merge one delivery into the stored timetable; return the account.
+
+    ``delivery`` is a ``batch_no`` of the timetable changes in ``railway_dir``. Rejected rows are
+    stored with the update; with ``strict``, a single one fails it instead.
+
+    It reads the months that hold its rides or receive a stop, and those of any rides whose delays
+    were absorbed since the last delivery. Other rides' running times come from ``leg_totals``.
+    Those are measured from the whole table only the first time, and when ``ride_info`` has changed.
+    """
+    stored = MonthlyTimetable(spark, table_path(data_dir, "timetable"))
+    db = Railway(spark, railway_dir)
+    incoming = db.timetable_changes.where(F.col("batch_no") == delivery)
+    judged = partial(_judged, incoming, db, data_dir, strict=strict)
+    return stored.update(f"delivery {delivery}: {state_of_rows(incoming)}", judged, update_no)
+
+
+def rejected_stored_changes(spark: SparkSession, data_dir: str, delivery: int) -> DataFrame:
+    """The rows of a delivery that the stored timetable set aside, each with its ``reason``."""
+    stored = MonthlyTimetable(spark, table_path(data_dir, "timetable"))
+    return stored.rejected().where(F.col("batch_no") == delivery)
+
+
 def maintain_monthly_timetable(
     spark: SparkSession,
     data_dir: str,
@@ -105,4 +173,22 @@ def maintain_monthly_timetable(
         absorb_stored_delays(spark, out.path, dates, number)
         for number, dates in enumerate(updates.split(), start=1)
     ]
-    return union_all(accounts or [stored.account(0).withColumnRenamed("changed", "absorbed")])
+    return union_all(accounts or [_as_absorption(stored.account(0))])
+
+
+def upsert_monthly_timetable(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the timetable by month, and merge each delivery of changes as an update of its own.
+
+    Each goes through ``upsert_stored_stops``, lowest ``batch_no`` first. Returns the whole
+    timetable afterwards, with the ``month`` that holds each stop.
+    """
+    db = Railway(spark, data_dir)
+    out = OutputFolder(spark, output_dir, "upsert_monthly_timetable", data_dir=data_dir)
+    stored = MonthlyTimetable(spark, table_path(out.path, "timetable"))
+    stored.start_from(db.timetable)
+    (deliveries,) = db.timetable_changes.agg(F.collect_set("batch_no")).first()
+    for number, delivery in enumerate(sorted(deliveries), start=1):
+        upsert_stored_stops(spark, out.path, data_dir, delivery, update_no=number)
+    return stored.read(len(deliveries))

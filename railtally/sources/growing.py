@@ -136,6 +136,11 @@ class KeyedTable:
         """The numbers of the batches that have been merged, ascending."""
         return self._changes.batches()
 
+    def newest(self) -> int | None:
+        """The number of the last batch that the table holds; ``None`` before it was started."""
+        snapshot, batches = self._parts(None)
+        return max(snapshot + batches, default=None)
+
     def start_from(self, rows: DataFrame, batch: int = -1) -> DataFrame:
         """Store and return the rows that the table holds before all batches above that number."""
         return self._snapshots.add(batch, rows.repartitionByRange(*self.key))

@@ -4,35 +4,60 @@
     update=0/month=2023-04-01/
     update=1/month=2023-04-01/    April after update 1; March is still that of update 0
 
-An update's folder also holds its account, and says which update each month is now found under. It
-is published by one rename, so a stop that moves to another month is never seen twice or not at all.
-No file is ever changed, and the table can be read as it was after any update.
+An update's folder also holds its account, the rows it rejected and a directory of the rides in its
+months, and says which update each month is now found under. It is published by one rename, so a
+stop that moves to another month is never seen twice or not at all. No file is ever changed, and the
+table can be read as it was after any update.
 """
 
 import json
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import or_zero, rows_from
 from railtally.functions.times import month_of
 from railtally.functions.travel import is_off_schedule
+from railtally.session import side_by_side
 from railtally.sources import files, layout
 from railtally.sources.layout import MONTH
+from railtally.sources.lookup import KeysOf, write_for_lookup
 from railtally.sources.outputs import publish
-from railtally.sources.schemas import DATE, LONG, SCHEMAS, STOP_KEY, schema_of
+from railtally.sources.schemas import DATE, FLAG, LONG, SCHEMAS, STOP_KEY, TEXT, extended, schema_of
 from railtally.sources.scratch import materialize_measuring, temporary_steps
 
-_ACCOUNT = "account.parquet"
-_MOVES = ["changed", "moved_out", "moved_in"]
+_ACCOUNT, _DIRECTORY, _REJECTED = "account.parquet", "rides.parquet", "rejected.parquet"
+_MOVES = ["changed", "moved_out", "moved_in", "added"]
 _STOCKS = ["stops", "off_schedule"]
 _ACCOUNT_SCHEMA = schema_of(month=DATE, **dict.fromkeys(_MOVES + _STOCKS, LONG))
+_DIRECTORY_SCHEMA = schema_of(ride_id=LONG, month=DATE, changed=FLAG, update_no=LONG)
+_REJECTED_SCHEMA = extended("timetable_changes", reason=TEXT, update_no=LONG)
 # The name that Spark gives the folder of a null value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Changes(NamedTuple):
+    """The rows of one update.
+
+    ``replaced`` has the new row of each stored stop, with the ``month`` that has held it so far.
+    ``added`` has new stops, and ``rejected`` the timetable changes set aside, with a ``reason``.
+    ``afterwards`` runs once the update is published, unless the job is stopped just then.
+    """
+
+    replaced: DataFrame
+    added: DataFrame | None = None
+    rejected: DataFrame | None = None
+    afterwards: Callable[[], None] | None = None
+
+
+def _folder_name(month: Column) -> Column:
+    return F.ifnull(month.cast("string"), F.lit(_UNDATED))
+
+
 class MonthlyTimetable:
     """A stored timetable and its numbered updates. It takes one writer at a time."""
 
@@ -63,28 +88,55 @@ class MonthlyTimetable:
         number = self.newest_update() if after is None else after
         return layout.read_months(self.spark, self.path, number, months)
 
+    def stops_of(self, rides: DataFrame, after: int) -> DataFrame:
+        """All stops of the rides that some stored rows name, with their ``month``.
+
+        The directories say which months hold any of them, and only those are opened.
+        """
+        holders = self._record(after)["months"]
+        named, near = rides.select("ride_id").distinct(), KeysOf(rides, "ride_id")
+
+        def of_rides(table: DataFrame) -> DataFrame:
+            return near.narrow(table).join(named, "ride_id", "left_semi")
+
+        listed = of_rides(self._directories(holders.values()))
+        places = listed.select(_folder_name(F.col(MONTH)), "update_no").distinct().collect()
+        months = {month for month, number in places if holders.get(month) == number}
+        return of_rides(layout.read_months(self.spark, self.path, after, months))
+
+    def changed_rides(self, number: int) -> DataFrame:
+        """The ``ride_id`` of each ride in which an update replaced or added a stop."""
+        return self._directories([number]).where("changed").select("ride_id").distinct()
+
+    def rejected(self) -> DataFrame:
+        """The timetable changes that any update set aside, with ``reason`` and ``update_no``."""
+        numbers = range(1, (self.newest_update() or 0) + 1)
+        paths = (files.join(layout.update_path(self.path, n), _REJECTED) for n in numbers)
+        written = filter(partial(files.exists, self.spark), paths)
+        return self.spark.read.schema(_REJECTED_SCHEMA).parquet(*written)
+
     def account(self, number: int) -> DataFrame:
         """What an update did to each ``month`` that held a stop before or after it.
 
         It ``changed`` some of the month's stops, of which some ``moved_out``, while others
-        ``moved_in``. ``stops`` are those there afterwards, of which some are ``off_schedule``.
+        ``moved_in`` or were ``added``. ``stops`` are those there afterwards, of which some are
+        ``off_schedule``.
         """
         path = files.join(layout.update_path(self.path, number), _ACCOUNT)
         return self.spark.read.schema(_ACCOUNT_SCHEMA).parquet(path).select(
             F.lit(number).alias("update_no"),
             *_ACCOUNT_SCHEMA.names,
-            (F.col("changed") + F.col("moved_in") > 0).alias("rewritten"),
+            (F.col("changed") + F.col("moved_in") + F.col("added") > 0).alias("rewritten"),
         )
 
     def update(
-        self, purpose: str, changes: Callable[[int], DataFrame], number: int | None = None
+        self, purpose: str, changes: Callable[[int], Changes], number: int | None = None
     ) -> DataFrame:
-        """Replace some stops, and return the update's :meth:`account`.
+        """Replace or add some stops, and return the update's :meth:`account`.
 
-        ``changes`` gets the number of the update to build on. It returns each new row with the
-        ``month`` in which that stop has been stored so far. Nothing is done again if the update of
-        that ``number`` has the same ``purpose``. Without a number, that goes for the newest update,
-        and any other purpose makes the next one.
+        ``changes`` gets the number of the update to build on. Nothing is done again if the update
+        of that ``number`` has the same ``purpose``. Without a number, that goes for the newest
+        update, and any other purpose makes the next one.
         """
         newest = self.newest_update()
         if newest is None:
@@ -100,26 +152,33 @@ class MonthlyTimetable:
             raise FileExistsError(f"update {number} of {self.path} was another one: {earlier}")
         return self.account(number)
 
-    def _replace(self, number: int, purpose: str, changes: DataFrame) -> None:
+    def _replace(self, number: int, purpose: str, changes: Changes) -> None:
         old, new = F.col(MONTH), month_of("planned_arrival_time")
-        names = [F.collect_set(F.ifnull(m.cast("string"), F.lit(_UNDATED))) for m in (old, new)]
-        changed, listed = materialize_measuring(changes, F.concat_ws(" ", *names))
+        columns = SCHEMAS["timetable"].names
+        rows = changes.replaced.select(*columns, MONTH, F.lit(0).alias("added"))
+        if changes.added is not None:
+            rows = rows.union(changes.added.select(*columns, new, F.lit(1)))
+        names = [F.collect_set(_folder_name(month)) for month in (old, new)]
+        changed, listed = materialize_measuring(rows, F.concat_ws(" ", *names))
         touched, before = set(listed.split()), self._record(number - 1)["months"]
 
-        columns = SCHEMAS["timetable"].names
         stored = layout.read_months(self.spark, self.path, number - 1, touched)
         unchanged = stored.join(changed, STOP_KEY, "left_anti").select(*columns)
         leaves = (~old.eqNullSafe(new)).cast("int")
-        moves = rows_from([old, 1, leaves, 0], [new, 0, 0, leaves]).alias(MONTH, *_MOVES)
-        left_alone = ~F.ifnull(old.cast("string"), F.lit(_UNDATED)).isin(*touched)
+        moves = rows_from([old, 1 - F.col("added"), leaves, 0, 0], [new, 0, 0, leaves, "added"])
+        left_alone = ~_folder_name(old).isin(*touched)
         carried = self.account(number - 1).where(left_alone & (F.col("stops") > 0))
         self._publish(
             number,
             purpose,
             unchanged.union(changed.select(*columns)),
             {month: holder for month, holder in before.items() if month not in touched},
-            [changed.select(moves), carried.select(MONTH, *_STOCKS)],
+            [changed.select(moves.alias(MONTH, *_MOVES)), carried.select(MONTH, *_STOCKS)],
+            changed.select("ride_id", new),
+            changes.rejected,
         )
+        if changes.afterwards:
+            changes.afterwards()
 
     def _publish(
         self,
@@ -128,23 +187,51 @@ class MonthlyTimetable:
         stops: DataFrame,
         other_months: dict[str, int],
         other_figures: list[DataFrame],
+        changed_places: DataFrame | None = None,
+        rejected: DataFrame | None = None,
     ) -> None:
+        numbered = {"update_no": F.lit(number).cast(LONG)}
+
         def write(staging: str) -> None:
             layout.write_table("timetable", stops, staging)
             names = [name.partition("=") for name in files.list_names(self.spark, staging)]
             months = other_months | {month: number for kind, _, month in names if kind == MONTH}
-            figures = self.spark.read.schema(layout.MONTHLY_STOPS).parquet(staging)
-            figures = figures.withColumns(
-                {"stops": F.lit(1), "off_schedule": is_off_schedule().cast("int")}
-            ).to(_ACCOUNT_SCHEMA)
-            for more in other_figures:
-                figures = figures.unionByName(more, allowMissingColumns=True)
-            sums = [or_zero(F.sum(name)).alias(name) for name in _MOVES + _STOCKS]
-            figures.groupBy(MONTH).agg(*sums).write.parquet(files.join(staging, _ACCOUNT))
+            written = self.spark.read.schema(layout.MONTHLY_STOPS).parquet(staging)
+            directory = _directory(written, changed_places).withColumns(numbered)
+            writers = {
+                _ACCOUNT: _account(written, other_figures).write.parquet,
+                _DIRECTORY: partial(write_for_lookup, directory, key="ride_id"),
+            }
+            if rejected is not None:
+                writers[_REJECTED] = rejected.withColumns(numbered).write.parquet
+            steps = {name: partial(writers[name], files.join(staging, name)) for name in writers}
+            side_by_side(self.spark, steps)
             record = json.dumps({"purpose": purpose, "months": months}, sort_keys=True)
             files.write_text(self.spark, files.join(staging, layout.UPDATE_RECORD), record)
 
         publish(self.spark, layout.update_path(self.path, number), write)
 
+    def _directories(self, numbers: Iterable[int]) -> DataFrame:
+        paths = [files.join(layout.update_path(self.path, n), _DIRECTORY) for n in set(numbers)]
+        return self.spark.read.schema(_DIRECTORY_SCHEMA).parquet(*paths)
+
     def _record(self, number: int) -> dict:
         return layout.update_record(self.spark, self.path, number)
+
+
+def _account(written: DataFrame, other_figures: list[DataFrame]) -> DataFrame:
+    stocks = {"stops": F.lit(1), "off_schedule": is_off_schedule().cast("int")}
+    figures = written.withColumns(stocks).to(_ACCOUNT_SCHEMA)
+    for more in other_figures:
+        figures = figures.unionByName(more, allowMissingColumns=True)
+    sums = [or_zero(F.sum(name)).alias(name) for name in _MOVES + _STOCKS]
+    return figures.groupBy(MONTH).agg(*sums)
+
+
+def _directory(written: DataFrame, changed_places: DataFrame | None) -> DataFrame:
+    """The rides of each written month, and whether one of their stops there was ``changed``."""
+    places = written.select("ride_id", MONTH, F.lit(False).alias("changed"))
+    if changed_places is not None:
+        places = places.union(changed_places.withColumn("changed", F.lit(True)))
+    distinct = places.groupBy("ride_id", MONTH).agg(F.bool_or("changed").alias("changed"))
+    return distinct.repartitionByRange("ride_id")

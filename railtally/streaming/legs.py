@@ -4,16 +4,21 @@ The totals are measured once. After that a batch fetches only the rides that it
 old legs out of the totals and puts their new ones in.
 """
 
+import hashlib
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from railtally.operators.joins import having_key_of
-from railtally.operators.repair import LEG_KEYS, measured_legs, with_mean
+from railtally.operators.repair import LEG_KEYS, KeptLegs, measured_legs, with_mean
 from railtally.operators.timetable import latest_changes
+from railtally.sources import files
 from railtally.sources.growing import KeyedTable
 from railtally.sources.lookup import KeysOf
-from railtally.sources.outputs import OutputFolder
+from railtally.sources.monthly import MonthlyTimetable
+from railtally.sources.outputs import OutputFolder, state_of_rows
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import INT, LONG, STOP_KEY, TEXT, TIME, extended, schema_of
 from railtally.sources.scratch import materialize
@@ -38,6 +43,24 @@ def _summed(figures: DataFrame) -> DataFrame:
     return figures.groupBy(*_LEG).agg(*[F.sum(name).alias(name) for name in names])
 
 
+def _in_use(totals: KeyedTable, before: int | None, of: DataFrame | None) -> DataFrame:
+    routes = None if of is None else of.select("route_id").distinct()
+    return totals.read(before, having=routes).where(F.col("n") > 0)
+
+
+def _exchange(totals: KeyedTable, batch: int, old: DataFrame, new: DataFrame) -> None:
+    """Store the totals that change when some rides' ``old`` stops give way to ``new`` ones."""
+
+    def changed_totals() -> DataFrame:
+        moves = _counted(new, 1).union(_counted(old, -1))
+        moves = moves.withColumns({"more": F.col("n"), "longer": F.col("total_us")})
+        routes = old.select("route_id").union(new.select("route_id"))
+        both = moves.unionByName(_in_use(totals, batch, routes), allowMissingColumns=True)
+        return _summed(both).where((F.col("more") != 0) | (F.col("longer") != 0))
+
+    totals.merge(batch, changed_totals)
+
+
 class MeasuredTimetable:
     """The written tables ``timetable``, laid out by ride, and ``leg_totals``, laid out by route.
 
@@ -70,16 +93,7 @@ class MeasuredTimetable:
 
     def replace(self, batch: int, rides: DataFrame, old: DataFrame, new: DataFrame) -> None:
         """Give fetched rides all their ``new`` stops, and store the totals that this changes."""
-        stored = self._stops.merge(batch, _placed(new, rides))
-
-        def changed_totals() -> DataFrame:
-            moves = _counted(stored, 1).union(_counted(old, -1))
-            moves = moves.withColumns({"more": F.col("n"), "longer": F.col("total_us")})
-            routes = old.select("route_id").union(stored.select("route_id"))
-            both = moves.unionByName(self.totals(batch, routes), allowMissingColumns=True)
-            return _summed(both).where((F.col("more") != 0) | (F.col("longer") != 0))
-
-        self._totals.merge(batch, changed_totals)
+        _exchange(self._totals, batch, old, self._stops.merge(batch, _placed(new, rides)))
 
     def stops(self) -> DataFrame:
         """The current timetable."""
@@ -87,8 +101,43 @@ class MeasuredTimetable:
 
     def totals(self, before: int | None = None, of: DataFrame | None = None) -> DataFrame:
         """``n`` and ``total_us`` of each leg in use, on all routes or on those ``of`` some rows."""
-        routes = None if of is None else of.select("route_id").distinct()
-        return self._totals.read(before, having=routes).where(F.col("n") > 0)
+        return _in_use(self._totals, before, of)
+
+
+class MonthlyLegTotals:
+    """The running times in a timetable that is stored by month.
+
+    An update that has whole rides at hand passes them on. Any other is caught up with when the
+    totals are next needed, from the table's own record of the rides that it changed. The totals
+    hold for one set of rides: if a ride is added or rerouted, they are measured anew.
+    """
+
+    def __init__(self, timetable: MonthlyTimetable, ride_info: DataFrame, folder: str):
+        self._timetable = timetable
+        self._ways = ride_info.select("ride_id", "route_id", "direction")
+        edition = hashlib.sha256(state_of_rows(self._ways).encode()).hexdigest()[:16]
+        self._totals = KeyedTable(timetable.spark, files.join(folder, edition), _TOTALS, _LEG)
+
+    def kept(self, after: int, rides: DataFrame, stops: DataFrame) -> KeptLegs:
+        """The running times after the newest update, for repairing some rides with those stops."""
+        if self._totals.newest() is None:
+            everything = _placed(self._timetable.read(after), self._ways)
+            self._totals.start_from(_summed(_counted(everything, 1)), after)
+        for update in range(self._totals.newest() + 1, after + 1):
+            self._follow(update)
+        own = measured_legs(_placed(stops, rides))
+        return KeptLegs(partial(_in_use, self._totals, after + 1), own)
+
+    def replace(self, update: int, rides: DataFrame, old: DataFrame, new: DataFrame) -> None:
+        """Take in the next update, given all stops of its rides before and after it."""
+        _exchange(self._totals, update, _placed(old, rides), materialize(_placed(new, rides)))
+
+    def _follow(self, update: int) -> None:
+        changed = self._timetable.changed_rides(update)
+        nearby = KeysOf(changed, "ride_id").narrow(self._ways)
+        rides = materialize(having_key_of(nearby, changed, "ride_id"))
+        old, new = (self._timetable.stops_of(rides, after) for after in (update - 1, update))
+        self.replace(update, rides, materialize(old), new)
 
 
 class LiveLegTotals:

@@ -183,6 +183,11 @@ def stream_timetable_ingest(folder: str) -> list[tuple]:
     return [(*stop, *row) for stop, row in stored.items()]
 
 
+def upsert_monthly_timetable(folder: str) -> list[tuple]:
+    stops = stream_timetable_ingest(folder)
+    return [(*stop[:-1], stop[2] and stop[2].date().replace(day=1)) for stop in stops]
+
+
 def assign_seats(folder: str) -> list[tuple]:
     sizes = {wagon.id: wagon.max_seat_number or 0 for wagon in read(folder, "wagons")}
     consists = {train.id: train.wagons_ids or [] for train in read(folder, "trains")}

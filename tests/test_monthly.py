@@ -10,9 +10,10 @@ from railtally import Railway
 from railtally.operators.timetable import absorb_delays
 from railtally.plans import listings, monthly, monthly_sql, timetable
 from railtally.sources.monthly import MonthlyTimetable
-from tests import railways
+from tests import brute_force, railways
 from tests.compare import assert_matches_sql, assert_rows
 from tests.plans import scan_metric
+from tests.railways import MINUTE
 from tests.stopping import run_until_stopped
 
 
@@ -41,6 +42,39 @@ def files_in(folder: str) -> dict[Path, tuple]:
     return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in found}
 
 
+def damage_all_but(folder: str, *months: str) -> None:
+    for path in Path(folder).glob("timetable.parquet/*/month=*/*.parquet"):
+        if path.parent.name.removeprefix("month=") not in months:
+            # Damaged for the test: reading this file would fail the update.
+            path.write_bytes(b"not Parquet")
+
+
+def noon(month: int, minutes: int = 0) -> datetime:
+    return datetime(2023, month, 10, 12) + minutes * MINUTE
+
+
+@pytest.fixture
+def monthly_rides(tmp_path) -> str:
+    """Rides 1 to 3 each run in the month of their number, and take 10 minutes times that.
+
+    The first delivery adds a stop in May and one off the route. The second makes ride 3 arrive
+    before it left. Ride 1 really took 50 minutes.
+    """
+    rides = (1, 2, 3)
+    return railways.write(
+        tmp_path / "in",
+        routes_info=[(1, 3)],
+        ride_info=[(ride, 1) for ride in rides],
+        timetable=[(ride, 1, noon(ride, -5), noon(ride)) for ride in rides]
+        + [(ride, 2, noon(ride, 10 * ride), None, noon(ride, 50)) for ride in rides],
+        timetable_changes=[
+            (1, 1, noon(1), 2, 3, noon(5)),
+            (2, 1, noon(1), 2, 4, noon(6)),
+            (3, 2, noon(1), 3, 2, noon(3, -60)),
+        ],
+    )
+
+
 def test_a_stop_shows_the_table_before_or_after_an_update(spark, edge_dir, out):
     job = partial(monthly.maintain_monthly_timetable, spark, edge_dir, output_dir=out)
     expected, before = Railway(spark, edge_dir).timetable, {}
@@ -65,10 +99,7 @@ def test_a_stop_shows_the_table_before_or_after_an_update(spark, edge_dir, out):
 
 def test_an_update_does_not_open_other_months(spark, edge_dir, out):
     monthly.maintain_monthly_timetable(spark, edge_dir, "", out)
-    for path in Path(out).glob("timetable.parquet/*/month=*/*.parquet"):
-        if path.parent.name not in ("month=2023-03-01", "month=2023-04-01"):
-            # Damaged for the test: reading this file would fail the update.
-            path.write_bytes(b"not Parquet")
+    damage_all_but(out, "2023-03-01", "2023-04-01")
     account = monthly.absorb_stored_delays(spark, out, ["31.03.2023"])
     assert_rows(
         account.where("rewritten").drop("rewritten"),
@@ -90,3 +121,41 @@ def test_one_row_is_edited_with_the_checks_of_the_write_path(spark, small_dir, o
         edit(where, {"planned_departure_time": "planned_arrival_time"})
     whole = timetable.update_timetable(spark, small_dir, where, values)
     assert_rows(Railway(spark, out).timetable, whole.drop("status"))
+
+
+def test_a_repair_uses_current_running_times_without_opening_their_months(
+    spark, monthly_rides, out
+):
+    monthly.maintain_monthly_timetable(spark, monthly_rides, "", out)
+    account = monthly.upsert_stored_stops(spark, out, monthly_rides, 1)
+    assert_rows(account.where("rewritten"), [(1, date(2023, 5, 1), 0, 0, 0, 1, 1, 0, True)])
+    set_aside = monthly.rejected_stored_changes(spark, out, 1)
+    assert_rows(set_aside.select("change_id", "reason", "update_no"), [(2, "off_route", 1)])
+    monthly.absorb_stored_delays(spark, out, "2023-01-10")
+
+    # January is read once more, to take its absorbed delay into the totals.
+    damage_all_but(out, "2023-01-01", "2023-03-01")
+    monthly.upsert_stored_stops(spark, out, monthly_rides, 2)
+    march = MonthlyTimetable(spark, f"{out}/timetable.parquet").read(days=[noon(3).date()])
+    repaired = march.where("station_order = 2").select("planned_arrival_time")
+    assert_rows(repaired, [(noon(3, (50 + 20) // 2),)])
+
+
+def test_running_times_are_measured_anew_after_a_ride_is_rerouted(spark, monthly_rides, out):
+    monthly.maintain_monthly_timetable(spark, monthly_rides, "", out)
+    with pytest.raises(ValueError, match="ride 2, stop 4 is rejected: off_route"):
+        monthly.upsert_stored_stops(spark, out, monthly_rides, 1, strict=True)
+    rerouted = [(1, 1), (2, 9), (3, 1)]
+    railways.write_file(Path(monthly_rides, "ride_info.parquet"), "ride_info", rerouted)
+    monthly.upsert_stored_stops(spark, out, monthly_rides, 2, update_no=1)
+    repaired = Railway(spark, out).timetable.where("ride_id = 3 AND station_order = 2")
+    assert_rows(repaired.select("planned_arrival_time"), [(noon(3, 10),)])
+
+
+def test_deliveries_survive_a_stop_between_table_and_totals(spark, monthly_rides, out):
+    job = partial(monthly.upsert_monthly_timetable, spark, monthly_rides, out)
+    assert run_until_stopped(job, 4) is None
+    assert MonthlyTimetable(spark, f"{out}/timetable.parquet").newest_update() == 1
+    expected = brute_force.upsert_monthly_timetable(monthly_rides)
+    assert_rows(run_until_stopped(job, 3), expected)
+    assert_rows(run_until_stopped(job, 0), expected)
