@@ -10,6 +10,7 @@ from bisect import bisect_right
 from collections.abc import Callable
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +32,15 @@ _PLACE = ["wagon_number", "seat_number"]
 
 
 def _first_fit() -> Callable[..., Column]:
-    """A nested function travels with its tasks, so executors need not have this package."""
+    """Nested functions travel with their tasks, so executors need not have this package."""
+    place = pa.struct({"ticket_id": pa.int64(), "wagon": pa.int32(), "seat": pa.int32()})
 
-    @F.udf("array<struct<ticket_id: long, wagon: int, seat: int>>", useArrow=True)
-    def first_fit(wagons: list, holds: list | None, queue: list) -> list:
+    def unpacked(listed: pa.ListScalar) -> list[tuple]:
+        fields = listed.values.flatten() if listed.is_valid else []
+        return list(zip(*(field.to_numpy().tolist() for field in fields)))
+
+    def seat_ride(wagons: list, holds: list, queue: list) -> list:
         """Seats are the bits of an integer, and each leg has one of those that are taken on it."""
-        holds = holds or []
         # Seats fill up from the lowest, so none beyond the number of tickets is ever reached.
         sizes = {wagon: min(seats, len(holds) + len(queue)) for wagon, seats in wagons}
         numbers, first_bits = list(sizes), [0, *accumulate(sizes.values())]
@@ -61,6 +65,12 @@ def _first_fit() -> Callable[..., Column]:
                 seated.append((ticket, wagon, lowest.bit_length() - first_bit[wagon]))
         return seated
 
+    @F.arrow_udf("array<struct<ticket_id: long, wagon: int, seat: int>>")
+    def first_fit(wagons: pa.Array, holds: pa.Array, queue: pa.Array) -> pa.Array:
+        """A batch has thousands of rides, so only one at a time becomes Python objects."""
+        rides = zip(wagons, holds, queue)
+        return pa.array((seat_ride(*map(unpacked, ride)) for ride in rides), pa.list_(place))
+
     # Otherwise Spark would run it once more, only to skip the rides on which it seats nobody.
     return first_fit.asNondeterministic()
 

@@ -2,8 +2,11 @@
 
 import random
 import shutil
+import tracemalloc
 from functools import partial
 
+import pyarrow as pa
+
 from railtally import Railway
 from railtally.operators import seating
 from railtally.operators.seats import train_consist
@@ -45,3 +48,20 @@ def test_a_crowded_ride_and_a_huge_wagon(spark, cluster_like, tmp_path):
     waiting = db.tickets.withColumnRenamed("id", "ticket_id").join(db.ride_info, "ride_id")
     queue, _ = seating._hopeful(waiting.where("ride_id = 1"), train_consist(db))
     assert queue.count() == len(spans) * (6 + 3 + 3)
+
+
+def test_a_batch_of_rides_is_unpacked_one_ride_at_a_time(spark):
+    def of_each_ride(*rows: tuple) -> pa.Array:
+        return pa.array([[dict(zip("abcd", row)) for row in rows]] * 500)
+
+    holds = of_each_ride(*[(1, seat, 1, 2) for seat in range(1, 400)])
+    batch = of_each_ride((1, 400)), holds, of_each_ride((8, 0, 1, 2), (9, 0, 1, 2))
+    first_fit = seating._first_fit().func
+    tracemalloc.start()
+    try:
+        seated = first_fit(*batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert seated.to_pylist() == [[{"ticket_id": 8, "wagon": 1, "seat": 400}]] * 500
+    assert peak < 2_000_000
