@@ -19,6 +19,7 @@ from railtally.operators.tickets import (
     station_flows,
     with_station_pair,
 )
+from railtally.sources.partitions import aggregated, tasks_for
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SPAN, STOP_KEY
 from railtally.sources.scratch import materialize_measuring
@@ -93,15 +94,16 @@ def station_boardings(db: Railway) -> DataFrame:
 
 def origin_destination_matrix(db: Railway) -> DataFrame:
     """Tickets, different travellers and revenue between each ordered pair of stations."""
-    return (
-        with_station_pair(directed_tickets(db, "passenger_id", "price"), db.routes)
-        .groupBy(*STATION_PAIR)
-        .agg(
-            F.count("*").alias("tickets"),
-            F.count_distinct("passenger_id").alias("travellers"),
-            money(F.sum("price")).alias("revenue"),
-        )
-    )
+    tasks = tasks_for(db.tickets)
+    trips = with_station_pair(directed_tickets(db, "passenger_id", "price"), db.routes, tasks)
+    sales = [F.count("*").alias("sold"), F.sum("price").alias("takings")]
+    per_traveller = aggregated(trips, [*STATION_PAIR, "passenger_id"], sales, tasks)
+    figures = [
+        or_zero(F.sum("sold")).alias("tickets"),
+        F.count("passenger_id").alias("travellers"),
+        money(F.sum("takings")).alias("revenue"),
+    ]
+    return aggregated(per_traveller, STATION_PAIR, figures, tasks)
 
 
 def frequent_station_pairs(db: Railway, min_share: float) -> DataFrame:

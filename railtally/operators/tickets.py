@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from railtally.functions.times import DateLike, day_of
 from railtally.functions.travel import alighting_order, boarding_order, has_span
 from railtally.operators.routes import route_distances, route_stations
+from railtally.sources.partitions import aggregated, crowded, spread, tasks_for
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SPAN
 
@@ -20,11 +21,13 @@ STATION_PAIR = ["from_station_id", "to_station_id"]
 def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
     """Each ticket once, as ``ticket_id`` and the given columns.
 
-    Rows with one id are identical, so any aggregate gives their values. Copies are folded before
-    the shuffle, and grouping by the id alone spreads the tickets of a hot ride evenly.
+    Rows with one id are identical, so any aggregate gives their values. A flood of copies is folded
+    before the shuffle, and grouping by the id alone spreads the tickets of a hot ride evenly.
     """
     values = [F.max(column).alias(column) for column in columns]
-    return tickets.groupBy(F.col("id").alias("ticket_id")).agg(*values)
+    tasks = tasks_for(tickets)
+    once = aggregated(tickets, ["id"], values, tasks, crowded(tickets, tasks, "id"))
+    return once.withColumnRenamed("id", "ticket_id")
 
 
 def tickets_per_ride(tickets: DataFrame) -> DataFrame:
@@ -108,11 +111,20 @@ def directed_tickets(db: Railway, *columns: str) -> DataFrame:
     )
 
 
-def with_station_pair(directed: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add the stations at the boarding and alighting orders, dropping rows that lack either."""
+def with_station_pair(
+    directed: DataFrame, routes: DataFrame, tasks: int | None = None
+) -> DataFrame:
+    """Add the stations at the boarding and alighting orders, dropping rows that lack either.
+
+    Each of a given number of ``tasks`` holds only its share of the stops, not a broadcast of all.
+    """
     stations = route_stations(routes)
     for order, station in zip(("boarding_order", "alighting_order"), STATION_PAIR):
-        directed = directed.join(stations.toDF("route_id", order, station), ["route_id", order])
+        stop = ["route_id", order]
+        lookup = stations.toDF(*stop, station)
+        if tasks:
+            lookup = spread(lookup, tasks, *stop).hint("shuffle_hash")
+        directed = spread(directed, tasks, *stop).join(lookup, stop)
     return directed
 
 

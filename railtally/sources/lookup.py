@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtally.sources.partitions import estimated_bytes
+
 MIN_BYTES_SETTING = "spark.railtally.lookup.minBytes"
 _MIN_BYTES = 1 << 24
 
@@ -103,8 +105,7 @@ class KeysOf:
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least the rows with those keys. A table of a few MB is cheaper to read whole."""
         least = table.sparkSession.conf.get(MIN_BYTES_SETTING, None) or _MIN_BYTES
-        size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return self._cover().pick(table) if int(str(size)) >= int(least) else table
+        return self._cover().pick(table) if estimated_bytes(table) >= int(least) else table
 
 
 def _pools(rows: DataFrame, key: str) -> list[tuple]:
