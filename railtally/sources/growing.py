@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from railtally.sources import files
 from railtally.sources.lookup import ROW_GROUP_ROWS, KeysOf, write_for_lookup
 from railtally.sources.outputs import Rows, publish
+from railtally.sources.partitions import ranged
 from railtally.sources.railway import empty_table
 
 BATCH = "batch"
@@ -141,9 +142,9 @@ class KeyedTable:
         snapshot, batches = self._parts(None)
         return max(snapshot + batches, default=None)
 
-    def start_from(self, rows: DataFrame, batch: int = -1) -> DataFrame:
+    def start_from(self, rows: DataFrame, batch: int = -1, tasks: int | None = None) -> DataFrame:
         """Store and return the rows that the table holds before all batches above that number."""
-        return self._snapshots.add(batch, rows.repartitionByRange(*self.key))
+        return self._snapshots.add(batch, ranged(rows, tasks, *self.key))
 
     def retire(self, since: int) -> None:
         """Return to the state before a batch."""

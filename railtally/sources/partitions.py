@@ -49,6 +49,11 @@ def spread(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks else rows
 
 
+def ranged(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Cut rows into that many ranges of a key, or into as many as Spark chooses."""
+    return rows.repartitionByRange(tasks, *key) if tasks else rows.repartitionByRange(*key)
+
+
 def crowded(table: DataFrame, tasks: int | None, column: str) -> Column | None:
     """Whether a row has a value that, judged by a sample, fills a task alone; if any value does."""
     if not tasks:

@@ -19,6 +19,7 @@ from railtally.sources.growing import KeyedTable
 from railtally.sources.lookup import KeysOf
 from railtally.sources.monthly import MonthlyTimetable
 from railtally.sources.outputs import OutputFolder, state_of_rows
+from railtally.sources.partitions import aggregated, spread, tasks_for
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import INT, LONG, STOP_KEY, TEXT, TIME, extended, schema_of
 from railtally.sources.scratch import materialize
@@ -32,15 +33,15 @@ def _placed(stops: DataFrame, rides: DataFrame) -> DataFrame:
     return stops.drop("route_id", "direction").join(ways, "ride_id", "left")
 
 
-def _counted(stops: DataFrame, sign: int) -> DataFrame:
+def _counted(stops: DataFrame, sign: int, tasks: int | None) -> DataFrame:
     """What each leg adds to its totals, or takes from them."""
     figures = [F.lit(sign).alias("n"), (sign * F.col("leg_us")).alias("total_us")]
-    return measured_legs(stops).select(*_LEG, *figures)
+    return measured_legs(spread(stops, tasks, "ride_id")).select(*_LEG, *figures)
 
 
-def _summed(figures: DataFrame) -> DataFrame:
+def _summed(figures: DataFrame, tasks: int | None) -> DataFrame:
     names = [name for name in figures.columns if name not in _LEG]
-    return figures.groupBy(*_LEG).agg(*[F.sum(name).alias(name) for name in names])
+    return aggregated(figures, _LEG, [F.sum(name).alias(name) for name in names], tasks)
 
 
 def _in_use(totals: KeyedTable, before: int | None, of: DataFrame | None) -> DataFrame:
@@ -52,11 +53,12 @@ def _exchange(totals: KeyedTable, batch: int, old: DataFrame, new: DataFrame) ->
     """Store the totals that change when some rides' ``old`` stops give way to ``new`` ones."""
 
     def changed_totals() -> DataFrame:
-        moves = _counted(new, 1).union(_counted(old, -1))
+        tasks = tasks_for(new)
+        moves = _counted(new, 1, tasks).union(_counted(old, -1, tasks))
         moves = moves.withColumns({"more": F.col("n"), "longer": F.col("total_us")})
         routes = old.select("route_id").union(new.select("route_id"))
         both = moves.unionByName(_in_use(totals, batch, routes), allowMissingColumns=True)
-        return _summed(both).where((F.col("more") != 0) | (F.col("longer") != 0))
+        return _summed(both, tasks).where((F.col("more") != 0) | (F.col("longer") != 0))
 
     totals.merge(batch, changed_totals)
 
@@ -73,8 +75,9 @@ class MeasuredTimetable:
         schema = extended("timetable", **columns, route_id=LONG, direction=TEXT)
         self._stops = KeyedTable(db.spark, out.below("timetable"), schema, STOP_KEY)
         self._totals = KeyedTable(db.spark, out.below("leg_totals"), _TOTALS, _LEG)
-        first = self._stops.start_from(_placed(db.timetable, db.ride_info), start)
-        self._totals.start_from(_summed(_counted(first, 1)), start)
+        tasks = tasks_for(db.timetable)
+        first = self._stops.start_from(_placed(db.timetable, db.ride_info), start, tasks)
+        self._totals.start_from(_summed(_counted(first, 1, tasks), tasks), start, tasks)
 
     def batches(self) -> list[int]:
         """The batches that both tables have taken in."""
@@ -121,8 +124,10 @@ class MonthlyLegTotals:
     def kept(self, after: int, rides: DataFrame, stops: DataFrame) -> KeptLegs:
         """The running times after the newest update, for repairing some rides with those stops."""
         if self._totals.newest() is None:
-            everything = _placed(self._timetable.read(after), self._ways)
-            self._totals.start_from(_summed(_counted(everything, 1)), after)
+            everything = self._timetable.read(after)
+            tasks = tasks_for(everything)
+            legs = _counted(_placed(everything, self._ways), 1, tasks)
+            self._totals.start_from(_summed(legs, tasks), after, tasks)
         for update in range(self._totals.newest() + 1, after + 1):
             self._follow(update)
         own = measured_legs(_placed(stops, rides))
@@ -150,7 +155,8 @@ class LiveLegTotals:
         """Measure the changed rides again. A change older than a stop's last one has no effect."""
         latest = materialize(latest_changes(rows))
         rides, old = self._timetable.fetch(latest, batch)
-        new = latest_changes(old.unionByName(latest, allowMissingColumns=True))
+        both = old.unionByName(latest, allowMissingColumns=True)
+        new = latest_changes(spread(both, tasks_for(both), "ride_id"))
         self._timetable.replace(batch, rides, old, new)
 
     def read(self) -> DataFrame:

@@ -1,14 +1,15 @@
 """More rows make more tasks rather than larger ones, and the same results."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from railtally.operators.tickets import distinct_tickets
-from railtally.plans import ridership, ridership_sql
+from railtally.plans import ridership, ridership_sql, streams, streams_sql
 from tests.compare import assert_matches_sql, assert_rows
-from tests.plans import plan_of
+from tests.plans import all_plans, plan_of
 from tests.settings import settings
 
 
@@ -45,3 +46,12 @@ def test_station_pairs_are_summed_by_as_many_tasks_as_the_tickets_need(spark, me
     stops = ["route_id, boarding_order", "route_id, alighting_order"]
     assert counted_shuffles(plan_of(matrix)) == {"id", *stops, f"{pair}, passenger_id", pair}
     assert_matches_sql(matrix, ridership_sql.ORIGIN_DESTINATION_MATRIX, messy_dir)
+
+
+def test_legs_are_measured_and_summed_by_as_many_tasks_as_the_stops_need(spark, messy_dir, out):
+    job = partial(streams.stream_leg_totals, spark, messy_dir, out)
+    with settings(spark, {"spark.railtally.rowsPerTask": "30"}):
+        measuring = [plan for plan in all_plans(job) if "lag(" in plan]
+    keys = {"ride_id", "route_id, from_order, to_order"}
+    assert [counted_shuffles(plan) for plan in measuring] == [keys, keys]
+    assert_matches_sql(job(), streams_sql.STREAM_LEG_TOTALS, messy_dir)
