@@ -20,6 +20,7 @@ from railtally.session import side_by_side
 from railtally.sources import files
 from railtally.sources.lookup import covering
 from railtally.sources.outputs import OutputFolder, publish
+from railtally.sources.partitions import rows_per_task
 from railtally.sources.railway import Railway, table_path
 from railtally.sources.schemas import INT, extended
 
@@ -27,7 +28,8 @@ RIDE_RANGE = "ride_range"
 
 # The order of each table's rows within a ride.
 _ORDERS = {"ride_info": [], "timetable": ["station_order"], "tickets": ["id"]}
-_TICKETS_PER_BUCKET = 20_000_000
+# One task groups and sorts a whole bucket. Smaller ones than this would only make more files.
+_TASK_LOADS_PER_BUCKET = 3
 _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 1 << 16
 _MOST_BROADCAST_RIDES = 1_000_000
 # Spark takes milliseconds to find the bucket of each id that a filter lists.
@@ -51,9 +53,10 @@ class RideLayout(NamedTuple):
     def fitting(
         cls, db: Railway, buckets: int | None = None, ranges: int = 8, min_crowd: int = 1_000_000
     ) -> RideLayout:
-        """Ranges with equally many rides, and by default as many buckets as the tickets need."""
+        """Ranges of equally many rides, and by default the buckets that tickets and stops need."""
         tickets, crowded = db.tickets.count(), []
-        needed = 1 << (tickets // _TICKETS_PER_BUCKET).bit_length()
+        bucket_rows = _TASK_LOADS_PER_BUCKET * rows_per_task(db.spark)
+        needed = 1 << ((tickets + db.timetable.count()) // bucket_rows).bit_length()
         buckets = buckets or min(max(needed, _FEWEST_BUCKETS), _MOST_BUCKETS)
         shares = [number / ranges for number in range(ranges)]
         (lowest,) = db.ride_info.agg(F.percentile_approx("ride_id", shares)).first()

@@ -17,6 +17,7 @@ from railtally.sources.catalog import RIDE_RANGE, RideCatalog
 from tests import railways
 from tests.compare import assert_matches_sql, assert_rows
 from tests.plans import final_plan_of, plan_of, scanned
+from tests.settings import settings
 from tests.stopping import run_until_stopped
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -120,3 +121,11 @@ def test_stops_show_only_whole_tables_and_crowded_rides_are_split(spark, messy_d
         assert_rows(stored[name].drop(RIDE_RANGE), raw[name].distinct())
         places |= set(stored[name].select("ride_id", place).collect())
     assert len(places) == len({ride for ride, _ in places})
+
+
+@pytest.mark.parametrize(("tickets", "stops"), [(40_000_000, 0), (1000, 40_000_000)])
+def test_buckets_stay_small_as_tickets_or_stops_grow(spark, small, tickets, stops):
+    sizes = {"tickets": tickets, "timetable": stops}
+    db = small.replace(**{name: spark.range(size).toDF("ride_id") for name, size in sizes.items()})
+    layout = tables.RideLayout.fitting(db, min_crowd=tickets)
+    assert (tickets + stops) / layout.buckets <= 1_200_000
