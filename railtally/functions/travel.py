@@ -53,6 +53,11 @@ def alighting_order() -> Column:
     return F.when(is_reverse(), F.col("start_station_order")).otherwise(F.col("end_station_order"))
 
 
+def by_station_order(value: Column) -> Column:
+    """An aggregate: a map from each ``station_order`` of a ride or route to a value."""
+    return F.map_from_entries(F.collect_set(F.struct("station_order", value)))
+
+
 def is_off_schedule() -> Column:
     """Whether a stop was reached late or early; null if either arrival is unknown."""
     return F.col("actual_arrival_time") != F.col("planned_arrival_time")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import money, or_zero
 from railtally.functions.times import HOUR_US, day_of, micros_between
-from railtally.functions.travel import alighting_order, boarding_order, has_span
+from railtally.functions.travel import alighting_order, boarding_order, by_station_order, has_span
 from railtally.operators.joins import splittable_join
 from railtally.operators.routes import route_distances
 from railtally.sources.schemas import SPAN, STOP_TIMES
@@ -61,16 +61,11 @@ def _crowded_apart(
     return per_ride(*ordinary).union(split)
 
 
-def _by_station_order(value: Column) -> Column:
-    """An aggregate: a map from each ``station_order`` of a ride or route to a value."""
-    return F.map_from_entries(F.collect_set(F.struct("station_order", value)))
-
-
 def _day_accounts(
     routes: DataFrame, rides: DataFrame, timetable: DataFrame, tickets: DataFrame
 ) -> DataFrame:
-    km = _by_station_order(F.col("sum_distance")).alias("km")
-    dates = _by_station_order(day_of("planned_arrival_time")).alias("dates")
+    km = by_station_order(F.col("sum_distance")).alias("km")
+    dates = by_station_order(day_of("planned_arrival_time")).alias("dates")
     lines = route_distances(routes).groupBy("route_id").agg(km)
     start, end = map(F.col, SPAN)
     distance = F.try_element_at("km", end) - F.try_element_at("km", start)
@@ -86,7 +81,7 @@ def _day_accounts(
 
 
 def _accounts(rides: DataFrame, timetable: DataFrame, tickets: DataFrame) -> DataFrame:
-    times = _by_station_order(F.struct(*STOP_TIMES))
+    times = by_station_order(F.struct(*STOP_TIMES))
     stops = timetable.groupBy("ride_id").agg(times.alias("stops"))
     sales = tickets.groupBy("ride_id", *SPAN).agg(
         F.count("*").alias("sold"), F.sum("price").alias("takings")

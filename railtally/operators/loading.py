@@ -1,5 +1,7 @@
 """Deciding which delivered rows may enter the railway's tables."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from railtally.operators.joins import splittable_join
 from railtally.operators.rides import sized_rides
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import REDELIVERED_TABLES, SPAN
+from railtally.sources.scratch import materialize
 
 LOADED = "loaded"
 
@@ -32,6 +35,20 @@ def _look_up(rows: DataFrame, column: str, db: Railway, parent: str) -> tuple[Da
     return joined, F.col(column).isNotNull() & F.col(found).isNull()
 
 
+def _look_up_orphans(
+    rows: DataFrame, column: str, db: Railway, parent: str, stored: DataFrame
+) -> tuple[DataFrame, Column]:
+    """Like :func:`_look_up`, but joining the values of the ``stored`` rows that name no parent.
+
+    Those are usually few enough to be broadcast, however large the parent is, so no row is moved.
+    """
+    orphan = f"_orphan_{column}"
+    named = stored.select(column).dropna().distinct()
+    orphans = materialize(named.join(stored_keys(db, parent, column), column, "left_anti"))
+    joined = splittable_join(rows, orphans.withColumn(orphan, F.lit(True)), column, "left")
+    return joined, F.isnotnull(orphan)
+
+
 def _reject_broken_chains(judged: DataFrame, key: ForeignKey) -> DataFrame:
     """Also reject rows that depend, at any depth, on a missing or rejected row of their table."""
     (row_id,) = PRIMARY_KEYS[key.table]
@@ -45,20 +62,22 @@ def _reject_broken_chains(judged: DataFrame, key: ForeignKey) -> DataFrame:
     )
 
 
-def judge_table(table: str, rows: DataFrame, loaded: Railway) -> DataFrame:
+def judge_table(table: str, rows: DataFrame, loaded: Railway, in_place: bool = False) -> DataFrame:
     """Each distinct raw row with the ``reason`` why it cannot load, or null.
 
     ``loaded`` must hold the table's parents as they were loaded, so that rejections carry over from
-    a parent to its children.
+    a parent to its children. Stored rows can be judged ``in_place``: only their distinct references
+    are shuffled, and copies are left for the caller to fold.
     """
     columns = rows.columns
-    if table in REDELIVERED_TABLES:
+    look_up = partial(_look_up_orphans, stored=rows) if in_place else _look_up
+    if table in REDELIVERED_TABLES and not in_place:
         rows = rows.distinct()
     keys = [key for key in foreign_keys(loaded.replace(**{table: rows})) if key.table == table]
     reasons = [rejection_reason(table)]
     for key in keys:
         if key.parent != table:
-            rows, unknown = _look_up(rows, key.column, loaded, key.parent)
+            rows, unknown = look_up(rows, key.column, loaded, key.parent)
             reasons.append(F.when(unknown, f"{key.column}_unknown"))
     judged = rows.select(*columns, F.coalesce(*reasons).alias("reason"))
     for key in keys:

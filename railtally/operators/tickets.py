@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.times import DateLike, day_of
-from railtally.functions.travel import alighting_order, boarding_order, has_span
+from railtally.functions.travel import alighting_order, boarding_order, by_station_order, has_span
+from railtally.operators.joins import splittable_join
 from railtally.operators.routes import route_distances, route_stations
 from railtally.sources.partitions import aggregated, crowded, spread, tasks_for
 from railtally.sources.railway import Railway
@@ -81,17 +82,28 @@ def ticket_trips(
     """Each ticket with its ride, route, train, ``date`` and ``distance``, plus the given columns.
 
     A ticket drops out if its ride is unknown, the timetable lacks its start stop, or the route
-    lacks either of its stops.
+    lacks either of its stops. Each ride brings all its dates and distances in one row, so the
+    tickets take part in a single join.
     """
-    starts = dated_starts(db, first, last).join(
-        distances_at(db.routes, "start"), ["route_id", "start_station_order"]
+    km = by_station_order(F.col("sum_distance")).alias("km")
+    dates = by_station_order(day_of("planned_arrival_time")).alias("dates")
+    lines = route_distances(db.routes).groupBy("route_id").agg(km)
+    rides = splittable_join(db.ride_info, lines, "route_id").join(
+        db.stops_between(first, last).groupBy("ride_id").agg(dates), "ride_id"
     )
+    tickets = distinct_tickets(tickets_near(db, first, last), "ride_id", *SPAN, *columns)
+    start, end = map(F.col, SPAN)
     return (
-        distinct_tickets(tickets_near(db, first, last), "ride_id", *SPAN, *columns)
-        .join(starts, START_STOP)
-        .join(distances_at(db.routes, "end"), ["route_id", "end_station_order"])
-        .withColumn("distance", covered_distance())
-        .drop("start_km", "end_km")
+        splittable_join(tickets, rides, "ride_id")
+        .where(F.map_contains_key("dates", start))
+        .where(F.map_contains_key("km", start) & F.map_contains_key("km", end))
+        .select(
+            *tickets.columns,
+            "route_id",
+            "train_id",
+            F.try_element_at("dates", start).alias("date"),
+            (F.try_element_at("km", end) - F.try_element_at("km", start)).alias("distance"),
+        )
     )
 
 

@@ -57,22 +57,31 @@ def _summary(outcomes: dict[str, dict[str, DataFrame]]) -> DataFrame:
 def _load_table(
     table: str, rows: DataFrame, parents: Railway, out: OutputFolder, name: str
 ) -> dict[str, DataFrame]:
-    """Judge the rows once; publish the bad ones, and then the rest as ``name``."""
+    """Judge the rows; publish the bad ones, and then the rest as ``name``.
+
+    Stops and tickets are judged where they lie, and shuffled only to be laid out.
+    """
     typed, unconverted = rows, []
     if conversion.needs_conversion(rows, SCHEMAS[table]):
         converted = conversion.convert(rows, SCHEMAS[table])
         typed = conversion.fitting(converted)
         unconverted = [out.table(f"unconverted/{table}", conversion.unfit(converted).distinct())]
+    has_copies = name == "tickets"
 
     @cache
     def judged() -> DataFrame:
-        return materialize(loading.judge_table(table, typed, parents))
+        if table != "timetable" and not has_copies:
+            return materialize(loading.judge_table(table, typed, parents))
+        stored = materialize(typed) if has_copies or unconverted else typed
+        return loading.judge_table(table, stored, parents, in_place=True)
 
-    publish = out.railway_table if name == table else out.table
+    def bad_rows() -> DataFrame:
+        bad = rejected(judged())
+        return (bad.distinct() if has_copies else bad).withColumn("table_name", F.lit(table))
+
+    publish = partial(out.railway_table, fold_copies=has_copies) if name == table else out.table
     with temporary_steps(out.spark):
-        set_aside = out.table(
-            f"rejected/{table}", lambda: rejected(judged()).withColumn("table_name", F.lit(table))
-        )
+        set_aside = out.table(f"rejected/{table}", bad_rows)
         loaded = publish(name, lambda: accepted(judged()))
     refused = union_all(part.select() for part in [set_aside, *unconverted])
     return {"read": rows, "rejected": refused, "loaded": loaded}

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtally.functions.times import month_of
 from railtally.sources import files
+from railtally.sources.partitions import crowded, ranged, tasks_for
 from railtally.sources.schemas import DATE, extended
+from railtally.sources.scratch import COMPRESSION
 
 MONTH = "month"
 MONTHLY_STOPS = extended("timetable", month=DATE)
@@ -16,19 +18,26 @@ UPDATE_RECORD = "_update.json"
 _UPDATE = "update="
 
 
-def write_table(name: str, rows: DataFrame, path: str) -> None:
+def write_table(name: str, rows: DataFrame, path: str, fold_copies: bool = False) -> None:
     """Write a railway table.
 
     The timetable gets a folder per month of planned arrival, and one for undated stops, each in
     order of time. A ride's tickets lie together, so that Parquet's statistics rule out the others.
     Both orders end in the table's key, so a peak hour or a busy ride is written by many tasks.
+    With ``fold_copies``, the shuffle that orders the tickets also leaves each of them only once.
     """
     if name == "timetable":
         dated = rows.withColumn(MONTH, month_of("planned_arrival_time"))
         in_order = dated.orderBy(MONTH, "planned_arrival_time", "ride_id", "station_order")
-        in_order.write.parquet(path, partitionBy=MONTH)
+        in_order.write.parquet(path, partitionBy=MONTH, compression=COMPRESSION)
+    elif name == "tickets" and fold_copies:
+        tasks = tasks_for(rows)
+        if (flood := crowded(rows, tasks, "id")) is not None:
+            rows = rows.where(~flood).union(rows.where(flood).distinct())
+        once = ranged(rows, tasks, "ride_id", "id").distinct()
+        once.sortWithinPartitions("ride_id", "id").write.parquet(path, compression=COMPRESSION)
     elif name == "tickets":
-        rows.orderBy("ride_id", "id").write.parquet(path)
+        rows.orderBy("ride_id", "id").write.parquet(path, compression=COMPRESSION)
     else:
         rows.write.parquet(path)
 

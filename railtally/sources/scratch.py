@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from railtally.sources import files
 
+COMPRESSION = "zstd"
+
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 _step_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -75,7 +77,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in the shared folder and read them from there."""
     spark, folder = rows.sparkSession, _step_folder.get()
     path = files.join(folder, uuid.uuid4().hex) if folder else scratch_path(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, compression=COMPRESSION)
     stored = spark.read.schema(rows.schema).parquet(path)
     _step_paths[stored] = path
     return stored

@@ -170,3 +170,20 @@ def test_journey_planning_skips_what_lies_before_its_travellers(spark, small_dir
     plans = all_plans(lambda: network.earliest_arrivals(spark, small_dir))
     bounds = re.findall(r"GreaterThanOrEqual\(over_at,([^)]*)\)", "\n".join(plans))
     assert len(set(bounds)) > 1 and bounds == sorted(bounds)
+
+
+def test_a_load_shuffles_tickets_and_stops_only_to_lay_them_out(spark, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        plans = all_plans(lambda: loading.load_database(spark, small_dir))
+    plans = [plan for plan in plans if "FileScan" in plan]
+    shuffles = {
+        column: [re.findall(r" Exchange (\w+)", plan) for plan in plans if f"{column}#" in plan]
+        for column in ("price", "planned_arrival_time")
+    }
+    assert shuffles["price"] == [[], ["hashpartitioning"], ["rangepartitioning"]]
+    assert shuffles["planned_arrival_time"] == [[], ["rangepartitioning"]]
+
+
+def test_tickets_get_their_date_and_distance_in_one_join(small):
+    plan = plan_of(daily_traffic(small))
+    assert not re.search(r"Exchange \w+\([^)]*(start|end)_station_order", plan)
