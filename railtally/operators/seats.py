@@ -1,6 +1,6 @@
 """Wagons and seats: what a ride offers, what is sold and what is sold wrongly."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import first_reason, or_zero, rows_from
@@ -10,6 +10,7 @@ from railtally.operators.ranges import expand_range, overlapping_pairs
 from railtally.operators.rides import sized_rides
 from railtally.operators.routes import route_lengths
 from railtally.operators.tickets import covered_distance, distances_at, distinct_tickets
+from railtally.sources.partitions import aggregated, crowded, spread, tasks_for
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SEAT, SPAN
 
@@ -64,22 +65,25 @@ def seat_inventory(db: Railway, stride: int = 1) -> DataFrame:
     return _each_seat(db.ride_info, db, stride).select(*SEAT)
 
 
-def with_on_board(legs: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+def with_on_board(
+    legs: DataFrame,
+    spans: DataFrame,
+    key: str,
+    tasks: int | None = None,
+    busy: Column | None = None,
+) -> DataFrame:
     """Add to each ``leg_no`` of a ride or route the number of its ticket spans ``on_board``.
 
     A span adds one at its start and takes one away at its end. Those changes are summed per stop
-    before the running total, so the window holds stops, not tickets.
+    before the running total, so the window holds stops, not tickets. Both steps are dealt over
+    ``tasks``, but the spans of ``busy`` rides or routes are summed before they are shuffled.
     """
     ends = rows_from(["start_station_order", 1], ["end_station_order", -1])
-    changes = (
-        spans.where(has_span())
-        .select(key, ends.alias("leg_no", "change"))
-        .groupBy(key, "leg_no")
-        .agg(F.sum("change").alias("change"))
-    )
+    moves = spans.where(has_span() & F.isnotnull(key)).select(key, ends.alias("leg_no", "change"))
+    changes = aggregated(moves, [key, "leg_no"], [F.sum("change").alias("change")], tasks, busy)
     on_board = F.sum("change").over(Window.partitionBy(key).orderBy("leg_no"))
     return (
-        legs.unionByName(changes, allowMissingColumns=True)
+        spread(legs.unionByName(changes, allowMissingColumns=True), tasks, key)
         .withColumn("on_board", or_zero(on_board))
         .where(F.col("change").isNull())
         .drop("change")
@@ -92,7 +96,9 @@ def leg_occupancy(db: Railway) -> DataFrame:
     legs = expand_range(with_seats(sized_rides(db), db), "leg_no", 1, last_leg).select(
         "ride_id", F.col("leg_no").cast("int"), "seats"
     )
-    return with_on_board(legs, distinct_tickets(db.tickets, "ride_id", *SPAN), "ride_id").select(
+    spans, tasks = distinct_tickets(db.tickets, "ride_id", *SPAN), tasks_for(db.tickets)
+    busy = crowded(db.tickets, tasks, "ride_id")
+    return with_on_board(legs, spans, "ride_id", tasks, busy).select(
         "ride_id",
         "leg_no",
         "on_board",

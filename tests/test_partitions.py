@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtally.operators.tickets import distinct_tickets
-from railtally.plans import ridership, ridership_sql, streams, streams_sql
+from railtally.plans import ridership, ridership_sql, seats, seats_sql, streams, streams_sql
 from tests.compare import assert_matches_sql, assert_rows
 from tests.plans import all_plans, plan_of
 from tests.settings import settings
@@ -55,3 +55,9 @@ def test_legs_are_measured_and_summed_by_as_many_tasks_as_the_stops_need(spark,
     keys = {"ride_id", "route_id, from_order, to_order"}
     assert [counted_shuffles(plan) for plan in measuring] == [keys, keys]
     assert_matches_sql(job(), streams_sql.STREAM_LEG_TOTALS, messy_dir)
+
+
+def test_legs_are_filled_by_as_many_tasks_as_the_tickets_need(spark, messy_dir):
+    legs = seats.leg_occupancy(spark, messy_dir)
+    assert counted_shuffles(plan_of(legs)) == {"id", "ride_id, leg_no", "ride_id"}
+    assert_matches_sql(legs, seats_sql.LEG_OCCUPANCY, messy_dir)
