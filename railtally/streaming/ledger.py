@@ -16,6 +16,7 @@ from railtally.functions.columns import ColumnOrName, or_zero, quotient
 from railtally.sources import files
 from railtally.sources.lookup import KeysOf, write_for_lookup
 from railtally.sources.outputs import OutputFolder, Rows, publish
+from railtally.sources.partitions import spread
 from railtally.sources.railway import empty_table
 from railtally.sources.schemas import schema_of
 from railtally.sources.scratch import materialize
@@ -58,9 +59,12 @@ class Ledger:
         """Store rows as the given batch unless it exists, and return what the batch holds."""
         return self._read([self._store(batch, 1, rows)])
 
-    def admit(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Record and return, once each, the rows that no earlier batch delivered."""
-        offered = rows.select(*self._schema.names).distinct()
+    def admit(self, rows: DataFrame, batch: int, tasks: int | None = None) -> DataFrame:
+        """Record and return, once each, the rows that no earlier batch delivered.
+
+        A large batch with few copies can name the number of ``tasks`` that tell its rows apart.
+        """
+        offered = spread(rows.select(*self._schema.names), tasks, *self._schema.names).distinct()
 
         def unseen() -> DataFrame:
             stored = materialize(offered)

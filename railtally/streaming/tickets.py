@@ -18,6 +18,7 @@ from railtally.operators.traffic import ride_day_traffic, summed_figures
 from railtally.sources.growing import BATCH, AppendTable, KeyedTable
 from railtally.sources.lookup import KeysOf
 from railtally.sources.outputs import OutputFolder
+from railtally.sources.partitions import tasks_for
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import DATE, INT, LONG, SPAN, STOP_KEY, schema_of
 from railtally.sources.scratch import materialize
@@ -133,7 +134,7 @@ class LiveDelayAlerts:
         tickets = directed_tickets(self._db.replace(tickets=rows, ride_info=rides), "passenger_id")
         tickets = tickets.withColumnRenamed("alighting_order", "station_order")
         reports = rows.withColumn("delay_us", arrival_delay_us())
-        new_tickets = self._tickets.admit(tickets, batch)
+        new_tickets = self._tickets.admit(tickets, batch, tasks_for(rows))
         new_reports = self._reports.admit(
             reports.where(F.col("delay_us") >= self._min_delay_us), batch
         )

@@ -61,3 +61,10 @@ def test_legs_are_filled_by_as_many_tasks_as_the_tickets_need(spark, messy_dir):
     legs = seats.leg_occupancy(spark, messy_dir)
     assert counted_shuffles(plan_of(legs)) == {"id", "ride_id, leg_no", "ride_id"}
     assert_matches_sql(legs, seats_sql.LEG_OCCUPANCY, messy_dir)
+
+
+def test_a_large_delivery_of_tickets_is_recorded_by_many_tasks(spark, messy_dir, out):
+    job = partial(streams.stream_ticket_delay_alerts, spark, messy_dir, out)
+    keys = {"id", "ride_id, station_order, ticket_id, passenger_id"}
+    assert counted_shuffles(*all_plans(job)) == keys
+    assert_matches_sql(job(), streams_sql.STREAM_TICKET_DELAY_ALERTS, messy_dir)
