@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from railtally.functions.columns import or_zero, rows_from
 from railtally.functions.draws import lottery
 from railtally.operators.joins import salted_left_join
+from railtally.sources.partitions import fewest_tasks, tasks_for
 from railtally.sources.scratch import discard, materialize, materialize_measuring
 
 _LEAST_HUB_ROWS = 50
@@ -221,6 +222,9 @@ def page_rank(flows: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, from ``source``, ``target`` and ``weight``.
 
     A node without outgoing flow spreads its score evenly over all nodes, so scores sum to 1.
+
+    The flows are divided by source once and cached. Each iteration shuffles the scores to them,
+    since a broadcast would gather all scores in one process every time.
     """
     flows = materialize(flows)
     outflows = flows.select(F.col("source").alias("node"), F.col("weight").alias("outflow"))
@@ -234,19 +238,29 @@ def page_rank(flows: DataFrame, iterations: int, damping: float) -> DataFrame:
     even_share = 1 / max(size, 1)
     stranded_score = or_zero(F.sum(F.when(F.col("outflow").isNull(), F.col("score"))))
     scores = following = nodes.withColumn("score", F.lit(even_share))
-    for _ in range(iterations):
-        scores, stranded = _supersede(scores, following, stranded_score)
-        passed = flows.join(scores.withColumnRenamed("node", "source"), "source").select(
-            F.col("target").alias("node"),
-            (F.col("score") * F.col("weight") / F.col("outflow")).alias("inflow"),
-        )
-        base = (1 - damping + damping * stranded) * even_share
-        following = (
-            nodes.unionByName(passed, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("outflow").alias("outflow"),
-                (base + damping * or_zero(F.sum("inflow"))).alias("score"),
+    tasks = tasks_for(flows) or fewest_tasks(flows.sparkSession)
+    by_source = flows.repartition(tasks, "source").persist()
+    try:
+        # Only a filled cache is planned with its partitioning.
+        by_source.count()
+        for _ in range(iterations):
+            scores, stranded = _supersede(scores, following, stranded_score)
+            sources = scores.withColumnRenamed("node", "source").repartition(tasks, "source")
+            passed = by_source.join(sources.hint("shuffle_hash"), "source").select(
+                F.col("target").alias("node"),
+                (F.col("score") * F.col("weight") / F.col("outflow")).alias("inflow"),
             )
-        )
-    return following.select("node", "score")
+            base = (1 - damping + damping * stranded) * even_share
+            following = (
+                nodes.unionByName(passed, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(
+                    F.max("outflow").alias("outflow"),
+                    (base + damping * or_zero(F.sum("inflow"))).alias("score"),
+                )
+            )
+        ranks = materialize(following.select("node", "score"))
+        discard(scores)
+        return ranks
+    finally:
+        by_source.unpersist()

@@ -142,9 +142,8 @@ def with_station_pair(
 
 def station_flows(db: Railway) -> DataFrame:
     """The number of ``tickets`` between each ordered pair of stations."""
-    per_span = directed_tickets(db).groupBy("route_id", "boarding_order", "alighting_order").count()
-    return (
-        with_station_pair(per_span, db.routes)
-        .groupBy(*STATION_PAIR)
-        .agg(F.sum("count").alias("tickets"))
-    )
+    tasks = tasks_for(db.tickets)
+    span = ["route_id", "boarding_order", "alighting_order"]
+    per_span = aggregated(directed_tickets(db), span, [F.count("*").alias("sold")], tasks)
+    pairs = with_station_pair(per_span, db.routes, tasks)
+    return aggregated(pairs, STATION_PAIR, [F.sum("sold").alias("tickets")], tasks)

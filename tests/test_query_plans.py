@@ -187,3 +187,11 @@ def test_a_load_shuffles_tickets_and_stops_only_to_lay_them_out(spark, small_dir
 def test_tickets_get_their_date_and_distance_in_one_join(small):
     plan = plan_of(daily_traffic(small))
     assert not re.search(r"Exchange \w+\([^)]*(start|end)_station_order", plan)
+
+
+def test_page_rank_never_broadcasts_its_scores(spark):
+    ring = spark.range(50).selectExpr("id AS source", "(id + 1) % 50 AS target", "2L AS weight")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plans = all_plans(lambda: graphs.page_rank(ring, 3, 0.85))
+    assert not any("Broadcast" in plan for plan in plans)
+    assert sum("ShuffledHashJoin" in plan for plan in plans) == 3
