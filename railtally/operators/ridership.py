@@ -19,7 +19,7 @@ from railtally.operators.tickets import (
     station_flows,
     with_station_pair,
 )
-from railtally.sources.partitions import aggregated, tasks_for
+from railtally.sources.partitions import aggregated, crowded, spread, tasks_for
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SPAN, STOP_KEY
 from railtally.sources.scratch import materialize_measuring
@@ -70,11 +70,14 @@ def approx_distinct_travellers(db: Railway) -> DataFrame:
 def station_boardings(db: Railway) -> DataFrame:
     """How many passengers get on and off at each station in each month."""
     ends = rows_from(["start_station_order", 1, 0], ["end_station_order", 0, 1])
-    per_stop = (
-        distinct_tickets(db.tickets.where(has_span()), "ride_id", *SPAN)
-        .select("ride_id", ends.alias("station_order", "starts", "ends"))
-        .groupBy(*STOP_KEY)
-        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    tasks = tasks_for(db.tickets, db.timetable)
+    spans = distinct_tickets(db.tickets.where(has_span()), "ride_id", *SPAN)
+    per_stop = aggregated(
+        spans.select("ride_id", ends.alias("station_order", "starts", "ends")),
+        STOP_KEY,
+        [F.sum("starts").alias("starts"), F.sum("ends").alias("ends")],
+        tasks,
+        crowded(db.tickets, tasks, "ride_id"),
     )
     on = F.when(is_reverse(), F.col("ends")).otherwise(F.col("starts"))
     off = F.when(is_reverse(), F.col("starts")).otherwise(F.col("ends"))
@@ -83,13 +86,13 @@ def station_boardings(db: Railway) -> DataFrame:
         [month_of("planned_departure_time"), on, nobody],
         [month_of("planned_arrival_time"), nobody, off],
     )
-    return (
-        per_stop.join(station_stops(db), STOP_KEY)
+    dated = (
+        per_stop.join(spread(station_stops(db), tasks, *STOP_KEY), STOP_KEY)
         .select("station_id", movements.alias("month", "on", "off"))
         .where(F.col("month").isNotNull() & (F.col("on") + F.col("off") > 0))
-        .groupBy("station_id", "month")
-        .agg(F.sum("on").alias("boardings"), F.sum("off").alias("alightings"))
     )
+    figures = [F.sum("on").alias("boardings"), F.sum("off").alias("alightings")]
+    return aggregated(dated, ["station_id", "month"], figures, tasks)
 
 
 def origin_destination_matrix(db: Railway) -> DataFrame:

@@ -68,3 +68,10 @@ def test_a_large_delivery_of_tickets_is_recorded_by_many_tasks(spark, messy_dir,
     keys = {"id", "ride_id, station_order, ticket_id, passenger_id"}
     assert counted_shuffles(*all_plans(job)) == keys
     assert_matches_sql(job(), streams_sql.STREAM_TICKET_DELAY_ALERTS, messy_dir)
+
+
+def test_boardings_are_counted_by_as_many_tasks_as_the_tickets_need(spark, messy_dir):
+    boardings = ridership.station_boardings(spark, messy_dir)
+    keys = {"id", "ride_id, station_order", "station_id, month"}
+    assert counted_shuffles(plan_of(boardings)) == keys
+    assert_matches_sql(boardings, ridership_sql.STATION_BOARDINGS, messy_dir)
