@@ -14,6 +14,7 @@ from railtally.operators.ordering import SplitWindow, total
 from railtally.operators.rides import station_stops
 from railtally.operators.routes import route_stations
 from railtally.operators.tickets import distinct_tickets
+from railtally.sources.partitions import ranged, tasks_for
 from railtally.sources.railway import Railway
 from railtally.sources.schemas import SEAT, SPAN
 from railtally.sources.scratch import materialize_measuring
@@ -58,32 +59,50 @@ def departure_boards(db: Railway) -> DataFrame:
 def passenger_manifests(db: Railway, page_lines: int = 1 << 18) -> DataFrame:
     """Each ticket that covers a leg of a known ride, in the order of that ride's passenger list.
 
-    Tickets are shuffled by id, passenger and ride, and then into the ranges in which they are both
-    numbered and written. Only a list of more than ``page_lines`` is first cut into pages.
+    Tickets are shuffled by passenger, and then into the ranges in which they are freed of copies,
+    numbered and written. Station names and times travel there once per list, as its heading. Only a
+    list of more than ``page_lines`` is first cut into pages, each with a heading of its own.
     """
-    sold = db.tickets.where(has_span())
-    tickets = distinct_tickets(sold, *SEAT, *SPAN, "passenger_id")
+    sold = db.tickets.where(has_span() & F.isnotnull("ride_id"))
     holders = db.passengers.select(
         "passenger_id",
         string_member("passport_info", "fullName").alias("full_name"),
         string_member("passport_info", "passport").alias("passport"),
     )
+    headings = _itineraries(db).select(
+        "ride_id", F.struct("direction", "names", "times").alias("heading")
+    )
+    columns = [*SEAT, *SPAN, "passenger_id"]
     if (pages := _pages(sold, db.ride_info, page_lines)) is None:
-        sheet, tickets = ["ride_id"], tickets.withColumn("page", F.lit(0))
+        sheet, lines_above = ["ride_id"], F.lit(0)
+        tickets = sold.select(F.col("id").alias("ticket_id"), *columns)
     else:
-        sheet, tickets = ["ride_id", "page"], tickets.join(pages, "ticket_id", "left")
+        sheet, lines_above = ["ride_id", "page"], or_zero("page") * page_lines
+        known = distinct_tickets(sold, *columns).join(db.ride_info, "ride_id", "left_semi")
+        tickets = known.join(pages.drop("ride_id"), "ticket_id", "left")
+        headings = headings.join(pages.select(*sheet).distinct(), "ride_id", "left")
     named = splittable_join(tickets, holders.distinct(), "passenger_id", "left")
+
+    heading_first = Window.partitionBy(*sheet).orderBy(F.asc_nulls_first("ticket_id"))
+    whole = heading_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_new_ticket = ~F.lag("ticket_id").over(heading_first).eqNullSafe(F.col("ticket_id"))
+    headed = (
+        ranged(named.unionByName(headings, allowMissingColumns=True), tasks_for(sold), *sheet)
+        .withColumns({"heading": F.nth_value("heading", 1).over(whole), "listed": is_new_ticket})
+        .where(F.col("listed") & F.isnotnull("heading"))
+        .select(*named.columns, "heading.*")
+    )
     boards, alights = boarding_order(), alighting_order()
-    lines = splittable_join(named, _itineraries(db), "ride_id").select(
-        *["ticket_id", "ride_id", "page", _place(), "passenger_id", "full_name", "passport"],
+    lines = headed.select(
+        *["ticket_id", *sheet, _place(), "passenger_id", "full_name", "passport"],
         F.try_element_at("names", boards).alias("from_station"),
         F.try_element_at("names", alights).alias("to_station"),
         F.try_element_at("times", boards)["planned_departure_time"].alias("departure_time"),
         F.try_element_at("times", alights)["planned_arrival_time"].alias("arrival_time"),
     )
     down_the_page = Window.partitionBy(*sheet).orderBy("place", "ticket_id")
-    line_no = or_zero("page") * page_lines + F.row_number().over(down_the_page)
-    return lines.repartitionByRange(*sheet).select(
+    line_no = lines_above + F.row_number().over(down_the_page)
+    return lines.select(
         *["ticket_id", "ride_id", line_no.cast("int").alias("line_no")],
         *["place.wagon_number", "place.seat_number", "passenger_id", "full_name", "passport"],
         *["from_station", "to_station", "departure_time", "arrival_time"],
@@ -104,13 +123,15 @@ def _place() -> Column:
 def _pages(sold: DataFrame, rides: DataFrame, lines: int) -> DataFrame | None:
     """The ``page``, from 0, of each ticket on a list that is longer than one, if any list is."""
     long_lists = sold.groupBy("ride_id").count().where(F.col("count") > lines)
-    crowded, found = materialize_measuring(long_lists.join(rides, "ride_id"), F.count("*"))
+    directed = long_lists.join(rides, "ride_id", "left")
+    crowded, found = materialize_measuring(directed, F.count("*"))
     if not found:
         return None
     theirs = distinct_tickets(sold.join(crowded, "ride_id"), *SEAT, *SPAN, "direction")
     placed = theirs.select("ticket_id", "ride_id", _place())
     page = quotient(F.col("line_no") - 1, F.lit(lines)).alias("page")
-    return _with_line_numbers(placed, ["ride_id"], ["place", "ticket_id"]).select("ticket_id", page)
+    numbered = _with_line_numbers(placed, ["ride_id"], ["place", "ticket_id"])
+    return numbered.select("ticket_id", "ride_id", page)
 
 
 def _itineraries(db: Railway) -> DataFrame:

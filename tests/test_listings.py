@@ -11,6 +11,7 @@ from railtally import Railway
 from railtally.operators.listings import passenger_manifests
 from railtally.operators.traffic import daily_traffic
 from railtally.plans import listings, listings_sql, timetable
+from tests import railways
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.plans import plan_of, scan_metric
 from tests.stopping import run_with_stops
@@ -40,7 +41,16 @@ def test_long_passenger_lists_are_numbered_page_by_page(spark, cluster_like, mes
 def test_tickets_are_shuffled_four_times_for_the_passenger_lists(cluster_like, small):
     above_the_scan = plan_of(passenger_manifests(small)).partition("/tickets.parquet")[0]
     keys = re.findall(r"Exchange \w+\((\w+)", above_the_scan)
-    assert keys == ["ride_id", "ride_id", "passenger_id", "id"]
+    assert keys == ["ride_id", "passenger_id"]
+
+
+def test_copies_and_unknown_rides_take_no_line_of_a_passenger_list(spark, cluster_like, tmp_path):
+    sold = [(1, 1, 1, 1, 1, 2), (2, 1, 1, 1, 2, 3), (3, 1, 1, 9, 1, 2), (4, 1, 1, None, 1, 2)]
+    rides = [(1, 1, 1, 1, "reverse"), (2, 1, 1, 1, None)]
+    folder = railways.write(tmp_path, ride_info=rides, tickets=sold * 3)
+    manifests = passenger_manifests(Railway(spark, folder))
+    assert_rows(manifests.select("ride_id", "line_no", "ticket_id"), [(1, 1, 2), (1, 2, 1)])
+    assert "AS from_station" in plan_of(manifests).partition("Exchange")[0]
 
 
 def test_a_day_or_a_ride_is_fetched_without_reading_the_rest(spark, cluster_like, messy_dir, out):
