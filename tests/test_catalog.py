@@ -129,3 +129,10 @@ def test_buckets_stay_small_as_tickets_or_stops_grow(spark, small, tickets, stop
     db = small.replace(**{name: spark.range(size).toDF("ride_id") for name, size in sizes.items()})
     layout = tables.RideLayout.fitting(db, min_crowd=tickets)
     assert (tickets + stops) / layout.buckets <= 1_200_000
+
+
+def test_the_report_is_drawn_up_from_as_many_buckets_as_its_rows_need(spark, published):
+    with settings(spark, {"spark.railtally.rowsPerTask": "80"}):
+        report = catalog.published_traffic_report(spark, published[0])
+    assert re.search(r"\.tickets\[.*SelectedBucketsCount: 16 out of 16", plan_of(report))
+    assert_matches_sql(report, traffic_sql.TRAFFIC_REPORT, published[0])
