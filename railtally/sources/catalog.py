@@ -20,7 +20,7 @@ from railtally.session import side_by_side
 from railtally.sources import files
 from railtally.sources.lookup import covering
 from railtally.sources.outputs import OutputFolder, publish
-from railtally.sources.partitions import rows_per_task
+from railtally.sources.partitions import ranged, ranged_distinct, rows_per_task, tasks_for
 from railtally.sources.railway import Railway, table_path
 from railtally.sources.schemas import INT, extended
 
@@ -77,6 +77,20 @@ class RideLayout(NamedTuple):
 
         return among(0, len(self.bounds))
 
+    def arranged(self, rows: DataFrame, order: Sequence[str], once: bool) -> DataFrame:
+        """The rows with their range, dealt to the tasks that write them. ``once`` drops copies.
+
+        Each range and bucket becomes one file. A long table is cut into even tasks along the files
+        and their ``order``, which divides a crowded ride too and adds at most one file per task.
+        """
+        bucket = F.pmod(F.hash("ride_id"), F.lit(self.buckets))
+        placed = rows.withColumn("file", self.ride_range().cast("long") * self.buckets + bucket)
+        if tasks := tasks_for(rows):
+            placed = (ranged_distinct if once else ranged)(placed, tasks, "file", *order)
+        else:
+            placed = (placed.distinct() if once else placed).hint("rebalance", "file")
+        return placed.drop("file").withColumn(RIDE_RANGE, self.ride_range())
+
 
 class RideCatalog:
     """The tables ``ride_info``, ``timetable`` and ``tickets`` of one schema, such as ``rail``."""
@@ -106,7 +120,7 @@ class RideCatalog:
         publish(self.spark, record, write_layout)
         layout = RideLayout(**json.loads(files.read_text(self.spark, record)))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {self._at(out.path)}")
-        tables = {name: db[name] for name in _ORDERS} | {"tickets": db.tickets.distinct()}
+        tables = {name: db[name] for name in _ORDERS}
         steps = {}
         for name, rows in tables.items():
             if not self.spark.catalog.tableExists(self._qualified(name)):
@@ -152,10 +166,7 @@ class RideCatalog:
         draft = self._qualified(f"{name}_{uuid.uuid4().hex}")
 
         def write(staging: str) -> None:
-            # One file per range and bucket, unless adaptive execution splits a crowded one.
-            bucket = F.pmod(F.hash("ride_id"), F.lit(layout.buckets))
-            placed = rows.withColumns({RIDE_RANGE: layout.ride_range(), "bucket": bucket})
-            writer = placed.hint("rebalance", RIDE_RANGE, "bucket").drop("bucket").write
+            writer = layout.arranged(rows, order, once=name == "tickets").write
             writer = writer.bucketBy(layout.buckets, "ride_id").sortBy(*order)
             location = files.absolute(self.spark, staging)
             writer.saveAsTable(draft, "parquet", partitionBy=RIDE_RANGE, path=location)

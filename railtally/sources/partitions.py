@@ -65,6 +65,17 @@ def crowded(table: DataFrame, tasks: int | None, column: str) -> Column | None:
     return holds(F.col(column).isin(values)) if values else None
 
 
+def ranged_distinct(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
+    """Each row once, in that many ranges of a key that ends with the rows' id.
+
+    Copies are dropped only after the shuffle, so no task has to remember all that it scans. Those
+    that would fill a task alone are dropped before it.
+    """
+    if (flood := crowded(rows, tasks, key[-1])) is not None:
+        rows = rows.where(~flood).union(rows.where(flood).distinct())
+    return ranged(rows, tasks, *key).distinct()
+
+
 def aggregated(
     rows: DataFrame,
     key: Sequence[str],

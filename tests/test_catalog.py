@@ -2,11 +2,13 @@
 
 import re
 import uuid
+from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from railtally import Railway
@@ -136,3 +138,43 @@ def test_the_report_is_drawn_up_from_as_many_buckets_as_its_rows_need(spark, pub
         report = catalog.published_traffic_report(spark, published[0])
     assert re.search(r"\.tickets\[.*SelectedBucketsCount: 16 out of 16", plan_of(report))
     assert_matches_sql(report, traffic_sql.TRAFFIC_REPORT, published[0])
+
+
+@pytest.mark.parametrize("size", [1000, 3000])
+def test_a_task_publishes_as_few_rows_of_a_long_table_as_of_a_short_one(
+    spark, tmp_path, schema, out, size
+):
+    """A third of the tickets are on one ride, a third on none, and one comes in a flood."""
+    tickets = [(ticket, 1, 1, (1, None, ticket)[ticket % 3], 1, 2) for ticket in range(size)]
+    data_dir = railways.write(
+        tmp_path / "in",
+        ride_info=[(ride, 1, 1, 1, None) for ride in range(size)],
+        routes=[(1, 1, 0, 1), (1, 2, 30, 2)],
+        timetable=[(ride, 1, datetime(2023, 1, 1 + ride % 5)) for ride in range(size)],
+        tickets=tickets + tickets[:20] + [tickets[8]] * 500,
+    )
+    with settings(spark, {"spark.railtally.rowsPerTask": "100"}):
+        report = catalog.published_traffic_report(spark, data_dir, schema, out)
+    assert_matches_sql(report, traffic_sql.TRAFFIC_REPORT, data_dir)
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1)
+    for name in tables._ORDERS:
+        written = Counter(RideCatalog(spark, schema)[name].select(task).collect())
+        assert written.total() == size and max(written.values()) < 150
+
+
+@pytest.mark.parametrize("ranges", [1, 8])
+def test_many_tickets_are_shuffled_once_and_not_held_while_they_are_scanned(
+    spark, published, monkeypatch, ranges
+):
+    plans, save = {}, DataFrameWriter.saveAsTable
+
+    def noting(writer: DataFrameWriter, table: str, *arguments: object, **options: object) -> None:
+        plans[table] = plan_of(writer._df)
+        save(writer, table, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", noting)
+    with settings(spark, {"spark.railtally.rowsPerTask": "200"}):
+        accounts = catalog.publish_ride_accounts(spark, published[0], ranges=ranges)
+    (plan,) = (plan for table, plan in plans.items() if "tickets" in table)
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
+    assert_matches_sql(accounts, catalog_sql.RIDE_ACCOUNTS, published[0])

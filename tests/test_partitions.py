@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from railtally.operators.tickets import distinct_tickets
 from railtally.plans import ridership, ridership_sql, seats, seats_sql, streams, streams_sql
+from railtally.sources.partitions import ranged_distinct
 from tests.compare import assert_matches_sql, assert_rows
 from tests.plans import all_plans, plan_of
 from tests.settings import settings
@@ -40,6 +41,13 @@ def test_a_flood_of_copies_is_folded_before_its_shuffle(spark):
     assert_rows(once, [(ticket or None, 1) for ticket in range(300)])
 
 
+def test_ranges_get_no_flood_and_keep_rows_that_share_only_their_id(spark):
+    rows = spark.range(2000).selectExpr("if(id < 300, nullif(id % 100, 0), 7) AS id", "id % 3 AS n")
+    once = ranged_distinct(rows, 20, "id")
+    assert "HashAggregate" in plan_of(once).partition("rangepartitioning")[2]
+    assert_rows(once, [(ticket or None, n) for ticket in range(100) for n in range(3)])
+
+
 def test_station_pairs_are_summed_by_as_many_tasks_as_the_tickets_need(spark, messy_dir):
     matrix = ridership.origin_destination_matrix(spark, messy_dir)
     pair = "from_station_id, to_station_id"
