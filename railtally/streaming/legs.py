Store and reread only what a timetable delivery changes

Symptom: stream_timetable_ingest read 33.0 million rows to apply 0.24 million changes to 1.57 million stops.
Evidence: Each delivery stored every stop of its rides again, which later reads scanned twice; it also looked its rides up three times and summed all totals of their routes to change a few legs.
Fix: A delivery finds its rides once, stores only changed stops and those of rerouted rides, and looks up totals only for legs that moved. The timetable and the totals are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2784 -> 1576 s, shuffle 5.55 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 4.48 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 421 -> 206 MB; at 6 GB of input CPU 8809 -> 5357 s, shuffle 59.16 -> 36.23 GB, spill 0.00 -> 0.00 GB, read 32.18 -> 27.56 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 470 -> 440 MB; with hot keys, at 1 GB of input CPU 1765 -> 1448 s, shuffle 5.14 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 4.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 354 -> 206 MB.

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from railtally.functions.columns import or_zero
 from railtally.operators.joins import having_key_of
 from railtally.operators.repair import LEG_KEYS, KeptLegs, measured_legs, with_mean
 from railtally.operators.timetable import latest_changes
+from railtally.operators.upsert import merge_stops
 from railtally.sources import files
 from railtally.sources.growing import KeyedTable
 from railtally.sources.lookup import KeysOf
@@ -33,6 +35,13 @@ def _placed(stops: DataFrame, rides: DataFrame) -> DataFrame:
     return stops.drop("route_id", "direction").join(ways, "ride_id", "left")
 
 
+def _rerouted(stops: DataFrame, rides: DataFrame) -> DataFrame:
+    """The stops that are stored with another route or direction than their ride has now."""
+    way = F.struct("route_id", "direction")
+    placed = _placed(stops.withColumn("stored_way", way), rides)
+    return placed.where(F.col("stored_way") != way).drop("stored_way", "route_id", "direction")
+
+
 def _counted(stops: DataFrame, sign: int, tasks: int | None) -> DataFrame:
     """What each leg adds to its totals, or takes from them."""
     figures = [F.lit(sign).alias("n"), (sign * F.col("leg_us")).alias("total_us")]
@@ -49,16 +58,21 @@ def _in_use(totals: KeyedTable, before: int | None, of: DataFrame | None) -> Dat
     return totals.read(before, having=routes).where(F.col("n") > 0)
 
 
-def _exchange(totals: KeyedTable, batch: int, old: DataFrame, new: DataFrame) -> None:
-    """Store the totals that change when some rides' ``old`` stops give way to ``new`` ones."""
+def _exchange(
+    totals: KeyedTable, batch: int, old: DataFrame, new: DataFrame, tasks: int | None
+) -> None:
+    """Store the totals that change when some rides' ``old`` stops give way to ``new`` ones.
+
+    Most old and new legs cancel out, so totals are looked up only for those that are left.
+    """
 
     def changed_totals() -> DataFrame:
-        tasks = tasks_for(new)
-        moves = _counted(new, 1, tasks).union(_counted(old, -1, tasks))
-        moves = moves.withColumns({"more": F.col("n"), "longer": F.col("total_us")})
-        routes = old.select("route_id").union(new.select("route_id"))
-        both = moves.unionByName(_in_use(totals, batch, routes), allowMissingColumns=True)
-        return _summed(both, tasks).where((F.col("more") != 0) | (F.col("longer") != 0))
+        net = _summed(_counted(new, 1, tasks).union(_counted(old, -1, tasks)), tasks)
+        net = net.withColumnsRenamed({"n": "more", "total_us": "longer"})
+        moves = materialize(net.where((F.col("more") != 0) | (F.col("longer") != 0)))
+        return moves.join(_in_use(totals, batch, moves), _LEG, "left").withColumns(
+            {"n": or_zero("n") + F.col("more"), "total_us": or_zero("total_us") + F.col("longer")}
+        )
 
     totals.merge(batch, changed_totals)
 
@@ -90,13 +104,19 @@ class MeasuredTimetable:
 
     def fetch(self, changes: DataFrame, before: int) -> tuple[DataFrame, DataFrame]:
         """The rides that some changes name, and all their stops as they were before a batch."""
-        named, near = changes.select("ride_id").distinct(), KeysOf(changes, "ride_id")
+        named = materialize(changes.select("ride_id").distinct())
+        near = KeysOf(named, "ride_id")
         stops = materialize(self._stops.read(before, having=named, near=near))
-        return having_key_of(near.narrow(self._ride_info), named, "ride_id"), stops
+        return materialize(having_key_of(near.narrow(self._ride_info), named, "ride_id")), stops
+
+    def replace(self, batch: int, rides: DataFrame, old: DataFrame, changed: DataFrame) -> None:
+        """Replace or add the ``changed`` stops of fetched rides, and bring the totals up to date.
 
-    def replace(self, batch: int, rides: DataFrame, old: DataFrame, new: DataFrame) -> None:
-        """Give fetched rides all their ``new`` stops, and store the totals that this changes."""
-        _exchange(self._totals, batch, old, self._stops.merge(batch, _placed(new, rides)))
+        A ride's other stops are stored again only if it has been rerouted.
+        """
+        differing = merge_stops(_rerouted(old, rides), changed)
+        stored = self._stops.merge(batch, _placed(differing, rides))
+        _exchange(self._totals, batch, old, merge_stops(old, stored), tasks_for(old, stored))
 
     def stops(self) -> DataFrame:
         """The current timetable."""
@@ -135,7 +155,8 @@ class MonthlyLegTotals:
 
     def replace(self, update: int, rides: DataFrame, old: DataFrame, new: DataFrame) -> None:
         """Take in the next update, given all stops of its rides before and after it."""
-        _exchange(self._totals, update, _placed(old, rides), materialize(_placed(new, rides)))
+        placed = materialize(_placed(new, rides))
+        _exchange(self._totals, update, _placed(old, rides), placed, tasks_for(placed))
 
     def _follow(self, update: int) -> None:
         changed = self._timetable.changed_rides(update)
@@ -157,7 +178,8 @@ class LiveLegTotals:
         rides, old = self._timetable.fetch(latest, batch)
         both = old.unionByName(latest, allowMissingColumns=True)
         new = latest_changes(spread(both, tasks_for(both), "ride_id"))
-        self._timetable.replace(batch, rides, old, new)
+        changed = materialize(new.join(latest, STOP_KEY, "left_semi"))
+        self._timetable.replace(batch, rides, old, changed)
 
     def read(self) -> DataFrame:
         """The count, total and mean of each directed leg of each route."""

@@ -9,7 +9,7 @@ from railtally.functions.times import HOUR_US, epoch_micros
 from railtally.functions.travel import ON_TIME_SECONDS, arrival_delay
 from railtally.operators.constraints import rejected
 from railtally.operators.repair import KeptLegs, measured_legs
-from railtally.operators.upsert import applied_stops, judge_changes, merge_stops
+from railtally.operators.upsert import applied_stops, judge_changes
 from railtally.session import side_by_side
 from railtally.sources.growing import AppendTable, KeyedTable
 from railtally.sources.lookup import KeysOf
@@ -62,22 +62,20 @@ class LiveTimetable:
     def _apply_delivery(self, number: int) -> None:
         changes = self.inbox.read(self.inbox.sealed_parts(number))
         rides, old = self._timetable.fetch(changes, before=number)
-        stops = old.drop("route_id", "direction")
 
         def judge() -> DataFrame:
             concerned = self._db.replace(
                 ride_info=rides,
                 routes_info=KeysOf(rides, "route_id").narrow(self._db.routes_info),
-                timetable=stops.drop("change_id"),
+                timetable=old.drop("route_id", "direction", "change_id"),
             )
             kept = KeptLegs(partial(self._timetable.totals, number), measured_legs(old))
             return judge_changes(changes, concerned, kept)
 
         judged = self._judged.add(number, judge)
-        new = merge_stops(stops, applied_stops(judged))
         steps = {
             "reject": partial(self._rejected.add, number, rejected(judged)),
-            "merge": partial(self._timetable.replace, number, rides, old, new),
+            "merge": partial(self._timetable.replace, number, rides, old, applied_stops(judged)),
         }
         side_by_side(self._db.spark, steps)
 

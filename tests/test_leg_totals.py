@@ -5,11 +5,16 @@ from functools import partial
 
 import pytest
 
+from railtally import Railway
+from railtally.operators.repair import leg_travel_times
 from railtally.plans import streams, streams_sql
-from railtally.sources.schemas import SCHEMAS
-from tests import railways
+from railtally.sources.outputs import OutputFolder
+from railtally.sources.schemas import LONG, SCHEMAS, STOP_KEY
+from railtally.streaming.inbox import BEFORE_ALL_DELIVERIES
+from railtally.streaming.legs import MeasuredTimetable
+from tests import brute_force, railways
 from tests.compare import assert_matches_sql, assert_rows
-from tests.plans import all_steps, scanned
+from tests.plans import all_plans, all_steps, scanned, scans_of
 from tests.railways import MINUTE
 
 NOON = datetime(2024, 1, 1, 12)
@@ -40,6 +45,43 @@ def test_totals_equal_a_recount_after_every_delivery(spark, tmp_path, out):
         railways.write_file(folder / "ride_info.parquet", "ride_info", rerouted)
 
 
+@pytest.mark.parametrize("name", ["stream_leg_totals", "stream_timetable_ingest"])
+def test_a_delivery_finds_its_rides_once_and_stores_only_its_stops(spark, tmp_path, out, name):
+    folder = tmp_path / "in"
+    railways.write(folder, **railways.small(), timetable_changes=None)
+    job = partial(getattr(streams, name), spark, str(folder), out)
+    deliver(folder, 0, [])
+    job()
+
+    deliver(folder, 1, [(1, 1, NOON, 1, 2, NOON, NOON + MINUTE)])
+    assert len(scans_of("ride_info", *all_plans(job))) == 1
+    stored = spark.read.parquet(f"{out}/timetable/changes")
+    assert_rows(stored.select(*STOP_KEY, "change_id"), [(1, 2, 1)])
+
+
+def test_odd_changes_and_rerouted_rides_leave_timetable_and_totals_right(spark, tmp_path, out):
+    tables, folder = railways.small(), tmp_path / "in"
+    railways.write(folder, **tables, timetable_changes=None)
+    times = (NOON, NOON + MINUTE)
+    # A repeat, null times, null keys and an unknown ride; then a delivery that is rejected whole.
+    first = [(1, 1, NOON, 1, 2, *times)] * 2 + [(2, 1, NOON, 2, 3), (3, 1, NOON, None, 1, *times)]
+    first += [(4, 1, NOON, 3, None, *times), (5, 1, NOON, 99, 1, *times)]
+    second = [(6, 2, NOON, 1, 100, *times)]
+    deliver(folder, 1, first + second)
+    whole = railways.write(tmp_path / "whole", **tables, timetable_changes=first + second)
+    job = partial(streams.stream_timetable_ingest, spark, str(folder), out)
+    assert_rows(job(), brute_force.stream_timetable_ingest(whole))
+
+    # Ride 1 is turned round and ride 3 is withdrawn.
+    rides = [(*r[:4], "reverse") if r[0] == 1 else r for r in tables["ride_info"] if r[0] != 3]
+    railways.write_file(folder / "ride_info.parquet", "ride_info", rides)
+    deliver(folder, 2, [(7, 3, NOON, 1, 1, *times), (8, 3, NOON, 3, 1, *times)])
+    db = Railway(spark, str(folder), timetable=job().drop("change_id"))
+    written = OutputFolder(spark, out, "stream_timetable_ingest", True, data_dir=str(folder))
+    kept = MeasuredTimetable(db, written, BEFORE_ALL_DELIVERIES, change_id=LONG).totals()
+    assert_rows(kept, leg_travel_times(db).drop("avg_us"))
+
+
 @pytest.mark.parametrize("name", ["stream_leg_totals", "stream_timetable_ingest"])
 def test_a_delivery_reads_its_own_rides_and_not_their_route(spark, tmp_path, out, name):
     folder, rides = tmp_path / "in", 30_000
