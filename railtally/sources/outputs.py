@@ -107,12 +107,12 @@ class OutputFolder:
         """Publish a table, and return what is stored under that name."""
         return publish_table(self.spark, table_path(self.path, name), rows)
 
-    def railway_table(self, name: str, rows: Rows, fold_copies: bool = False) -> DataFrame:
+    def railway_table(self, name: str, rows: Rows, ordered: bool = False) -> DataFrame:
         """Publish one of a railway's own tables, laid out for the way that it is read."""
 
         def write(staging: str) -> None:
             table = rows if isinstance(rows, DataFrame) else rows()
-            layout.write_table(name, table, staging, fold_copies)
+            layout.write_table(name, table, staging, ordered)
 
         publish(self.spark, table_path(self.path, name), write)
         return read_table(self.spark, self.path, name)

@@ -8,8 +8,11 @@ from railtally.operators import checks
 from railtally.operators.constraints import FOREIGN_KEYS, row_rule
 from railtally.plans import appends, loading, loading_sql, ridership
 from railtally.plans.checks import check_references, check_required_values, check_value_domains
+from railtally.sources.partitions import ROWS_PER_TASK_SETTING
 from tests import railways
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.plans import plan_of, scans_of
+from tests.settings import settings
 from tests.stopping import run_with_stops
 
 BOOKING = "booking_id long, ride_id long, from_position int, to_position int"
@@ -34,6 +37,28 @@ def test_a_load_survives_stops_and_passes_the_checks(spark, messy_dir, out, writ
     assert checks.check_unique_keys(db).where("table_name != 'wagon_types'").isEmpty()
 
 
+def test_a_load_counts_odd_rows_while_it_writes_them(spark, cluster_like, tmp_path, out, written):
+    tables = railways.small()
+    good, keyless, blank = tables["tickets"][0], (None, *tables["tickets"][0][1:]), (900,)
+    tables["tickets"] += [good] * 200 + [keyless, blank] * 2
+    tables["timetable"] += [tables["timetable"][0], (None, 1), (99, 1), (99, 1)]
+    folder = railways.write(tmp_path / "raw", **tables | {"employees": []})
+    # So few rows a task that the copies of one ticket are a flood.
+    with settings(spark, {ROWS_PER_TASK_SETTING: "20"}):
+        summary = loading.load_database(spark, folder, out)
+
+    plan = plan_of(summary)
+    assert out not in plan and not scans_of("tickets", plan) and not scans_of("timetable", plan)
+    counts = {name: tuple(figures) for name, *figures in rows_of(summary)}
+    stops = len(tables["timetable"])
+    assert counts["tickets"] == (211, 202, 2, 7)
+    assert counts["timetable"] == (stops, 0, 3, stops - 3)
+    assert counts["employees"] == (0, 0, 0, 0)
+    assert_rows(written("tickets"), railways.small()["tickets"])
+    # A rerun writes nothing, and so counts the tables themselves.
+    assert_rows(loading.load_database(spark, folder, out), summary)
+
+
 def test_a_rule_of_ones_own_can_be_checked(small):
     rule = row_rule("routes", "short_leg", "distance < 100")
     assert_rows(checks.violations(small, [rule]), [("routes", "short_leg", "1:2", "row")])
